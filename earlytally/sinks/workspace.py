@@ -1,0 +1,28 @@
+"""Working space in the folder that the cluster shares, so that nothing is lost with an executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a session on one machine falls back to a temporary folder."""
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if folder is None and context.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="earlytally-"))
+    return context.getCheckpointDir()
+
+
+def output_folder(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
+    """`out_dir`, or without one a new folder in the shared space."""
+    return str(out_dir) if out_dir else f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into the shared folder and cut their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
