@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def receipt_date() -> Column:
-    return F.to_date("receipt_ts")
+def receipt_date(receipt: str = "receipt_ts") -> Column:
+    return F.to_date(receipt)
 
 
 def load_date() -> Column:
@@ -21,9 +21,3 @@ def clamp_date(day: Column, earliest: Column | date) -> Column:
 
 def weekday_name(day: Column | str) -> Column:
     return F.date_format(day, "EEEE")
-
-
-def each_day(first: date, last: date) -> Column:
-    """One row for every day from `first` through `last`; none if `last` comes before `first`."""
-    days = F.sequence(F.lit(first), F.lit(last)) if first <= last else F.array().cast("array<date>")
-    return F.explode(days)

@@ -32,14 +32,25 @@ def unpack_ballot(
     return rows.selectExpr(*keep, *fields).withColumns({"method": vote_method(codes), "returned": is_returned(codes)})
 
 
+def best_ballot_among(rows: Column | None = None, details: Sequence[str] = (), codes: Codes = CODES) -> Column:
+    """An aggregate: the best of a voter's live rows that meet the condition `rows`, with `method` and `returned`.
+
+    Several of these in one aggregation compare views of the ledger for the price of a single shuffle.
+    """
+    ballot = ballot_rank(tie_breakers(details), codes)
+    classified = ballot.withField("method", vote_method(codes)).withField("returned", is_returned(codes))
+    return F.min(F.when(is_live(codes) if rows is None else rows & is_live(codes), classified))
+
+
+def tie_breakers(details: Sequence[str]) -> Sequence[str]:
+    """The tie-breakers up to the last of `details`. Later ones cannot change the result, so they need not be read."""
+    return DETAILS[: max((DETAILS.index(name) + 1 for name in details), default=0)]
+
+
 def best_ballots(
     ledger: DataFrame, details: Sequence[str] = DETAILS, keys: Sequence[str] = ("voter_id",), codes: Codes = CODES
 ) -> DataFrame:
-    """Each key's best live row. Null keys equal each other, so all rows without an id form one voter.
-
-    Only the tie-breakers up to the last of `details` are read and shuffled, as later ones cannot change the result.
-    """
-    last = max((DETAILS.index(name) for name in details), default=-1)
-    ties = [name for name in DETAILS[: last + 1] if name in ledger.columns]
+    """Each key's best live row. Null keys equal each other, so all rows without an id form one voter."""
+    ties = [name for name in tie_breakers(details) if name in ledger.columns]
     best = ledger.where(is_live(codes)).groupBy(*keys).agg(F.min(ballot_rank(ties, codes)).alias("best"))
     return unpack_ballot(best, "best", keys, details, codes)

@@ -18,7 +18,7 @@ from earlytally.functions.ballots import voted_early
 from earlytally.functions.dates import receipt_date
 from earlytally.functions.text import relabel
 from earlytally.functions.voters import clean_district, race_group
-from earlytally.operators.counting import counts_where, stack, sums
+from earlytally.operators.counting import counts_where, one_row_each, stack, sums
 from earlytally.operators.joins import crowded_keys, spread_left_join
 
 COHORTS = ("NOW", "BASE", "EXTRA", "SAME", "REG")
@@ -93,6 +93,11 @@ def weigh_by_race(early: EarlyVoters, records_per_id: DataFrame) -> DataFrame:
     return early.counted().join(records_per_id, "voter_id", "left").withColumns(weights)
 
 
+def in_scopes(rows: DataFrame) -> DataFrame:
+    """Every row once with `scope` 'statewide', and once more with its district if its code names one."""
+    return rows.withColumn("scope", F.explode(F.array(F.lit(STATEWIDE), clean_district()))).where("scope IS NOT NULL")
+
+
 def race_mix(early: EarlyVoters, voters: DataFrame) -> DataFrame:
     """Members by race for every cohort and `scope`, which is a district or 'statewide'.
 
@@ -103,11 +108,10 @@ def race_mix(early: EarlyVoters, voters: DataFrame) -> DataFrame:
         [
             weighed.groupBy("cohort", "district_code").agg(*sums(RACE_COLUMNS)),
             records_by_race(voters, "district_code").withColumn("cohort", F.lit("REG")),
-            voters.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(COHORTS))).alias("cohort")),
+            one_row_each(voters.sparkSession, "cohort", COHORTS),
         ]
     )
-    scoped = by_code.withColumn("scope", F.explode(F.array(F.lit(STATEWIDE), clean_district())))
-    return scoped.where("scope IS NOT NULL").groupBy("cohort", "scope").agg(*sums(RACE_COLUMNS))
+    return in_scopes(by_code).groupBy("cohort", "scope").agg(*sums(RACE_COLUMNS))
 
 
 def name_cohorts(mix: DataFrame, cycle: Cycle) -> DataFrame:

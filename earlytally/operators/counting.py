@@ -1,9 +1,10 @@
 """Additive measures: turning conditions into counts, and summing counts across groups and along a series."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -31,6 +32,24 @@ def running_totals(series: DataFrame, order: str, totals: Mapping[str, str], wit
     return series.withColumns({name: F.sum(measure).over(so_far) for name, measure in totals.items()})
 
 
+def fill_gaps(series: DataFrame, within: Sequence[str], step: str, first: date | int, last: date | int) -> DataFrame:
+    """Give every series a row for each day or number from `first` through `last`, with zeros in the new rows.
+
+    `series` has at most one row per `within` and `step`, all within that span, and otherwise only measures.
+    """
+    in_order = Window.partitionBy(*within).orderBy(step)
+    start = F.when(F.lag(step).over(in_order).isNull(), first).otherwise(F.col(step))
+    end = F.coalesce(F.lead(step).over(in_order) - 1, F.lit(last))
+    measures = [name for name in series.columns if name not in (*within, step)]
+    covered = series.withColumn("_steps", F.sequence(start, end)).withColumn("_step", F.explode("_steps"))
+    return covered.selectExpr(*within, f"_step AS {step}", *(f"IF(_step = {step}, {name}, 0) AS {name}" for name in measures))
+
+
+def one_row_each(spark: SparkSession, name: str, values: Iterable) -> DataFrame:
+    """A row for each of a few keys. Stacked under a table before it is summed, they keep empty groups in the result."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of `tables`, repeats included, with nulls in the columns that a table lacks."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

@@ -16,12 +16,16 @@ def activity_by_election(ballots: DataFrame) -> DataFrame:
     )
 
 
-def active_election(activity: DataFrame) -> str:
-    """The election with the latest receipt. Elections without one come last, and ties go to the lowest name."""
+def active_election(activity: DataFrame) -> str | None:
+    """The election with the latest receipt, if there is any. Undated ones come last; ties go to the lowest name."""
     leader = activity.orderBy(F.desc_nulls_last("latest_receipt"), "election_name").select("election_name").first()
-    if leader is None:
+    return None if leader is None else leader.election_name
+
+
+def require_election(election: str | None) -> str:
+    if election is None:
         raise NoElectionError("The ledger names no election.")
-    return leader.election_name
+    return election
 
 
 def earliest_election(election_cycles: DataFrame) -> str:
@@ -39,6 +43,6 @@ def cycle_settings(election_cycles: DataFrame, election: str) -> Cycle:
     return Cycle(**settings.asDict())
 
 
-def for_election(rows: DataFrame, election: str) -> DataFrame:
+def for_election(rows: DataFrame, election: str | None) -> DataFrame:
     """The name is a literal in the plan, so the filter reaches the scan and prunes partitions and row groups."""
     return rows.where(F.col("election_name") == election)

@@ -24,14 +24,14 @@ DAILY_MEASURES = {
 _CUMULATED = ("TotalReturned", "InPersonTotal", "MailTotal", *(method + lean for method in _METHODS for lean in LEANS))
 
 
-def return_day(cycle_start: Column | date, as_of: date) -> Column:
+def return_day(cycle_start: Column | date, as_of: date, returned: str = "returned", receipt: str = "receipt_ts") -> Column:
     """The day on which a best ballot counts in a daily series, or null if it does not count.
 
     The day of `as_of` is still incomplete and is held back. Returns from before early voting opened move onto its
     first day, so that a few of them do not stretch the series over months.
     """
-    day = receipt_date()
-    return F.when(F.col("returned") & (day < as_of), clamp_date(day, cycle_start))
+    day = receipt_date(receipt)
+    return F.when(F.col(returned) & (day < as_of), clamp_date(day, cycle_start))
 
 
 def return_counts(ballots: DataFrame, cycle_start: Column | date, as_of: date, keep: Sequence[str] = ()) -> DataFrame:

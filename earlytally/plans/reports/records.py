@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlytally.operators.best_ballot import DETAILS
-from earlytally.operators.elections import active_election, activity_by_election
+from earlytally.operators.elections import active_election, activity_by_election, require_election
 from earlytally.plans.season import Data, Season
 from earlytally.sinks.workspace import materialize
 from earlytally.sources.schemas import BALLOT_RECORD
@@ -16,7 +16,7 @@ def election_activity(spark: SparkSession, data: Data) -> DataFrame:
     activity = materialize(activity_by_election(season.table("ballots")))
     return activity.join(season.table("election_cycles"), "election_name", "left").select(
         *activity.columns,
-        (F.col("election_name") == active_election(activity)).alias("active"),
+        (F.col("election_name") == require_election(active_election(activity))).alias("active"),
         F.isnotnull("election_day").alias("configured"),
         "election_day",
         "cycle_start",
@@ -26,7 +26,7 @@ def election_activity(spark: SparkSession, data: Data) -> DataFrame:
 def best_ballot_per_voter(spark: SparkSession, data: Data) -> DataFrame:
     """The ledger reduced to one record per voter in the election; the most resolved status wins."""
     season = Season.of(spark, data)
-    best = season.best_ballots(*DETAILS).withColumn("election_name", F.lit(season.election))
+    best = season.best_ballots(*DETAILS).withColumn("election_name", F.lit(season.election).cast("string"))
     return best.select(*BALLOT_RECORD, "status_priority", "returned")
 
 

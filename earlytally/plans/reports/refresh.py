@@ -20,7 +20,7 @@ from earlytally.config import DEFAULT_AS_OF, DEFAULT_RUN_TIME, SETTINGS, ReportS
 from earlytally.operators import geography
 from earlytally.operators.best_ballot import DETAILS
 from earlytally.operators.cohorts import RACE_COLUMNS
-from earlytally.operators.counting import stack
+from earlytally.operators.counting import one_row_each, stack
 from earlytally.operators.documents import describe_run
 from earlytally.operators.elections import earliest_election
 from earlytally.operators.enrichment import VOTER_PLACE, attach_places, attach_voters
@@ -164,9 +164,8 @@ def describe_outputs(spark: SparkSession, out_dir: str, outputs: Iterable[str])
         )
         for name in names
     ]
-    even_if_empty = spark.range(1, numPartitions=1).select(F.explode(F.lit(names)).alias("output"))
     return (
-        stack([even_if_empty, *records])
+        stack([one_row_each(spark, "output", names), *records])
         .groupBy("output")
         .agg(
             F.expr("coalesce(sum(records), 0L) AS records"),

@@ -60,14 +60,15 @@ class Season:
         return self._tables[name]
 
     @cached_property
-    def election(self) -> str:
+    def election(self) -> str | None:
+        """The named or else the active election. If the ledger names none, there are no ballots and no cycle."""
         if self.named_election is not None:
             return self.named_election
         return elections.active_election(elections.activity_by_election(self.table("ballots")))
 
     @cached_property
     def cycle(self) -> Cycle:
-        return elections.cycle_settings(self.table("election_cycles"), self.election)
+        return elections.cycle_settings(self.table("election_cycles"), elections.require_election(self.election))
 
     def ledger(self) -> DataFrame:
         """All ledger rows of the election."""
