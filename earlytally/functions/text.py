@@ -16,6 +16,12 @@ def contains_text(name: Column | str, text: str) -> Column:
     return F.lower(name).contains(F.lower(F.lit(text)))
 
 
+def folder_key(name: Column | str) -> Column:
+    """A partition value for a name. The name itself will not do: folders cannot tell empty text from null, limit its
+    length, and on some file systems ignore its case and Unicode form."""
+    return F.sha2(name, 256)
+
+
 def relabel(code: Column | str, labels: Mapping[object, object]) -> Column:
     """The label that `labels` gives a code, or null."""
     lookup = F.create_map(*(F.lit(part) for pair in labels.items() for part in pair))

@@ -45,6 +45,12 @@ def fill_gaps(series: DataFrame, within: Sequence[str], step: str, first: date |
     return covered.selectExpr(*within, f"_step AS {step}", *(f"IF(_step = {step}, {name}, 0) AS {name}" for name in measures))
 
 
+def signed(rows: DataFrame, new: str, old: str, keep: Sequence[str]) -> DataFrame:
+    """Where `new` differs from `old`: a row for the one with `sign` 1 and, unless it is null, for the other with -1."""
+    both = rows.where(f"{new} IS DISTINCT FROM {old}").selectExpr(*keep, f"stack(2, 1, {new}, -1, {old}) AS (sign, {new})")
+    return both.where(f"{new} IS NOT NULL")
+
+
 def one_row_each(spark: SparkSession, name: str, values: Iterable) -> DataFrame:
     """A row for each of a few keys. Stacked under a table before it is summed, they keep empty groups in the result."""
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))

@@ -43,5 +43,10 @@ def attach_places(matched: DataFrame, locality_map: DataFrame, codes: Codes = CO
     return placed.drop("file_county", "file_precinct", "office_county")
 
 
+def records_of(voters: DataFrame, few: DataFrame) -> DataFrame:
+    """The records of the voters in `few`. While those ids can be broadcast, the voter file is not shuffled."""
+    return voters.join(few.select("voter_id"), "voter_id", "left_semi")
+
+
 def enrich(best: DataFrame, voters: DataFrame, locality_map: DataFrame, codes: Codes = CODES) -> DataFrame:
     return attach_places(attach_voters(best, voters, VOTER_PLACE, codes), locality_map, codes)

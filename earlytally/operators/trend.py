@@ -24,30 +24,26 @@ DAILY_MEASURES = {
 _CUMULATED = ("TotalReturned", "InPersonTotal", "MailTotal", *(method + lean for method in _METHODS for lean in LEANS))
 
 
-def return_day(cycle_start: Column | date, as_of: date, returned: str = "returned", receipt: str = "receipt_ts") -> Column:
-    """The day on which a best ballot counts in a daily series, or null if it does not count.
+def series_day(received: Column, cycle_start: Column | date, as_of: date) -> Column:
+    """The day of a daily series on which a receipt date counts, or null if it does not count yet.
 
     The day of `as_of` is still incomplete and is held back. Returns from before early voting opened move onto its
     first day, so that a few of them do not stretch the series over months.
     """
-    day = receipt_date(receipt)
-    return F.when(F.col(returned) & (day < as_of), clamp_date(day, cycle_start))
+    return F.when(received < as_of, clamp_date(received, cycle_start))
 
 
-def return_counts(ballots: DataFrame, cycle_start: Column | date, as_of: date, keep: Sequence[str] = ()) -> DataFrame:
-    """Each counted ballot's `ReturnDate` and its contribution, 1 or 0, to every daily measure."""
-    dated = ballots.withColumn("ReturnDate", return_day(cycle_start, as_of)).where("ReturnDate IS NOT NULL")
-    return dated.select(*keep, "ReturnDate", *indicators(DAILY_MEASURES))
+def return_counts(ballots: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The day on which each returned ballot was `received`, and its contribution, 1 or 0, to every daily measure."""
+    return ballots.where("returned").select(*keep, receipt_date().alias("received"), *indicators(DAILY_MEASURES))
 
 
-def daily_series(days: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The published form of a table with one row of daily measures per `ReturnDate`, in order of date."""
+def daily_series(counts: DataFrame, cycle_start: Column | date, as_of: date, within: Sequence[str] = ()) -> DataFrame:
+    """Daily and cumulative returns, in order of date, from `return_counts` or sums of them. Empty days get no row."""
+    dated = counts.withColumn("day", series_day(F.col("received"), cycle_start, as_of)).where("day IS NOT NULL")
+    days = dated.groupBy(*within, "day").agg(*sums(DAILY_MEASURES))
     cumulative = {f"Cum{name}": name for name in _CUMULATED}
-    series = running_totals(days, "ReturnDate", cumulative, within).orderBy(*within, "ReturnDate")
-    named = series.withColumn("DayOfWeek", weekday_name("ReturnDate"))
-    return named.selectExpr(*within, "CAST(ReturnDate AS STRING) AS ReturnDate", "DayOfWeek", *DAILY_MEASURES, *cumulative)
-
-
-def daily_returns(ballots: DataFrame, cycle_start: date, as_of: date) -> DataFrame:
-    """Daily and cumulative returns of best ballots that have a lean. Days without returns get no row."""
-    return daily_series(return_counts(ballots, cycle_start, as_of).groupBy("ReturnDate").agg(*sums(DAILY_MEASURES)))
+    series = running_totals(days, "day", cumulative, within).withColumn("DayOfWeek", weekday_name("day"))
+    return series.orderBy(*within, "day").selectExpr(
+        *within, "CAST(day AS STRING) AS ReturnDate", "DayOfWeek", *DAILY_MEASURES, *cumulative
+    )

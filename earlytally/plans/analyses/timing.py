@@ -12,7 +12,7 @@ from earlytally.functions.voters import is_identified, lean_or_unknown
 from earlytally.operators.best_ballot import VOTER_IN_ELECTION, best_ballot_among
 from earlytally.operators.counting import counts_where, fill_gaps, running_totals
 from earlytally.operators.ranking import histogram, percentiles
-from earlytally.operators.trend import return_day
+from earlytally.operators.trend import series_day
 from earlytally.plans.season import Data, Season
 
 
@@ -23,8 +23,8 @@ def county_daily_trend(spark: SparkSession, data: Data, as_of: date = DEFAULT_AS
     measures = {"returned": "true", "dem": "lean = 'Dem'", "rep": "lean = 'Rep'"}
     days = (
         season.enriched_ballots()
-        .withColumn("return_date", return_day(first, as_of))
-        .where(F.isnotnull("county_name") & (F.col("return_date") <= last))
+        .withColumn("return_date", series_day(receipt_date(), first, as_of))
+        .where(F.col("returned") & F.isnotnull("county_name") & (F.col("return_date") <= last))
         .groupBy("county_name", "return_date")
         .agg(*counts_where(measures))
     )

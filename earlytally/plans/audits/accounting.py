@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from earlytally.config import DEFAULT_AS_OF, SETTINGS, ReportSettings
 from earlytally.functions.ballots import is_live, is_outstanding
-from earlytally.functions.dates import load_date
+from earlytally.functions.dates import load_date, receipt_date
 from earlytally.operators import geography
 from earlytally.operators.best_ballot import best_ballot_among
 from earlytally.operators.counting import one_row_each, stack, sums
 from earlytally.operators.enrichment import attach_voters
-from earlytally.operators.trend import return_day
+from earlytally.operators.trend import series_day
 from earlytally.plans.season import Data, Season
 from earlytally.sinks.workspace import materialize
 
@@ -45,7 +45,7 @@ def report_reconciliation(
     undated ballots too. A gap that suddenly grows points to a fault in the sources.
     """
     season = Season.of(spark, data)
-    counted_on = return_day(season.cycle.cycle_start, as_of)
+    counted_on = series_day(receipt_date(), season.cycle.cycle_start, as_of)
     precincts = materialize(season.precincts())
     summary = geography.statewide(precincts)
     tables = {
@@ -98,7 +98,8 @@ def daily_restatements(spark: SparkSession, data: Data, as_of: date = DEFAULT_AS
     )
 
     def day_in(view: str) -> Column:
-        return return_day(season.cycle.cycle_start, as_of, f"{view}.returned", f"{view}.receipt_ts").alias(f"{view}_day")
+        day = series_day(receipt_date(f"{view}.receipt_ts"), season.cycle.cycle_start, as_of)
+        return F.when(F.col(f"{view}.returned"), day).alias(f"{view}_day")
 
     days = views.select(day_in("first"), day_in("final")).selectExpr("*", "IF(first_day <=> final_day, 0, 1) AS moved")
     entries = days.selectExpr(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlytally.config import LEANS
-from earlytally.functions.text import contains_text
+from earlytally.functions.text import contains_text, folder_key
 from earlytally.operators import geography
 from earlytally.operators.counting import stack
 from earlytally.operators.ranking import number_rows
@@ -12,24 +12,26 @@ from earlytally.plans.season import Data, Season
 from earlytally.sinks.outputs import write_table
 from earlytally.sinks.workspace import output_folder
 
+_ROWS_PER_FILE = 1_000_000
 
-def county_drilldown(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
-    """Store every county's page: its precinct rows in order, under a total row at position 0.
 
-    The table is sorted by county, so Parquet's statistics let `county_page` skip the other counties' data.
-    """
+def county_drilldown(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
+    """Store every county's page in a partition of its own: its precinct rows in order, under a total at position 0."""
     precincts = Season.of(spark, data).precincts().where("CountyName IS NOT NULL")
     rows = number_rows(precincts, ["CountyName"], ["PrecinctName", "CD"])
     totals = geography.by_county(rows).selectExpr("*", "0L AS position")
     pages = stack([totals, rows]).selectExpr(
         "CountyName", "position", "position = 0 AS is_total", "PrecinctName", "CD", *geography.MEASURES
     )
-    return write_table(pages.orderBy("CountyName", "position"), output_folder(spark, out_dir, "pages"), "county_pages")
+    files = pages.repartition(spark.sparkContext.defaultParallelism, "CountyName", F.expr(f"position DIV {_ROWS_PER_FILE}"))
+    keyed = files.withColumn("county_key", folder_key("CountyName")).sortWithinPartitions("county_key", "position")
+    return write_table(keyed, output_folder(spark, out_dir, "pages"), "county_pages", ["county_key"]).drop("county_key")
 
 
 def county_page(spark: SparkSession, out_dir: str, county: str) -> DataFrame:
     """One county's page out of the table that `county_drilldown` stored."""
-    return spark.read.parquet(f"{out_dir}/county_pages").where(F.col("CountyName") == county).orderBy("position")
+    pages = spark.read.parquet(f"{out_dir}/county_pages")
+    return pages.where(F.col("county_key") == folder_key(F.lit(county))).drop("county_key").orderBy("position")
 
 
 def name_search(spark: SparkSession, data: Data, text: str = "mill") -> DataFrame:

@@ -24,7 +24,7 @@ from earlytally.operators.counting import one_row_each, stack
 from earlytally.operators.documents import describe_run
 from earlytally.operators.elections import earliest_election
 from earlytally.operators.enrichment import VOTER_PLACE, attach_places, attach_voters
-from earlytally.operators.trend import daily_returns
+from earlytally.operators.trend import daily_series, return_counts
 from earlytally.plans.reports.cohorts import publish_cohorts
 from earlytally.plans.reports.turnout import districts_with_counties
 from earlytally.plans.season import Data, Season
@@ -105,7 +105,7 @@ def _publish_all(season: Season, out_dir: str, as_of: date, run_time: datetime,
             targets="sum(size(array_remove(districts.Target, false)))",
         )
         yield publish("summary", geography.statewide(precincts))
-        yield publish("daily", daily_returns(matched, cycle.cycle_start, as_of), rows="count(*)")
+        yield publish("daily", daily_series(return_counts(matched), cycle.cycle_start, as_of), rows="count(*)")
         yield publish("metadata", describe_run(season.spark, cycle, run_time, settings))
         yield _try_cohort_report(season, best, out_dir, as_of, settings)
 

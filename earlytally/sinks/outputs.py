@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
+from earlytally.sinks import files
+
 _PERSONAL_FIELDS = {"voter_id", "voter_file_id"}
 
 
@@ -30,11 +32,18 @@ def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[
     return _stored(rows, f"{folder}/{name}")
 
 
-def replace_partitions(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str]) -> DataFrame:
-    """Replace only the partitions that occur in `rows`, and return the whole stored table."""
-    writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    writer.parquet(f"{folder}/{name}", mode="overwrite")
-    return _stored(rows, f"{folder}/{name}")
+def replace_partitions(rows: DataFrame, folder: str, name: str, column: str, covering: DataFrame | None = None) -> DataFrame:
+    """Replace only the partitions by `column` that occur in `rows`, and return the whole stored table.
+
+    Stored partitions that `covering` lists but for which there are no longer any rows are replaced by empty ones.
+    """
+    path = f"{folder}/{name}"
+    if covering is not None and files.exists(rows.sparkSession, path):
+        stored = _stored(rows, path).select(column)
+        for (value,) in stored.intersect(covering.select(column)).subtract(rows.select(column)).collect():
+            rows.drop(column).limit(0).write.parquet(f"{path}/{column}={value}", mode="overwrite")
+    rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path, mode="overwrite")
+    return _stored(rows, path)
 
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:
