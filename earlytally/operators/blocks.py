@@ -1,0 +1,38 @@
+"""The parts of a graph that hang together by more than one edge."""
+
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from earlytally.operators.counting import stack
+from earlytally.sinks.workspace import materialize
+
+
+def two_edge_connected_blocks(edges: DataFrame) -> DataFrame:
+    """Label every `node` of the edges `(edge, a, b)` with a `block`. All ids are text, and no edge shares a node's.
+
+    An edge lies on a cycle exactly if its ends are in the same block. Every edge outside a spanning forest closes a
+    cycle along the forest; the forest's edges that no such cycle covers are the bridges, and they part the blocks.
+    """
+    paths = _forest_paths(edges)
+    ends = edges
+    for end in ("a", "b"):
+        ends = ends.join(paths.selectExpr(f"node AS {end}", f"path AS to_{end}"), end)
+    closing = ends.where("NOT array_contains(concat(to_a, to_b), edge)")
+    covered = closing.selectExpr("explode(concat(array_except(to_a, to_b), array_except(to_b, to_a))) AS edge")
+    uncovered = paths.selectExpr("node", "posexplode(path) AS (depth, edge)").join(covered.distinct(), "edge", "left_anti")
+    return materialize(uncovered.groupBy("node").agg(F.max_by("edge", "depth").alias("block")))
+
+
+def _forest_paths(edges: DataFrame) -> DataFrame:
+    """Each node's `path` in a breadth-first forest: its component's lowest node, then the edges that lead from there."""
+    arcs = edges.selectExpr("edge", "stack(2, a, b, b, a) AS (node, neighbor)")
+    routes = arcs.select("node").distinct().selectExpr("node", "struct(node AS root, 0 AS depth, array(node) AS path) AS route")
+    for depth in count():
+        frontier = routes.where(F.col("route.depth") == depth)
+        if depth and frontier.isEmpty():
+            return routes.select("node", "route.path")
+        onward = "struct(route.root AS root, route.depth + 1 AS depth, array_append(route.path, edge) AS path) AS route"
+        offers = frontier.join(arcs, "node").selectExpr("neighbor AS node", onward)
+        routes = materialize(stack([routes, offers]).groupBy("node").agg(F.min("route").alias("route")))

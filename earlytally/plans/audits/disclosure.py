@@ -7,9 +7,23 @@ from pyspark.sql import functions as F
 
 from earlytally.config import SETTINGS, ReportSettings
 from earlytally.operators import geography
+from earlytally.operators.blocks import two_edge_connected_blocks
+from earlytally.operators.counting import stack
+from earlytally.operators.joins import join_null_safe
 from earlytally.plans.season import Data, Season
 from earlytally.sinks.workspace import materialize
 
+_LEVELS = {
+    "state": (),
+    "district": ("CD",),
+    "county": ("CountyName",),
+    "district_county": geography.CELL_KEYS,
+    "precinct": geography.PRECINCT_KEYS,
+}
+_FIGURE = ("level", "CD", "CountyName", "PrecinctName")
+# The two sums that give the state total. A cell without a county or a district enters them directly.
+_ALL_COUNTIES, _ALL_DISTRICTS = "all counties", "all districts"
+
 
 def suppression_leak_audit(spark: SparkSession, data: Data, settings: ReportSettings = SETTINGS) -> DataFrame:
     """The hidden district and county cells, and after how many subtractions a reader would know each.
@@ -30,3 +44,76 @@ def suppression_leak_audit(spark: SparkSession, data: Data, settings: ReportSett
         hidden = materialize(hidden.withColumn("exposed_round", F.coalesce("exposed_round", F.when(alone, step))))
         if hidden.where(F.col("exposed_round") == step).isEmpty():
             return hidden
+
+
+def complementary_suppression(spark: SparkSession, data: Data, settings: ReportSettings = SETTINGS) -> DataFrame:
+    """Every figure of the geographic reports, and which further ones to hide so that no hidden cell can be worked out.
+
+    `suppression` is 'primary' for the cells that the district report leaves out, 'complementary' for what has to go
+    with them, and null for what may be published. No sums and differences of the latter give a hidden cell's count,
+    and at most one figure more is hidden than in the best possible choice.
+
+    A hidden cell is the sum of its precinct rows, so the smallest of those goes. What remains are the totals above it.
+    """
+    levels = geography.by_level(Season.of(spark, data).precincts(), _LEVELS)
+    is_hidden = (geography.ballots_in_play() > 0) & ~geography.is_published_cell(settings.min_ballots)
+    figures = materialize(
+        levels.withColumns({"ballots": geography.ballots_in_play(), "hidden": (F.col("level") == "district_county") & is_hidden})
+        .where("CASE level WHEN 'county' THEN CountyName IS NOT NULL WHEN 'district' THEN CD IS NOT NULL ELSE true END")
+        .where("level != 'district_county' OR ballots > 0")
+        .select(*_FIGURE, "ballots", "hidden")
+    )
+    cells = figures.where("hidden")
+    precinct_rows = (
+        join_null_safe(figures.where("level = 'precinct' AND ballots > 0"), cells, geography.CELL_KEYS, "left_semi")
+        .groupBy("level", *geography.CELL_KEYS)
+        .agg(F.min(F.struct("ballots", "PrecinctName"))["PrecinctName"].alias("PrecinctName"))
+    )
+    totals = _totals_to_hide(_as_edges(cells), _as_edges(figures.where("level IN ('county', 'district', 'state')")))
+    further = stack([precinct_rows, totals.select(*_FIGURE)]).withColumn("further", F.lit("complementary"))
+    marked = join_null_safe(figures, further, _FIGURE, "left")
+    return marked.selectExpr(*_FIGURE, "ballots", "IF(hidden, 'primary', further) AS suppression")
+
+
+def _as_edges(figures: DataFrame) -> DataFrame:
+    """Every cell and total is part of exactly two sums. With the sums as nodes, it is an `edge` from `a` to `b`."""
+    county = F.coalesce(F.concat(F.lit("county "), "CountyName"), F.lit(_ALL_COUNTIES))
+    district = F.coalesce(F.concat(F.lit("district "), "CD"), F.lit(_ALL_DISTRICTS))
+    ends = {
+        "a": F.when(F.col("level") == "district", _ALL_DISTRICTS).otherwise(county),
+        "b": F.when(F.col("level") == "county", _ALL_COUNTIES).otherwise(district),
+    }
+    return materialize(figures.withColumns({"edge": F.to_json(F.struct(*_FIGURE)), **ends}).hint("rebalance"))
+
+
+def _totals_to_hide(cells: DataFrame, totals: DataFrame) -> DataFrame:
+    """The totals that put every hidden cell on a cycle of hidden figures.
+
+    Around such a cycle a count can be shifted without changing anything published, and only then is it safe (Gusfield,
+    "A graph theoretic approach to statistical data security", 1988). A block that hangs on one bridge needs another
+    hidden figure in any solution, and gets its smallest total. After that, bridges can only lie between the two sums
+    that give the state total, and one more total closes them all.
+    """
+    blocks = two_edge_connected_blocks(cells)
+    bridge_ends = _across(cells, blocks).selectExpr("explode(array(block_a, block_b)) AS block")
+    dangling = bridge_ends.groupBy("block").count().where("count = 1").join(_state_blocks(blocks), "block", "left_anti")
+    own_totals = totals.where("level != 'state'").withColumn("node", F.expr("IF(level = 'county', a, b)"))
+    smallest = F.min_by(F.struct(*totals.columns), F.struct(F.col("level") == "state", "ballots", "edge")).alias("total")
+    chosen = materialize(own_totals.join(blocks, "node").join(dangling, "block").groupBy("block").agg(smallest).select("total.*"))
+
+    blocks = two_edge_connected_blocks(stack([cells, chosen]))
+    if _across(cells, blocks).isEmpty():
+        return chosen
+    at_either_end = blocks.join(_state_blocks(blocks), "block", "left_semi")
+    return stack([chosen, _across(totals, at_either_end).agg(smallest).select("total.*")])
+
+
+def _state_blocks(blocks: DataFrame) -> DataFrame:
+    return blocks.where(F.col("node").isin(_ALL_COUNTIES, _ALL_DISTRICTS))
+
+
+def _across(edges: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The edges that lead from one of `blocks` to another."""
+    for end in ("a", "b"):
+        edges = edges.join(blocks.selectExpr(f"node AS {end}", f"block AS block_{end}"), end)
+    return edges.where("block_a != block_b")

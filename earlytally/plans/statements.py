@@ -11,9 +11,14 @@ _LIBRARY = Path(__file__).parent.parent
 _USES = "-- uses:"
 
 
+def statement_files(*more_folders: Path) -> dict[str, Path]:
+    """The library's statements by name, and any in `more_folders`."""
+    return {path.stem: path for folder in (_LIBRARY, *more_folders) for path in folder.rglob("*.sql")}
+
+
 def statement(name: str, *more_folders: Path) -> str:
     """The self-contained SQL of `<name>.sql`, with the statements that it uses as common table expressions."""
-    files = {path.stem: path for folder in (_LIBRARY, *more_folders) for path in folder.rglob("*.sql")}
+    files = statement_files(*more_folders)
     parts: dict[str, str] = {}
 
     def include(part: str) -> None:

@@ -17,15 +17,16 @@ from earlytally.sources.schemas import SCHEMAS, conform, ddl
 
 @dataclass(frozen=True)
 class FileSource:
-    """Files in any format that Spark reads."""
+    """Files in any format that Spark reads. Formats that carry no types, such as CSV, need a `schema`."""
 
     path: str
     format: str = "parquet"
+    schema: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
     columns: Mapping[str, str] = field(default_factory=dict)
 
     def load(self, spark: SparkSession) -> DataFrame:
-        return _derive(spark.read.load(self.path, self.format, **self.options), self.columns)
+        return _derive(spark.read.load(self.path, self.format, self.schema, **self.options), self.columns)
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,8 @@ class DatabaseSource:
         rows = _derive(rows, self.columns)
         for name, value in self.prefilter.items():
             if name in rows.columns:
-                rows = rows.where(F.col(name) == value)
+                # Written as a range, because Spark would take an equality as proven and drop the exact filter.
+                rows = rows.where(F.col(name).between(value, value))
         # Spark trusts the filters that it pushes down, but databases often ignore case and trailing blanks. Behind
         # this round trip a comparison of text cannot be pushed down, so Spark makes it, exactly.
         text = [name for name, kind in rows.dtypes if kind == "string"]
@@ -84,6 +86,15 @@ class DatabaseSource:
 Source = str | DataFrame | FileSource | CatalogSource | DatabaseSource
 
 
+def source_from(description: str | Mapping[str, object]) -> Source:
+    """The source that a settings file describes: a path, or the fields of one of the source classes."""
+    if isinstance(description, str):
+        return description
+    if "url" in description:
+        return DatabaseSource(**description)
+    return FileSource(**description) if "path" in description else CatalogSource(**description)
+
+
 def read_source(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """Read `source` as the declared table `table`. A string is the path of Parquet data."""
     if isinstance(source, str):

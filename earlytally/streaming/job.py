@@ -7,15 +7,22 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from earlytally.plans.season import Season
+
 
 class StreamJob(ABC):
-    """A job that folds a stream into stored tables.
+    """A job that folds a stream into stored tables. `season` supplies the codes and any fixed tables.
 
     It can be stopped at any moment and started again on the same folder. Spark then repeats the unfinished batch under
     the same number, and `store` writes that batch's part of each table anew, so nothing is lost or counted twice.
     """
 
-    def __init__(self, folder: str):
+    # The input table whose rows the stream carries.
+    table = "ballots"
+
+    def __init__(self, season: Season, folder: str):
+        self.season = season
+        self.codes = season.codes
         self.folder = str(folder)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
 """Loading ledger files as they land, and keeping every voter's best ballot current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earlytally.config import CODES, Codes
 from earlytally.functions.ballots import is_live
 from earlytally.operators.best_ballot import VOTER_IN_ELECTION, ballot_rank, unpack_ballot
 from earlytally.operators.counting import counts_where, sums
+from earlytally.plans.season import Season
 from earlytally.sinks.batch_tables import BatchTable, KeyedTable
 from earlytally.sinks.workspace import cached
 from earlytally.sources.ledger_files import OUTCOMES, bad_lines, loaded_records, parse_lines
@@ -19,11 +19,13 @@ _LINE_COUNTS = {"line_count": "true", **{outcome: f"outcome = '{outcome}'" for o
 class LedgerFileLoad(StreamJob):
     """From a stream of delivered lines: a typed `ledger`, a `quarantine` of bad lines and a load report per file."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(folder)
-        self.ledger = BatchTable(spark, f"{folder}/ledger")
-        self.quarantine = BatchTable(spark, f"{folder}/quarantine")
-        self.reports = BatchTable(spark, f"{folder}/load_reports")
+    table = "ledger_lines"
+
+    def __init__(self, season: Season, folder: str):
+        super().__init__(season, folder)
+        self.ledger = BatchTable(season.spark, f"{folder}/ledger")
+        self.quarantine = BatchTable(season.spark, f"{folder}/quarantine")
+        self.reports = BatchTable(season.spark, f"{folder}/load_reports")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return parse_lines(stream)
@@ -47,10 +49,9 @@ class LiveBestBallots(StreamJob):
     The state is one ballot per voter. There is no watermark, as a better row may come at any time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, codes: Codes = CODES):
-        super().__init__(folder)
-        self.codes = codes
-        self.table = KeyedTable(spark, f"{folder}/best_ballots", VOTER_IN_ELECTION)
+    def __init__(self, season: Season, folder: str):
+        super().__init__(season, folder)
+        self.best = KeyedTable(season.spark, f"{folder}/best_ballots", VOTER_IN_ELECTION)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         voters = stream.where(F.isnotnull("election_name") & is_live(self.codes)).groupBy(*VOTER_IN_ELECTION)
@@ -59,7 +60,7 @@ class LiveBestBallots(StreamJob):
         return unpacked.drop("status_priority", "method")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.table.upsert(rows, batch)
+        self.best.upsert(rows, batch)
 
     def current(self) -> DataFrame:
-        return self.table.current().select(*BALLOT_RECORD, "returned", "live_rows")
+        return self.best.current().select(*BALLOT_RECORD, "returned", "live_rows")

@@ -1,15 +1,15 @@
 """Alerts and office activity from a stream of ledger rows that arrives in the order of its loads."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from earlytally.config import CODES, Codes
 from earlytally.functions.ballots import has_status, is_returned
 from earlytally.functions.dates import receipt_date
 from earlytally.functions.voters import is_identified
 from earlytally.operators.best_ballot import VOTER_IN_ELECTION
 from earlytally.operators.counting import stack
+from earlytally.plans.season import Season
 from earlytally.sinks.batch_tables import BatchTable, KeyedTable, TotalsTable
 from earlytally.sinks.workspace import cached
 from earlytally.sources.schemas import BALLOT_RECORD, SCHEMAS, ddl
@@ -19,10 +19,9 @@ from earlytally.streaming.job import StreamJob
 class RepeatReturnAlerts(StreamJob):
     """One alert for each voter with both a mail and an in-person return, which choosing a best ballot would hide."""
 
-    def __init__(self, spark: SparkSession, folder: str, codes: Codes = CODES):
-        super().__init__(folder)
-        self.codes = codes
-        self.alerts = BatchTable(spark, f"{folder}/alerts")
+    def __init__(self, season: Season, folder: str):
+        super().__init__(season, folder)
+        self.alerts = BatchTable(season.spark, f"{folder}/alerts")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
@@ -51,13 +50,12 @@ class OverdueMail(StreamJob):
     that it touched and at the issues that fell due as the clock moved, so a voter needs no new row to be flagged.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, days: int = 21, codes: Codes = CODES):
-        super().__init__(folder)
+    def __init__(self, season: Season, folder: str, days: int = 21):
+        super().__init__(season, folder)
         self.days = days
-        self.codes = codes
-        self.clock = BatchTable(spark, f"{folder}/clock")
-        self.issues = KeyedTable(spark, f"{folder}/issues", VOTER_IN_ELECTION)
-        self.flags = KeyedTable(spark, f"{folder}/flags", VOTER_IN_ELECTION)
+        self.clock = BatchTable(season.spark, f"{folder}/clock")
+        self.issues = KeyedTable(season.spark, f"{folder}/issues", VOTER_IN_ELECTION)
+        self.flags = KeyedTable(season.spark, f"{folder}/flags", VOTER_IN_ELECTION)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         voters = stream.groupBy(*VOTER_IN_ELECTION).agg(
@@ -91,14 +89,12 @@ class LocalityActivity(StreamJob):
     are that far past a day, its receipts cannot come again, and the watermark lets Spark forget them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, period_days: int = 3, late_days: int = 7, codes: Codes = CODES):
-        super().__init__(folder)
-        self.spark = spark
+    def __init__(self, season: Season, folder: str, period_days: int = 3, late_days: int = 7):
+        super().__init__(season, folder)
         self.period_days = period_days
         self.late_days = late_days
-        self.codes = codes
         period = ["election_name", "locality_name", "period_start"]
-        self.totals = TotalsTable(spark, f"{folder}/activity", period, ["in_person"])
+        self.totals = TotalsTable(season.spark, f"{folder}/activity", period, ["in_person"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         receipts = stream.where("election_name IS NOT NULL AND receipt_ts IS NOT NULL")
@@ -131,7 +127,7 @@ class LocalityActivity(StreamJob):
         return self.totals.current().selectExpr(*self.totals.keys, "rows AS receipts", "in_person")
 
     def late_rows(self) -> DataFrame:
-        return self.spark.read.schema(ddl(SCHEMAS["ballots"])).parquet(f"{self.folder}/late_rows")
+        return self.season.spark.read.schema(ddl(SCHEMAS["ballots"])).parquet(f"{self.folder}/late_rows")
 
 
 def _first_loaded(rows: Column) -> Column:

@@ -25,8 +25,7 @@ class LiveCountyTurnout(StreamJob):
     """From a stream of ledger rows: the county table of every election. The voter file and the map stay fixed."""
 
     def __init__(self, season: Season, folder: str):
-        super().__init__(folder)
-        self.season = season
+        super().__init__(season, folder)
         self.best = BestBallotTable(season.spark, f"{folder}/best_ballots", season.codes)
         self.totals = TotalsTable(season.spark, f"{folder}/counties", ["election_name", "CountyName"], list(geography.MEASURES))
 
@@ -50,8 +49,7 @@ class LiveDailyTrend(StreamJob):
     """
 
     def __init__(self, season: Season, folder: str, as_of: date | None = None):
-        super().__init__(folder)
-        self.season = season
+        super().__init__(season, folder)
         self.as_of = as_of
         self.best = BestBallotTable(season.spark, f"{folder}/best_ballots", season.codes)
         self.totals = TotalsTable(season.spark, f"{folder}/days", ["election_name", "received"], list(trend.DAILY_MEASURES))
@@ -59,7 +57,7 @@ class LiveDailyTrend(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         self.best.merge(rows, batch)
         returns = self.best.changes(after=batch - 1).where("returned")
-        matched = attach_voters(returns, records_of(self.season.table("voters"), returns), codes=self.season.codes)
+        matched = attach_voters(returns, records_of(self.season.table("voters"), returns), codes=self.codes)
         self.totals.add(trend.return_counts(matched, keep=["election_name", "sign"]), batch)
 
     def current(self) -> DataFrame:
@@ -70,10 +68,11 @@ class LiveDailyTrend(StreamJob):
 class LiveRegistrationMix(StreamJob):
     """From a stream of voter-file changes: the number of voter records by district and race."""
 
+    table = "voter_updates"
     _STARTING_BATCH = -1
 
     def __init__(self, season: Season, folder: str):
-        super().__init__(folder)
+        super().__init__(season, folder)
         self.voters = season.table("voters")
         self.winners = KeyedTable(season.spark, f"{folder}/changes_in_force", ["voter_id"])
         self.totals = TotalsTable(season.spark, f"{folder}/registration", ["district", "race"])

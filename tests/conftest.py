@@ -1,8 +1,8 @@
 import pytest
 
 from earlytally.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.made_up import CYCLES, WORKED, dirty_tables
+from tests.support import data_folder, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -21,3 +21,25 @@ def spark(tmp_path_factory):
     )
     session.sparkContext.setLogLevel("ERROR")
     return session
+
+
+@pytest.fixture(scope="session")
+def sample():
+    return data_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def worked(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("worked"), **WORKED)
+
+
+@pytest.fixture(scope="session")
+def dirty(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("dirty"), **dirty_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def bare(tmp_path_factory):
+    """An election with settings and a single void ledger row; every other table is empty."""
+    void = (1, "fall", "Deleted", None, None, None, None, None, "2026-10-01 05:00:00")
+    return write_tables(tmp_path_factory.mktemp("bare"), ballots=[void], election_cycles=CYCLES)

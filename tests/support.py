@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from earlytally.sources.schemas import SCHEMAS
 
@@ -28,6 +29,23 @@ def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+@contextmanager
+def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same table, except that reading any row of it fails."""
+    return rows.where("assert_true(spark_partition_id() < 0, 'a failure made up for the test') IS NULL")
+
+
 def write_rows(path: Path, table: str, rows: Iterable[Sequence | Mapping]) -> None:
     """Write a Parquet file of `table`. A row is a mapping, or its leading columns in order; times may be ISO text."""
     columns = SCHEMAS[table]
