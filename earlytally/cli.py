@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from earlytally.config import SETTINGS, ReportSettings
-from earlytally.plans.analyses import cycles, participation, party, timing
+from earlytally.plans.analyses import cycles, participation, party, raking, timing
 from earlytally.plans.audits import accounting, disclosure, offices, people, places
 from earlytally.plans.loads import ledger, snapshot, upkeep
 from earlytally.plans.models import forecast, propensity, scores, segments
@@ -33,7 +33,7 @@ _JOB_MODULES = (
     *(refresh, turnout, trend, cohorts, pages, records),
     *(snapshot, ledger, upkeep),
     *(accounting, offices, places, people, disclosure),
-    *(participation, party, cycles, timing),
+    *(participation, party, raking, cycles, timing),
     *(estimates, screening, propensity, scores, forecast, segments),
 )
 
@@ -46,7 +46,12 @@ def _is_job(member: object) -> bool:
     return list(signature.parameters)[:2] == ["spark", "data"] and signature.return_annotation is DataFrame
 
 
-JOBS = {name: job for module in _JOB_MODULES for name, job in vars(module).items() if _is_job(job)}
+JOBS = {
+    name: job
+    for module in _JOB_MODULES
+    for name, job in vars(module).items()
+    if _is_job(job) and inspect.getmodule(job) is module
+}
 
 STREAMS: dict[str, type[StreamJob]] = {
     "stream_ledger_file_load": LedgerFileLoad,
@@ -100,8 +105,8 @@ def _run_stream(name: str, season: Season, options: argparse.Namespace) -> None:
 
 def _own_options(job: Callable) -> dict[str, object]:
     """A job's parameters that default to plain text or a number, such as a search text or a threshold."""
-    parameters = inspect.signature(job).parameters.values()
-    return {parameter.name: parameter.default for parameter in parameters if type(parameter.default) in (str, int, float)}
+    defaults = {name: parameter.default for name, parameter in inspect.signature(job).parameters.items()}
+    return {name: default for name, default in defaults.items() if type(default) in (str, int, float)}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -110,7 +115,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--sources", type=Path, help="JSON file that names other sources for some or all tables")
     shared.add_argument("--out", required=True, help="folder for the job's outputs")
     shared.add_argument("--election", help="election to work on instead of the active one")
-    shared.add_argument("--fold-text", action="store_true", help="match codes and names whatever their case and padding")
+    shared.add_argument("--fold-text", action="store_true", help="match codes and names in any case and padding")
     shared.add_argument("--master", help="Spark master, unless spark-submit names one")
 
     parser = argparse.ArgumentParser(prog="earlytally", description="Early-voting reports, audits and models on Spark.")
@@ -131,7 +136,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_command(commands, name: str, job: Callable, shared: argparse.ArgumentParser, run: Callable) -> argparse.ArgumentParser:
+def _add_command(
+    commands, name: str, job: Callable, shared: argparse.ArgumentParser, run: Callable
+) -> argparse.ArgumentParser:
     description = inspect.getdoc(job)
     command = commands.add_parser(name, parents=[shared], help=description.splitlines()[0], description=description)
     command.set_defaults(run=run)

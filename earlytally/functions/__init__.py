@@ -1 +1,5 @@
-"""Column expressions. Each classification rule is written once, here, from Spark's built-in functions."""
+"""Column expressions. Each classification rule is written once, here, from Spark's built-in functions.
+
+The rules are SQL expressions rather than chains of column operators, because every operator is a call into the JVM
+and nearly every job, and every batch of a stream, builds them all.
+"""

@@ -4,43 +4,43 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from earlytally.config import CODES, Codes
+from earlytally.functions.literals import one_of, quoted
 
 
 def has_status(statuses: tuple[str, ...]) -> Column:
-    return F.col("ballot_status").isin(*statuses)
+    return F.expr(one_of("ballot_status", statuses))
 
 
 def is_live(codes: Codes = CODES) -> Column:
-    """True unless the ballot is void. A missing status gives null, so filters drop those rows too."""
-    return ~has_status(codes.void_statuses)
+    """The ballot has a status, and is not void."""
+    void = one_of("ballot_status", codes.void_statuses)
+    return F.expr(f"ballot_status IS NOT NULL AND NOT {void}")
 
 
 def status_priority(codes: Codes = CODES) -> Column:
     """1 for the most resolved status, counting up; statuses outside the ranking share the last place."""
-    status = F.col("ballot_status")
-    first, *others = codes.status_ranking
-    priority = F.when(status == first, 1)
-    for place, name in enumerate(others, start=2):
-        priority = priority.when(status == name, place)
-    return priority.otherwise(len(codes.status_ranking) + 1)
+    places = [f"WHEN {quoted(status)} THEN {place}" for place, status in enumerate(codes.status_ranking, start=1)]
+    return F.expr(f"CASE ballot_status {' '.join(places)} ELSE {len(places) + 1} END")
 
 
 def vote_method(codes: Codes = CODES) -> Column:
     """'InPerson' or 'Mail' for a ballot that was cast, dated or not; otherwise null."""
-    return F.when(has_status(codes.in_person_statuses), "InPerson").when(has_status(codes.mail_statuses), "Mail")
+    in_person = one_of("ballot_status", codes.in_person_statuses)
+    by_mail = one_of("ballot_status", codes.mail_statuses)
+    return F.expr(f"CASE WHEN {in_person} THEN 'InPerson' WHEN {by_mail} THEN 'Mail' END")
 
 
 def is_returned(codes: Codes = CODES) -> Column:
     """The ballot was cast and has a receipt time. Never null."""
-    cast = has_status(codes.mail_statuses + codes.in_person_statuses)
-    return F.isnotnull("receipt_ts") & F.isnotnull("ballot_status") & cast
+    cast = one_of("ballot_status", codes.mail_statuses + codes.in_person_statuses)
+    return F.expr(f"receipt_ts IS NOT NULL AND ballot_status IS NOT NULL AND {cast}")
 
 
 def is_outstanding(codes: Codes = CODES) -> Column:
     """The voter is on the standing mail list and nothing has been received, whatever the status. Never null."""
-    return F.isnull("receipt_ts") & F.col("ongoing").eqNullSafe(codes.true_flag)
+    return F.expr(f"receipt_ts IS NULL AND ongoing <=> {quoted(codes.true_flag)}")
 
 
 def voted_early(codes: Codes = CODES) -> Column:
-    """A turnout list marks the vote as early. Only the start of the flag counts, as line ends often trail it."""
-    return F.col("early_flag").startswith(codes.true_flag)
+    """A turnout list marks the vote as early. Only the flag's start counts, as line ends often trail it. Never null."""
+    return F.expr(f"early_flag IS NOT NULL AND startswith(early_flag, {quoted(codes.true_flag)})")

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from earlytally.config import CODES, RACE_GROUPS, WITHHELD_ID, Codes
+from earlytally.functions.literals import one_of, quoted
 
 # A whole number from 1 to 99, perhaps with a plus sign, leading zeros and surrounding spaces.
 _DISTRICT_NUMBER = r"\A *\+?0*([1-9][0-9]?) *\z"
@@ -11,42 +12,41 @@ _DISTRICT_NUMBER = r"\A *\+?0*([1-9][0-9]?) *\z"
 
 def is_identified() -> Column:
     """The row's voter id stands for one person: it is neither missing nor withheld."""
-    return F.col("voter_id") != WITHHELD_ID
-
-
-def score_decides(codes: Codes = CODES) -> Column:
-    """The party code leaves the lean to the support score, and there is a score."""
-    return F.col("likely_party").isin(*codes.scored_parties) & F.isnotnull("support_score") & ~F.isnan("support_score")
+    return F.expr(f"voter_id != {WITHHELD_ID}")
 
 
 def party_lean(codes: Codes = CODES) -> Column:
-    """'Dem', 'Rep' or 'Unknown'. A score exactly at the threshold is 'Dem'."""
-    party = F.col("likely_party")
-    by_score = F.when(F.col("support_score") >= codes.score_threshold, "Dem").otherwise("Rep")
-    return (
-        F.when(party.isin(*codes.dem_parties), "Dem")
-        .when(party.isin(*codes.rep_parties), "Rep")
-        .when(score_decides(codes), by_score)
-        .otherwise("Unknown")
+    """'Dem', 'Rep' or 'Unknown'. A score exactly at the threshold is 'Dem'; a missing one decides nothing."""
+    return F.expr(
+        f"""
+        CASE
+            WHEN {one_of("likely_party", codes.dem_parties)} THEN 'Dem'
+            WHEN {one_of("likely_party", codes.rep_parties)} THEN 'Rep'
+            WHEN {one_of("likely_party", codes.scored_parties)} AND nanvl(support_score, NULL) IS NOT NULL
+                THEN IF(support_score >= {codes.score_threshold}D, 'Dem', 'Rep')
+            ELSE 'Unknown'
+        END
+        """
     )
 
 
-def lean_or_unknown(lean: str = "lean") -> Column:
+def lean_or_unknown() -> Column:
     """The lean after an outer join to the voter file."""
-    return F.coalesce(lean, F.lit("Unknown"))
+    return F.expr("coalesce(lean, 'Unknown')")
 
 
 def has_valid_score() -> Column:
     """The support score is on its scale; files use values outside it to mean "not scored"."""
-    return F.col("support_score").between(0, 100)
+    return F.expr("support_score >= 0 AND support_score <= 100")
 
 
 def race_group() -> Column:
     """The reported group of a modeled race name, whatever confidence follows the name."""
-    name = F.col("race_name")
-    return F.coalesce(*(F.when(name.startswith(start), group) for start, group in RACE_GROUPS.items()), F.lit("Other"))
+    groups = [f"WHEN startswith(race_name, '{start}') THEN '{group}'" for start, group in RACE_GROUPS.items()]
+    return F.expr(f"CASE {' '.join(groups)} ELSE 'Other' END")
 
 
 def clean_district(code: str = "district_code") -> Column:
     """The district as two digits, or null where the code is not a number from 1 to 99."""
-    return F.lpad(F.regexp_extract(code, _DISTRICT_NUMBER, 1).try_cast("int").cast("string"), 2, "0")
+    number = f"TRY_CAST(regexp_extract({code}, {quoted(_DISTRICT_NUMBER)}, 1) AS INT)"
+    return F.expr(f"lpad(CAST({number} AS STRING), 2, '0')")

@@ -21,14 +21,16 @@ def two_edge_connected_blocks(edges: DataFrame) -> DataFrame:
         ends = ends.join(paths.selectExpr(f"node AS {end}", f"path AS to_{end}"), end)
     closing = ends.where("NOT array_contains(concat(to_a, to_b), edge)")
     covered = closing.selectExpr("explode(concat(array_except(to_a, to_b), array_except(to_b, to_a))) AS edge")
-    uncovered = paths.selectExpr("node", "posexplode(path) AS (depth, edge)").join(covered.distinct(), "edge", "left_anti")
+    steps = paths.selectExpr("node", "posexplode(path) AS (depth, edge)")
+    uncovered = steps.join(covered.distinct(), "edge", "left_anti")
     return materialize(uncovered.groupBy("node").agg(F.max_by("edge", "depth").alias("block")))
 
 
 def _forest_paths(edges: DataFrame) -> DataFrame:
-    """Each node's `path` in a breadth-first forest: its component's lowest node, then the edges that lead from there."""
+    """Each node's `path` in a breadth-first forest: its component's lowest node, then the edges from there."""
     arcs = edges.selectExpr("edge", "stack(2, a, b, b, a) AS (node, neighbor)")
-    routes = arcs.select("node").distinct().selectExpr("node", "struct(node AS root, 0 AS depth, array(node) AS path) AS route")
+    nodes = arcs.select("node").distinct()
+    routes = nodes.selectExpr("node", "struct(node AS root, 0 AS depth, array(node) AS path) AS route")
     for depth in count():
         frontier = routes.where(F.col("route.depth") == depth)
         if depth and frontier.isEmpty():

@@ -9,18 +9,21 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earlytally.session import shuffle_partitions
+
 # About 2 bytes per member, and wrong for about 0.8% of the other ids.
 _MEMBERS_PER_WORD = 5
 _BITS_PER_MEMBER = 6
 _FEWEST_WORDS = 64
-_WORDS_PER_FILE = 500_000
+_FEWEST_WORDS_PER_FILE = 10_000
 
 
 def write_filter(ids: DataFrame, column: str, members: int, path: str) -> None:
     """Store the filter of about `members` distinct ids."""
     words = max(_FEWEST_WORDS, math.ceil(members / _MEMBERS_PER_WORD))
     marks = ids.select(_word(column, words), _bits(column).alias("bits"))
-    table = marks.repartition(math.ceil(words / _WORDS_PER_FILE), "word").groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    files = min(math.ceil(words / _FEWEST_WORDS_PER_FILE), shuffle_partitions(ids.sparkSession))
+    table = marks.repartition(files, "word").groupBy("word").agg(F.bit_or("bits").alias("bits"))
     # Parquet's second format stores rising numbers as their differences, which makes the word numbers nearly free.
     writer = table.sortWithinPartitions("word").withColumn("words", F.lit(words).cast("long")).write
     writer.option("parquet.writer.version", "PARQUET_2_0").parquet(path, mode="overwrite")
@@ -40,5 +43,6 @@ def _word(column: str, words: int) -> Column:
 
 
 def _bits(column: str) -> Column:
-    places = (f"CAST(shiftrightunsigned(xxhash64({column}, 1), {6 * bit}) & 63 AS INT)" for bit in range(_BITS_PER_MEMBER))
+    """Every six bits of a second hash name one place in the word."""
+    places = (f"CAST(shiftright(xxhash64({column}, 1), {6 * bit}) & 63 AS INT)" for bit in range(_BITS_PER_MEMBER))
     return F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))

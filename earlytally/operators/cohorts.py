@@ -56,7 +56,12 @@ def returned_through(best: DataFrame, cutoff: date | None) -> DataFrame:
 
 
 def early_voters(
-    best: DataFrame, prior_best: DataFrame, baseline: DataFrame, extra: DataFrame, cutoff: date | None, codes: Codes = CODES
+    best: DataFrame,
+    prior_best: DataFrame,
+    baseline: DataFrame,
+    extra: DataFrame,
+    cutoff: date | None,
+    codes: Codes = CODES,
 ) -> EarlyVoters:
     def tagged(rows: DataFrame, cohort: str, district: str = "district_code") -> DataFrame:
         return rows.selectExpr(f"'{cohort}' AS cohort", "voter_id", f"{district} AS district_code")
@@ -71,8 +76,8 @@ def early_voters(
 def members(early: EarlyVoters, voters: DataFrame) -> DataFrame:
     """One row per member of the five cohorts and matching voter record, with `race` and clean `district`."""
     records = voters.withColumn("race", race_group())
-    crowded = crowded_keys(early.from_lists, "voter_id")
-    matched = spread_left_join(early.rows(), records.select("voter_id", "race"), "voter_id", crowded)
+    crowded = [crowded_keys(side, "voter_id") for side in (early.from_lists, voters)]
+    matched = spread_left_join(early.rows(), records.select("voter_id", "race"), "voter_id", *crowded)
     registered = records.selectExpr("'REG' AS cohort", "voter_id", "district_code", "race")
     everyone = stack([matched.fillna({"race": UNMATCHED}), registered])
     return everyone.select("cohort", "voter_id", clean_district().alias("district"), "race")

@@ -36,7 +36,8 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = 1_000_000) ->
 def _contract(edges: DataFrame, move: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         edges = edges.join(move.selectExpr(f"node AS {end}", f"component AS new_{end}"), end)
-    return edges.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
+    moved = edges.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+    return moved.where("a != b").distinct()
 
 
 def _representatives(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def indicators(conditions: Mapping[str, str]) -> list[Column]:
-    """A column of 1 or 0 for every named SQL condition."""
-    return [F.expr(f"IF({condition}, 1L, 0L) AS {name}") for name, condition in conditions.items()]
+def indicators(conditions: Mapping[str, str]) -> list[str]:
+    """An expression that is 1 or 0 for every named SQL condition."""
+    return [f"IF({condition}, 1L, 0L) AS {name}" for name, condition in conditions.items()]
 
 
 def counts_where(conditions: Mapping[str, str]) -> list[Column]:
@@ -41,14 +41,18 @@ def fill_gaps(series: DataFrame, within: Sequence[str], step: str, first: date |
     start = F.when(F.lag(step).over(in_order).isNull(), first).otherwise(F.col(step))
     end = F.coalesce(F.lead(step).over(in_order) - 1, F.lit(last))
     measures = [name for name in series.columns if name not in (*within, step)]
+    own_or_zero = [f"IF(_step = {step}, {name}, 0) AS {name}" for name in measures]
     covered = series.withColumn("_steps", F.sequence(start, end)).withColumn("_step", F.explode("_steps"))
-    return covered.selectExpr(*within, f"_step AS {step}", *(f"IF(_step = {step}, {name}, 0) AS {name}" for name in measures))
+    return covered.selectExpr(*within, f"_step AS {step}", *own_or_zero)
 
 
 def signed(rows: DataFrame, new: str, old: str, keep: Sequence[str]) -> DataFrame:
     """Where `new` differs from `old`: a row for the one with `sign` 1 and, unless it is null, for the other with -1."""
-    both = rows.where(f"{new} IS DISTINCT FROM {old}").selectExpr(*keep, f"stack(2, 1, {new}, -1, {old}) AS (sign, {new})")
-    return both.where(f"{new} IS NOT NULL")
+    return (
+        rows.where(f"{new} IS DISTINCT FROM {old}")
+        .selectExpr(*keep, f"stack(2, 1, {new}, -1, {old}) AS (sign, {new})")
+        .where(f"{new} IS NOT NULL")
+    )
 
 
 def one_row_each(spark: SparkSession, name: str, values: Iterable) -> DataFrame:

@@ -16,9 +16,10 @@ def activity_by_election(ballots: DataFrame) -> DataFrame:
     )
 
 
-def active_election(activity: DataFrame) -> str | None:
+def active_election(rows: DataFrame, receipt: str = "receipt_ts") -> str | None:
     """The election with the latest receipt, if there is any. Undated ones come last; ties go to the lowest name."""
-    leader = activity.orderBy(F.desc_nulls_last("latest_receipt"), "election_name").select("election_name").first()
+    named = rows.where("election_name IS NOT NULL")
+    leader = named.orderBy(F.desc_nulls_last(receipt), "election_name").select("election_name").first()
     return None if leader is None else leader.election_name
 
 

@@ -17,14 +17,17 @@ from earlytally.operators.joins import spread_left_join
 VOTER_PLACE = ("voter_file_id", "county_name AS file_county", "precinct_name AS file_precinct")
 
 
-def attach_voters(best: DataFrame, voters: DataFrame, also: Sequence[str] = (), codes: Codes = CODES) -> DataFrame:
+def attach_voters(
+    best: DataFrame, voters: DataFrame, also: Sequence[str] = (), crowded_ids: Sequence = (), codes: Codes = CODES
+) -> DataFrame:
     """Add `lean`, and the expressions over the voter file in `also`, to best ballots.
 
     The best ballots are already partitioned by voter id, so only the voter file is shuffled, and only after it has
-    been cut down to these columns.
+    been cut down to these columns. `crowded_ids` are the `crowded_keys` of the voter file.
     """
     leaning = voters.withColumn("lean", party_lean(codes)).selectExpr("voter_id", "lean", *also)
-    return spread_left_join(best, leaning, "voter_id").withColumn("lean", lean_or_unknown())
+    matched = spread_left_join(best, leaning, "voter_id", crowded_right=crowded_ids)
+    return matched.withColumn("lean", lean_or_unknown())
 
 
 def attach_places(matched: DataFrame, locality_map: DataFrame, codes: Codes = CODES) -> DataFrame:
@@ -46,7 +49,3 @@ def attach_places(matched: DataFrame, locality_map: DataFrame, codes: Codes = CO
 def records_of(voters: DataFrame, few: DataFrame) -> DataFrame:
     """The records of the voters in `few`. While those ids can be broadcast, the voter file is not shuffled."""
     return voters.join(few.select("voter_id"), "voter_id", "left_semi")
-
-
-def enrich(best: DataFrame, voters: DataFrame, locality_map: DataFrame, codes: Codes = CODES) -> DataFrame:
-    return attach_places(attach_voters(best, voters, VOTER_PLACE, codes), locality_map, codes)

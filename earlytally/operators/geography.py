@@ -42,8 +42,8 @@ def ballots_in_play() -> Column:
 
 def ballot_counts(enriched: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each enriched ballot's place and its contribution, 1 or 0, to every measure."""
-    named = enriched.withColumnsRenamed({"county_name": "CountyName", "precinct_name": "PrecinctName", "district_code": "CD"})
-    return named.select(*keep, *PRECINCT_KEYS, *indicators(MEASURES))
+    place = ("county_name AS CountyName", "precinct_name AS PrecinctName", "district_code AS CD")
+    return enriched.selectExpr(*keep, *place, *indicators(MEASURES))
 
 
 def roll_up(counts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earlytally.session import shuffle_partitions
+
 # A key is crowded from about this many rows on, as estimated from a sample of this rate.
 _CROWDED_ROWS = 20_000
 _SAMPLE_RATE = 0.002
@@ -29,15 +31,17 @@ def crowded_keys(rows: DataFrame, key: str) -> list:
     return [row[key] for row in crowded.take(_MOST_CROWDED_KEYS)]
 
 
-def spread_left_join(left: DataFrame, right: DataFrame, key: str, crowded_left: Sequence = ()) -> DataFrame:
-    """The rows of `left.join(right, key, "left")`, with crowded keys salted over many tasks.
+def spread_left_join(
+    left: DataFrame, right: DataFrame, key: str, crowded_left: Sequence = (), crowded_right: Sequence = ()
+) -> DataFrame:
+    """The rows of `left.join(right, key, "left")`, with each side's `crowded_keys` salted over many tasks.
 
     Adaptive execution splits neither the right side of a left join nor a side that comes straight from an aggregate,
-    which is the shape of every join to the voter file. Crowded keys of `right` are found here; those of `left` are
-    the caller's to name, since it is usually unique by key already. Without crowded keys this is the plain join.
+    which is the shape of every join to the voter file. A key in `crowded_right` that occurs in `left` must occur in
+    `right` too. Without crowded keys this is the plain join.
     """
-    crowded_right = [value for value in crowded_keys(right, key) if value is not None]
-    salts = max(_LEAST_SALTS, int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    crowded_right = [value for value in crowded_right if value is not None]
+    salts = max(_LEAST_SALTS, shuffle_partitions(left.sparkSession))
     on = [key]
     if crowded_left:
         crowded = _is_one_of(key, crowded_left)

@@ -17,7 +17,8 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column |
     cannot be cut apart. The ranges are sampled, so they are stored before they are read twice.
     """
     ranges = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
-    placed = materialize(ranges.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _place"))
+    placement = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = materialize(ranges.withColumns(placement))
     whole_group = Window.partitionBy(*group)
     rows_before = F.sum("_rows").over(whole_group.orderBy("_range")) - F.col("_rows")
     offsets = (
@@ -45,7 +46,8 @@ def histogram(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     return (
         rows.groupBy(*group, value)
         .agg(F.count("*").alias("frequency"))
-        .withColumns({"at_or_below": with_value.over(whole_group.orderBy(value)), "valued": with_value.over(whole_group)})
+        .withColumn("at_or_below", with_value.over(whole_group.orderBy(value)))
+        .withColumn("valued", with_value.over(whole_group))
     )
 
 

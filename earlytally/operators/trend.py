@@ -35,7 +35,8 @@ def series_day(received: Column, cycle_start: Column | date, as_of: date) -> Col
 
 def return_counts(ballots: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The day on which each returned ballot was `received`, and its contribution, 1 or 0, to every daily measure."""
-    return ballots.where("returned").select(*keep, receipt_date().alias("received"), *indicators(DAILY_MEASURES))
+    returns = ballots.where("returned").withColumn("received", receipt_date())
+    return returns.selectExpr(*keep, "received", *indicators(DAILY_MEASURES))
 
 
 def daily_series(counts: DataFrame, cycle_start: Column | date, as_of: date, within: Sequence[str] = ()) -> DataFrame:

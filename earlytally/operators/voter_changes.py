@@ -1,5 +1,7 @@
 """Changes to the voter file, which arrive late, repeated and out of order."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,22 +18,17 @@ def fault() -> Column:
     return F.when(F.isnull("voter_id"), "no_voter_id").when(~known_type, "unknown_change_type")
 
 
-def is_usable() -> Column:
-    return F.isnotnull("voter_id") & F.col("change_type").isin(UPSERT, DELETE)
-
-
-def change_rank(*payload: Column | str) -> Column:
-    """A struct that holds a change and is greatest for the one in force: the latest, then the last delivered."""
-    return F.struct("changed_ts", "change_id", "change_type", *payload)
-
+def ranked_changes(updates: DataFrame, payload: Sequence[Column | str] = _ATTRIBUTES) -> DataFrame:
+    """The usable updates as `voter_id` and a struct `change` that carries `payload`.
 
-def winning_changes(updates: DataFrame) -> DataFrame:
-    """The change in force for every voter that has a usable one."""
-    winners = updates.where(is_usable()).groupBy("voter_id").agg(F.max(change_rank(*_ATTRIBUTES)).alias("change"))
-    return winners.select("voter_id", "change.*")
+    A voter's greatest struct is the change in force: the latest, and of those the last to be delivered.
+    """
+    change = F.struct("changed_ts", "change_id", "change_type", *payload)
+    return updates.where(F.isnull(fault())).select("voter_id", change.alias("change"))
 
 
 def apply_changes(voters: DataFrame, winners: DataFrame) -> DataFrame:
     """The voter file in which each winning change has replaced or removed all records of its voter."""
     untouched = voters.join(winners, "voter_id", "left_anti")
-    return stack([untouched, winners.where(F.col("change_type") == UPSERT).select(*VOTER_RECORD, "change_id")])
+    upserts = winners.select("voter_id", "change.*").where(F.col("change_type") == UPSERT)
+    return stack([untouched, upserts.select(*VOTER_RECORD, "change_id")])

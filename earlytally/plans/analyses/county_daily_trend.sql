@@ -6,7 +6,8 @@ WITH returns AS (
 ),
 calendar AS (
     SELECT county_name,
-           unnest((SELECT generate_series(cycle_start, as_of - 1, INTERVAL 1 DAY) FROM active_cycle))::DATE AS return_date
+           unnest((SELECT generate_series(cycle_start, as_of - 1, INTERVAL 1 DAY) FROM active_cycle))::DATE
+               AS return_date
     FROM (SELECT DISTINCT county_name FROM returns)
 ),
 days AS (

@@ -12,7 +12,7 @@ from earlytally.functions.dates import receipt_date
 from earlytally.functions.voters import clean_district, is_identified, lean_or_unknown
 from earlytally.operators import cohorts
 from earlytally.operators.best_ballot import best_ballot_among
-from earlytally.operators.counting import counts_where, fill_gaps, stack, sums
+from earlytally.operators.counting import counts_where, fill_gaps, one_row_each, stack, sums
 from earlytally.operators.profiles import record_rank
 from earlytally.plans.reports.cohorts import cohort_shares
 from earlytally.plans.season import Data, Season
@@ -68,7 +68,8 @@ def pace_vs_prior_cycle(spark: SparkSession, data: Data) -> DataFrame:
     current = arrivals(season.best_ballots("district_code"), cycle.election_day, "current_returned")
     prior = arrivals(season.prior_best_ballots("district_code"), cycle.prior_election_day, "prior_returned")
     measures = ["current_returned", "prior_returned"]
-    days = cohorts.in_scopes(stack([current, prior])).groupBy("scope", "days_out").agg(*sums(measures))
+    scoped = cohorts.in_scopes(stack([current, prior, one_row_each(spark, "days_out", [0])]))
+    days = scoped.groupBy("scope", "days_out").agg(*sums(measures))
     until_then = Window.partitionBy("scope").orderBy(F.desc("days_out"))
     return (
         fill_gaps(days, ["scope"], "days_out", 0, span)
@@ -80,7 +81,7 @@ def pace_vs_prior_cycle(spark: SparkSession, data: Data) -> DataFrame:
 def early_vote_history(spark: SparkSession, data: Data) -> DataFrame:
     """People by their pattern of early voting over four cycles: habitual, new and lost early voters."""
     season = Season.of(spark, data)
-    early = F.coalesce(voted_early(season.codes), F.lit(False))
+    early = voted_early(season.codes)
     # All five tables meet in one shuffle on the voter id, instead of in a chain of outer joins.
     sightings = stack(
         [

@@ -12,10 +12,12 @@ patterns AS (
            voter_id IN (SELECT voter_id FROM voters WHERE voter_id IS NOT NULL) AS registered
     FROM persons
     LEFT JOIN (
-        SELECT voter_id, min(if(starts_with(early_flag, 'True'), 'early', 'other')) AS kind FROM baseline_turnout GROUP BY ALL
+        SELECT voter_id, min(if(starts_with(early_flag, 'True'), 'early', 'other')) AS kind
+        FROM baseline_turnout GROUP BY ALL
     ) b USING (voter_id)
     LEFT JOIN (
-        SELECT voter_id, min(if(starts_with(early_flag, 'True'), 'early', 'other')) AS kind FROM extra_turnout GROUP BY ALL
+        SELECT voter_id, min(if(starts_with(early_flag, 'True'), 'early', 'other')) AS kind
+        FROM extra_turnout GROUP BY ALL
     ) e USING (voter_id)
     WHERE voter_id <> 0
 )

@@ -5,7 +5,8 @@ WITH changes AS (
                WHEN change_type = 'delete' THEN 'Unknown'
                WHEN likely_party IN ('sd', 'ld') THEN 'Dem'
                WHEN likely_party IN ('sr', 'lr') THEN 'Rep'
-               WHEN likely_party IN ('nd', 'U', 'I') AND NOT isnan(support_score) THEN if(support_score >= 50, 'Dem', 'Rep')
+               WHEN likely_party IN ('nd', 'U', 'I') AND NOT isnan(support_score)
+                   THEN if(support_score >= 50, 'Dem', 'Rep')
                ELSE 'Unknown'
            END AS lean
     FROM voter_updates

@@ -1,7 +1,8 @@
 -- uses: all_enriched_ballots, active_election
 WITH swept AS (
     SELECT district_code AS CD, returned, threshold,
-           if(likely_party IN ('nd', 'U', 'I') AND lean <> 'Unknown', if(support_score >= threshold, 'Dem', 'Rep'), lean) AS lean
+           if(likely_party IN ('nd', 'U', 'I') AND lean <> 'Unknown',
+              if(support_score >= threshold, 'Dem', 'Rep'), lean) AS lean
     FROM (
         SELECT *, unnest(range(0, 101, 5))::INTEGER AS threshold
         FROM all_enriched_ballots

@@ -21,8 +21,9 @@ def precinct_turnout_rates(spark: SparkSession, data: Data) -> DataFrame:
     totals = stack([records, ballots]).groupBy(*precinct).agg(*sums(["registered", "voted"]))
     rates = totals.withColumn("rate", F.try_divide("voted", "registered"))
     numbered = number_rows(rates, ["county_name"], [F.desc_nulls_last("rate"), "precinct_name"])
-    ranks = numbered.where("rate IS NOT NULL").groupBy("county_name", "rate").agg(F.min("position").alias("county_rank"))
-    return join_null_safe(numbered, ranks, ["county_name", "rate"], "left").select(*rates.columns, "county_rank")
+    tie = ["county_name", "rate"]
+    ranks = numbered.where("rate IS NOT NULL").groupBy(*tie).agg(F.min("position").alias("county_rank"))
+    return join_null_safe(numbered, ranks, tie, "left").select(*rates.columns, "county_rank")
 
 
 def turnout_cube(spark: SparkSession, data: Data) -> DataFrame:
@@ -55,7 +56,9 @@ def county_score_deciles(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
-def top_outstanding_precincts(spark: SparkSession, data: Data, top: int = 20, settings: ReportSettings = SETTINGS) -> DataFrame:
+def top_outstanding_precincts(
+    spark: SparkSession, data: Data, top: int = 20, settings: ReportSettings = SETTINGS
+) -> DataFrame:
     """The precincts with the most ballots still out in each target district, and how much of its total they cover."""
     out = ["OutCount", "DemOutCount", "RepOutCount", "UnknownOutCount"]
     targeted = Season.of(spark, data).precincts().where(F.col("CD").isin(*settings.targets) & (F.col("OutCount") > 0))

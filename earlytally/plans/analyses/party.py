@@ -1,28 +1,26 @@
-"""How far the party split of the early vote depends on the way in which voters are classified and weighed."""
+"""How far the party split of the early vote depends on the way in which voters are classified."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earlytally.config import RACES
-from earlytally.functions.voters import clean_district, has_valid_score, lean_or_unknown, party_lean, score_decides
-from earlytally.operators.counting import counts_where
-from earlytally.operators.enrichment import attach_voters
-from earlytally.operators.joins import spread_left_join
-from earlytally.operators.voter_changes import DELETE, is_usable
+from earlytally.functions.voters import clean_district, has_valid_score, lean_or_unknown, party_lean
+from earlytally.operators.joins import crowded_keys, spread_left_join
+from earlytally.operators.voter_changes import DELETE, ranked_changes
 from earlytally.plans.season import Data, Season
-from earlytally.sinks.workspace import materialize
 
 
 def lean_threshold_sweep(spark: SparkSession, data: Data, thresholds: Sequence[int] = range(0, 101, 5)) -> DataFrame:
     """Each district's party split of returned ballots under other score thresholds, all counted in one pass."""
     season = Season.of(spark, data)
+    season.open("voters", "locality_map")
     best = season.best_ballots("district_code", "locality_name").where("district_code IS NOT NULL")
+    # The map adds no column that is needed here, but its repeated keys multiply ballots as they do in the reports.
     ballots = (
-        attach_voters(best, season.table("voters"), ["likely_party", "support_score"], season.codes)
+        season.match(best, ["likely_party", "support_score"])
         .join(season.table("locality_map"), "locality_name", "left")
-        .withColumn("by_score", F.coalesce(score_decides(season.codes), F.lit(False)))
+        .withColumn("by_score", F.col("likely_party").isin(*season.codes.scored_parties) & F.expr("lean != 'Unknown'"))
     )
     at_or_above = [F.expr(f"count_if(returned AND by_score AND support_score >= {level})") for level in thresholds]
     districts = ballots.groupBy(F.col("district_code").alias("CD")).agg(
@@ -33,8 +31,13 @@ def lean_threshold_sweep(spark: SparkSession, data: Data, thresholds: Sequence[i
     )
     return (
         districts.select("*", F.explode("scores").alias("threshold", "dem_by_score"))
-        .withColumn("DemVotedCount", F.expr("dem_by_code + dem_by_score"))
-        .selectExpr("CD", "threshold", "DemVotedCount", "known - DemVotedCount AS RepVotedCount", "unknown AS UnknownVotedCount")
+        .selectExpr(
+            "CD",
+            "threshold",
+            "dem_by_code + dem_by_score AS DemVotedCount",
+            "known - dem_by_code - dem_by_score AS RepVotedCount",
+            "unknown AS UnknownVotedCount",
+        )
         .withColumn("margin", F.expr("DemVotedCount - RepVotedCount"))
     )
 
@@ -60,14 +63,18 @@ def expected_vote_by_district(spark: SparkSession, data: Data) -> DataFrame:
 def lean_at_receipt(spark: SparkSession, data: Data) -> DataFrame:
     """Returned ballots by the voter's lean on file, at the moment of receipt, and after all pending changes."""
     season = Season.of(spark, data)
+    season.open("voters", "voter_updates")
     lean_after = F.when(F.col("change_type") == DELETE, "Unknown").otherwise(party_lean(season.codes))
-    change = F.struct("changed_ts", "change_id", lean_after.alias("lean"))
-    changes = season.table("voter_updates").where(is_usable()).select("voter_id", change.alias("change"))
+    changes = ranked_changes(season.table("voter_updates"), [lean_after.alias("lean")])
+    returns = season.best_ballots().where("returned")
     # A voter has one ballot, so the join is no larger than the changes, and the latest one is a plain maximum.
     histories = (
-        spread_left_join(season.best_ballots().where("returned"), changes, "voter_id")
+        spread_left_join(returns, changes, "voter_id", crowded_right=crowded_keys(changes, "voter_id"))
         .groupBy("voter_id")
-        .agg(F.expr("max(IF(change.changed_ts <= receipt_ts, change, NULL)) AS in_force"), F.max("change").alias("latest"))
+        .agg(
+            F.expr("max(change) FILTER (WHERE change.changed_ts <= receipt_ts) AS in_force"),
+            F.max("change").alias("latest"),
+        )
     )
     return (
         histories.join(season.profiles(), "voter_id", "left")
@@ -78,34 +85,3 @@ def lean_at_receipt(spark: SparkSession, data: Data) -> DataFrame:
         )
         .agg(F.count("*").alias("ballots"))
     )
-
-
-def raked_early_vote(spark: SparkSession, data: Data, sweeps: int = 20) -> DataFrame:
-    """Weight early voters to the registered mix of precinct and race, to read their party split net of who came early.
-
-    Raking scales by precinct and by race in turn, so a weight is always a precinct's factor times a race's. A
-    precinct's factor follows from its own row and the five race factors. Each sweep is therefore one sum over the
-    precinct table, with no join, and only five numbers pass from one sweep to the next.
-    """
-    kinds = {"on_file": "true", "voted": "voted", "dem": "voted AND lean = 'Dem'", "rep": "voted AND lean = 'Rep'"}
-    conditions = {f"{kind}_{race}": f"{condition} AND race = '{race}'" for kind, condition in kinds.items() for race in RACES}
-    by_precinct = Season.of(spark, data).electorate().groupBy("county_name", "precinct_name")
-    precincts = materialize(by_precinct.agg(F.count("*").alias("registered"), *counts_where(conditions)))
-
-    def precinct_factor(race_factors: Mapping[str, float]) -> Column:
-        weight_so_far = " + ".join(f"voted_{race} * {factor!r}D" for race, factor in race_factors.items())
-        return F.expr(f"try_divide(registered, {weight_so_far})")
-
-    scaled, race_factors = precincts.withColumn("factor", F.lit(1.0)), dict.fromkeys(RACES, 1.0)
-    to_race_totals = [F.expr(f"try_divide(sum(on_file_{race}), sum(voted_{race} * factor)) AS {race}") for race in RACES]
-    for _ in range(sweeps):
-        scaled = precincts.withColumn("factor", precinct_factor(race_factors))
-        race_factors = {race: factor or 1.0 for race, factor in scaled.agg(*to_race_totals).first().asDict().items()}
-
-    cells = ", ".join(f"'{race}', voted_{race}, dem_{race}, rep_{race}, factor * {race_factors[race]!r}D" for race in RACES)
-    return (
-        scaled.selectExpr("county_name", "precinct_name", f"stack({len(RACES)}, {cells}) AS (race, voted, dem, rep, weight)")
-        .where("voted > 0")
-        .withColumns({"weighted_dem": F.expr("dem * weight"), "weighted_rep": F.expr("rep * weight")})
-        .drop("dem", "rep")
-    )

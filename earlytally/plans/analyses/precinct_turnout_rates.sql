@@ -1,5 +1,6 @@
 -- uses: enriched_ballots
-SELECT *, CASE WHEN rate IS NOT NULL THEN rank() OVER (PARTITION BY county_name ORDER BY rate DESC NULLS LAST) END AS county_rank
+SELECT *, CASE WHEN rate IS NOT NULL
+               THEN rank() OVER (PARTITION BY county_name ORDER BY rate DESC NULLS LAST) END AS county_rank
 FROM (
     SELECT county_name, precinct_name, count(*) FILTER (on_file) AS registered, count(*) FILTER (returned) AS voted,
            voted / nullif(registered, 0) AS rate

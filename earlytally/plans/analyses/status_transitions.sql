@@ -14,7 +14,8 @@ steps AS (
     FROM spells
     WINDOW history AS (PARTITION BY election_name, voter_id ORDER BY loaded_ts, ballot_status)
 )
-SELECT election_name, from_status, to_status, count(*) AS moves, count(DISTINCT voter_id) AS people, avg(days) AS mean_days
+SELECT election_name, from_status, to_status,
+       count(*) AS moves, count(DISTINCT voter_id) AS people, avg(days) AS mean_days
 FROM steps
 WHERE to_status IS NOT NULL
 GROUP BY ALL

@@ -40,7 +40,8 @@ def return_timing_percentiles(spark: SparkSession, data: Data) -> DataFrame:
     group = ["county_name", "method", "lean"]
     lead = F.datediff(F.lit(season.cycle.election_day), receipt_date())
     leads = histogram(season.enriched_ballots().where("returned").withColumn("lead", lead), group, "lead")
-    return leads.groupBy(*group).agg(F.sum("frequency").alias("returned"), *percentiles("lead", {"p10": 10, "p50": 50, "p90": 90}))
+    marks = percentiles("lead", {"p10": 10, "p50": 50, "p90": 90})
+    return leads.groupBy(*group).agg(F.sum("frequency").alias("returned"), *marks)
 
 
 def status_transitions(spark: SparkSession, data: Data) -> DataFrame:

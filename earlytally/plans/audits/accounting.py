@@ -11,7 +11,6 @@ from earlytally.functions.dates import load_date, receipt_date
 from earlytally.operators import geography
 from earlytally.operators.best_ballot import best_ballot_among
 from earlytally.operators.counting import one_row_each, stack, sums
-from earlytally.operators.enrichment import attach_voters
 from earlytally.operators.trend import series_day
 from earlytally.plans.season import Data, Season
 from earlytally.sinks.workspace import materialize
@@ -28,10 +27,10 @@ def ledger_funnel(spark: SparkSession, data: Data) -> DataFrame:
         .when(is_live(season.codes), "superseded")
         .otherwise("not_live")
     )
-    once_best = F.when(F.col("returned"), "returned").when(is_outstanding(season.codes), "outstanding").otherwise("neither")
+    own_fate = F.when(F.col("returned"), "returned").when(is_outstanding(season.codes), "outstanding")
     # Every live row starts out as superseded, and each voter's best row then moves from there to its own fate.
     rows = season.table("ballots").select(before_ranking.alias("fate"), F.lit(1).alias("ledger_rows"))
-    best = season.best_ballots("ongoing").withColumn("own_fate", once_best)
+    best = season.best_ballots("ongoing").withColumn("own_fate", own_fate.otherwise("neither"))
     moves = best.selectExpr("stack(2, 'superseded', -1, own_fate, 1) AS (fate, ledger_rows)")
     return stack([rows, moves, one_row_each(spark, "fate", FATES)]).groupBy("fate").agg(*sums(["ledger_rows"]))
 
@@ -55,7 +54,7 @@ def report_reconciliation(
         "district_counties": geography.by_district_county(precincts, settings.min_ballots),
     }
     # The daily series and the cohort know nothing of the locality map, so they are counted from before that join.
-    returns = attach_voters(season.best_ballots().where("returned"), season.table("voters"), codes=season.codes)
+    returns = season.match(season.best_ballots().where("returned"))
     unmapped = returns.agg(F.count(counted_on).alias("daily"), F.count("*").alias("cohort"))
     totals = [
         *(table.agg(F.lit(name), *sums(["VotedCount"])) for name, table in tables.items()),

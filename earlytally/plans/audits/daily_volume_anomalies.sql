@@ -15,7 +15,8 @@ compared AS (
            in_county * on_day / (SELECT count(*) FROM returns) AS expected
     FROM county_days
     JOIN (SELECT return_date, count(*) AS on_day FROM returns GROUP BY ALL) USING (return_date)
-    LEFT JOIN (SELECT county_name, return_date, count(*) AS in_pair FROM returns GROUP BY ALL) USING (county_name, return_date)
+    LEFT JOIN (SELECT county_name, return_date, count(*) AS in_pair FROM returns GROUP BY ALL)
+        USING (county_name, return_date)
 )
 SELECT *, (observed - expected) / sqrt(expected) AS residual
 FROM compared

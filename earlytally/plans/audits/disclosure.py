@@ -1,5 +1,6 @@
 """Whether the cells that the district report hides stay hidden once its totals are published."""
 
+from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -32,8 +33,10 @@ def suppression_leak_audit(spark: SparkSession, data: Data, settings: ReportSett
     alone under its own total. `exposed_round` is null for cells that this never reaches.
     """
     cells = geography.roll_up(Season.of(spark, data).ballot_counts(), geography.CELL_KEYS)
-    hidden = cells.where((geography.ballots_in_play() > 0) & ~geography.is_published_cell(settings.min_ballots)).select(
-        *geography.CELL_KEYS, geography.ballots_in_play().alias("ballots"), F.lit(None).cast("int").alias("exposed_round")
+    hidden = (
+        cells.where(_is_hidden(settings))
+        .select(*geography.CELL_KEYS, geography.ballots_in_play().alias("ballots"))
+        .withColumn("exposed_round", F.lit(None).cast("int"))
     )
 
     def alone_under(total: str) -> Column:
@@ -55,11 +58,12 @@ def complementary_suppression(spark: SparkSession, data: Data, settings: ReportS
 
     A hidden cell is the sum of its precinct rows, so the smallest of those goes. What remains are the totals above it.
     """
-    levels = geography.by_level(Season.of(spark, data).precincts(), _LEVELS)
-    is_hidden = (geography.ballots_in_play() > 0) & ~geography.is_published_cell(settings.min_ballots)
     figures = materialize(
-        levels.withColumns({"ballots": geography.ballots_in_play(), "hidden": (F.col("level") == "district_county") & is_hidden})
-        .where("CASE level WHEN 'county' THEN CountyName IS NOT NULL WHEN 'district' THEN CD IS NOT NULL ELSE true END")
+        geography.by_level(Season.of(spark, data).precincts(), _LEVELS)
+        .withColumn("ballots", geography.ballots_in_play())
+        .withColumn("hidden", (F.col("level") == "district_county") & _is_hidden(settings))
+        .where("level != 'county' OR CountyName IS NOT NULL")
+        .where("level != 'district' OR CD IS NOT NULL")
         .where("level != 'district_county' OR ballots > 0")
         .select(*_FIGURE, "ballots", "hidden")
     )
@@ -69,12 +73,18 @@ def complementary_suppression(spark: SparkSession, data: Data, settings: ReportS
         .groupBy("level", *geography.CELL_KEYS)
         .agg(F.min(F.struct("ballots", "PrecinctName"))["PrecinctName"].alias("PrecinctName"))
     )
-    totals = _totals_to_hide(_as_edges(cells), _as_edges(figures.where("level IN ('county', 'district', 'state')")))
+    cells_and_totals = figures.where("hidden OR level IN ('county', 'district', 'state')")
+    edges = materialize(_as_edges(cells_and_totals).hint("rebalance"))
+    totals = _totals_to_hide(edges.where("hidden"), edges.where("NOT hidden"))
     further = stack([precinct_rows, totals.select(*_FIGURE)]).withColumn("further", F.lit("complementary"))
     marked = join_null_safe(figures, further, _FIGURE, "left")
     return marked.selectExpr(*_FIGURE, "ballots", "IF(hidden, 'primary', further) AS suppression")
 
 
+def _is_hidden(settings: ReportSettings) -> Column:
+    return (geography.ballots_in_play() > 0) & ~geography.is_published_cell(settings.min_ballots)
+
+
 def _as_edges(figures: DataFrame) -> DataFrame:
     """Every cell and total is part of exactly two sums. With the sums as nodes, it is an `edge` from `a` to `b`."""
     county = F.coalesce(F.concat(F.lit("county "), "CountyName"), F.lit(_ALL_COUNTIES))
@@ -83,7 +93,7 @@ def _as_edges(figures: DataFrame) -> DataFrame:
         "a": F.when(F.col("level") == "district", _ALL_DISTRICTS).otherwise(county),
         "b": F.when(F.col("level") == "county", _ALL_COUNTIES).otherwise(district),
     }
-    return materialize(figures.withColumns({"edge": F.to_json(F.struct(*_FIGURE)), **ends}).hint("rebalance"))
+    return figures.withColumns({"edge": F.to_json(F.struct(*_FIGURE)), **ends})
 
 
 def _totals_to_hide(cells: DataFrame, totals: DataFrame) -> DataFrame:
@@ -98,14 +108,19 @@ def _totals_to_hide(cells: DataFrame, totals: DataFrame) -> DataFrame:
     bridge_ends = _across(cells, blocks).selectExpr("explode(array(block_a, block_b)) AS block")
     dangling = bridge_ends.groupBy("block").count().where("count = 1").join(_state_blocks(blocks), "block", "left_anti")
     own_totals = totals.where("level != 'state'").withColumn("node", F.expr("IF(level = 'county', a, b)"))
-    smallest = F.min_by(F.struct(*totals.columns), F.struct(F.col("level") == "state", "ballots", "edge")).alias("total")
-    chosen = materialize(own_totals.join(blocks, "node").join(dangling, "block").groupBy("block").agg(smallest).select("total.*"))
+    chosen = materialize(_smallest(own_totals.join(blocks, "node").join(dangling, "block"), per=["block"]))
 
     blocks = two_edge_connected_blocks(stack([cells, chosen]))
     if _across(cells, blocks).isEmpty():
         return chosen
     at_either_end = blocks.join(_state_blocks(blocks), "block", "left_semi")
-    return stack([chosen, _across(totals, at_either_end).agg(smallest).select("total.*")])
+    return stack([chosen, _smallest(_across(totals, at_either_end))])
+
+
+def _smallest(totals: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The total with the fewest ballots in each group. The state's is the last resort."""
+    smallest = F.min_by(F.struct(*_FIGURE, "edge", "a", "b"), F.struct(F.col("level") == "state", "ballots", "edge"))
+    return totals.groupBy(*per).agg(smallest.alias("total")).select("total.*")
 
 
 def _state_blocks(blocks: DataFrame) -> DataFrame:

@@ -30,7 +30,9 @@ def voter_identity_clusters(spark: SparkSession, data: Data) -> DataFrame:
     return members.join(materialize(clusters), "component").drop("component")
 
 
-def audit_sample(spark: SparkSession, data: Data, seed: str = "audit-1", one_in: int = 50, at_least: int = 3) -> DataFrame:
+def audit_sample(
+    spark: SparkSession, data: Data, seed: str = "audit-1", one_in: int = 50, at_least: int = 3
+) -> DataFrame:
     """A sample of returned ballots from every locality and method, which anyone with the seed can reproduce.
 
     Each ballot's ticket is the SHA-256 of `<seed>:<voter id>`, and the lowest tickets of a stratum are drawn. Tickets

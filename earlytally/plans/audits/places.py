@@ -10,7 +10,7 @@ from earlytally.operators.similarity import nearest_names
 from earlytally.plans.season import Data, Season
 from earlytally.sinks.workspace import materialize
 
-_TABLES_WITH_DISTRICTS = ("ballots", "voters", "prior_ballots", "baseline_turnout")
+_WITH_DISTRICTS = ("ballots", "voters", "prior_ballots", "baseline_turnout")
 
 
 def unmapped_localities(spark: SparkSession, data: Data, max_distance: int = 2) -> DataFrame:
@@ -26,7 +26,7 @@ def unmapped_localities(spark: SparkSession, data: Data, max_distance: int = 2)
 def district_code_audit(spark: SparkSession, data: Data) -> DataFrame:
     """Every spelling of a district code in each source, and the district that the cohort report reads it as."""
     season = Season.of(spark, data)
-    codes = stack(season.table(name).select(F.lit(name).alias("source"), "district_code") for name in _TABLES_WITH_DISTRICTS)
+    codes = stack(season.table(name).selectExpr(f"'{name}' AS source", "district_code") for name in _WITH_DISTRICTS)
     spellings = codes.groupBy("source", "district_code").agg(F.count("*").alias("row_count"))
     return spellings.select("source", "district_code", clean_district().alias("district"), "row_count")
 

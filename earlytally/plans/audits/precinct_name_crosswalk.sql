@@ -6,7 +6,8 @@ WITH readings AS (
     JOIN voter_profiles p USING (voter_id)
     GROUP BY ALL
 )
-SELECT * EXCLUDE (agreeing), (sum(agreeing) OVER precinct)::BIGINT AS matched, agreeing, agreeing / matched AS confidence
+SELECT * EXCLUDE (agreeing), (sum(agreeing) OVER precinct)::BIGINT AS matched, agreeing,
+       agreeing / matched AS confidence
 FROM readings
 WHERE COLUMNS(*) IS NOT NULL
 WINDOW precinct AS (PARTITION BY locality_name, ledger_precinct)

@@ -6,14 +6,16 @@ WITH best AS (
     QUALIFY standing = min(standing) OVER (PARTITION BY side, voter_id)
 ),
 enriched AS (
-    SELECT side, coalesce(v.county_name, m.county_name) AS CountyName, coalesce(v.precinct_name, b.precinct_name) AS PrecinctName,
+    SELECT side, coalesce(v.county_name, m.county_name) AS CountyName,
+           coalesce(v.precinct_name, b.precinct_name) AS PrecinctName,
            b.district_code AS CD, voter_file_id, coalesce(lean, 'Unknown') AS lean, method, returned, outstanding
     FROM best b
     LEFT JOIN classified_voters v USING (voter_id)
     LEFT JOIN locality_map m USING (locality_name)
 ),
 reports AS (
-    SELECT side, CountyName, PrecinctName, CD, count(*) FILTER (returned) AS voted, count(*) FILTER (outstanding) AS still_out,
+    SELECT side, CountyName, PrecinctName, CD,
+           count(*) FILTER (returned) AS voted, count(*) FILTER (outstanding) AS still_out,
            {'matched': count(voter_file_id),
             'voted': list_sort(list(lean) FILTER (returned)),
             'out': list_sort(list(lean) FILTER (outstanding)),

@@ -1,6 +1,7 @@
 -- uses: live_ballots, active_cycle, classified_voters
 WITH season AS (
-    SELECT election_name, generate_series(cycle_start, election_day + 1, INTERVAL 1 DAY)::DATE[] AS mornings FROM active_cycle
+    SELECT election_name, generate_series(cycle_start, election_day + 1, INTERVAL 1 DAY)::DATE[] AS mornings
+    FROM active_cycle
 ),
 best AS (
     SELECT *

@@ -36,7 +36,8 @@ def source_snapshot(spark: SparkSession, data: Data, out_dir: str | None = None)
 
 def open_snapshot(spark: SparkSession, folder: str, election: str | None = None) -> dict[str, DataFrame]:
     """The tables of a sealed snapshot, as sources for a `Season`. With `election`, only its ledger files are read."""
-    if not files.exists(spark, f"{folder}/profile") or spark.read.schema(_PROFILE).parquet(f"{folder}/profile").isEmpty():
+    profile = f"{folder}/profile"
+    if not files.exists(spark, profile) or spark.read.schema(_PROFILE).parquet(profile).isEmpty():
         raise FileNotFoundError(f"{folder} holds no finished snapshot.")
     schemas = {**SCHEMAS, "ballots": {**SCHEMAS["ballots"], "election_key": "string"}}
     tables = {name: spark.read.schema(ddl(schemas[name])).parquet(f"{folder}/{name}") for name in TABLES}

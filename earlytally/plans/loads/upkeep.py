@@ -15,13 +15,21 @@ from earlytally.operators import geography, voter_changes
 from earlytally.operators.best_ballot import ballot_rank, unpack_ballot
 from earlytally.operators.counting import fill_gaps, one_row_each, running_totals, signed, stack, sums
 from earlytally.operators.elections import for_election
-from earlytally.operators.enrichment import enrich, records_of
 from earlytally.plans.season import Data, Season
+from earlytally.session import shuffle_partitions
 from earlytally.sinks.ballot_tables import BestBallotTable
-from earlytally.sinks.batch_tables import TotalsTable
+from earlytally.sinks.batch_tables import KeyedTable, TotalsTable
 from earlytally.sinks.outputs import replace_partitions, write_table
 from earlytally.sinks.workspace import output_folder
 
+# The figures that are kept for every morning, and the enriched ballots that each counts.
+_HEADLINES = {
+    "voted": "returned",
+    "outstanding": "outstanding",
+    "in_person": "method = 'InPerson'",
+    "mail": "method = 'Mail'",
+}
+
 
 class StoredPrecinctReport:
     """An election's precinct table, updated from new ledger rows without reading the earlier ones again.
@@ -33,15 +41,13 @@ class StoredPrecinctReport:
     def __init__(self, season: Season, folder: str):
         self.season = season
         self.best = BestBallotTable(season.spark, f"{folder}/best_ballots", season.codes)
-        self.totals = TotalsTable(season.spark, f"{folder}/precincts", geography.PRECINCT_KEYS, list(geography.MEASURES))
+        self.totals = TotalsTable(season.spark, f"{folder}/precincts", geography.PRECINCT_KEYS, geography.MEASURES)
 
     def apply(self, ledger_rows: DataFrame) -> int:
         """Apply new ledger rows and return the number of the batch. This also finishes an update that was stopped."""
-        season = self.season
-        batch = self.best.merge(for_election(ledger_rows, season.election))
-        changes = self.best.changes(after=self.totals.versions.last_batch())
-        enriched = enrich(changes, records_of(season.table("voters"), changes), season.table("locality_map"), season.codes)
-        self.totals.add(geography.ballot_counts(enriched, keep=["sign"]), batch)
+        batch = self.best.merge(for_election(ledger_rows, self.season.election))
+        changes = self.season.enrich(self.best.changes(after=self.totals.versions.last_batch()), few=True)
+        self.totals.add(geography.ballot_counts(changes, keep=["sign"]), batch)
         return batch
 
     def current(self) -> DataFrame:
@@ -80,14 +86,16 @@ def incremental_precinct_refresh(
 def voter_file_upsert(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Store the voter file with the pending changes applied as table `voters`, and unusable ones in `quarantine`.
 
-    Only a voter's latest change counts, so neither the order of delivery nor applying a change twice matters.
+    Each voter's change in force is kept in `out_dir` from run to run, deletes included. So applying a change twice
+    does nothing, and one that comes late, even in a later run, does not undo a newer one.
     """
     season = Season.of(spark, data)
     out_dir = output_folder(spark, out_dir, "voters")
-    updates = season.table("voter_updates")
-    merged = voter_changes.apply_changes(season.table("voters"), voter_changes.winning_changes(updates))
+    voters, updates = season.table("voters"), season.table("voter_updates")
+    in_force = KeyedTable(spark, f"{out_dir}/changes_in_force", ["voter_id"])
+    in_force.merge(voter_changes.ranked_changes(updates), in_force.changes.next_batch(), {"change": "max"})
     write_table(updates.withColumn("reason", voter_changes.fault()).where("reason IS NOT NULL"), out_dir, "quarantine")
-    return write_table(merged, out_dir, "voters")
+    return write_table(voter_changes.apply_changes(voters, in_force.current()), out_dir, "voters")
 
 
 def morning_backfill(
@@ -99,22 +107,31 @@ def morning_backfill(
     The ledger is read once: each better ballot is added on the morning it arrived and takes back the one before it.
     """
     season = Season.of(spark, data)
+    season.open("voters", "locality_map", "election_cycles")
     first, last = season.cycle.cycle_start, season.cycle.election_day + timedelta(days=1)
-    loaded = season.ledger().where(is_live(season.codes) & (load_date() <= last))
-    # At most one row per voter and morning reaches the window, however many rows a voter has.
-    arrivals = loaded.groupBy("voter_id", clamp_date(load_date(), first).alias("morning")).agg(
-        F.min(ballot_rank(codes=season.codes)).alias("arrived")
-    )
-    earlier = Window.partitionBy("voter_id").orderBy("morning").rowsBetween(Window.unboundedPreceding, -1)
-    standings = arrivals.withColumn("replaced", F.min("arrived").over(earlier)).withColumn("best", F.least("arrived", "replaced"))
-    changes = signed(standings, "best", "replaced", ["voter_id", "morning"])
-    enriched = season.enrich(unpack_ballot(changes, "best", ["voter_id", "morning", "sign"], codes=season.codes))
-
-    measures = {"voted": "returned", "outstanding": "outstanding", "in_person": "method = 'InPerson'", "mail": "method = 'Mail'"}
-    deltas = enriched.selectExpr("morning", "lean", *(f"IF({counted}, sign, 0) AS {name}" for name, counted in measures.items()))
+    changes = season.enrich(_changes_by_morning(season, first, last))
+    deltas = [f"IF({counted}, sign, 0) AS {name}" for name, counted in _HEADLINES.items()]
     every_lean = one_row_each(spark, "lean", LEANS).withColumn("morning", F.lit(first))
-    steps = stack([deltas, every_lean]).groupBy("lean", "morning").agg(*sums(measures))
-    history = running_totals(fill_gaps(steps, ["lean"], "morning", first, last), "morning", {name: name for name in measures}, ["lean"])
+    steps = stack([changes.selectExpr("morning", "lean", *deltas), every_lean]).groupBy("lean", "morning")
+    daily = fill_gaps(steps.agg(*sums(_HEADLINES)), ["lean"], "morning", first, last)
+    history = running_totals(daily, "morning", {name: name for name in _HEADLINES}, ["lean"])
     if mornings is not None:
         history = history.where(F.col("morning").isin(*mornings))
-    return replace_partitions(history.select("morning", "lean", *measures), output_folder(spark, out_dir, "history"), "mornings", "morning")
+    by_morning = history.select("morning", "lean", *_HEADLINES).repartition(shuffle_partitions(spark), "morning")
+    return replace_partitions(by_morning, output_folder(spark, out_dir, "history"), "mornings", "morning")
+
+
+def _changes_by_morning(season: Season, first: date, last: date) -> DataFrame:
+    """Each ballot that became its voter's best on a `morning`, with `sign` 1, and the one it replaced, with -1."""
+    earlier = Window.partitionBy("voter_id").orderBy("morning").rowsBetween(Window.unboundedPreceding, -1)
+    # At most one row per voter and morning reaches the window, however many rows a voter has.
+    standings = (
+        season.ledger()
+        .where(is_live(season.codes) & (load_date() <= last))
+        .groupBy("voter_id", clamp_date(load_date(), first).alias("morning"))
+        .agg(F.min(ballot_rank(codes=season.codes)).alias("arrived"))
+        .withColumn("replaced", F.min("arrived").over(earlier))
+        .withColumn("best", F.least("arrived", "replaced"))
+    )
+    changes = signed(standings, "best", "replaced", ["voter_id", "morning"])
+    return unpack_ballot(changes, "best", ["voter_id", "morning", "sign"], codes=season.codes)

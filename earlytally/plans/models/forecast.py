@@ -2,10 +2,10 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from earlytally.config import DEFAULT_AS_OF
+from earlytally.config import DEFAULT_AS_OF, Cycle
 from earlytally.functions.dates import load_date, receipt_date
 from earlytally.functions.voters import clean_district
 from earlytally.operators.best_ballot import best_ballot_among
@@ -19,37 +19,56 @@ _STATEWIDE_WEIGHT = 200
 
 
 def final_turnout_forecast(spark: SparkSession, data: Data, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Forecast from the loads through `as_of`, beside the `actual` count of the whole ledger to test it against.
+    """Forecast each district's early vote from the loads through `as_of`, beside the whole ledger's `actual` count.
 
     Settled returns are divided by the share of its final count that the district had reached at the same point last
     cycle. Without a prior curve, returns are taken to come evenly over the days of early voting.
     """
     season = Season.of(spark, data)
-    cycle = season.cycle
+    season.open("prior_ballots", "election_cycles")
     settled_as_of = as_of - timedelta(days=_SETTLING_DAYS)
-
-    views = season.ledger().groupBy("voter_id").agg(
-        best_ballot_among(load_date() <= as_of, ["district_code"], season.codes).alias("known"),
-        best_ballot_among(None, ["district_code"], season.codes).alias("final"),
-    )
-    ballots = views.selectExpr("stack(2, true, known, false, final) AS (is_known, ballot)").select("is_known", "ballot.*")
-    current = ballots.where("returned").groupBy("district_code").agg(
-        F.count_if("is_known").alias("so_far"),
-        F.count_if(F.col("is_known") & (receipt_date() < settled_as_of)).alias("settled"),
-        F.count_if(~F.col("is_known")).alias("actual"),
+    counts = stack([_this_cycle(season, as_of, settled_as_of), _last_cycle(season, settled_as_of)])
+    forecast = F.greatest("so_far", F.col("settled") / _share_reached(season.cycle, settled_as_of))
+    return (
+        counts.groupBy(clean_district().alias("district"))
+        .agg(*sums(["so_far", "settled", "actual", "prior_settled", "prior_final"]))
+        .select("district", "so_far", forecast.alias("forecast"), "actual")
+        .where("district IS NOT NULL AND actual > 0")
     )
-    prior = season.prior_best_ballots("district_code").where("returned").groupBy("district_code").agg(
-        F.count_if(receipt_date() <= F.lit(cycle.same_day_cutoff(settled_as_of))).alias("prior_settled"),
-        F.count("*").alias("prior_final"),
+
+
+def _this_cycle(season: Season, as_of: date, settled_as_of: date) -> DataFrame:
+    """Returns by district code: those known on `as_of`, the settled ones among them, and those of the whole ledger."""
+    return (
+        season.ledger()
+        .groupBy("voter_id")
+        .agg(
+            best_ballot_among(load_date() <= as_of, ["district_code"], season.codes).alias("known"),
+            best_ballot_among(details=["district_code"], codes=season.codes).alias("final"),
+        )
+        .selectExpr("stack(2, true, known, false, final) AS (is_known, ballot)")
+        .select("is_known", "ballot.*")
+        .where("returned")
+        .groupBy("district_code")
+        .agg(
+            F.count_if("is_known").alias("so_far"),
+            F.count_if(F.col("is_known") & (receipt_date() < settled_as_of)).alias("settled"),
+            F.count_if(~F.col("is_known")).alias("actual"),
+        )
     )
-    counts = stack([current, prior])
-    districts = counts.groupBy(clean_district().alias("district")).agg(*sums(counts.columns[1:]))
-
-    all_districts = Window.partitionBy()
-    statewide_share = F.try_divide(F.sum("prior_settled").over(all_districts), F.sum("prior_final").over(all_districts))
-    voting_days = max((cycle.election_day - cycle.cycle_start).days + 1, 1)
-    even_share = min(max((settled_as_of - cycle.cycle_start).days, 1) / voting_days, 1.0)
-    usual_share = F.coalesce(F.nullifzero(statewide_share), F.lit(even_share))
-    share = (F.col("prior_settled") + _STATEWIDE_WEIGHT * usual_share) / (F.col("prior_final") + _STATEWIDE_WEIGHT)
-    forecast = F.greatest("so_far", F.col("settled") / F.when(statewide_share > 0, share).otherwise(usual_share))
-    return districts.select("district", "so_far", forecast.alias("forecast"), "actual").where("district IS NOT NULL AND actual > 0")
+
+
+def _last_cycle(season: Season, settled_as_of: date) -> DataFrame:
+    by_then = receipt_date() <= F.lit(season.cycle.same_day_cutoff(settled_as_of))
+    returns = season.prior_best_ballots("district_code").where("returned").groupBy("district_code")
+    return returns.agg(F.count_if(by_then).alias("prior_settled"), F.count("*").alias("prior_final"))
+
+
+def _share_reached(cycle: Cycle, settled_as_of: date) -> Column:
+    """The share of a district's final count to be expected by now. The window spans at most a hundred districts."""
+    state = Window.partitionBy()
+    statewide = F.try_divide(F.sum("prior_settled").over(state), F.sum("prior_final").over(state))
+    blended = (F.col("prior_settled") + _STATEWIDE_WEIGHT * statewide) / (F.col("prior_final") + _STATEWIDE_WEIGHT)
+    days_gone = max((settled_as_of - cycle.cycle_start).days, 1)
+    voting_days = (cycle.election_day - cycle.cycle_start).days + 1
+    return F.when(statewide > 0, blended).otherwise(days_gone / max(voting_days, days_gone))

@@ -18,11 +18,18 @@ def is_holdout() -> Column:
 
 
 def classifier_quality(scored: DataFrame, label: str) -> DataFrame:
-    """The holdout's size, share of true labels, mean probability and area under the ROC curve."""
+    """The holdout's size, share of true labels, mean probability and area under the ROC curve.
+
+    Probabilities are counted in fine steps, so the window runs over those and not over voters.
+    """
     steps = (
         scored.where("holdout")
         .groupBy(F.floor(F.col("probability") * _PROBABILITY_STEPS).alias("step"))
-        .agg(F.count_if(label).alias("hits"), F.count_if(~F.col(label)).alias("misses"), F.sum("probability").alias("expected"))
+        .agg(
+            F.count_if(label).alias("hits"),
+            F.count_if(~F.col(label)).alias("misses"),
+            F.sum("probability").alias("expected"),
+        )
         .withColumn("misses_so_far", F.sum("misses").over(Window.orderBy("step")))
     )
     return steps.selectExpr(

@@ -27,6 +27,7 @@ _HASHED_FEATURES = 2**14
 def early_vote_propensity(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Each registered voter's chance of voting early, from past turnout and the voter file, never from the ledger."""
     season = Season.of(spark, data)
+    season.open("voters", "prior_ballots", "baseline_turnout", "extra_turnout")
     examples = season.electorate().join(_vote_history(season), "voter_id", "left")
     features = [*_HISTORY, "likely_party", "race", "county_name"]
     return _learn_and_score(examples, features, "voted", output_folder(spark, out_dir, "propensity"))
@@ -35,15 +36,19 @@ def early_vote_propensity(spark: SparkSession, data: Data, out_dir: str | None =
 def mail_return_model(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Each issued mail ballot's chance of coming back by mail, from what was known when it was sent."""
     season = Season.of(spark, data)
+    season.open("voters", "prior_ballots", "baseline_turnout", "extra_turnout")
     issued = has_status(season.codes.issued_statuses)
     best = best_ballot_among(codes=season.codes)
-    voters = season.ledger().where(is_identified()).groupBy("voter_id").agg(
-        F.trunc(F.min(F.when(issued, load_date())), "week").alias("issue_week"),
-        F.bool_or(issued & (F.col("ongoing") == season.codes.true_flag)).eqNullSafe(True).alias("standing_list"),
-        (best["returned"] & (best["method"] == "Mail")).alias("came_back"),
-    )
     examples = (
-        voters.where("issue_week IS NOT NULL")
+        season.ledger()
+        .where(is_identified())
+        .groupBy("voter_id")
+        .agg(
+            F.trunc(F.min(F.when(issued, load_date())), "week").alias("issue_week"),
+            F.bool_or(issued & F.col("ongoing").eqNullSafe(season.codes.true_flag)).alias("standing_list"),
+            (best["returned"] & (best["method"] == "Mail")).alias("came_back"),
+        )
+        .where("issue_week IS NOT NULL")
         .join(season.profiles(), "voter_id", "left")
         .join(_vote_history(season), "voter_id", "left")
     )
@@ -54,36 +59,34 @@ def mail_return_model(spark: SparkSession, data: Data, out_dir: str | None = Non
 def _vote_history(season: Season) -> DataFrame:
     """Per voter: whether the vote was early in each turnout list, and the best status in the prior ledger."""
     early = voted_early(season.codes)
-    sightings = stack(
-        [
-            season.table("prior_ballots"),
-            season.table("baseline_turnout").select("voter_id", early.alias("baseline")),
-            season.table("extra_turnout").select("voter_id", early.alias("extra")),
-        ]
-    )
-    return sightings.groupBy("voter_id").agg(
-        F.max("baseline").alias("baseline"),
-        F.max("extra").alias("extra"),
-        F.min(F.when(is_live(season.codes), status_priority(season.codes))).alias("prior"),
+    prior = season.table("prior_ballots").where(is_live(season.codes))
+    sightings = [
+        season.table("baseline_turnout").select("voter_id", early.alias("baseline")),
+        season.table("extra_turnout").select("voter_id", early.alias("extra")),
+        prior.select("voter_id", status_priority(season.codes).alias("prior")),
+    ]
+    return stack(sightings).groupBy("voter_id").agg(
+        F.max("baseline").alias("baseline"), F.max("extra").alias("extra"), F.min("prior").alias("prior")
     )
 
 
 def _learn_and_score(examples: DataFrame, features: Sequence[str], label: str, out_dir: str) -> DataFrame:
-    """Fit a logistic regression outside the holdout, save it as `model`, and store its `scores` for all examples.
-
-    All features are categories, so alike voters are counted first and the fit iterates over weighted combinations.
-    """
+    """Fit a model outside the holdout, save it as `model`, and store the saved copy's `scores` for all examples."""
     categories = [F.expr(f"coalesce(CAST({name} AS STRING), 'missing') AS {name}") for name in features]
-    regression = LogisticRegression(family="binomial", weightCol="count", regParam=1e-4, standardization=False, tol=1e-4)
-    pipeline = Pipeline(stages=[FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES), regression])
-
     with cached(examples.select("voter_id", is_holdout().alias("holdout"), label, *categories)) as prepared:
-        combinations = prepared.where("NOT holdout").groupBy(*features, F.col(label).cast("double").alias("label")).count()
-        # Half an example of each outcome keeps the fit finite where the data show only one outcome, or none.
-        prior = one_row_each(examples.sparkSession, "label", [0.0, 1.0]).withColumn("count", F.lit(0.5))
-        pipeline.fit(stack([combinations, prior])).write().overwrite().save(f"{out_dir}/model")
+        _fit(prepared.where("NOT holdout"), features, label).write().overwrite().save(f"{out_dir}/model")
         predicted = PipelineModel.load(f"{out_dir}/model").transform(prepared)
-        scores = predicted.select("voter_id", "holdout", label, vector_to_array("probability")[1].alias("probability"))
-        stored = write_table(scores, out_dir, "scores")
-    report_quality(classifier_quality(stored, label), out_dir, label)
-    return stored
+        probability = vector_to_array("probability")[1].alias("probability")
+        scores = write_table(predicted.select("voter_id", "holdout", label, probability), out_dir, "scores")
+    report_quality(classifier_quality(scores, label), out_dir, label)
+    return scores
+
+
+def _fit(training: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
+    """A logistic regression. All features are categories, so it iterates over counted combinations, not over voters."""
+    combinations = training.groupBy(*features, F.col(label).cast("double").alias("label")).count()
+    # Half an example of each outcome keeps the fit finite where the data show only one outcome, or none.
+    prior = one_row_each(training.sparkSession, "label", [0.0, 1.0]).withColumn("count", F.lit(0.5))
+    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
+    regression = LogisticRegression(family="binomial", weightCol="count", regParam=1e-3, tol=1e-4)
+    return Pipeline(stages=[hasher, regression]).fit(stack([combinations, prior]))

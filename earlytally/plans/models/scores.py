@@ -27,11 +27,12 @@ def support_score_imputation(spark: SparkSession, data: Data, out_dir: str | Non
     value that training never saw has no effect.
     """
     out_dir = output_folder(spark, out_dir, "imputation")
-    profiles = Season.of(spark, data).profiles().withColumn("known_score", F.when(has_valid_score(), F.col("support_score")))
+    known_score = F.when(has_valid_score(), F.col("support_score"))
+    profiles = Season.of(spark, data).profiles()
     voters = profiles.select(
         "voter_id",
-        (F.isnotnull("known_score") & is_holdout()).alias("holdout"),
-        "known_score",
+        (known_score.isNotNull() & is_holdout()).alias("holdout"),
+        known_score.alias("known_score"),
         F.trim("likely_party").alias("party"),
         "county_name",
         "precinct_name",
@@ -40,8 +41,8 @@ def support_score_imputation(spark: SparkSession, data: Data, out_dir: str | Non
         scored = prepared.withColumn("estimate", F.lit(_MIDPOINT))
         for effects in _fit(prepared.where("known_score IS NOT NULL AND NOT holdout"), f"{out_dir}/model"):
             scored = _add_effects(scored, effects)
-        scores = scored.selectExpr("voter_id", "holdout", "known_score", "greatest(0, least(100, estimate)) AS predicted_score")
-        stored = write_table(scores, out_dir, "scores")
+        predicted = "greatest(0, least(100, estimate)) AS predicted_score"
+        stored = write_table(scored.selectExpr("voter_id", "holdout", "known_score", predicted), out_dir, "scores")
 
     quality = stored.where("holdout").selectExpr(
         "count(*) AS holdout_rows",

@@ -24,13 +24,15 @@ def precinct_segments(
     shares = [F.expr(f"count_if({condition}) / count(*) AS {name}") for name, condition in _SHARES.items()]
     electorate = Season.of(spark, data).electorate().dropna(subset=precinct)
     described = electorate.groupBy(*precinct).agg(F.count("*").alias("registered"), *shares)
-    points = materialize(described.where(F.col("registered") >= min_voters)).withColumn("features", array_to_vector(F.array(*_SHARES)))
+    precincts = materialize(described.where(F.col("registered") >= min_voters))
+    points = precincts.withColumn("features", array_to_vector(F.array(*_SHARES)))
     # Spark's k-means fails unless there are at least two different points.
     if points.agg(F.min(F.struct(*_SHARES)) != F.max(F.struct(*_SHARES))).first()[0]:
         grouped = KMeans(k=segments, predictionCol="segment", maxIter=100, seed=1).fit(points).transform(points)
     else:
         grouped = points.withColumn("segment", F.lit(0))
 
-    centers = grouped.groupBy("segment").agg(F.count("*").alias("precincts"), *(F.avg(name).alias(name) for name in _SHARES))
+    means = [F.avg(name).alias(name) for name in _SHARES]
+    centers = grouped.groupBy("segment").agg(F.count("*").alias("precincts"), *means)
     write_table(centers, output_folder(spark, out_dir, "segments"), "segment_centers")
     return grouped.drop("features")

@@ -22,7 +22,9 @@ def cohort_members(spark: SparkSession, data: Data, as_of: date = DEFAULT_AS_OF)
 
 def cohort_comparison(spark: SparkSession, data: Data, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Each cohort's members by race, statewide and by district. Empty for a cycle without a cohort report."""
-    return _comparison(Season.of(spark, data), as_of)
+    season = Season.of(spark, data)
+    mix = cohorts.race_mix(season.early_voters(as_of), season.table("voters"))
+    return cohorts.name_cohorts(mix, season.cycle).where(F.lit(season.cycle.has_cohort_report))
 
 
 def cohort_shares(spark: SparkSession, data: Data, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -37,20 +39,12 @@ def cohort_document(
     as_of: date = DEFAULT_AS_OF,
     settings: ReportSettings = SETTINGS,
 ) -> DataFrame:
-    """Publish `race`: the cohort comparison as one document, nested by cycle and district."""
-    return publish_cohorts(Season.of(spark, data), output_folder(spark, out_dir, "reports"), as_of, settings)
+    """Publish `race`: the cohort comparison as one document, nested by cycle and district.
 
-
-def publish_cohorts(
-    season: Season, out_dir: str, as_of: date, settings: ReportSettings, best: DataFrame | None = None
-) -> DataFrame:
-    """The document is finished before the published one is touched, so a failing source leaves that one whole."""
+    The document is finished before the published one is touched, so a failing source leaves that one whole.
+    """
+    season = Season.of(spark, data)
     if not season.cycle.has_cohort_report:
         raise MissingSettingsError(f"Election {season.election!r} has no baseline to be compared with.")
-    document = nest_cohorts(_comparison(season, as_of, best), season.cycle, as_of, settings)
-    return write_report(materialize(document), out_dir, "race", keep_nulls=False)
-
-
-def _comparison(season: Season, as_of: date, best: DataFrame | None = None) -> DataFrame:
-    mix = cohorts.race_mix(season.early_voters(as_of, best), season.table("voters"))
-    return cohorts.name_cohorts(mix, season.cycle).where(F.lit(season.cycle.has_cohort_report))
+    document = materialize(nest_cohorts(cohort_comparison(spark, season, as_of), season.cycle, as_of, settings))
+    return write_report(document, output_folder(spark, out_dir, "reports"), "race", keep_nulls=False)

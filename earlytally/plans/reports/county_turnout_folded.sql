@@ -4,7 +4,8 @@ WITH ledger AS (
     FROM ballots
 ),
 people AS (
-    SELECT voter_id, voter_file_id, support_score, upper(trim(COLUMNS(['likely_party', 'county_name']), ' ')) FROM voters
+    SELECT voter_id, voter_file_id, support_score, upper(trim(COLUMNS(['likely_party', 'county_name']), ' '))
+    FROM voters
 ),
 offices AS (
     SELECT upper(trim(COLUMNS(*), ' ')) FROM locality_map
@@ -28,7 +29,8 @@ enriched AS (
            CASE
                WHEN likely_party IN ('SD', 'LD') THEN 'Dem'
                WHEN likely_party IN ('SR', 'LR') THEN 'Rep'
-               WHEN likely_party IN ('ND', 'U', 'I') AND NOT isnan(support_score) THEN if(support_score >= 50, 'Dem', 'Rep')
+               WHEN likely_party IN ('ND', 'U', 'I') AND NOT isnan(support_score)
+                   THEN if(support_score >= 50, 'Dem', 'Rep')
            END AS lean,
            ['Mail', 'Mail', 'InPerson'][priority] AS method,
            method IS NOT NULL AND receipt_ts IS NOT NULL AS returned,

@@ -3,7 +3,8 @@ SELECT output, records::BIGINT AS records, if(output = 'metadata', NULL, coalesc
 FROM (
     SELECT 'precincts' AS output, count(*) AS records, sum(VotedCount) AS total FROM precinct_turnout
     UNION ALL SELECT 'counties', count(*), sum(VotedCount) FROM county_turnout
-    UNION ALL SELECT 'cds', count(*) + (SELECT count(*) FROM district_county_turnout), sum(VotedCount) FROM district_turnout
+    UNION ALL SELECT 'cds', count(*) + (SELECT count(*) FROM district_county_turnout), sum(VotedCount)
+              FROM district_turnout
     UNION ALL SELECT 'summary', 1, VotedCount FROM statewide_summary
     UNION ALL SELECT 'daily', count(*), sum(TotalReturned) FROM daily_trend
     UNION ALL SELECT 'metadata', 1, NULL

@@ -8,7 +8,8 @@ cells AS (
 contents AS (
     SELECT 'precincts' AS output, count(*) AS records, sum(VotedCount) AS total FROM precincts
     UNION ALL SELECT 'counties', count(DISTINCT CountyName), sum(VotedCount) FROM precincts WHERE CountyName IS NOT NULL
-    UNION ALL SELECT 'cds', count(DISTINCT CD) + (SELECT count(*) FROM cells), sum(VotedCount) FROM precincts WHERE CD IS NOT NULL
+    UNION ALL SELECT 'cds', count(DISTINCT CD) + (SELECT count(*) FROM cells), sum(VotedCount)
+              FROM precincts WHERE CD IS NOT NULL
     UNION ALL SELECT 'summary', 1, sum(VotedCount) FROM precincts
     UNION ALL SELECT 'daily', count(*), sum(TotalReturned) FROM all_daily_trends SEMI JOIN cycle USING (election_name)
     UNION ALL SELECT 'metadata', 1, NULL

@@ -9,6 +9,7 @@ from earlytally.operators import geography
 from earlytally.operators.counting import stack
 from earlytally.operators.ranking import number_rows
 from earlytally.plans.season import Data, Season
+from earlytally.session import shuffle_partitions
 from earlytally.sinks.outputs import write_table
 from earlytally.sinks.workspace import output_folder
 
@@ -23,7 +24,7 @@ def county_drilldown(spark: SparkSession, data: Data, out_dir: str | None = None
     pages = stack([totals, rows]).selectExpr(
         "CountyName", "position", "position = 0 AS is_total", "PrecinctName", "CD", *geography.MEASURES
     )
-    files = pages.repartition(spark.sparkContext.defaultParallelism, "CountyName", F.expr(f"position DIV {_ROWS_PER_FILE}"))
+    files = pages.repartition(shuffle_partitions(spark), "CountyName", F.expr(f"position DIV {_ROWS_PER_FILE}"))
     keyed = files.withColumn("county_key", folder_key("CountyName")).sortWithinPartitions("county_key", "position")
     return write_table(keyed, output_folder(spark, out_dir, "pages"), "county_pages", ["county_key"]).drop("county_key")
 

@@ -1,7 +1,8 @@
 SELECT *
 FROM (
     SELECT *,
-           coalesce(list_position(['Marked', 'Pre-Processed', 'On Machine', 'Unmarked'], ballot_status), 5) AS status_priority,
+           coalesce(list_position(['Marked', 'Pre-Processed', 'On Machine', 'Unmarked'], ballot_status), 5)
+               AS status_priority,
            ['Mail', 'Mail', 'InPerson'][status_priority] AS method,
            method IS NOT NULL AND receipt_ts IS NOT NULL AS returned
     FROM prior_ballots

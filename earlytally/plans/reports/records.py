@@ -14,9 +14,10 @@ def election_activity(spark: SparkSession, data: Data) -> DataFrame:
     """The ledger's elections, which of them is active, and which lack settings."""
     season = Season.of(spark, data)
     activity = materialize(activity_by_election(season.table("ballots")))
+    active = require_election(active_election(activity, "latest_receipt"))
     return activity.join(season.table("election_cycles"), "election_name", "left").select(
         *activity.columns,
-        (F.col("election_name") == require_election(active_election(activity))).alias("active"),
+        (F.col("election_name") == active).alias("active"),
         F.isnotnull("election_day").alias("configured"),
         "election_day",
         "cycle_start",

@@ -1,15 +1,15 @@
 """The morning refresh: find the election, compute every report and publish the dashboard's seven outputs.
 
-The ledger is reduced and matched to the voter file once, and all reports are counted from that. Every run replaces
-every output, so a run that was stopped is mended by starting it again. `metadata` follows the tables that it dates,
-and the cohort report comes last because the morning must not depend on it.
+The ledger is reduced and matched to the voter file once, and the reports by place and by day are counted from that.
+Every run replaces every output, so a run that was stopped is mended by starting it again. `metadata` follows the tables
+that it dates. The cohort report comes last and stands alone, because the morning must not depend on it.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import ExitStack, closing
+from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
@@ -23,17 +23,19 @@ from earlytally.operators.cohorts import RACE_COLUMNS
 from earlytally.operators.counting import one_row_each, stack
 from earlytally.operators.documents import describe_run
 from earlytally.operators.elections import earliest_election
-from earlytally.operators.enrichment import VOTER_PLACE, attach_places, attach_voters
+from earlytally.operators.enrichment import VOTER_PLACE, attach_places
 from earlytally.operators.trend import daily_series, return_counts
-from earlytally.plans.reports.cohorts import publish_cohorts
+from earlytally.plans.reports.cohorts import cohort_document
 from earlytally.plans.reports.turnout import districts_with_counties
 from earlytally.plans.season import Data, Season
+from earlytally.plans.together import run_together
 from earlytally.sinks.outputs import read_report, write_report
-from earlytally.sinks.workspace import output_folder
+from earlytally.sinks.workspace import cached, materialize, output_folder
 
 log = logging.getLogger(__name__)
 
 WRITTEN, SKIPPED, FAILED = "written", "skipped", "failed"
+_DISTRICT_COUNTS = ["sum(size(districts)) AS districts", "sum(size(array_remove(districts.Target, false))) AS targets"]
 
 
 @dataclass(frozen=True)
@@ -76,45 +78,38 @@ def refresh(
     return outcomes
 
 
-def _publish_all(season: Season, out_dir: str, as_of: date, run_time: datetime, settings: ReportSettings) -> Iterator[Outcome]:
-    cycle, voters, locality_map = season.cycle, season.table("voters"), season.table("locality_map")
-
-    def publish(name: str, report: DataFrame, **counts: str) -> Outcome:
-        observed = Observation()
-        if counts:
-            report = report.observe(observed, *(F.expr(sql).alias(label) for label, sql in counts.items()))
-        write_report(report, out_dir, name)
-        return Outcome(name, counts=observed.get if counts else {})
-
-    with ExitStack() as caches:
-
-        def shared(rows: DataFrame) -> DataFrame:
-            caches.callback(rows.unpersist)
-            return rows.persist()
-
-        best = shared(season.best_ballots(*DETAILS))
-        matched = shared(attach_voters(best, voters, VOTER_PLACE, season.codes))
-        precincts = shared(geography.by_precinct(geography.ballot_counts(attach_places(matched, locality_map, season.codes))))
-
-        yield publish("precincts", precincts.orderBy(*geography.PRECINCT_KEYS), rows="count(*)")
-        yield publish("counties", geography.by_county(precincts).orderBy("CountyName"))
-        yield publish(
-            "cds",
-            districts_with_counties(precincts, settings),
-            districts="sum(size(districts))",
-            targets="sum(size(array_remove(districts.Target, false)))",
-        )
-        yield publish("summary", geography.statewide(precincts))
-        yield publish("daily", daily_series(return_counts(matched), cycle.cycle_start, as_of), rows="count(*)")
-        yield publish("metadata", describe_run(season.spark, cycle, run_time, settings))
-        yield _try_cohort_report(season, best, out_dir, as_of, settings)
-
-
-def _try_cohort_report(season: Season, best: DataFrame, out_dir: str, as_of: date, settings: ReportSettings) -> Outcome:
+def _publish_all(
+    season: Season, out_dir: str, as_of: date, run_time: datetime, settings: ReportSettings
+) -> Iterator[Outcome]:
+    season.open("voters", "locality_map", "election_cycles")
+    cycle = season.cycle
+    with cached(season.match(season.best_ballots(*DETAILS), VOTER_PLACE)) as matched:
+        enriched = attach_places(matched, season.table("locality_map"), season.codes)
+        precincts = materialize(geography.by_precinct(geography.ballot_counts(enriched)))
+        by_place = [
+            lambda: _publish(precincts.orderBy(*geography.PRECINCT_KEYS), out_dir, "precincts"),
+            lambda: _publish(geography.by_county(precincts).orderBy("CountyName"), out_dir, "counties"),
+            lambda: _publish(districts_with_counties(precincts, settings), out_dir, "cds"),
+            lambda: _publish(geography.statewide(precincts), out_dir, "summary"),
+        ]
+        yield from run_together(season.spark, by_place)
+        yield _publish(daily_series(return_counts(matched), cycle.cycle_start, as_of), out_dir, "daily")
+    yield _publish(describe_run(season.spark, cycle, run_time, settings), out_dir, "metadata")
+    yield _try_cohort_report(season, out_dir, as_of, settings)
+
+
+def _publish(report: DataFrame, out_dir: str, name: str) -> Outcome:
+    observed = Observation()
+    counts = _DISTRICT_COUNTS if name == "cds" else ["count(*) AS rows"]
+    write_report(report.observe(observed, *map(F.expr, counts)), out_dir, name)
+    return Outcome(name, counts=observed.get)
+
+
+def _try_cohort_report(season: Season, out_dir: str, as_of: date, settings: ReportSettings) -> Outcome:
     if not season.cycle.has_cohort_report:
         return Outcome("race", SKIPPED, reason="the cycle has no baseline")
     try:
-        publish_cohorts(season, out_dir, as_of, settings, best)
+        cohort_document(season.spark, season, out_dir, as_of, settings)
     except Exception as error:
         return Outcome("race", FAILED, reason=f"{type(error).__name__}: {error}")
     return Outcome("race")
@@ -205,7 +200,8 @@ def named_election_refresh(
     out_dir = output_folder(spark, out_dir, "reports")
     outcomes = refresh(spark, season, out_dir, as_of, election, run_time, settings)
     label = read_report(spark, out_dir, "metadata", "election_label string").scalar()
-    described = outcome_table(spark, outcomes).join(describe_outputs(spark, out_dir, _written(outcomes)), "output", "left")
+    contents = describe_outputs(spark, out_dir, _written(outcomes))
+    described = outcome_table(spark, outcomes).join(contents, "output", "left")
     return described.select("output", "status", "records", "returned", label.alias("election_label"))
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earlytally.config import DEFAULT_AS_OF, DEFAULT_RUN_TIME, SETTINGS, ReportSettings
 from earlytally.operators.documents import describe_run
-from earlytally.operators.enrichment import attach_voters
 from earlytally.operators.trend import daily_series, return_counts
 from earlytally.plans.season import Data, Season
 from earlytally.sinks.outputs import write_report
@@ -16,8 +15,8 @@ from earlytally.sinks.workspace import output_folder
 def daily_trend(spark: SparkSession, data: Data, out_dir: str | None = None, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Publish `daily`: daily and cumulative returns by method and party lean, through the day before `as_of`."""
     season = Season.of(spark, data)
-    ballots = attach_voters(season.best_ballots(), season.table("voters"), codes=season.codes)
-    report = daily_series(return_counts(ballots), season.cycle.cycle_start, as_of)
+    season.open("voters", "election_cycles")
+    report = daily_series(return_counts(season.match(season.best_ballots())), season.cycle.cycle_start, as_of)
     return write_report(report, output_folder(spark, out_dir, "reports"), "daily")
 
 

@@ -69,7 +69,7 @@ def statewide_summary(spark: SparkSession, data: Data, out_dir: str | None = Non
 
 
 def geography_totals(spark: SparkSession, data: Data) -> DataFrame:
-    """Every geographic level in one internal table. Nothing is hidden or dropped, so each level adds up to the state."""
+    """Every geographic level in one internal table. Nothing is left out, so each level adds up to the state."""
     return geography.by_level(Season.of(spark, data).precincts(), _LEVELS)
 
 

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,10 +13,12 @@ from earlytally.config import CODES, Codes, Cycle
 from earlytally.functions.text import folded
 from earlytally.operators import cohorts, elections, enrichment, geography, profiles
 from earlytally.operators.best_ballot import DETAILS, best_ballots
+from earlytally.operators.joins import crowded_keys
+from earlytally.plans.together import run_together
 from earlytally.sources.readers import Source, folder_sources, read_source
 
 # The columns that tolerant matching folds: codes, and the names by which tables are joined or counties are grouped.
-_FOLDED_COLUMNS = ("election_name", "ballot_status", "ongoing", "early_flag", "likely_party", "locality_name", "county_name")
+_FOLDED = {"election_name", "ballot_status", "ongoing", "early_flag", "likely_party", "locality_name", "county_name"}
 
 
 class Season:
@@ -53,23 +55,36 @@ class Season:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
+            if name not in self.sources:
+                raise LookupError(f"No source is given for table {name!r}.")
             rows = read_source(self.spark, self.sources[name], name)
             if self.fold_text:
-                rows = rows.withColumns({column: folded(column) for column in _FOLDED_COLUMNS if column in rows.columns})
+                rows = rows.withColumns({column: folded(column) for column in rows.columns if column in _FOLDED})
             self._tables[name] = rows
         return self._tables[name]
 
+    def open(self, *names: str) -> None:
+        """List and check these tables while the election is being found, instead of one after the other."""
+        unopened = [partial(self.table, name) for name in names if name not in self._tables]
+        if unopened:
+            run_together(self.spark, [lambda: self.election, *unopened])
+
     @cached_property
     def election(self) -> str | None:
         """The named or else the active election. If the ledger names none, there are no ballots and no cycle."""
         if self.named_election is not None:
             return self.named_election
-        return elections.active_election(elections.activity_by_election(self.table("ballots")))
+        return elections.active_election(self.table("ballots"))
 
     @cached_property
     def cycle(self) -> Cycle:
+        self.open("election_cycles")
         return elections.cycle_settings(self.table("election_cycles"), elections.require_election(self.election))
 
+    @cached_property
+    def crowded_voter_ids(self) -> list:
+        return crowded_keys(self.table("voters"), "voter_id")
+
     def ledger(self) -> DataFrame:
         """All ledger rows of the election."""
         return elections.for_election(self.table("ballots"), self.election)
@@ -81,10 +96,18 @@ class Season:
     def prior_best_ballots(self, *details: str) -> DataFrame:
         return best_ballots(self.table("prior_ballots"), details, codes=self.codes)
 
-    def enrich(self, best: DataFrame) -> DataFrame:
-        return enrichment.enrich(best, self.table("voters"), self.table("locality_map"), self.codes)
+    def match(self, best: DataFrame, also: Sequence[str] = (), few: bool = False) -> DataFrame:
+        """Best ballots with their voters' lean. `few` says that they are stored, and few beside the voter file."""
+        voters = enrichment.records_of(self.table("voters"), best) if few else self.table("voters")
+        return enrichment.attach_voters(best, voters, also, self.crowded_voter_ids, self.codes)
+
+    def enrich(self, best: DataFrame, few: bool = False) -> DataFrame:
+        """Best ballots that have all their details, with lean, place and `outstanding`."""
+        matched = self.match(best, enrichment.VOTER_PLACE, few)
+        return enrichment.attach_places(matched, self.table("locality_map"), self.codes)
 
     def enriched_ballots(self) -> DataFrame:
+        self.open("voters", "locality_map")
         return self.enrich(self.best_ballots(*DETAILS))
 
     def ballot_counts(self) -> DataFrame:
@@ -98,12 +121,13 @@ class Season:
 
     def electorate(self) -> DataFrame:
         """Every registered voter's profile, with `voted` and `method` for the election."""
+        self.open("voters")
         return profiles.with_turnout(self.profiles(), self.best_ballots())
 
-    def early_voters(self, as_of: date, best: DataFrame | None = None) -> cohorts.EarlyVoters:
-        """The four cohorts of early voters. A caller that has the best ballots at hand passes them as `best`."""
+    def early_voters(self, as_of: date) -> cohorts.EarlyVoters:
+        self.open("voters", "prior_ballots", "baseline_turnout", "extra_turnout", "election_cycles")
         return cohorts.early_voters(
-            self.best_ballots("district_code") if best is None else best,
+            self.best_ballots("district_code"),
             self.prior_best_ballots("district_code"),
             self.table("baseline_turnout"),
             self.table("extra_turnout"),

@@ -51,18 +51,21 @@ def approx_distinct_voters(spark: SparkSession, data: Data, out_dir: str | None
     return levels.select("level", *office, "live_rows", F.hll_sketch_estimate("sketch").alias("approx_voters"))
 
 
-def approx_cohort_overlap(spark: SparkSession, data: Data, out_dir: str | None = None, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """For any two of the five cohorts, the estimated voters in either and in both, from one stored theta sketch each."""
+def approx_cohort_overlap(
+    spark: SparkSession, data: Data, out_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """For any two cohorts, the estimated voters in either and in both, from one stored theta sketch each."""
     season = Season.of(spark, data)
     registered = season.table("voters").selectExpr("'REG' AS cohort", "voter_id")
     ids = stack([season.early_voters(as_of).rows(), registered, one_row_each(spark, "cohort", COHORTS)])
     sketches = ids.groupBy("cohort").agg(F.theta_sketch_agg("voter_id", _THETA_SIZE).alias("sketch"))
     stored = write_table(sketches, output_folder(spark, out_dir, "sketches"), "cohort_sketches")
 
-    side_by_side = stored.agg(*(F.expr(f"max(sketch) FILTER (WHERE cohort = '{name}') AS in_{name}") for name in COHORTS))
+    side_by_side = [f"max(sketch) FILTER (WHERE cohort = '{name}') AS in_{name}" for name in COHORTS]
     pairs = [f"'{a}', '{b}', in_{a}, in_{b}" for a, b in combinations(sorted(COHORTS), 2)]
     return (
-        side_by_side.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (cohort_a, cohort_b, a, b)")
+        stored.selectExpr(*side_by_side)
+        .selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (cohort_a, cohort_b, a, b)")
         .withColumn("approx_union", F.theta_sketch_estimate(F.theta_union("a", "b", _THETA_SIZE)))
         .withColumn("approx_shared", F.least("approx_union", F.theta_sketch_estimate(F.theta_intersection("a", "b"))))
         .drop("a", "b")
@@ -72,6 +75,6 @@ def approx_cohort_overlap(spark: SparkSession, data: Data, out_dir: str | None =
 def approx_score_quantiles(spark: SparkSession, data: Data, rank_error: float = 0.002) -> DataFrame:
     """The spread of support scores in each county among those who have voted and those who have not."""
     quantiles = F.percentile_approx("support_score", list(_QUANTILES.values()), int(1 / rank_error))
+    named = [quantiles[place].alias(name) for place, name in enumerate(_QUANTILES)]
     scored = Season.of(spark, data).electorate().where(has_valid_score())
-    groups = scored.groupBy("county_name", "voted").agg(F.count("*").alias("scored"), quantiles.alias("quantiles"))
-    return groups.selectExpr("county_name", "voted", "scored", *(f"quantiles[{place}] AS {name}" for place, name in enumerate(_QUANTILES)))
+    return scored.groupBy("county_name", "voted").agg(F.count("*").alias("scored"), *named)

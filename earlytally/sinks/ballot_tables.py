@@ -15,7 +15,7 @@ _LOAD_TIMES = ("first_loaded_ts", "last_loaded_ts")
 
 
 class BestBallotTable:
-    """Each voter's best ballot in every election, kept by merging in ledger rows in any order and any number of times."""
+    """Each voter's best ballot in every election, kept by merging in ledger rows in any order, even twice."""
 
     def __init__(self, spark: SparkSession, folder: str, codes: Codes = CODES):
         self.codes = codes
@@ -25,7 +25,8 @@ class BestBallotTable:
         """Merge new ledger rows as batch `batch`, by default the next one, and return its number."""
         batch = self.stored.changes.next_batch() if batch is None else batch
         live = ledger_rows.where(F.isnotnull("election_name") & is_live(self.codes))
-        ranked = live.withColumns({"ballot": ballot_rank(codes=self.codes), **dict.fromkeys(_LOAD_TIMES, F.col("loaded_ts"))})
+        timed = live.withColumns(dict.fromkeys(_LOAD_TIMES, F.col("loaded_ts")))
+        ranked = timed.withColumn("ballot", ballot_rank(codes=self.codes))
         self.stored.merge(ranked, batch, {"ballot": "min", "first_loaded_ts": "min", "last_loaded_ts": "max"})
         return batch
 
@@ -34,6 +35,6 @@ class BestBallotTable:
         return best.select(*BALLOT_RECORD, *_LOAD_TIMES)
 
     def changes(self, after: int | None) -> DataFrame:
-        """The ballots that became a voter's best since batch `after`, with `sign` 1, and those they replaced, with -1."""
+        """The new best ballots since batch `after`, with `sign` 1, and those that they replaced, with -1."""
         changes = self.stored.signed_changes("ballot", after)
         return unpack_ballot(changes, "ballot", [*VOTER_IN_ELECTION, "sign"], codes=self.codes)

@@ -6,7 +6,8 @@ before it. So a job that stops midway leaves the last complete table readable, a
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,23 +28,27 @@ class BatchTable:
         self.folder = str(folder)
         self._schema: StructType | None = None
 
-    def batches(self, before: int | None = None) -> list[int]:
-        """The numbers of the complete batches, in order."""
+    def batches(self, after: int | None = None, before: int | None = None) -> list[int]:
+        """The complete batches, in order. They are written in turn, so only the last one can be unfinished."""
         names = files.names_in(self.spark, self.folder)
-        started = sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
-        wanted = [batch for batch in started if before is None or batch < before]
-        return [batch for batch in wanted if files.exists(self.spark, f"{self._path(batch)}/_SUCCESS")]
+        started = (int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
+        low, high = -math.inf if after is None else after, math.inf if before is None else before
+        numbers = sorted(batch for batch in started if low < batch < high)
+        while numbers and not files.exists(self.spark, f"{self._path(numbers[-1])}/_SUCCESS"):
+            numbers.pop()
+        return numbers
 
     def last_batch(self, before: int | None = None) -> int | None:
-        return max(self.batches(before), default=None)
+        return max(self.batches(before=before), default=None)
 
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        if any(later > batch for later in self.batches()):
+        if self.batches(after=batch):
             raise ValueError(f"Cannot write batch {batch} of {self.folder}: later batches build on it.")
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(self._path(batch), "overwrite")
+        marking = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        marking.parquet(self._path(batch), mode="overwrite")
         self._schema = rows.schema
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
@@ -73,17 +78,18 @@ class KeyedTable:
         self.compacted = BatchTable(spark, f"{folder}/compacted")
 
     def current(self) -> DataFrame:
-        return self._newest(stack(self._versions())).drop("_batch")
+        return self._newest(self._versions()).drop("_batch")
 
     def changed_or(self, batch: int, condition: Column) -> DataFrame:
-        """The current rows that `batch` changed or that meet `condition`, which must not vary between a key's versions."""
-        return self._newest(stack(self._versions()).where((F.col("_batch") == batch) | condition)).drop("_batch")
+        """The current rows that the last batch changed or that meet a `condition` on columns that never change."""
+        return self._newest(self._versions().where((F.col("_batch") == batch) | condition)).drop("_batch")
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace `rows`, which hold each key once."""
         self.changes.write(rows.withColumn("_batch", F.lit(batch)), batch)
         if (batch + 1) % self.compact_every == 0:
-            self.compacted.write(self._newest(stack([*self._versions(before=batch), self.changes.read([batch])])), batch)
+            earlier = [self._versions(before=batch)] if self.changes.batches(before=batch) else []
+            self.compacted.write(self._newest(stack([*earlier, self.changes.read([batch])])), batch)
 
     def merge(self, rows: DataFrame, batch: int, keep: Mapping[str, str]) -> None:
         """Fold `rows` into the table, keeping each column's 'min' or 'max' as `keep` says.
@@ -92,40 +98,45 @@ class KeyedTable:
         `was_<name>`, the values that it replaced.
         """
         arrivals = rows.select(*self.keys, *keep)
-        earlier = [f"{name} AS was_{name}" for name in keep]
-        touched = arrivals.select(*self.keys).distinct()
-        stored = self._versions(before=batch)
-        known = join_null_safe(stack(stored), touched, self.keys, "left_semi") if stored else arrivals.limit(0)
-        kept = [F.expr(f"{how}({column}) AS {column}") for name, how in keep.items() for column in (name, f"was_{name}")]
-        merged = stack([arrivals, known.selectExpr(*self.keys, *keep, *earlier)]).groupBy(*self.keys).agg(*kept)
+        known = arrivals.limit(0)
+        if self.changes.batches(before=batch):
+            touched = arrivals.select(*self.keys).distinct()
+            known = join_null_safe(self._versions(before=batch), touched, self.keys, "left_semi")
+        known = known.selectExpr(*self.keys, *keep, *(f"{name} AS was_{name}" for name in keep))
+        kept = [f"{how}({column}) AS {column}" for name, how in keep.items() for column in (name, f"was_{name}")]
+        merged = stack([arrivals, known]).groupBy(*self.keys).agg(*map(F.expr, kept))
         self.upsert(merged.where(" OR ".join(f"{name} IS DISTINCT FROM was_{name}" for name in keep)), batch)
 
     def signed_changes(self, column: str, after: int | None) -> DataFrame:
         """How merges since batch `after` changed `column`: new values with `sign` 1, replaced ones with -1."""
-        batches = [batch for batch in self.changes.batches() if after is None or batch > after]
-        return signed(self.changes.read(batches), column, f"was_{column}", self.keys)
+        return signed(self.changes.read(self.changes.batches(after)), column, f"was_{column}", self.keys)
 
-    def _versions(self, before: int | None = None) -> list[DataFrame]:
-        base = self.compacted.batches(before)[-1:]
-        recent = [batch for batch in self.changes.batches(before) if not base or batch > base[0]]
-        return [table.read(batches) for table, batches in ((self.compacted, base), (self.changes, recent)) if batches]
+    def _versions(self, before: int | None = None) -> DataFrame:
+        """The stored rows from the last compaction on, which may hold a key several times."""
+        base = self.compacted.last_batch(before)
+        recent = self.changes.batches(after=base, before=before)
+        if base is None:
+            return self.changes.read(recent)
+        whole = self.compacted.read([base])
+        return stack([whole, self.changes.read(recent)]) if recent else whole
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        values = F.struct(*(name for name in versions.columns if name not in self.keys))
-        return versions.groupBy(*self.keys).agg(F.max_by(values, "_batch").alias("_row")).select(*self.keys, "_row.*")
+        values = [name for name in versions.columns if name not in self.keys and not name.startswith("was_")]
+        newest = versions.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_batch").alias("_row"))
+        return newest.select(*self.keys, "_row.*")
 
 
 class TotalsTable:
     """Sums by key that follow rows as they come and go. Being an aggregate, it is stored whole with every batch."""
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], measures: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], measures: Iterable[str] = ()):
         self.keys = list(keys)
         self.measures = list(measures)
         self.versions = BatchTable(spark, folder)
 
     def current(self, before: int | None = None) -> DataFrame:
         """The keys, their measures, and in `rows` how many rows stand behind them. A key with none is gone."""
-        return self.versions.read(self.versions.batches(before)[-1:])
+        return self.versions.read(self.versions.batches(before=before)[-1:])
 
     def add(self, rows: DataFrame, batch: int) -> None:
         """Add the rows with `sign` 1 and take back those with -1."""

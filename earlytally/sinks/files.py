@@ -1,6 +1,8 @@
 """Looking into folders on whatever file system Spark uses for them."""
 
-from pyspark.sql import SparkSession
+from urllib.parse import urlsplit
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -16,6 +18,15 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def is_read_by(rows: DataFrame, folder: str) -> bool:
+    file_system, location = _locate(rows.sparkSession, folder)
+    if not file_system.exists(location):
+        return False
+    inside = urlsplit(f"{file_system.makeQualified(location).toUri()}/")
+    inputs = map(urlsplit, rows.inputFiles())
+    return any(file.netloc == inside.netloc and file.path.startswith(inside.path) for file in inputs)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -28,11 +28,17 @@ def read_report(spark: SparkSession, folder: str, name: str, schema: StructType
 
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace an internal Parquet table and return the stored copy."""
-    rows.write.partitionBy(*partition_by).parquet(f"{folder}/{name}", mode="overwrite")
-    return _stored(rows, f"{folder}/{name}")
+    path = f"{folder}/{name}"
+    # Spark would empty the table before it read from it.
+    if files.is_read_by(rows, path):
+        raise ValueError(f"Cannot replace {path} with rows that are read from it; choose another output folder.")
+    rows.write.partitionBy(*partition_by).parquet(path, mode="overwrite")
+    return _stored(rows, path)
 
 
-def replace_partitions(rows: DataFrame, folder: str, name: str, column: str, covering: DataFrame | None = None) -> DataFrame:
+def replace_partitions(
+    rows: DataFrame, folder: str, name: str, column: str, covering: DataFrame | None = None
+) -> DataFrame:
     """Replace only the partitions by `column` that occur in `rows`, and return the whole stored table.
 
     Stored partitions that `covering` lists but for which there are no longer any rows are replaced by empty ones.

@@ -4,7 +4,7 @@ Spark's own CSV reader repairs what it can and cannot say why a line was wrong.
 lines are held to a strict shape here, and each gets an outcome.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earlytally.sources.schemas import BALLOT_RECORD
@@ -22,20 +22,14 @@ _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's `outcome` and, for loaded lines only, the typed columns of its record. Works on streams too."""
-    line = F.col("raw_line")
-    split = lines.withColumn("fields", F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD)))
-    texts = split.selectExpr("*", *(f"{_unquoted(f'get(fields, {place})')} AS {name}" for place, name in enumerate(BALLOT_RECORD)))
-    real_time = F.col("receipt_ts").rlike(_TIME) & F.col("receipt_ts").try_cast("timestamp_ntz").isNotNull()
-    outcome = (
-        F.when(line == "", "blank")
-        .when(line.startswith("voter_id,"), "header")
-        .when((F.size("fields") != len(BALLOT_RECORD)) | (F.array_join("fields", ",") != line), "bad_shape")
-        .when(~F.col("voter_id").rlike(_ID), "bad_id")
-        .when(F.isnotnull("receipt_ts") & ~real_time, "bad_time")
-        .otherwise(LOADED)
-    )
-    typed = [f"IF(outcome = '{LOADED}', TRY_CAST({name} AS {kind}), NULL) AS {name}" for name, kind in BALLOT_RECORD.items()]
-    return texts.withColumn("outcome", outcome).selectExpr(*lines.columns, "outcome", *typed)
+    fields = F.regexp_extract_all(F.concat("raw_line", F.lit(",")), F.lit(_NEXT_FIELD))
+    as_text = {name: _unquoted(f"get(fields, {place})") for place, name in enumerate(BALLOT_RECORD)}
+    typed = {
+        name: F.expr(f"IF(outcome = '{LOADED}', TRY_CAST({name} AS {kind}), NULL)")
+        for name, kind in BALLOT_RECORD.items()
+    }
+    judged = lines.withColumn("fields", fields).withColumns(as_text).withColumn("outcome", _outcome())
+    return judged.withColumns(typed).select(*lines.columns, "outcome", *BALLOT_RECORD)
 
 
 def loaded_records(parsed: DataFrame) -> DataFrame:
@@ -43,9 +37,23 @@ def loaded_records(parsed: DataFrame) -> DataFrame:
 
 
 def bad_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("outcome").isin(*FAULTS)).selectExpr("file_name", "line_id", "raw_line", "outcome AS reason")
+    bad = parsed.where(F.col("outcome").isin(*FAULTS))
+    return bad.selectExpr("file_name", "line_id", "raw_line", "outcome AS reason")
+
+
+def _outcome() -> Column:
+    """The first check that a line fails. An empty field is null by now, and passes."""
+    line, time = F.col("raw_line"), F.col("receipt_ts")
+    return (
+        F.when(line == "", "blank")
+        .when(line.startswith("voter_id,"), "header")
+        .when((F.size("fields") != len(BALLOT_RECORD)) | (F.array_join("fields", ",") != line), "bad_shape")
+        .when(~F.col("voter_id").rlike(_ID), "bad_id")
+        .when(time.isNotNull() & (~time.rlike(_TIME) | time.try_cast("timestamp_ntz").isNull()), "bad_time")
+        .otherwise(LOADED)
+    )
 
 
-def _unquoted(field: str) -> str:
+def _unquoted(field: str) -> Column:
     inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""nullif(IF(startswith({field}, '"'), {inner}, {field}), '')"""
+    return F.expr(f"""nullif(IF(startswith({field}, '"'), {inner}, {field}), '')""")

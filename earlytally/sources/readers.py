@@ -80,7 +80,12 @@ class DatabaseSource:
         low, high = self._reader(spark).option("query", bounds).load().first()
         if low is None:
             return {}
-        return {"partitionColumn": self.split_column, "lowerBound": low, "upperBound": high, "numPartitions": self.pieces}
+        return {
+            "partitionColumn": self.split_column,
+            "lowerBound": low,
+            "upperBound": high,
+            "numPartitions": self.pieces,
+        }
 
 
 Source = str | DataFrame | FileSource | CatalogSource | DatabaseSource

@@ -37,7 +37,9 @@ class RepeatReturnAlerts(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         earlier = self.alerts.batches(before=batch)
-        self.alerts.write(rows.join(self.alerts.read(earlier), list(VOTER_IN_ELECTION), "left_anti") if earlier else rows, batch)
+        if earlier:
+            rows = rows.join(self.alerts.read(earlier), list(VOTER_IN_ELECTION), "left_anti")
+        self.alerts.write(rows, batch)
 
     def current(self) -> DataFrame:
         return self.alerts.read()
@@ -120,8 +122,8 @@ class LocalityActivity(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         starts = F.sequence(F.date_sub(receipt_date(), self.period_days - 1), receipt_date())
         in_person = F.when(has_status(self.codes.in_person_statuses), 1).otherwise(0)
-        periods = rows.withColumn("period_start", F.explode(starts)).withColumns({"in_person": in_person, "sign": F.lit(1)})
-        self.totals.add(periods, batch)
+        periods = rows.withColumn("period_start", F.explode(starts))
+        self.totals.add(periods.withColumns({"in_person": in_person, "sign": F.lit(1)}), batch)
 
     def current(self) -> DataFrame:
         return self.totals.current().selectExpr(*self.totals.keys, "rows AS receipts", "in_person")

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from earlytally.functions.voters import clean_district, race_group
 from earlytally.operators import geography, trend
 from earlytally.operators.counting import stack
-from earlytally.operators.enrichment import attach_voters, enrich, records_of
-from earlytally.operators.voter_changes import UPSERT, change_rank, is_usable
+from earlytally.operators.enrichment import records_of
+from earlytally.operators.voter_changes import UPSERT, ranked_changes
 from earlytally.plans.season import Season
 from earlytally.sinks.ballot_tables import BestBallotTable
 from earlytally.sinks.batch_tables import KeyedTable, TotalsTable
@@ -27,14 +27,13 @@ class LiveCountyTurnout(StreamJob):
     def __init__(self, season: Season, folder: str):
         super().__init__(season, folder)
         self.best = BestBallotTable(season.spark, f"{folder}/best_ballots", season.codes)
-        self.totals = TotalsTable(season.spark, f"{folder}/counties", ["election_name", "CountyName"], list(geography.MEASURES))
+        county = ["election_name", "CountyName"]
+        self.totals = TotalsTable(season.spark, f"{folder}/counties", county, geography.MEASURES)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        season = self.season
         self.best.merge(rows, batch)
-        changes = self.best.changes(after=batch - 1)
-        enriched = enrich(changes, records_of(season.table("voters"), changes), season.table("locality_map"), season.codes)
-        counts = geography.ballot_counts(enriched, keep=["election_name", "sign"])
+        changes = self.season.enrich(self.best.changes(after=batch - 1), few=True)
+        counts = geography.ballot_counts(changes, keep=["election_name", "sign"])
         self.totals.add(counts.where("CountyName IS NOT NULL"), batch)
 
     def current(self) -> DataFrame:
@@ -52,13 +51,12 @@ class LiveDailyTrend(StreamJob):
         super().__init__(season, folder)
         self.as_of = as_of
         self.best = BestBallotTable(season.spark, f"{folder}/best_ballots", season.codes)
-        self.totals = TotalsTable(season.spark, f"{folder}/days", ["election_name", "received"], list(trend.DAILY_MEASURES))
+        self.totals = TotalsTable(season.spark, f"{folder}/days", ["election_name", "received"], trend.DAILY_MEASURES)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.best.merge(rows, batch)
-        returns = self.best.changes(after=batch - 1).where("returned")
-        matched = attach_voters(returns, records_of(self.season.table("voters"), returns), codes=self.codes)
-        self.totals.add(trend.return_counts(matched, keep=["election_name", "sign"]), batch)
+        changes = self.season.match(self.best.changes(after=batch - 1).where("returned"), few=True)
+        self.totals.add(trend.return_counts(changes, keep=["election_name", "sign"]), batch)
 
     def current(self) -> DataFrame:
         days = self.totals.current().join(self.season.table("election_cycles"), "election_name")
@@ -80,9 +78,9 @@ class LiveRegistrationMix(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         if not self.totals.versions.batches():
             self.totals.add(self.voters.select(*_district_and_race(), F.lit(1).alias("sign")), self._STARTING_BATCH)
-        self.winners.merge(rows.where(is_usable()).withColumn("change", change_rank(*_district_and_race())), batch, {"change": "max"})
+        self.winners.merge(ranked_changes(rows, _district_and_race()), batch, {"change": "max"})
 
-        # A voter's first change replaces all of that voter's records on file; a later one replaces the change before it.
+        # A voter's first change replaces that voter's records on file; a later one replaces the change before it.
         first_changes = self.winners.changes.read([batch]).where("was_change IS NULL")
         replaced = records_of(self.voters, first_changes).select(*_district_and_race(), F.lit(-1).alias("sign"))
         upserts = self.winners.signed_changes("change", after=batch - 1).where(F.col("change.change_type") == UPSERT)

@@ -22,5 +22,6 @@ def edit_distance(left: str, right: str) -> int:
 
 
 def nearest_name(name: str, known: Iterable[str], max_distance: int) -> tuple:
-    distance, nearest = min((edit_distance(name.strip(" ").upper(), other.strip(" ").upper()), other) for other in known)
+    text = name.strip(" ").upper()
+    distance, nearest = min((edit_distance(text, other.strip(" ").upper()), other) for other in known)
     return (nearest, distance) if distance <= max_distance else (None, None)

@@ -3,7 +3,8 @@
 import random
 from datetime import datetime, timedelta
 
-FALL = ("fall", "2026-11-03", "2026-09-18", "Fall 2026", "F26", "F22", "Fall 2022", "F24", "Fall 2024", "F25", "Fall 2025", "2025-11-04")
+_COMPARED_WITH = ("F22", "Fall 2022", "F24", "Fall 2024", "F25", "Fall 2025", "2025-11-04")
+FALL = ("fall", "2026-11-03", "2026-09-18", "Fall 2026", "F26", *_COMPARED_WITH)
 CYCLES = [FALL, ("spring", "2026-04-21", "2026-03-06"), ("winter", "2027-02-16", "2027-01-01", "Winter 2027")]
 
 # Small enough to work the expected reports out by hand. Each ballot row stands for one rule.
@@ -21,7 +22,7 @@ WORKED = {
             (5, "fall", "Unmarked", None, "True", "BIRCH CO", "r1", "02"),  # outstanding, without a score
             (6, "fall", "Marked", "2026-10-19 23:59:59", "False", "BIRCH CO", "r1", "2"),  # unpadded district
             (7, "fall", "Marked", None, "True", "BIRCH CO", "r2", "02"),  # both mail and outstanding
-            (7, "fall", "On Machine", "2026-10-05 09:00:00", "False", "BIRCH CO", "r2", "02"),  # loses to an undated row
+            (7, "fall", "On Machine", "2026-10-05 09:00:00", "False", "BIRCH CO", "r2", "02"),  # dated, yet outranked
             (8, "fall", "Issued", None, "True", "ALDER CO", "r2", "01"),  # a status outside the ranking
             (9, "fall", "Issued", None, "False", "CEDAR CO", "r1", "03"),  # neither returned nor outstanding
             (10, "fall", None, "2026-10-01 09:00:00", "False", "CEDAR CO", "r1", "03"),
@@ -57,10 +58,12 @@ WORKED = {
     "election_cycles": CYCLES,
 }
 
-_STATUSES = [*["Marked", "Pre-Processed", "On Machine", "Issued"] * 4, "Unmarked", "Deleted", "Not Issued", "Late", "marked ", "deleted ", "", None]
+_STATUSES = ["Marked", "Pre-Processed", "On Machine", "Issued"] * 4
+_STATUSES += ["Unmarked", "Deleted", "Not Issued", "Late", "marked ", "deleted ", "", None]
 _DISTRICTS = [*["01", "02", "05"] * 5, "2", " 02 ", "+002", "00", "100", "-1", "7.0", "n/a", "3\n", "٣", "", None]
 _COUNTIES = [*["Alder", "Millbrook", "Véloquay"] * 3, "Véloquay", "ALDER", "Alder ", "a/b=c", "", None]
-_LOCALITIES = [*["ALDER CO", "MILLBROOK CO", "VÉLOQUAY CO"] * 3, "TWICE", "SPLIT", "alder co ", "ALDR CO", "NOWHERE", "", None]
+_LOCALITIES = ["ALDER CO", "MILLBROOK CO", "VÉLOQUAY CO"] * 3
+_LOCALITIES += ["TWICE", "SPLIT", "alder co ", "ALDR CO", "NOWHERE", "", None]
 _PRECINCTS = [*["East", "Sawmill"] * 4, "MILL", "x" * 3000, "\U0001f5f3", "Ａ", "", None]
 _PARTIES = ["sd", "ld", "sr", "lr", "nd", "nd", "U", "I", "u", "SD ", "ot", "", None]
 _SCORES = [0.0, 5.0, 20.5, 49.99, 50.0, 50.0, 77.25, 100.0, -1.0, 999.0, float("nan"), None]
@@ -68,8 +71,10 @@ _RACES = ["White (high)", "White", "Black (low)", "Hispanic", "Asian (mid)", "wh
 _FLAGS = ["True", "True", "True\r", "False", "False", "TRUE", " True", "", None]
 # Deliberately broken fields among sound ones.
 _ID_FIELDS = [*["17", '"42"', "", "007"] * 4, "-1", "1e3", " 5", "1" * 19, "٣"]
-_TIME_FIELDS = [*["2026-10-01 09:30:00", '"2026-03-08 02:30:00"', ""] * 5, "2026-02-30 00:00:00", "2026-10-01 24:00:00", "2026-10-01", "2026-10-01T09:30:00"]
-_TEXT_FIELDS = [*["fall", '"a, b"', '"say ""no"""', '""', " pad ", "é", "back\\slash"] * 8, '"open', 'in"side', '"a"b', "a,b"]
+_TIME_FIELDS = ["2026-10-01 09:30:00", '"2026-03-08 02:30:00"', ""] * 5
+_TIME_FIELDS += ["2026-02-30 00:00:00", "2026-10-01 24:00:00", "2026-10-01", "2026-10-01T09:30:00"]
+_TEXT_FIELDS = ["fall", '"a, b"', '"say ""no"""', '""', " pad ", "é", "back\\slash"] * 8
+_TEXT_FIELDS += ['"open', 'in"side', '"a"b', "a,b"]
 
 
 def dirty_tables(seed: int) -> dict[str, list[tuple]]:
@@ -99,7 +104,8 @@ def dirty_tables(seed: int) -> dict[str, list[tuple]]:
     def line() -> str:
         fields = [pick(_ID_FIELDS), pick(_TEXT_FIELDS), pick(_TEXT_FIELDS), pick(_TIME_FIELDS)]
         record = ",".join(fields + [pick(_TEXT_FIELDS) for _ in range(4)])
-        return pick([*[record] * 10, "", " ", "voter_id,election_name", '"voter_id",a,b,c,d,e,f,g', record[:20], record + ","])
+        others = ["", " ", "voter_id,election_name", '"voter_id",a,b,c,d,e,f,g', record[:20], record + ","]
+        return pick([record] * 10 + others)
 
     def with_repeats(rows: list[tuple]) -> list[tuple]:
         return rows + rng.sample(rows, len(rows) // 10)
@@ -116,7 +122,10 @@ def dirty_tables(seed: int) -> dict[str, list[tuple]]:
         ],
         "baseline_turnout": with_repeats([(voter_id(), pick(_DISTRICTS), pick(_FLAGS)) for _ in range(200)]),
         "extra_turnout": with_repeats([(voter_id(), pick(_FLAGS)) for _ in range(200)]),
-        "prior_ballots": [(voter_id(), pick(_STATUSES), pick([moment(2025), moment(2025), None]), pick(_DISTRICTS)) for _ in range(400)],
+        "prior_ballots": [
+            (voter_id(), pick(_STATUSES), pick([moment(2025), moment(2025), None]), pick(_DISTRICTS))
+            for _ in range(400)
+        ],
         "election_cycles": CYCLES,
         "ledger_lines": [(number, pick(["a.csv", "A.csv", "", "x/y=z"]), line()) for number in range(400)],
         "voter_updates": with_repeats([(number, moment(2026), pick(change_types), *voter()) for number in range(300)]),

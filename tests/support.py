@@ -50,7 +50,9 @@ def write_rows(path: Path, table: str, rows: Iterable[Sequence | Mapping]) -> No
     """Write a Parquet file of `table`. A row is a mapping, or its leading columns in order; times may be ISO text."""
     columns = SCHEMAS[table]
     records = [row if isinstance(row, Mapping) else dict(zip(columns, row)) for row in rows]
-    arrays = {name: pa.array([row.get(name) for row in records]).cast(_ARROW_TYPES[kind]) for name, kind in columns.items()}
+    arrays = {
+        name: pa.array([row.get(name) for row in records]).cast(_ARROW_TYPES[kind]) for name, kind in columns.items()
+    }
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.table(arrays), path)
 
@@ -75,6 +77,10 @@ def sql_rows(folder: str, sql: str) -> list[tuple]:
     return connect(folder).sql(sql).fetchall()
 
 
+def column_of(folder: str, table: str, name: str) -> list:
+    return pq.read_table(f"{folder}/{table}.parquet")[name].to_pylist()
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in a fixed order with nulls first."""
     return in_order(tuple(row) for row in (result.select(*columns) if columns else result).collect())

@@ -7,12 +7,20 @@ from itertools import combinations, count
 import numpy as np
 import pytest
 
-from earlytally.plans.analyses.party import raked_early_vote
+from earlytally.plans.analyses.raking import raked_early_vote
 from earlytally.plans.audits.disclosure import complementary_suppression, suppression_leak_audit
 from earlytally.plans.audits.places import unmapped_localities
 from earlytally.plans.statements import statement
 from tests.brute_force import nearest_name
-from tests.support import assert_same_rows, in_order, rows_of, sql_rows, write_tables
+from tests.support import assert_same_rows, column_of, in_order, rows_of, sql_rows, write_tables
+
+LEVEL_KEYS = {
+    "state": [],
+    "district": ["CD"],
+    "county": ["CountyName"],
+    "district_county": ["CD", "CountyName"],
+    "precinct": ["CD", "CountyName", "PrecinctName"],
+}
 
 
 @pytest.fixture(params=["sample", "dirty"])
@@ -22,7 +30,7 @@ def tables(request):
 
 def tables_with_cells(folder, cells: dict[tuple, int]) -> str:
     """Tables in which each district and county has that many returned ballots, in up to two precincts."""
-    places = [(district, county, f"precinct {copy % 2}") for (district, county), size in cells.items() for copy in range(size)]
+    places = [(*cell, f"precinct {copy % 2}") for cell, size in cells.items() for copy in range(size)]
     ballots = [
         (voter, "fall", "Marked", "2026-10-01", "False", county, precinct, district, "2026-10-02")
         for voter, (district, county, precinct) in enumerate(places)
@@ -31,14 +39,13 @@ def tables_with_cells(folder, cells: dict[tuple, int]) -> str:
 
 
 def hidden_cells(folder: str) -> dict[tuple, int]:
-    cells = sql_rows(folder, f"SELECT CD, CountyName, sum(VotedCount + OutCount) FROM ({statement('precinct_turnout')}) GROUP BY ALL")
-    return {(district, county): size for district, county, size in cells if size and (size < 10 or None in (district, county))}
+    return {(district, county): size for district, county, size in sql_rows(folder, statement("hidden_cells"))}
 
 
 def test_unmapped_localities(spark, tables):
-    known = [name for (name,) in sql_rows(tables, "SELECT locality_name FROM locality_map WHERE locality_name IS NOT NULL")]
-    in_ledger = sql_rows(tables, "SELECT locality_name, count(*) FROM ballots WHERE locality_name IS NOT NULL GROUP BY ALL")
-    expected = [(name, rows, *nearest_name(name, known, 2)) for name, rows in in_ledger if name not in known]
+    known = set(column_of(tables, "locality_map", "locality_name")) - {None}
+    in_ledger = Counter(column_of(tables, "ballots", "locality_name"))
+    expected = [(name, in_ledger[name], *nearest_name(name, known, 2)) for name in in_ledger.keys() - known - {None}]
     assert rows_of(unmapped_localities(spark, tables)) == in_order(expected)
 
 
@@ -56,7 +63,10 @@ def test_raking(spark, tables):
     for voter, weight in zip(early, weights):
         leans[voter[:3]][voter[3]] += 1
         cell_weight[voter[:3]] = weight
-    expected = [(*cell, leans[cell].total(), weight, leans[cell]["Dem"] * weight, leans[cell]["Rep"] * weight) for cell, weight in cell_weight.items()]
+    expected = [
+        (*cell, leans[cell].total(), weight, leans[cell]["Dem"] * weight, leans[cell]["Rep"] * weight)
+        for cell, weight in cell_weight.items()
+    ]
     assert_same_rows(rows_of(raked_early_vote(spark, tables)), expected)
 
 
@@ -69,7 +79,8 @@ def test_leak_audit(spark, tables):
         if not alone:
             break
         exposed |= dict.fromkeys(alone, step)
-    assert rows_of(suppression_leak_audit(spark, tables)) == in_order((*cell, size, exposed.get(cell)) for cell, size in hidden.items())
+    expected = [(*cell, size, exposed.get(cell)) for cell, size in hidden.items()]
+    assert rows_of(suppression_leak_audit(spark, tables)) == in_order(expected)
 
 
 def test_a_chain_of_hidden_cells_unravels_from_its_ends_and_a_square_does_not(spark, tmp_path):
@@ -80,27 +91,28 @@ def test_a_chain_of_hidden_cells_unravels_from_its_ends_and_a_square_does_not(sp
 
 
 def derivable(figures: list, hidden: set) -> list:
-    """The primary cells that are a linear combination of the figures outside `hidden`, given which rows have ballots."""
+    """The primary cells that a reader who knows which rows have ballots can combine from the published figures."""
     unknowns = [row for row in hidden if row.level == "precinct" and row.ballots]
-    keys = {"state": 0, "district": slice(1, 2), "county": slice(2, 3), "district_county": slice(1, 3), "precinct": slice(1, 4)}
 
     def terms(figure) -> list[float]:
-        return [float(figure.level == "state" or row[keys[figure.level]] == figure[keys[figure.level]]) for row in unknowns]
+        return [float(all(row[key] == figure[key] for key in LEVEL_KEYS[figure.level])) for row in unknowns]
 
     known = np.array([terms(figure) for figure in figures if figure not in hidden] + [[0.0] * len(unknowns)])
     onto_known = np.linalg.pinv(known, 1e-9) @ known
-    return [cell for cell in figures if cell.suppression == "primary" and np.allclose(onto_known @ terms(cell), terms(cell))]
+    cells = [figure for figure in figures if figure.suppression == "primary"]
+    return [cell for cell in cells if np.allclose(onto_known @ terms(cell), terms(cell))]
 
 
 def test_complementary_suppression_leaves_nothing_derivable(spark, tables):
     figures = complementary_suppression(spark, tables).collect()
-    assert {(row.CD, row.CountyName): row.ballots for row in figures if row.suppression == "primary"} == hidden_cells(tables)
+    primary = {(row.CD, row.CountyName): row.ballots for row in figures if row.suppression == "primary"}
+    assert primary == hidden_cells(tables)
     assert derivable(figures, {row for row in figures if row.suppression}) == []
 
 
 def random_cells(seed: int) -> dict[tuple, int]:
     rng = random.Random(seed)
-    return {(rng.choice(["1", "2", "3", None]), rng.choice(["a", "b", "c", "d", None])): rng.choice([1, 3, 12]) for _ in range(8)}
+    return {(rng.choice([*"123", None]), rng.choice([*"abcd", None])): rng.choice([1, 3, 12]) for _ in range(8)}
 
 
 SMALL_TABLES = {

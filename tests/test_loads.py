@@ -12,13 +12,17 @@ from earlytally import Season
 from earlytally.errors import SchemaError
 from earlytally.plans.loads.ledger import ledger_file_load, partner_ledger_drop
 from earlytally.plans.loads.snapshot import TABLES, open_snapshot, source_snapshot
-from earlytally.plans.loads.upkeep import StoredPrecinctReport, incremental_precinct_refresh, morning_backfill, voter_file_upsert
+from earlytally.plans.loads.upkeep import (
+    StoredPrecinctReport,
+    incremental_precinct_refresh,
+    morning_backfill,
+    voter_file_upsert,
+)
 from earlytally.plans.statements import statement
 from earlytally.sinks.ballot_tables import BestBallotTable
 from earlytally.sinks.batch_tables import BatchTable, KeyedTable
 from earlytally.sources.readers import folder_sources
-from earlytally.sources.schemas import BALLOT_RECORD
-from tests.support import assert_matches_sql, assert_same_rows, failing, rows_of, sql_rows, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, column_of, failing, rows_of, write_tables
 
 
 def data_files(folder: Path) -> set[Path]:
@@ -32,7 +36,8 @@ def test_a_snapshot_is_an_exact_copy(spark, dirty, worked, tmp_path):
     for name in TABLES:
         assert_same_rows(rows_of(copies[name]), rows_of(season.table(name)))
     for election in ("", "Fall "):
-        assert rows_of(open_snapshot(spark, tmp_path, election)["ballots"]) == rows_of(season.for_election(election).ledger())
+        alone = open_snapshot(spark, tmp_path, election)["ballots"]
+        assert rows_of(alone) == rows_of(season.for_election(election).ledger())
 
 
 def test_a_faulty_schema_leaves_the_snapshot_and_a_failed_copy_unseals_it(spark, worked, tmp_path):
@@ -67,7 +72,8 @@ def test_a_partner_gets_each_morning_once_and_corrections_again(spark, dirty, tm
     incomplete = ballots.where("loaded_ts < '2026-10-06' OR (loaded_ts < '2026-10-07' AND voter_id = 7)")
 
     def sent(ledger):
-        return [day.day for (day,) in rows_of(partner_ledger_drop(spark, {"ballots": ledger}, tmp_path).where("sent"), "load_date")]
+        mornings = partner_ledger_drop(spark, {"ballots": ledger}, tmp_path).where("sent")
+        return [morning.day for (morning,) in rows_of(mornings, "load_date")]
 
     assert sent(incomplete) == [1, 2, 3, 4, 5, 6]
     assert sent(ballots) == [6, 7]
@@ -89,11 +95,7 @@ def test_best_ballots_do_not_depend_on_how_batches_are_cut_repeated_or_stopped(s
     for part in (parts[0], parts[1], parts[2]):
         last = table.merge(part)
     assert table.changes(after=last - 1).isEmpty()
-    expected = f"""
-        SELECT {", ".join(BALLOT_RECORD)}, min(loaded_ts) OVER voter AS first_loaded_ts, max(loaded_ts) OVER voter AS last_loaded_ts
-        FROM ({statement("live_ballots")}) WINDOW voter AS (PARTITION BY election_name, voter_id) QUALIFY standing = 1
-    """
-    assert_matches_sql(table.current(), dirty, expected)
+    assert_matches_sql(table.current(), dirty, statement("stored_best_ballots"))
 
 
 def test_a_half_written_batch_is_not_read_and_finished_ones_are_protected(spark, tmp_path):
@@ -121,7 +123,8 @@ def test_compaction_changes_neither_rows_nor_merges(spark, tmp_path):
 def test_the_stored_precinct_report_equals_a_recomputed_one(spark, dirty, tmp_path):
     assert not incremental_precinct_refresh(spark, dirty, tmp_path).isEmpty()
     assert incremental_precinct_refresh(spark, dirty, tmp_path).isEmpty()
-    assert_matches_sql(StoredPrecinctReport(Season(spark, dirty), tmp_path).current(), dirty, statement("precinct_turnout"))
+    stored = StoredPrecinctReport(Season(spark, dirty), tmp_path).current()
+    assert_matches_sql(stored, dirty, statement("precinct_turnout"))
 
 
 def test_an_update_that_stopped_between_its_two_tables_is_finished_by_the_next(spark, dirty, tmp_path):
@@ -137,8 +140,22 @@ def test_voter_changes_can_be_applied_again(spark, dirty, tmp_path):
     once = voter_file_upsert(spark, dirty, tmp_path / "once")
     twice = voter_file_upsert(spark, {**folder_sources(dirty), "voters": once}, tmp_path / "twice")
     assert_same_rows(rows_of(twice), rows_of(once))
-    unusable = "SELECT change_id FROM voter_updates WHERE (voter_id IS NOT NULL AND change_type IN ('upsert', 'delete')) IS NOT TRUE"
-    assert_same_rows(rows_of(spark.read.parquet(str(tmp_path / "once" / "quarantine")), "change_id"), sql_rows(dirty, unusable))
+    changes = zip(*(column_of(dirty, "voter_updates", name) for name in ("change_id", "change_type", "voter_id")))
+    unusable = [(change,) for change, kind, voter in changes if voter is None or kind not in ("upsert", "delete")]
+    assert_same_rows(rows_of(spark.read.parquet(str(tmp_path / "once" / "quarantine")), "change_id"), unusable)
+
+
+def test_a_late_change_in_a_later_run_does_not_undo_a_delete(spark, tmp_path):
+    for name, change in {"first": (1, "2026-10-05", "delete", 7), "late": (2, "2026-10-01", "upsert", 7)}.items():
+        data = write_tables(tmp_path / name, voters=[(7,), (8,)], voter_updates=[change])
+        assert rows_of(voter_file_upsert(spark, data, tmp_path / "out"), "voter_id") == [(8,)]
+
+
+def test_a_table_is_not_replaced_by_rows_that_are_read_from_it(spark, worked, tmp_path):
+    stored = voter_file_upsert(spark, worked, tmp_path / "with blank")
+    with pytest.raises(ValueError, match="read from it"):
+        voter_file_upsert(spark, {**folder_sources(worked), "voters": stored}, tmp_path / "with blank")
+    assert stored.count() == 11
 
 
 def test_rebuilding_a_morning_replaces_only_that_morning(spark, dirty, tmp_path):

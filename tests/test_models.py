@@ -17,43 +17,13 @@ from tests.support import assert_matches_sql, data_folder, rows_of, write_tables
 
 SHARES = ["dem_share", "turnout_rate", "mail_rate"]
 
-# For each model, its prediction and SQL for all its other columns.
+# For each model, its prediction and the SQL statement of all its other columns.
 KNOWN_COLUMNS = {
-    early_vote_propensity: ("probability", f"SELECT voter_id, voter_id % 5 = 0 AS holdout, voted FROM ({statement('electorate')})"),
-    mail_return_model: (
-        "probability",
-        f"""
-        SELECT voter_id, voter_id % 5 = 0 AS holdout, returned AND method = 'Mail' AS came_back
-        FROM ({statement("active_best_ballots")})
-        SEMI JOIN (FROM ballots WHERE ballot_status = 'Issued' AND voter_id <> 0) USING (election_name, voter_id)
-        """,
-    ),
-    support_score_imputation: (
-        "predicted_score",
-        f"""
-        SELECT voter_id, known_score IS NOT NULL AND voter_id % 5 = 0 AS holdout, known_score
-        FROM (SELECT *, if(support_score BETWEEN 0 AND 100, support_score, NULL) AS known_score FROM ({statement("voter_profiles")}))
-        """,
-    ),
-    final_turnout_forecast: (
-        "forecast",
-        f"""
-        SELECT district, count(*) FILTER (early) AS so_far, count(*) FILTER (NOT early) AS actual
-        FROM (SELECT *, true AS early FROM ({statement("first_best_ballots")})
-              UNION ALL SELECT *, false FROM ({statement("active_best_ballots")}))
-        JOIN ({statement("district_readings")}) USING (district_code)
-        WHERE returned GROUP BY district HAVING actual > 0
-        """,
-    ),
-    precinct_segments: (
-        "segment",
-        f"""
-        SELECT county_name, precinct_name, count(*) AS registered, avg((lean = 'Dem')::INTEGER) AS dem_share,
-               avg(voted::INTEGER) AS turnout_rate, avg((voted AND method = 'Mail')::INTEGER) AS mail_rate
-        FROM ({statement("electorate")})
-        WHERE county_name IS NOT NULL AND precinct_name IS NOT NULL GROUP BY ALL HAVING registered >= 10
-        """,
-    ),
+    early_vote_propensity: ("probability", "early_vote_labels"),
+    mail_return_model: ("probability", "mail_return_labels"),
+    support_score_imputation: ("predicted_score", "known_scores"),
+    final_turnout_forecast: ("forecast", "returns_so_far_and_final"),
+    precinct_segments: ("segment", "precinct_shares"),
 }
 IN_RANGE = {
     "probability": "probability BETWEEN 0 AND 1",
@@ -74,9 +44,9 @@ def reported_quality(folder) -> dict:
 
 @pytest.mark.parametrize("model", KNOWN_COLUMNS)
 def test_odd_rows_are_kept_and_get_a_prediction(spark, dirty, model):
-    prediction, sql = KNOWN_COLUMNS[model]
+    prediction, known = KNOWN_COLUMNS[model]
     result = model(spark, dirty)
-    assert_matches_sql(result.drop(prediction), dirty, sql)
+    assert_matches_sql(result.drop(prediction), dirty, statement(known))
     assert result.where(IN_RANGE[prediction]).count() == result.count() > 0
 
 
@@ -122,8 +92,9 @@ def test_the_forecast_is_close_and_ignores_later_loads(spark, sample):
     forecasts = final_turnout_forecast(spark, sample)
     rows = forecasts.collect()
     assert sum(abs(row.forecast - row.actual) for row in rows) <= 0.08 * sum(row.actual for row in rows)
-    then = {**folder_sources(sample), "ballots": Season(spark, sample).table("ballots").where("loaded_ts < '2026-10-21'")}
-    assert rows_of(final_turnout_forecast(spark, then), "district", "forecast") == rows_of(forecasts, "district", "forecast")
+    loaded = Season(spark, sample).table("ballots").where("loaded_ts < '2026-10-21'")
+    made_then = final_turnout_forecast(spark, {**folder_sources(sample), "ballots": loaded})
+    assert rows_of(made_then, "district", "forecast") == rows_of(forecasts, "district", "forecast")
 
 
 def test_a_cycle_without_a_prior_one_is_forecast_all_the_same(spark, sample):
@@ -137,7 +108,8 @@ def test_segments_are_tight_and_their_centers_are_stored(spark, sample, tmp_path
     distances = ((points[:, None] - centers) ** 2).sum(axis=2)
     assert len(centers) == 5
     assert (distances.argmin(axis=1) == precincts.segment).mean() >= 0.97
-    assert distances[np.arange(len(points)), precincts.segment].sum() <= 0.3 * ((points - points.mean(axis=0)) ** 2).sum()
+    within_segments = distances[np.arange(len(points)), precincts.segment].sum()
+    assert within_segments <= 0.3 * ((points - points.mean(axis=0)) ** 2).sum()
     stored = spark.read.parquet(str(tmp_path / "segment_centers")).orderBy("segment").select(*SHARES).collect()
     assert np.allclose(stored, centers)
 

@@ -39,15 +39,15 @@ def test_crowded_keys_are_found(spark, lopsided):
 
 @pytest.mark.parametrize("crowded_left", [[], [7, 8, None]])
 def test_a_spread_join_gives_the_rows_of_the_plain_join(spark, lopsided, crowded_left):
-    left = spark.createDataFrame([(7, "a"), (7, "b"), (8, "c"), (8, "c"), (-1, "d"), (None, "e")], "key bigint, name string")
-    spread, plain = spread_left_join(left, lopsided, "key", crowded_left), left.join(lopsided, "key", "left")
+    left = spark.createDataFrame(list(zip([7, 7, 8, 8, -1, None], "abccde")), "key bigint, name string")
+    spread, plain = spread_left_join(left, lopsided, "key", crowded_left, [7, None]), left.join(lopsided, "key", "left")
     assert spread.columns == plain.columns
     assert rows_of(spread.groupBy(*spread.columns).count()) == rows_of(plain.groupBy(*plain.columns).count())
 
 
 def test_a_spread_join_shares_out_exact_copies(spark, lopsided):
     with spark_settings(spark, UNCOALESCED):
-        joined = spread_left_join(spark.range(1000).toDF("key"), lopsided, "key")
+        joined = spread_left_join(spark.range(1000).toDF("key"), lopsided, "key", crowded_right=[7])
         rows_per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(rows_per_task) < 0.35 * sum(rows_per_task)
 
@@ -88,8 +88,10 @@ def test_two_edge_connected_blocks(spark):
     edges += [("twin", "other twin")] * 2
     loops = [(node, node) for edge in edges for node in edge]
     whole = components_of(edges)
-    on_cycles = [edge for place, edge in enumerate(edges) if components_of(edges[:place] + edges[place + 1 :] + loops) == whole]
-    table = spark.createDataFrame([(f"edge {place}", *edge) for place, edge in enumerate(edges)], "edge string, a string, b string")
+    without = [edges[:place] + edges[place + 1 :] + loops for place in range(len(edges))]
+    on_cycles = [edge for edge, others in zip(edges, without) if components_of(others) == whole]
+    named = [(f"edge {place}", *edge) for place, edge in enumerate(edges)]
+    table = spark.createDataFrame(named, "edge string, a string, b string")
     assert groups(two_edge_connected_blocks(table)) == components_of(on_cycles + loops)
 
 

@@ -19,7 +19,8 @@ def plan_of(spark, capsys):
         result.explain()
         return capsys.readouterr().out
 
-    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "9999"}):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "9999"}
+    with spark_settings(spark, settings):
         yield explain
 
 
@@ -30,7 +31,7 @@ def shuffles_on_voter_id(plan: str) -> int:
 def test_election_and_status_filters_reach_the_scan_and_unused_columns_do_not(spark, sample, plan_of):
     plan = plan_of(Season(spark, sample).best_ballots())
     assert "EqualTo(election_name,2026 Fall General)" in plan and "Not(In(ballot_status" in plan
-    assert "ReadSchema: struct<voter_id:bigint,election_name:string,ballot_status:string,receipt_ts:timestamp_ntz>" in plan
+    assert "struct<voter_id:bigint,election_name:string,ballot_status:string,receipt_ts:timestamp_ntz>" in plan
 
 
 def test_the_ledger_is_reduced_before_it_is_shuffled(spark, sample, plan_of):

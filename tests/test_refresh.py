@@ -26,10 +26,10 @@ SETTINGS = ReportSettings(min_ballots=3)
 
 
 def published(folder: Path) -> dict[str, list[dict]]:
-    return {
-        output.name: [json.loads(line) for part in sorted(output.glob("part-*")) for line in part.read_bytes().splitlines()]
-        for output in folder.iterdir()
-    }
+    def records(output: Path) -> list[dict]:
+        return [json.loads(line) for part in sorted(output.glob("part-*")) for line in part.read_bytes().splitlines()]
+
+    return {output.name: records(output) for output in folder.iterdir()}
 
 
 def fields(records: list[dict], *names: str) -> list[tuple]:
@@ -53,8 +53,11 @@ def test_every_output_is_written_and_counted(run):
     assert sorted(reports) == sorted(OUTPUTS)
     assert {outcome.output: outcome.counts for outcome in outcomes if outcome.counts} == {
         "precincts": {"rows": 8},
+        "counties": {"rows": 3},
         "cds": {"districts": 4, "targets": 2},
+        "summary": {"rows": 1},
         "daily": {"rows": 3},
+        "metadata": {"rows": 1},
     }
 
 
@@ -94,7 +97,8 @@ def test_precincts_are_in_order_and_keep_null_fields(reports):
 
 
 def test_counties_leave_out_the_unknown_one(reports):
-    assert fields(reports["counties"], "CountyName", "VotedCount", "OutCount") == [("Alder", 4, 1), ("Birch", 2, 2), ("Cedar", 0, 0)]
+    counties = fields(reports["counties"], "CountyName", "VotedCount", "OutCount")
+    assert counties == [("Alder", 4, 1), ("Birch", 2, 2), ("Cedar", 0, 0)]
 
 
 def test_district_document(reports):
@@ -182,7 +186,8 @@ def test_a_cycle_without_a_baseline_leaves_the_cohort_report_alone(spark, worked
     outcomes = refresh(spark, worked, tmp_path, as_of=date(2026, 10, 20), election="spring")
     assert outcomes[-1].status == "skipped"
     assert published(tmp_path)["race"] == reports["race"]
-    assert fields(published(tmp_path)["metadata"], "election_name", "election_label") == [("spring", "Early Vote Report")]
+    (metadata,) = published(tmp_path)["metadata"]
+    assert (metadata["election_name"], metadata["election_label"]) == ("spring", "Early Vote Report")
     assert cohort_comparison(spark, Season(spark, worked, "spring")).isEmpty()
 
 

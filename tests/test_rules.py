@@ -110,7 +110,8 @@ def test_missing_settings_name_the_election(spark, tmp_path):
 
 
 def test_other_codes_change_the_counts(spark, worked):
-    season = Season(spark, worked, codes=Codes(score_threshold=60, dem_parties=("sd", "ld", "xx"), void_statuses=("On Machine",)))
+    codes = Codes(score_threshold=60, dem_parties=("sd", "ld", "xx"), void_statuses=("On Machine", "it's \\ void"))
+    season = Season(spark, worked, codes=codes)
     assert rows_of(statewide_summary(spark, season), "DemVotedCount", "RepVotedCount", "InPersonCount") == [(2, 1, 0)]
 
 

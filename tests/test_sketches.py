@@ -18,13 +18,7 @@ def tables(request):
 
 
 def test_distinct_voters(spark, tables):
-    exact = sql_rows(
-        tables,
-        f"""
-        SELECT if(grouping(locality_name) = 1, 'election', 'locality'), election_name, locality_name, count(*), count(DISTINCT voter_id)
-        FROM ({statement("live_ballots")}) WHERE voter_id IS NOT NULL GROUP BY election_name, ROLLUP (locality_name)
-        """,
-    )
+    exact = sql_rows(tables, statement("exact_distinct_voters"))
     estimates = {row[:4]: row[4] for row in rows_of(approx_distinct_voters(spark, tables))}
     assert estimates.keys() == {row[:4] for row in exact}
     assert all(abs(estimates[row[:4]] - row[4]) <= max(2, 0.05 * row[4]) for row in exact)
@@ -39,8 +33,7 @@ def test_later_loads_are_merged_into_stored_sketches_once(spark, dirty, tmp_path
 
 
 def test_cohort_overlap(spark, tables):
-    members = f"SELECT cohort, list(voter_id) FROM ({statement('cohort_members')}) WHERE voter_id IS NOT NULL GROUP BY ALL"
-    ids = {cohort: set(voters) for cohort, voters in sql_rows(tables, members)}
+    ids = {cohort: set(voters) for cohort, voters in sql_rows(tables, statement("cohort_id_sets"))}
     estimates = rows_of(approx_cohort_overlap(spark, tables))
     assert [row[:2] for row in estimates] == list(combinations(sorted(ids), 2))
     for a, b, union, shared in estimates:
@@ -53,11 +46,8 @@ def test_empty_cohorts_still_get_their_pairs(spark, bare):
 
 
 def test_score_quantiles(spark, tables):
-    groups = f"""
-        SELECT county_name, voted, list(support_score ORDER BY support_score)
-        FROM ({statement("electorate")}) WHERE support_score BETWEEN 0 AND 100 GROUP BY ALL
-    """
-    exact = {(county, voted, len(scores)): scores for county, voted, scores in sql_rows(tables, groups)}
+    groups = sql_rows(tables, statement("sorted_scores"))
+    exact = {(county, voted, len(scores)): scores for county, voted, scores in groups}
     estimates = {row[:3]: row[3:] for row in rows_of(approx_score_quantiles(spark, tables))}
     assert estimates.keys() == exact.keys()
     for group, scores in exact.items():
@@ -68,10 +58,10 @@ def test_score_quantiles(spark, tables):
 
 
 def test_the_voted_filter_is_small_and_misses_nobody(spark, tables, tmp_path):
-    returns = f"SELECT voter_id FROM ({statement('best_ballot_per_voter')}) WHERE returned AND voter_id IS NOT NULL"
-    voted = {voter for (voter,) in sql_rows(tables, returns)}
+    exact = dict(sql_rows(tables, statement("exact_already_voted")))
+    voted = {voter for voter, has_voted in exact.items() if has_voted}
     answers = rows_of(already_voted_filter(spark, tables, tmp_path))
-    assert [row[:1] for row in answers] == sql_rows(tables, "SELECT DISTINCT voter_id FROM voters WHERE voter_id IS NOT NULL ORDER BY 1")
+    assert [voter for voter, _ in answers] == sorted(exact)
     assert all(answer is True for voter, answer in answers if voter in voted)
     others = [answer for voter, answer in answers if voter not in voted]
     assert sum(others) <= max(10, 0.02 * len(others))

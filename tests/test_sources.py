@@ -29,7 +29,8 @@ def test_faulty_columns_are_named_and_extra_ones_dropped(spark):
 
 def test_a_catalog_table_with_its_own_names_and_types(spark):
     spark.sql("SELECT '12' AS StateId, true AS Early").createOrReplaceTempView("last_turnout")
-    source = CatalogSource("last_turnout", {"voter_id": "CAST(StateId AS BIGINT)", "early_flag": "initcap(string(Early))"})
+    columns = {"voter_id": "CAST(StateId AS BIGINT)", "early_flag": "initcap(string(Early))"}
+    source = CatalogSource("last_turnout", columns)
     assert rows_of(read_source(spark, source, "extra_turnout")) == [(12, "True")]
 
 
@@ -41,7 +42,7 @@ def test_a_csv_file(spark, tmp_path):
 
 def test_sources_are_told_apart_by_their_fields():
     described = ["folder", {"path": "folder", "format": "orc"}, {"table": "t"}, {"url": "jdbc:x", "table": "t"}]
-    assert [type(source_from(description)) for description in described] == [str, FileSource, CatalogSource, DatabaseSource]
+    assert [type(source) for source in map(source_from, described)] == [str, FileSource, CatalogSource, DatabaseSource]
 
 
 @pytest.fixture(scope="module")
@@ -62,7 +63,7 @@ def test_a_database_is_read_whole_in_several_pieces(spark, database):
 
 
 def test_an_extract_compares_text_exactly_and_changes_nothing(spark, database, tmp_path):
-    expected = spark.read.parquet(write_tables(tmp_path / "expected", ballots=LIVE) + "/ballots.parquet").drop("loaded_ts")
+    expected = spark.read.parquet(f"{write_tables(tmp_path, ballots=LIVE)}/ballots.parquet").drop("loaded_ts")
     assert rows_of(extract_live_ballots(spark, database, tmp_path / "extract")) == rows_of(expected)
 
 

@@ -72,7 +72,7 @@ class Feed:
             job.catch_up(stream)
 
     def in_thirds(self, rows):
-        """The job crashes after it has stored the middle third but before Spark has noted that, so that batch runs twice."""
+        """The job crashes after storing the middle third, before Spark has noted that, so this batch runs twice."""
         third = len(rows) // 3
         self.deliver(rows[:third])
         self.crash_after_storing(rows[third : 2 * third])
@@ -88,21 +88,21 @@ def by_voter(ledger):
 
 
 def first_loaded(rows, statuses, dated=True):
-    return min((row.loaded_ts for row in rows if row.ballot_status in statuses and (row.receipt_ts or not dated)), default=None)
+    matching = [row for row in rows if row.ballot_status in statuses and (row.receipt_ts or not dated)]
+    return min((row.loaded_ts for row in matching), default=None)
 
 
 def test_ledger_file_load(spark, season, tmp_path):
     job = Feed(LedgerFileLoad, season, tmp_path).in_thirds(season.table("ledger_lines").collect())
     lines = ledger_file_load(spark, season)
-    assert rows_of(job.ledger.read()) == rows_of(lines.where("outcome = 'loaded'"), "file_name", "line_id", *BALLOT_RECORD)
-    assert rows_of(job.quarantine.read(), "line_id", "reason") == rows_of(lines.where("outcome LIKE 'bad%'"), "line_id", "outcome")
-    files = defaultdict(list)
-    for line in lines.collect():
-        files[line.file_name].append(line)
-    assert rows_of(job.current()) == in_order(
-        (name, len(own), *(sum(line.outcome == outcome for line in own) for outcome in OUTCOMES), max(filter(None, (line.receipt_ts for line in own))))
-        for name, own in files.items()
-    )
+    loaded, bad = lines.where("outcome = 'loaded'"), lines.where("outcome LIKE 'bad%'")
+    assert rows_of(job.ledger.read()) == rows_of(loaded, "file_name", "line_id", *BALLOT_RECORD)
+    assert rows_of(job.quarantine.read(), "line_id", "reason") == rows_of(bad, "line_id", "outcome")
+    outcomes, latest = defaultdict(Counter), dict(rows_of(lines.groupBy("file_name").agg({"receipt_ts": "max"})))
+    for name, outcome in rows_of(lines, "file_name", "outcome"):
+        outcomes[name][outcome] += 1
+    expected = [(name, own.total(), *(own[kind] for kind in OUTCOMES), latest[name]) for name, own in outcomes.items()]
+    assert rows_of(job.current()) == in_order(expected)
 
 
 def test_best_ballots(season, ledger, dirty, tmp_path):
@@ -136,13 +136,14 @@ def test_daily_trend(season, ledger, dirty, tmp_path):
 
 def test_registration_mix(spark, season, tmp_path):
     job = Feed(LiveRegistrationMix, season, tmp_path).in_thirds(season.table("voter_updates").collect())
-    assert rows_of(job.current()) == rows_of(voter_file_upsert(spark, season).groupBy(clean_district(), race_group()).count())
+    recounted = voter_file_upsert(spark, season).groupBy(clean_district(), race_group()).count()
+    assert rows_of(job.current()) == rows_of(recounted)
 
 
 def test_repeat_return_alerts(season, ledger, tmp_path):
     job = Feed(RepeatReturnAlerts, season, tmp_path).in_thirds(ledger)
     firsts = [(voter, first_loaded(rows, MAIL), first_loaded(rows, ["On Machine"])) for voter, rows in by_voter(ledger)]
-    expected = [(*voter, mail, in_person, max(mail, in_person)) for voter, mail, in_person in firsts if mail and in_person]
+    expected = [(*voter, *both, max(both)) for voter, *both in firsts if all(both)]
     assert expected and rows_of(job.current()) == in_order(expected)
 
 
@@ -160,7 +161,8 @@ def test_overdue_mail(season, ledger, tmp_path):
 def test_any_row_moves_the_clock_past_a_due_time(season, tmp_path):
     feed = Feed(OverdueMail, season, tmp_path)
     voter = {"voter_id": 1, "election_name": "fall"}
-    on_the_dot = feed.deliver([{**voter, "ballot_status": "Issued", "loaded_ts": "2026-09-01"}, {"loaded_ts": "2026-09-22"}])
+    issue = {**voter, "ballot_status": "Issued", "loaded_ts": "2026-09-01"}
+    on_the_dot = feed.deliver([issue, {"loaded_ts": "2026-09-22"}])
     assert on_the_dot.current().isEmpty()
     assert rows_of(feed.deliver([{"loaded_ts": "2026-09-23"}]).current(), "voter_id", "resolved_ts") == [(1, None)]
     back = feed.deliver([{**voter, "ballot_status": "Marked", "receipt_ts": "2026-09-29", "loaded_ts": "2026-09-30"}])
