@@ -13,9 +13,9 @@ def lowest_first(name: str) -> list[Column | str]:
     return [_nulls_last(name), name]
 
 
-def greatest_first(name: str) -> list[Column | str]:
-    """For whole numbers. The complement reverses their order and, unlike negation, cannot overflow."""
-    return [_nulls_last(name), F.expr(f"~{name} AS {name}_reversed"), name]
+def greatest_first(name: str) -> list[Column]:
+    """For whole numbers that only set the order. The complement reverses it and, unlike negation, cannot overflow."""
+    return [_nulls_last(name), F.expr(f"~{name} AS {name}_reversed")]
 
 
 def latest_first(name: str) -> list[Column | str]:

@@ -1,5 +1,7 @@
 """One classified record per registered voter, for analyses that count people rather than rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,19 +9,28 @@ from earlytally.config import CODES, Codes
 from earlytally.functions.ordering import greatest_first, lowest_first
 from earlytally.functions.voters import clean_district, party_lean, race_group
 
+# A record's attributes in the order in which they break ties, and the last one that each classification reads.
 _ATTRIBUTES = ("county_name", "precinct_name", "likely_party", "support_score", "district_code", "race_name")
+_CLASSIFIED_FROM = {"lean": "support_score", "district": "district_code", "race": "race_name"}
+
 
+def record_rank(columns: Sequence[str]) -> Column:
+    """A struct that is lowest for the record of a voter that was entered last, with ties broken by its attributes.
 
-def record_rank() -> Column:
-    """A struct that holds a voter record and is lowest for the one entered last, with ties broken by its values."""
-    return F.struct(*greatest_first("voter_file_id"), *(field for name in _ATTRIBUTES for field in lowest_first(name)))
+    It ends with the last attribute that `columns` need. Later ones cannot change those, so they need not be read.
+    """
+    last = max(_ATTRIBUTES.index(_CLASSIFIED_FROM.get(name, name)) for name in columns)
+    ties = [field for name in _ATTRIBUTES[: last + 1] for field in lowest_first(name)]
+    return F.struct(*greatest_first("voter_file_id"), *ties)
 
 
-def profiles(voters: DataFrame, codes: Codes = CODES) -> DataFrame:
-    """The newest record of every voter id, with its `lean`, `race` and clean `district`."""
-    newest = voters.where("voter_id IS NOT NULL").groupBy("voter_id").agg(F.min(record_rank()).alias("record"))
-    records = newest.selectExpr("voter_id", *(f"record.{name}" for name in _ATTRIBUTES))
-    return records.withColumns({"district": clean_district(), "lean": party_lean(codes), "race": race_group()})
+def profiles(voters: DataFrame, columns: Sequence[str], codes: Codes = CODES) -> DataFrame:
+    """These `columns` of every voter id's newest record: any of its attributes, `lean`, `race` and clean `district`."""
+    identified = voters.where("voter_id IS NOT NULL")
+    newest = identified.groupBy("voter_id").agg(F.min(record_rank(columns)).alias("record"))
+    rules = {"lean": party_lean(codes), "district": clean_district(), "race": race_group()}
+    wanted = [rules[name].alias(name) if name in rules else name for name in columns]
+    return newest.select("voter_id", "record.*").select("voter_id", *wanted)
 
 
 def with_turnout(people: DataFrame, best: DataFrame) -> DataFrame:

@@ -44,7 +44,8 @@ def race_representation_gap(spark: SparkSession, data: Data, as_of: date = DEFAU
 def cohorts_on_current_districts(spark: SparkSession, data: Data, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The cohorts of early voters by the district in which they are registered today, and how many have moved."""
     season = Season.of(spark, data)
-    on_file = cohorts.records_by_race(season.table("voters"), "voter_id", F.min(record_rank()).alias("newest"))
+    newest = F.min(record_rank(["district"])).alias("newest")
+    on_file = cohorts.records_by_race(season.table("voters"), "voter_id", newest)
     located = on_file.withColumn("current_district", clean_district("newest.district_code")).drop("newest")
     moved = F.when(clean_district() != F.col("current_district"), F.expr(" + ".join(cohorts.RACE_COLUMNS)))
     members = cohorts.weigh_by_race(season.early_voters(as_of), located).withColumn("moved", moved)
@@ -53,7 +54,7 @@ def cohorts_on_current_districts(spark: SparkSession, data: Data, as_of: date =
 
 def pace_vs_prior_cycle(spark: SparkSession, data: Data) -> DataFrame:
     """Cumulative returns against last cycle's on every day of early voting, aligned by days before the election."""
-    season = Season.of(spark, data)
+    season = Season.of(spark, data, "prior_ballots", "election_cycles")
     cycle = season.cycle
     if cycle.prior_election_day is None:
         raise MissingSettingsError(f"Election {cycle.election_name!r} has no prior_election_day.")
@@ -80,7 +81,7 @@ def pace_vs_prior_cycle(spark: SparkSession, data: Data) -> DataFrame:
 
 def early_vote_history(spark: SparkSession, data: Data) -> DataFrame:
     """People by their pattern of early voting over four cycles: habitual, new and lost early voters."""
-    season = Season.of(spark, data)
+    season = Season.of(spark, data, "voters", "prior_ballots", "baseline_turnout", "extra_turnout")
     early = voted_early(season.codes)
     # All five tables meet in one shuffle on the voter id, instead of in a chain of outer joins.
     sightings = stack(
@@ -106,14 +107,14 @@ def early_vote_history(spark: SparkSession, data: Data) -> DataFrame:
 
 def method_switching(spark: SparkSession, data: Data) -> DataFrame:
     """How early voters moved between mail and in-person voting since last cycle, by party lean."""
-    season = Season.of(spark, data)
+    season = Season.of(spark, data, "voters", "prior_ballots")
     return (
         _both_ledgers(season)
         .where(is_identified())
         .groupBy("voter_id")
         .agg(*_methods(season))
         .where("prior_method != 'None' OR current_method != 'None'")
-        .join(season.profiles(), "voter_id", "left")
+        .join(season.profiles("lean"), "voter_id", "left")
         .groupBy(lean_or_unknown().alias("lean"), "prior_method", "current_method")
         .agg(F.count("*").alias("people"))
         .withColumn("share", F.col("people") / F.sum("people").over(Window.partitionBy("lean", "prior_method")))
@@ -122,7 +123,7 @@ def method_switching(spark: SparkSession, data: Data) -> DataFrame:
 
 def lapsed_early_voters(spark: SparkSession, data: Data, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """By precinct and lean, the registered voters who had voted by this point last cycle, have now, or both."""
-    season = Season.of(spark, data)
+    season = Season.of(spark, data, "voters", "prior_ballots", "election_cycles")
     then = cohorts.returned_through(season.prior_best_ballots(), season.cycle.same_day_cutoff(as_of))
     now = season.best_ballots("ongoing").select(
         "voter_id",
@@ -136,7 +137,7 @@ def lapsed_early_voters(spark: SparkSession, data: Data, as_of: date = DEFAULT_A
         "lapsed_outstanding": "NOT voted_now AND outstanding",
     }
     return (
-        season.profiles()
+        season.profiles("county_name", "precinct_name", "lean")
         .join(then.selectExpr("voter_id", "true AS voted_then"), "voter_id", "left")
         .join(now, "voter_id", "left")
         .fillna(False, ["voted_then", "voted_now"])

@@ -33,7 +33,7 @@ def turnout_cube(spark: SparkSession, data: Data) -> DataFrame:
     built from counts, so voters are not copied sixteen times.
     """
     dimensions = ["county_name", "district", "lean", "race"]
-    electorate = Season.of(spark, data).electorate()
+    electorate = Season.of(spark, data).electorate(*dimensions)
     cells = electorate.groupBy(*dimensions).agg(F.count("*").alias("registered"), F.count_if("voted").alias("voted"))
     cube = cells.cube(*dimensions).agg(F.grouping_id().cast("int").alias("totaled"), *sums(["registered", "voted"]))
     return cube.selectExpr("totaled", *dimensions, "registered", "voted", "voted / registered AS rate")
@@ -41,10 +41,10 @@ def turnout_cube(spark: SparkSession, data: Data) -> DataFrame:
 
 def county_score_deciles(spark: SparkSession, data: Data) -> DataFrame:
     """Early turnout across exact tenths of each county's scored voters, from the lowest support score up."""
-    scored = Season.of(spark, data).electorate().where(F.isnotnull("county_name") & has_valid_score())
-    order = ["support_score", "voter_id"]
+    electorate = Season.of(spark, data).electorate("county_name", "support_score")
+    scored = electorate.where(F.isnotnull("county_name") & has_valid_score()).drop("method")
     return (
-        number_rows(scored.select("county_name", *order, "voted"), ["county_name"], order)
+        number_rows(scored, ["county_name"], ["support_score", "voter_id"])
         .groupBy("county_name", F.expr("CAST(10 * (position - 1) DIV group_size + 1 AS INT) AS decile"))
         .agg(
             F.count("*").alias("registered"),

@@ -13,8 +13,7 @@ from earlytally.plans.season import Data, Season
 
 def lean_threshold_sweep(spark: SparkSession, data: Data, thresholds: Sequence[int] = range(0, 101, 5)) -> DataFrame:
     """Each district's party split of returned ballots under other score thresholds, all counted in one pass."""
-    season = Season.of(spark, data)
-    season.open("voters", "locality_map")
+    season = Season.of(spark, data, "voters", "locality_map")
     best = season.best_ballots("district_code", "locality_name").where("district_code IS NOT NULL")
     # The map adds no column that is needed here, but its repeated keys multiply ballots as they do in the reports.
     ballots = (
@@ -44,8 +43,8 @@ def lean_threshold_sweep(spark: SparkSession, data: Data, thresholds: Sequence[i
 
 def expected_vote_by_district(spark: SparkSession, data: Data) -> DataFrame:
     """The Dem share of returned ballots that support scores predict, by district and method."""
-    season = Season.of(spark, data)
-    scores = season.profiles().where(has_valid_score()).select("voter_id", "support_score")
+    season = Season.of(spark, data, "voters")
+    scores = season.profiles("support_score").where(has_valid_score())
     return (
         season.best_ballots("district_code")
         .where("returned")
@@ -62,8 +61,7 @@ def expected_vote_by_district(spark: SparkSession, data: Data) -> DataFrame:
 
 def lean_at_receipt(spark: SparkSession, data: Data) -> DataFrame:
     """Returned ballots by the voter's lean on file, at the moment of receipt, and after all pending changes."""
-    season = Season.of(spark, data)
-    season.open("voters", "voter_updates")
+    season = Season.of(spark, data, "voters", "voter_updates")
     lean_after = F.when(F.col("change_type") == DELETE, "Unknown").otherwise(party_lean(season.codes))
     changes = ranked_changes(season.table("voter_updates"), [lean_after.alias("lean")])
     returns = season.best_ballots().where("returned")
@@ -77,7 +75,7 @@ def lean_at_receipt(spark: SparkSession, data: Data) -> DataFrame:
         )
     )
     return (
-        histories.join(season.profiles(), "voter_id", "left")
+        histories.join(season.profiles("lean"), "voter_id", "left")
         .groupBy(
             lean_or_unknown().alias("lean_on_file"),
             F.coalesce("in_force.lean", lean_or_unknown()).alias("lean_at_receipt"),

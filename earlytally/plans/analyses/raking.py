@@ -22,7 +22,8 @@ _COUNTED = {"on_file": "true", "voted": "voted", "dem": "voted AND lean = 'Dem'"
 def raked_early_vote(spark: SparkSession, data: Data, sweeps: int = 20) -> DataFrame:
     """Weight early voters to the registered mix of precinct and race, to read their party split net of who came."""
     conditions = {f"{kind}_{race}": f"{who} AND race = '{race}'" for kind, who in _COUNTED.items() for race in RACES}
-    by_precinct = Season.of(spark, data).electorate().groupBy("county_name", "precinct_name")
+    precinct = ["county_name", "precinct_name"]
+    by_precinct = Season.of(spark, data).electorate(*precinct, "lean", "race").groupBy(*precinct)
     precincts = materialize(by_precinct.agg(F.count("*").alias("registered"), *counts_where(conditions)))
 
     scaled, race_factors = precincts.withColumn("factor", F.lit(1.0)), dict.fromkeys(RACES, 1.0)
@@ -33,7 +34,7 @@ def raked_early_vote(spark: SparkSession, data: Data, sweeps: int = 20) -> DataF
     cells = [f"'{race}', voted_{race}, dem_{race}, rep_{race}, factor * {race_factors[race]!r}D" for race in RACES]
     per_race = f"stack({len(cells)}, {', '.join(cells)}) AS (race, voted, dem, rep, weight)"
     return (
-        scaled.selectExpr("county_name", "precinct_name", per_race)
+        scaled.selectExpr(*precinct, per_race)
         .where("voted > 0")
         .withColumns({"weighted_dem": F.expr("dem * weight"), "weighted_rep": F.expr("rep * weight")})
         .drop("dem", "rep")

@@ -18,7 +18,7 @@ from earlytally.plans.season import Data, Season
 
 def county_daily_trend(spark: SparkSession, data: Data, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Every county's returns on every day through yesterday, with running totals and a seven-day mean."""
-    season = Season.of(spark, data)
+    season = Season.of(spark, data, "voters", "locality_map", "election_cycles")
     first, last = season.cycle.cycle_start, as_of - timedelta(days=1)
     measures = {"returned": "true", "dem": "lean = 'Dem'", "rep": "lean = 'Rep'"}
     days = (
@@ -36,7 +36,7 @@ def county_daily_trend(spark: SparkSession, data: Data, as_of: date = DEFAULT_AS
 
 def return_timing_percentiles(spark: SparkSession, data: Data) -> DataFrame:
     """Exact percentiles of the days between a ballot's return and the election, by county, method and lean."""
-    season = Season.of(spark, data)
+    season = Season.of(spark, data, "voters", "locality_map", "election_cycles")
     group = ["county_name", "method", "lean"]
     lead = F.datediff(F.lit(season.cycle.election_day), receipt_date())
     leads = histogram(season.enriched_ballots().where("returned").withColumn("lead", lead), group, "lead")
@@ -67,7 +67,7 @@ def mail_return_curve(spark: SparkSession, data: Data) -> DataFrame:
     A ballot is watched until it returns. Voting in person instead, or reaching election day, ends the watch without
     a return, so ballots that never come back do not make the curve look faster than it is.
     """
-    season = Season.of(spark, data)
+    season = Season.of(spark, data, "voters", "election_cycles")
     election_day = season.cycle.election_day
     first_issue = F.min(F.when(has_status(season.codes.issued_statuses), load_date()))
     voters = season.ledger().where(is_identified()).groupBy("voter_id")
@@ -80,7 +80,7 @@ def mail_return_curve(spark: SparkSession, data: Data) -> DataFrame:
     by_lean = Window.partitionBy("lean")
     return (
         watched.where(F.col("issued") <= election_day)
-        .join(season.profiles(), "voter_id", "left")
+        .join(season.profiles("lean"), "voter_id", "left")
         .groupBy(lean_or_unknown().alias("lean"), F.greatest(duration, F.lit(0)).alias("days"))
         .agg(F.count_if(came_back).alias("returned"), F.count_if(~came_back).alias("censored"))
         .withColumn("at_risk", F.sum(F.expr("returned + censored")).over(by_lean.orderBy(F.desc("days"))))

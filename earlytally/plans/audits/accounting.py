@@ -43,7 +43,7 @@ def report_reconciliation(
     Gaps are normal: rollups drop unknown places and small cells, the daily series stops yesterday, and methods count
     undated ballots too. A gap that suddenly grows points to a fault in the sources.
     """
-    season = Season.of(spark, data)
+    season = Season.of(spark, data, "voters", "locality_map", "election_cycles")
     counted_on = series_day(receipt_date(), season.cycle.cycle_start, as_of)
     precincts = materialize(season.precincts())
     summary = geography.statewide(precincts)
@@ -68,7 +68,7 @@ def report_reconciliation(
 
 def duplicate_key_audit(spark: SparkSession, data: Data) -> DataFrame:
     """The repeated keys of the voter file and the locality map, and the rows that each adds to the reports."""
-    season = Season.of(spark, data)
+    season = Season.of(spark, data, "voters", "locality_map")
     best = season.best_ballots("locality_name")
 
     def repeats(source: str, key: str) -> DataFrame:

@@ -15,7 +15,7 @@ from earlytally.plans.season import Data, Season
 
 def locality_data_quality(spark: SparkSession, data: Data) -> DataFrame:
     """Score each office's best ballots on voter-file matches, missing or impossible dates and bad district codes."""
-    season = Season.of(spark, data)
+    season = Season.of(spark, data, "voters", "election_cycles")
     registered = season.table("voters").select("voter_id").distinct().withColumn("registered", F.lit(True))
     faults = {
         "unmatched": F.isnull("registered"),
@@ -56,7 +56,7 @@ def reporting_lag(spark: SparkSession, data: Data) -> DataFrame:
 
 def locality_reporting_gaps(spark: SparkSession, data: Data, min_days: int = 3) -> DataFrame:
     """Runs of at least `min_days` days of early voting on which a mapped office recorded no returned ballot."""
-    season = Season.of(spark, data)
+    season = Season.of(spark, data, "locality_map", "election_cycles")
     first, last = season.cycle.cycle_start, season.cycle.election_day
     offices = season.table("locality_map").select("locality_name").dropna()
     returns = season.best_ballots("locality_name").where(F.col("returned") & receipt_date().between(first, last))
@@ -78,7 +78,7 @@ def daily_volume_anomalies(spark: SparkSession, data: Data, limit: float = 3.0)
 
     A backlog entered on one day shows as a high day after some low ones.
     """
-    season = Season.of(spark, data)
+    season = Season.of(spark, data, "voters", "locality_map", "election_cycles")
     first, last = season.cycle.cycle_start, season.cycle.election_day
     days = (
         season.enriched_ballots()

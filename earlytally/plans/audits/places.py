@@ -56,10 +56,10 @@ def stray_district_records(spark: SparkSession, data: Data) -> DataFrame:
 
 def precinct_name_crosswalk(spark: SparkSession, data: Data) -> DataFrame:
     """The voter-file precinct that each ledger precinct name most often means, learned from matched voters."""
-    season = Season.of(spark, data)
+    season = Season.of(spark, data, "voters")
     in_ledger, on_file = ["locality_name", "ledger_precinct"], ["county_name", "file_precinct"]
     best = season.best_ballots("locality_name", "precinct_name").withColumnRenamed("precinct_name", "ledger_precinct")
-    profiles = season.profiles().withColumnRenamed("precinct_name", "file_precinct")
+    profiles = season.profiles("county_name", "precinct_name").withColumnRenamed("precinct_name", "file_precinct")
     pairs = best.join(profiles, "voter_id").dropna(subset=in_ledger + on_file)
     readings = pairs.groupBy(*in_ledger, *on_file).agg(F.count("*").alias("agreeing"))
     commonest = F.min(F.struct(-F.col("agreeing"), *on_file, "agreeing"))
@@ -76,7 +76,7 @@ def county_mismatch_flows(spark: SparkSession, data: Data) -> DataFrame:
 
     Offices that the map puts in several counties are left out, as their county is not known.
     """
-    season = Season.of(spark, data)
+    season = Season.of(spark, data, "voters", "locality_map")
     offices = (
         season.table("locality_map")
         .groupBy("locality_name")
@@ -85,7 +85,7 @@ def county_mismatch_flows(spark: SparkSession, data: Data) -> DataFrame:
     )
     return (
         season.best_ballots("locality_name")
-        .join(season.profiles().selectExpr("voter_id", "county_name AS file_county"), "voter_id")
+        .join(season.profiles("county_name").withColumnRenamed("county_name", "file_county"), "voter_id")
         .join(offices, "locality_name")
         .where("file_county != ledger_county")
         .groupBy("file_county", "ledger_county")

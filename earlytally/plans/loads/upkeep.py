@@ -74,7 +74,7 @@ def incremental_precinct_refresh(
 
     If `out_dir` holds no report yet, one is first made from the loads before `as_of`.
     """
-    season = Season.of(spark, data)
+    season = Season.of(spark, data, "voters", "locality_map")
     report = StoredPrecinctReport(season, output_folder(spark, out_dir, "precincts"))
     before = report.totals.versions.last_batch()
     if before is None:
@@ -106,8 +106,7 @@ def morning_backfill(
     Only the given `mornings` are replaced; by default all from the start of early voting to the day after the election.
     The ledger is read once: each better ballot is added on the morning it arrived and takes back the one before it.
     """
-    season = Season.of(spark, data)
-    season.open("voters", "locality_map", "election_cycles")
+    season = Season.of(spark, data, "voters", "locality_map", "election_cycles")
     first, last = season.cycle.cycle_start, season.cycle.election_day + timedelta(days=1)
     changes = season.enrich(_changes_by_morning(season, first, last))
     deltas = [f"IF({counted}, sign, 0) AS {name}" for name, counted in _HEADLINES.items()]

@@ -24,8 +24,7 @@ def final_turnout_forecast(spark: SparkSession, data: Data, as_of: date = DEFAUL
     Settled returns are divided by the share of its final count that the district had reached at the same point last
     cycle. Without a prior curve, returns are taken to come evenly over the days of early voting.
     """
-    season = Season.of(spark, data)
-    season.open("prior_ballots", "election_cycles")
+    season = Season.of(spark, data, "prior_ballots", "election_cycles")
     settled_as_of = as_of - timedelta(days=_SETTLING_DAYS)
     counts = stack([_this_cycle(season, as_of, settled_as_of), _last_cycle(season, settled_as_of)])
     forecast = F.greatest("so_far", F.col("settled") / _share_reached(season.cycle, settled_as_of))

@@ -17,26 +17,25 @@ from earlytally.operators.counting import one_row_each, stack
 from earlytally.plans.models.holdout import classifier_quality, is_holdout, report_quality
 from earlytally.plans.season import Data, Season
 from earlytally.sinks.outputs import write_table
-from earlytally.sinks.workspace import cached, output_folder
+from earlytally.sinks.workspace import output_folder
 
 _HISTORY = ("baseline", "extra", "prior")
+_ON_FILE = ("likely_party", "race")
 # The model has this many coefficients, however many voters and spellings there are.
 _HASHED_FEATURES = 2**14
 
 
 def early_vote_propensity(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Each registered voter's chance of voting early, from past turnout and the voter file, never from the ledger."""
-    season = Season.of(spark, data)
-    season.open("voters", "prior_ballots", "baseline_turnout", "extra_turnout")
-    examples = season.electorate().join(_vote_history(season), "voter_id", "left")
-    features = [*_HISTORY, "likely_party", "race", "county_name"]
+    season = Season.of(spark, data, "voters", "prior_ballots", "baseline_turnout", "extra_turnout")
+    examples = season.electorate(*_ON_FILE, "county_name").join(_vote_history(season), "voter_id", "left")
+    features = [*_HISTORY, *_ON_FILE, "county_name"]
     return _learn_and_score(examples, features, "voted", output_folder(spark, out_dir, "propensity"))
 
 
 def mail_return_model(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Each issued mail ballot's chance of coming back by mail, from what was known when it was sent."""
-    season = Season.of(spark, data)
-    season.open("voters", "prior_ballots", "baseline_turnout", "extra_turnout")
+    season = Season.of(spark, data, "voters", "prior_ballots", "baseline_turnout", "extra_turnout")
     issued = has_status(season.codes.issued_statuses)
     best = best_ballot_among(codes=season.codes)
     examples = (
@@ -49,10 +48,10 @@ def mail_return_model(spark: SparkSession, data: Data, out_dir: str | None = Non
             (best["returned"] & (best["method"] == "Mail")).alias("came_back"),
         )
         .where("issue_week IS NOT NULL")
-        .join(season.profiles(), "voter_id", "left")
+        .join(season.profiles(*_ON_FILE), "voter_id", "left")
         .join(_vote_history(season), "voter_id", "left")
     )
-    features = [*_HISTORY, "issue_week", "standing_list", "likely_party", "race"]
+    features = [*_HISTORY, *_ON_FILE, "issue_week", "standing_list"]
     return _learn_and_score(examples, features, "came_back", output_folder(spark, out_dir, "mail-return"))
 
 
@@ -73,11 +72,12 @@ def _vote_history(season: Season) -> DataFrame:
 def _learn_and_score(examples: DataFrame, features: Sequence[str], label: str, out_dir: str) -> DataFrame:
     """Fit a model outside the holdout, save it as `model`, and store the saved copy's `scores` for all examples."""
     categories = [F.expr(f"coalesce(CAST({name} AS STRING), 'missing') AS {name}") for name in features]
-    with cached(examples.select("voter_id", is_holdout().alias("holdout"), label, *categories)) as prepared:
-        _fit(prepared.where("NOT holdout"), features, label).write().overwrite().save(f"{out_dir}/model")
-        predicted = PipelineModel.load(f"{out_dir}/model").transform(prepared)
-        probability = vector_to_array("probability")[1].alias("probability")
-        scores = write_table(predicted.select("voter_id", "holdout", label, probability), out_dir, "scores")
+    prepared = examples.select("voter_id", is_holdout().alias("holdout"), label, *categories)
+    stored = write_table(prepared, out_dir, "examples")
+    _fit(stored.where("NOT holdout"), features, label).write().overwrite().save(f"{out_dir}/model")
+    predicted = PipelineModel.load(f"{out_dir}/model").transform(stored)
+    probability = vector_to_array("probability")[1].alias("probability")
+    scores = write_table(predicted.select("voter_id", "holdout", label, probability), out_dir, "scores")
     report_quality(classifier_quality(scores, label), out_dir, label)
     return scores
 

@@ -28,7 +28,7 @@ def support_score_imputation(spark: SparkSession, data: Data, out_dir: str | Non
     """
     out_dir = output_folder(spark, out_dir, "imputation")
     known_score = F.when(has_valid_score(), F.col("support_score"))
-    profiles = Season.of(spark, data).profiles()
+    profiles = Season.of(spark, data).profiles("county_name", "precinct_name", "likely_party", "support_score")
     voters = profiles.select(
         "voter_id",
         (known_score.isNotNull() & is_holdout()).alias("holdout"),
@@ -37,12 +37,12 @@ def support_score_imputation(spark: SparkSession, data: Data, out_dir: str | Non
         "county_name",
         "precinct_name",
     )
-    with cached(voters.fillna("", list(_CATEGORIES))) as prepared:
-        scored = prepared.withColumn("estimate", F.lit(_MIDPOINT))
-        for effects in _fit(prepared.where("known_score IS NOT NULL AND NOT holdout"), f"{out_dir}/model"):
-            scored = _add_effects(scored, effects)
-        predicted = "greatest(0, least(100, estimate)) AS predicted_score"
-        stored = write_table(scored.selectExpr("voter_id", "holdout", "known_score", predicted), out_dir, "scores")
+    examples = write_table(voters.fillna("", list(_CATEGORIES)), out_dir, "examples")
+    scored = examples.withColumn("estimate", F.lit(_MIDPOINT))
+    for effects in _fit(examples.where("known_score IS NOT NULL AND NOT holdout"), f"{out_dir}/model"):
+        scored = _add_effects(scored, effects)
+    predicted = "greatest(0, least(100, estimate)) AS predicted_score"
+    stored = write_table(scored.selectExpr("voter_id", "holdout", "known_score", predicted), out_dir, "scores")
 
     quality = stored.where("holdout").selectExpr(
         "count(*) AS holdout_rows",

@@ -22,7 +22,7 @@ def precinct_segments(
     """
     precinct = ["county_name", "precinct_name"]
     shares = [F.expr(f"count_if({condition}) / count(*) AS {name}") for name, condition in _SHARES.items()]
-    electorate = Season.of(spark, data).electorate().dropna(subset=precinct)
+    electorate = Season.of(spark, data).electorate(*precinct, "lean").dropna(subset=precinct)
     described = electorate.groupBy(*precinct).agg(F.count("*").alias("registered"), *shares)
     precincts = materialize(described.where(F.col("registered") >= min_voters))
     points = precincts.withColumn("features", array_to_vector(F.array(*_SHARES)))

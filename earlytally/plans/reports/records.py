@@ -40,5 +40,4 @@ def enriched_ballots(spark: SparkSession, data: Data) -> DataFrame:
 
 def voter_profiles(spark: SparkSession, data: Data) -> DataFrame:
     """One record per registered voter, with party lean, race group and clean district."""
-    profiles = Season.of(spark, data).profiles()
-    return profiles.select("voter_id", "county_name", "precinct_name", "district", "lean", "race", "support_score")
+    return Season.of(spark, data).profiles("county_name", "precinct_name", "district", "lean", "race", "support_score")

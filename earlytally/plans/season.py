@@ -44,8 +44,11 @@ class Season:
         self._tables: dict[str, DataFrame] = {}
 
     @classmethod
-    def of(cls, spark: SparkSession, data: Data) -> Season:
-        return data if isinstance(data, Season) else cls(spark, data)
+    def of(cls, spark: SparkSession, data: Data, *also_reads: str) -> Season:
+        """The season of a job's `data`. A job on one election may name its other tables, to `open` them."""
+        season = data if isinstance(data, Season) else cls(spark, data)
+        season.open(*also_reads)
+        return season
 
     def for_election(self, election: str) -> Season:
         return Season(self.spark, {**self.sources, **self._tables}, election, self.codes, self.fold_text)
@@ -116,13 +119,14 @@ class Season:
     def precincts(self) -> DataFrame:
         return geography.by_precinct(self.ballot_counts())
 
-    def profiles(self) -> DataFrame:
-        return profiles.profiles(self.table("voters"), self.codes)
+    def profiles(self, *columns: str) -> DataFrame:
+        """One row per registered voter, with the `columns` asked for."""
+        return profiles.profiles(self.table("voters"), columns, self.codes)
 
-    def electorate(self) -> DataFrame:
-        """Every registered voter's profile, with `voted` and `method` for the election."""
+    def electorate(self, *columns: str) -> DataFrame:
+        """The `profiles`, with `voted` and `method` for the election."""
         self.open("voters")
-        return profiles.with_turnout(self.profiles(), self.best_ballots())
+        return profiles.with_turnout(self.profiles(*columns), self.best_ballots())
 
     def early_voters(self, as_of: date) -> cohorts.EarlyVoters:
         self.open("voters", "prior_ballots", "baseline_turnout", "extra_turnout", "election_cycles")

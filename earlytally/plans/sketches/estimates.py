@@ -76,5 +76,5 @@ def approx_score_quantiles(spark: SparkSession, data: Data, rank_error: float =
     """The spread of support scores in each county among those who have voted and those who have not."""
     quantiles = F.percentile_approx("support_score", list(_QUANTILES.values()), int(1 / rank_error))
     named = [quantiles[place].alias(name) for place, name in enumerate(_QUANTILES)]
-    scored = Season.of(spark, data).electorate().where(has_valid_score())
+    scored = Season.of(spark, data).electorate("county_name", "support_score").where(has_valid_score())
     return scored.groupBy("county_name", "voted").agg(F.count("*").alias("scored"), *named)
