@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from earlytally.config import SETTINGS, ReportSettings
 from earlytally.plans.analyses import cycles, participation, party, raking, timing
-from earlytally.plans.audits import accounting, disclosure, offices, people, places
+from earlytally.plans.audits import accounting, arrivals, disclosure, offices, people, places
 from earlytally.plans.loads import ledger, snapshot, upkeep
 from earlytally.plans.models import forecast, propensity, scores, segments
 from earlytally.plans.reports import cohorts, pages, records, refresh, trend, turnout
@@ -32,7 +32,7 @@ from earlytally.streaming.reports import LiveCountyTurnout, LiveDailyTrend, Live
 _JOB_MODULES = (
     *(refresh, turnout, trend, cohorts, pages, records),
     *(snapshot, ledger, upkeep),
-    *(accounting, offices, places, people, disclosure),
+    *(accounting, arrivals, offices, places, people, disclosure),
     *(participation, party, raking, cycles, timing),
     *(estimates, screening, propensity, scores, forecast, segments),
 )

@@ -31,6 +31,7 @@ class Codes:
     mail_statuses: tuple[str, ...] = ("Marked", "Pre-Processed")
     in_person_statuses: tuple[str, ...] = ("On Machine",)
     issued_statuses: tuple[str, ...] = ("Issued",)
+    problem_statuses: tuple[str, ...] = ("Unmarked", "Needs Cure", "Provisional", "Undeliverable", "Late")
     # Party codes that fix the lean, and those that leave it to the support score.
     dem_parties: tuple[str, ...] = ("sd", "ld")
     rep_parties: tuple[str, ...] = ("sr", "lr")

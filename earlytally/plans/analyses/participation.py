@@ -1,11 +1,14 @@
-"""Early turnout measured against registration."""
+"""Early turnout measured against registration, and where ballots are stuck."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earlytally.config import SETTINGS, ReportSettings
-from earlytally.functions.voters import has_valid_score
-from earlytally.operators.counting import stack, sums
+from earlytally.functions.ballots import has_status, is_live
+from earlytally.functions.voters import has_valid_score, is_identified
+from earlytally.operators.best_ballot import best_ballot_among
+from earlytally.operators.cohorts import in_scopes
+from earlytally.operators.counting import counts_where, stack, sums
 from earlytally.operators.joins import join_null_safe
 from earlytally.operators.ranking import number_rows
 from earlytally.plans.season import Data, Season
@@ -71,3 +74,30 @@ def top_outstanding_precincts(
         .join(waiting.groupBy("CD").agg(F.sum("OutCount").alias("in_district")), "CD")
         .selectExpr("CD", "position", "CountyName", "PrecinctName", *out, "covered / in_district AS cumulative_share")
     )
+
+
+def ballot_problem_rates(spark: SparkSession, data: Data) -> DataFrame:
+    """How often each race group's ballots run into a problem, and how often the voter still gets a ballot counted.
+
+    A better row hides an earlier problem from every report, so this looks at all of a registered voter's rows. Each
+    voter counts once, statewide and in the district of registration.
+    """
+    season = Season.of(spark, data, "voters")
+    voters = (
+        season.ledger()
+        .where(is_identified() & is_live(season.codes))
+        .groupBy("voter_id")
+        .agg(
+            F.bool_or(has_status(season.codes.problem_statuses)).alias("had_problem"),
+            best_ballot_among(codes=season.codes)["returned"].alias("returned"),
+        )
+        .join(season.profiles("district_code", "race"), "voter_id")
+    )
+    measures = {"voters": "true", "with_problem": "had_problem", "resolved": "had_problem AND returned"}
+    return (
+        in_scopes(voters.groupBy("district_code", "race").agg(*counts_where(measures)))
+        .groupBy("scope", "race")
+        .agg(*sums(measures))
+        .withColumn("problem_rate", F.expr("with_problem / voters"))
+        .withColumn("resolved_share", F.try_divide("resolved", "with_problem"))
+    )

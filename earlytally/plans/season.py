@@ -60,12 +60,15 @@ class Season:
         if name not in self._tables:
             if name not in self.sources:
                 raise LookupError(f"No source is given for table {name!r}.")
-            rows = read_source(self.spark, self.sources[name], name)
-            if self.fold_text:
-                rows = rows.withColumns({column: folded(column) for column in rows.columns if column in _FOLDED})
-            self._tables[name] = rows
+            self._tables[name] = self.read(self.sources[name], name)
         return self._tables[name]
 
+    def read(self, source: Source, name: str) -> DataFrame:
+        """Any source, a stream too, as rows of table `name`: checked, and folded if this season folds text."""
+        rows = read_source(self.spark, source, name)
+        to_fold = [column for column in rows.columns if column in _FOLDED] if self.fold_text else []
+        return rows.withColumns({column: folded(column) for column in to_fold}) if to_fold else rows
+
     def open(self, *names: str) -> None:
         """List and check these tables while the election is being found, instead of one after the other."""
         unopened = [partial(self.table, name) for name in names if name not in self._tables]

@@ -7,6 +7,7 @@ lines are held to a strict shape here, and each gets an outcome.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earlytally.sources.readers import FileSource
 from earlytally.sources.schemas import BALLOT_RECORD
 
 LOADED = "loaded"
@@ -20,6 +21,12 @@ _ID = r"\A[0-9]{1,18}\z"
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
+def delivered_files(folder: str) -> FileSource:
+    """The files in `folder` as a source for table `ledger_lines`. Line ids are unique within one read only."""
+    columns = {"line_id": "monotonically_increasing_id()", "file_name": "_metadata.file_name", "raw_line": "value"}
+    return FileSource(folder, "text", columns=columns)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's `outcome` and, for loaded lines only, the typed columns of its record. Works on streams too."""
     fields = F.regexp_extract_all(F.concat("raw_line", F.lit(",")), F.lit(_NEXT_FIELD))

@@ -44,7 +44,7 @@ class StreamJob(ABC):
         """Start the job's queries under a trigger such as `processingTime="5 minutes"`."""
         return [
             writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").trigger(**trigger).start()
-            for name, writer in self.writers(stream).items()
+            for name, writer in self.writers(self.season.read(stream, self.table)).items()
         ]
 
     def catch_up(self, stream: DataFrame) -> None:

@@ -8,6 +8,7 @@ from earlytally import Season
 from earlytally.plans.analyses.cycles import early_vote_history, lapsed_early_voters
 from earlytally.plans.analyses.participation import top_outstanding_precincts
 from earlytally.plans.analyses.party import lean_at_receipt
+from earlytally.sources.readers import CatalogSource, folder_sources
 from tests.support import spark_settings
 
 
@@ -43,7 +44,7 @@ def test_the_ledger_is_reduced_before_it_is_shuffled(spark, sample, plan_of):
     ("job", "tables"),
     [
         (lambda spark, data: Season(spark, data).precincts(), 2),
-        (lambda spark, data: Season(spark, data).electorate(), 2),
+        (lambda spark, data: Season(spark, data).electorate("race"), 2),
         (early_vote_history, 1),
         (lapsed_early_voters, 3),
         (lean_at_receipt, 3),
@@ -55,5 +56,12 @@ def test_no_table_is_shuffled_twice_by_voter(spark, sample, plan_of, job, tables
     assert not re.search("Python|Cartesian|Broadcast|SinglePartition", plan)
 
 
+def test_a_voter_file_bucketed_by_id_is_not_shuffled(spark, sample, plan_of):
+    Season(spark, sample).table("voters").write.bucketBy(8, "voter_id").saveAsTable("bucketed_voters")
+    season = Season(spark, {**folder_sources(sample), "voters": CatalogSource("bucketed_voters")})
+    assert shuffles_on_voter_id(plan_of(season.precincts())) == 1
+    assert shuffles_on_voter_id(plan_of(season.electorate("lean"))) == 1
+
+
 def test_the_top_precincts_are_cut_before_the_shuffle(spark, sample, plan_of):
     assert re.search(r"WindowGroupLimit .* 20, Partial", plan_of(top_outstanding_precincts(spark, sample)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from earlytally.errors import SchemaError
 from earlytally.plans.loads.ledger import extract_live_ballots
-from earlytally.sources.ledger_files import parse_lines
+from earlytally.sources.ledger_files import delivered_files, parse_lines
 from earlytally.sources.readers import CatalogSource, DatabaseSource, FileSource, read_source, source_from
 from tests.support import rows_of, write_tables
 
@@ -40,6 +40,12 @@ def test_a_csv_file(spark, tmp_path):
     assert rows_of(read_source(spark, source, "extra_turnout")) == [(12, "True")]
 
 
+def test_delivered_files_are_read_line_by_line(spark, tmp_path):
+    (tmp_path / "monday.csv").write_text("voter_id,election_name\r\n12,fall,Marked,,,,,\r\n")
+    lines = parse_lines(read_source(spark, delivered_files(str(tmp_path)), "ledger_lines")).orderBy("line_id")
+    assert lines.select("file_name", "outcome").collect() == [("monday.csv", "header"), ("monday.csv", "loaded")]
+
+
 def test_sources_are_told_apart_by_their_fields():
     described = ["folder", {"path": "folder", "format": "orc"}, {"table": "t"}, {"url": "jdbc:x", "table": "t"}]
     assert [type(source) for source in map(source_from, described)] == [str, FileSource, CatalogSource, DatabaseSource]

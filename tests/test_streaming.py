@@ -107,11 +107,7 @@ def test_ledger_file_load(spark, season, tmp_path):
 
 def test_best_ballots(season, ledger, dirty, tmp_path):
     job = Feed(LiveBestBallots, season, tmp_path).in_thirds(ledger[::-1])
-    expected = f"""
-        SELECT {", ".join(BALLOT_RECORD)}, returned, count(*) OVER (PARTITION BY election_name, voter_id) AS live_rows
-        FROM ({statement("live_ballots")}) QUALIFY standing = 1
-    """
-    assert_matches_sql(job.current(), dirty, expected)
+    assert_matches_sql(job.current(), dirty, statement("live_best_ballots"))
 
 
 def test_county_turnout(spark, season, ledger, tmp_path):
@@ -129,6 +125,12 @@ def test_a_county_that_loses_its_only_ballot_loses_its_row(season, tmp_path):
     assert rows_of(back.current(), "CountyName", "VotedCount", "OutCount") == [("Millbrook", 1, 0)]
 
 
+def test_a_stream_is_folded_like_the_fixed_tables(season, tmp_path):
+    feed = Feed(LiveCountyTurnout, season.with_folded_text(), tmp_path)
+    job = feed.deliver([(9999, "fall ", "marked", "2026-10-05", "True", " alder co", None, None, "2026-10-06")])
+    assert rows_of(job.current(), "election_name", "CountyName", "MailCount") == [("FALL", "ALDER", 1)]
+
+
 def test_daily_trend(season, ledger, dirty, tmp_path):
     job = Feed(LiveDailyTrend, season, tmp_path, as_of=DEFAULT_AS_OF).in_thirds(ledger[::-1])
     assert_matches_sql(job.current(), dirty, statement("all_daily_trends"))
