@@ -7,6 +7,7 @@ cycle whose list has no districts), 'SAME' (returned last cycle by the same numb
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -56,21 +57,17 @@ def returned_through(best: DataFrame, cutoff: date | None) -> DataFrame:
 
 
 def early_voters(
-    best: DataFrame,
-    prior_best: DataFrame,
-    baseline: DataFrame,
-    extra: DataFrame,
-    cutoff: date | None,
-    codes: Codes = CODES,
+    best: DataFrame, prior_best: DataFrame, lists: Mapping[str, DataFrame], cutoff: date | None, codes: Codes = CODES
 ) -> EarlyVoters:
-    def tagged(rows: DataFrame, cohort: str, district: str = "district_code") -> DataFrame:
-        return rows.selectExpr(f"'{cohort}' AS cohort", "voter_id", f"{district} AS district_code")
+    """This cycle's returned ballots, the prior one's through `cutoff`, and each turnout list's early votes."""
+    returns = {"NOW": best.where("returned"), "SAME": returned_through(prior_best, cutoff)}
+    early_votes = {cohort: rows.where(voted_early(codes)) for cohort, rows in lists.items()}
+    return EarlyVoters(_tagged(returns), _tagged(early_votes))
 
-    early = voted_early(codes)
-    return EarlyVoters(
-        stack([tagged(best.where("returned"), "NOW"), tagged(returned_through(prior_best, cutoff), "SAME")]),
-        stack([tagged(baseline.where(early), "BASE"), tagged(extra.where(early), "EXTRA", "CAST(NULL AS STRING)")]),
-    )
+
+def _tagged(cohorts: Mapping[str, DataFrame]) -> DataFrame:
+    tagged = stack(rows.withColumn("cohort", F.lit(cohort)) for cohort, rows in cohorts.items())
+    return tagged.select("cohort", "voter_id", "district_code")
 
 
 def members(early: EarlyVoters, voters: DataFrame) -> DataFrame:
@@ -120,10 +117,10 @@ def race_mix(early: EarlyVoters, voters: DataFrame) -> DataFrame:
 
 
 def name_cohorts(mix: DataFrame, cycle: Cycle) -> DataFrame:
-    """Add the key and the label under which the cycle's settings publish each cohort."""
+    """Add the key and the label under which the cycle's settings publish each cohort, if they publish any."""
     keys = (cycle.current_key, cycle.baseline_key, cycle.extra_key, cycle.sameday_key, "REG")
     labels = (cycle.label, cycle.baseline_label, cycle.extra_label, cycle.sameday_label, "Registered")
-    return mix.select(
+    return mix.where(F.lit(cycle.has_cohort_report)).select(
         "cohort",
         relabel("cohort", dict(zip(COHORTS, keys))).alias("cycle_key"),
         relabel("cohort", dict(zip(COHORTS, labels))).alias("label"),

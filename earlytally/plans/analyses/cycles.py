@@ -14,19 +14,19 @@ from earlytally.operators import cohorts
 from earlytally.operators.best_ballot import best_ballot_among
 from earlytally.operators.counting import counts_where, fill_gaps, one_row_each, stack, sums
 from earlytally.operators.profiles import record_rank
-from earlytally.plans.reports.cohorts import cohort_shares
 from earlytally.plans.season import Data, Season
 
 
 def race_representation_gap(spark: SparkSession, data: Data, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Each race's share of early voters over its share of registration, the baseline cycle and last cycle's pace."""
+    season = Season.of(spark, data)
+    mix = cohorts.race_mix(season.early_voters(as_of, lists=["BASE"]), season.table("voters"))
 
     def of(cohort: str, measure: str = "share") -> Column:
         return F.expr(f"max({measure}) FILTER (WHERE cohort = '{cohort}')")
 
     return (
-        cohort_shares(spark, data, as_of)
-        .where("cohort != 'EXTRA'")
+        cohorts.race_shares(cohorts.name_cohorts(mix, season.cycle))
         .groupBy("scope", "race")
         .agg(
             of("NOW").alias("share"),

@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from earlytally.config import DEFAULT_AS_OF, SETTINGS, ReportSettings
 from earlytally.errors import MissingSettingsError
@@ -24,7 +23,7 @@ def cohort_comparison(spark: SparkSession, data: Data, as_of: date = DEFAULT_AS_
     """Each cohort's members by race, statewide and by district. Empty for a cycle without a cohort report."""
     season = Season.of(spark, data)
     mix = cohorts.race_mix(season.early_voters(as_of), season.table("voters"))
-    return cohorts.name_cohorts(mix, season.cycle).where(F.lit(season.cycle.has_cohort_report))
+    return cohorts.name_cohorts(mix, season.cycle)
 
 
 def cohort_shares(spark: SparkSession, data: Data, as_of: date = DEFAULT_AS_OF) -> DataFrame:

@@ -19,6 +19,7 @@ from earlytally.sources.readers import Source, folder_sources, read_source
 
 # The columns that tolerant matching folds: codes, and the names by which tables are joined or counties are grouped.
 _FOLDED = {"election_name", "ballot_status", "ongoing", "early_flag", "likely_party", "locality_name", "county_name"}
+_TURNOUT_LISTS = {"BASE": "baseline_turnout", "EXTRA": "extra_turnout"}
 
 
 class Season:
@@ -131,13 +132,13 @@ class Season:
         self.open("voters")
         return profiles.with_turnout(self.profiles(*columns), self.best_ballots())
 
-    def early_voters(self, as_of: date) -> cohorts.EarlyVoters:
-        self.open("voters", "prior_ballots", "baseline_turnout", "extra_turnout", "election_cycles")
+    def early_voters(self, as_of: date, lists: Sequence[str] = ("BASE", "EXTRA")) -> cohorts.EarlyVoters:
+        """The early voters of both ledgers and of these turnout lists."""
+        self.open("voters", "prior_ballots", "election_cycles", *(_TURNOUT_LISTS[cohort] for cohort in lists))
         return cohorts.early_voters(
             self.best_ballots("district_code"),
             self.prior_best_ballots("district_code"),
-            self.table("baseline_turnout"),
-            self.table("extra_turnout"),
+            {cohort: self.table(_TURNOUT_LISTS[cohort]) for cohort in lists},
             self.cycle.same_day_cutoff(as_of),
             self.codes,
         )

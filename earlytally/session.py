@@ -11,6 +11,8 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     # Lets adaptive execution merge the small partitions of a cached result too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A refresh or a stream's batch generates more than the default of 100 classes, which would be compiled again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression takes longer than planning most of these jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
