@@ -7,6 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import date, datetime
 from functools import partial
 from pathlib import Path
@@ -78,11 +79,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _run_job(name: str, season: Season, options: argparse.Namespace) -> None:
     """Jobs that store their own outputs get the folder. Any other job's result is stored there under its name."""
-    now = datetime.now()
     offered = {
         "out_dir": options.out,
-        "as_of": options.as_of or now.date(),
-        "run_time": now,
+        "as_of": options.as_of,
+        "run_time": datetime.now(),
         "election": options.election,
         "settings": ReportSettings(tuple(options.targets), options.min_ballots, source_name=options.source_name),
         **{parameter: getattr(options, parameter) for parameter in _own_options(JOBS[name])},
@@ -122,13 +122,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in JOBS.items():
         command = _add_command(commands, name, job, shared, partial(_run_job, name))
-        command.add_argument("--as-of", type=date.fromisoformat, help="morning to report on (default: today)")
-        command.add_argument("--targets", nargs="*", default=SETTINGS.targets, help="codes of the target districts")
-        command.add_argument("--min-ballots", type=int, default=SETTINGS.min_ballots, help="smallest cell to publish")
-        command.add_argument("--source-name", default=SETTINGS.source_name, help="how the reports name their source")
-        for parameter, default in _own_options(job).items():
-            flag = "--" + parameter.replace("_", "-")
-            command.add_argument(flag, type=type(default), default=default, help=f"default: {default}")
+        _add_job_options(command, job)
     for name, job in STREAMS.items():
         command = _add_command(commands, name, job, shared, partial(_run_stream, name))
         command.add_argument("--landing", required=True, help=f"folder in which Parquet files of {job.table} arrive")
@@ -136,6 +130,21 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
+    """Offer only the options that the job has a use for."""
+    accepted = inspect.signature(job).parameters
+    command.set_defaults(as_of=date.today(), **asdict(SETTINGS))
+    if "as_of" in accepted:
+        command.add_argument("--as-of", type=date.fromisoformat, help="morning to report on (default: today)")
+    if "settings" in accepted:
+        command.add_argument("--targets", nargs="*", help="codes of the target districts")
+        command.add_argument("--min-ballots", type=int, help="smallest district and county cell to publish")
+        command.add_argument("--source-name", help="how the reports name their source")
+    for parameter, default in _own_options(job).items():
+        flag = "--" + parameter.replace("_", "-")
+        command.add_argument(flag, type=type(default), default=default, help=f"default: {default}")
+
+
 def _add_command(
     commands, name: str, job: Callable, shared: argparse.ArgumentParser, run: Callable
 ) -> argparse.ArgumentParser:

@@ -19,7 +19,7 @@ from earlytally.plans.season import Data, Season
 from earlytally.session import shuffle_partitions
 from earlytally.sinks.ballot_tables import BestBallotTable
 from earlytally.sinks.batch_tables import KeyedTable, TotalsTable
-from earlytally.sinks.outputs import replace_partitions, write_table
+from earlytally.sinks.outputs import read_table, replace_partitions, write_table
 from earlytally.sinks.workspace import output_folder
 
 # The figures that are kept for every morning, and the enriched ballots that each counts.
@@ -117,7 +117,9 @@ def morning_backfill(
     if mornings is not None:
         history = history.where(F.col("morning").isin(*mornings))
     by_morning = history.select("morning", "lean", *_HEADLINES).repartition(shuffle_partitions(spark), "morning")
-    return replace_partitions(by_morning, output_folder(spark, out_dir, "history"), "mornings", "morning")
+    out_dir = output_folder(spark, out_dir, "history")
+    replace_partitions(by_morning, out_dir, "mornings", "morning")
+    return read_table(out_dir, "mornings", like=by_morning)
 
 
 def _changes_by_morning(season: Season, first: date, last: date) -> DataFrame:

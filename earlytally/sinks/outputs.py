@@ -33,27 +33,25 @@ def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[
     if files.is_read_by(rows, path):
         raise ValueError(f"Cannot replace {path} with rows that are read from it; choose another output folder.")
     rows.write.partitionBy(*partition_by).parquet(path, mode="overwrite")
-    return _stored(rows, path)
+    return read_table(folder, name, like=rows)
 
 
-def replace_partitions(
-    rows: DataFrame, folder: str, name: str, column: str, covering: DataFrame | None = None
-) -> DataFrame:
-    """Replace only the partitions by `column` that occur in `rows`, and return the whole stored table.
+def replace_partitions(rows: DataFrame, folder: str, name: str, column: str, covering: DataFrame | None = None) -> None:
+    """Replace only those partitions of a Parquet table whose value of `column` occurs in `rows`.
 
     Stored partitions that `covering` lists but for which there are no longer any rows are replaced by empty ones.
     """
     path = f"{folder}/{name}"
     if covering is not None and files.exists(rows.sparkSession, path):
-        stored = _stored(rows, path).select(column)
+        stored = read_table(folder, name, like=rows).select(column)
         for (value,) in stored.intersect(covering.select(column)).subtract(rows.select(column)).collect():
             rows.drop(column).limit(0).write.parquet(f"{path}/{column}={value}", mode="overwrite")
     rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path, mode="overwrite")
-    return _stored(rows, path)
 
 
-def _stored(rows: DataFrame, path: str) -> DataFrame:
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
+def read_table(folder: str, name: str, like: DataFrame) -> DataFrame:
+    """A stored table with the columns of `like`, in their order and types, even if it is empty or partitioned."""
+    return like.sparkSession.read.schema(like.schema).parquet(f"{folder}/{name}").selectExpr(*like.columns)
 
 
 def _field_names(kind: DataType) -> set[str]:

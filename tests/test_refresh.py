@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from earlytally import ReportSettings, refresh
 from earlytally.errors import MissingSettingsError, SchemaError
 from earlytally.plans.reports.cohorts import cohort_comparison, cohort_document
+from earlytally.plans.reports.contents import OUTPUTS
 from earlytally.plans.reports.pages import county_drilldown, county_page, name_search
-from earlytally.plans.reports.refresh import OUTPUTS
 from earlytally.plans.reports.turnout import district_document
 from earlytally.plans.season import Season
 from earlytally.plans.statements import statement
