@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earlytally.sinks.workspace import materialize
+from earlytally.sinks.workspace import stored_copy
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = 1_000_000) -> DataFrame:
@@ -16,12 +16,12 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = 1_000_000) ->
     number of passes is logarithmic (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     No task holds a node's neighbors, and every join is between stored tables, whose skew adaptive execution splits.
     """
-    edges = materialize(edges)
+    edges = stored_copy(edges)
     moves = []
     for number in count():
-        move = materialize(_representatives(edges, number, edges_per_chunk))
+        move = stored_copy(_representatives(edges, number, edges_per_chunk))
         moves.append(move)
-        edges = materialize(_contract(edges, move))
+        edges = stored_copy(_contract(edges, move))
         if edges.isEmpty():
             break
 
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = 1_000_000) ->
     while moves:
         onward = labels.selectExpr("node AS component", "component AS final")
         followed = moves.pop().join(onward, "component", "left")
-        labels = materialize(followed.selectExpr("node", "coalesce(final, component) AS component"))
+        labels = stored_copy(followed.selectExpr("node", "coalesce(final, component) AS component"))
     return labels
 
 

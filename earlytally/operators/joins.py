@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from earlytally.session import shuffle_partitions
 
-# A key is crowded from about this many rows on, as estimated from a sample of this rate.
-_CROWDED_ROWS = 20_000
+# Rows per key are estimated from a sample of this rate, and a key with fewer than these is never crowded.
 _SAMPLE_RATE = 0.002
+_FEWEST_CROWDED_ROWS = 20_000
 # Only the largest keys are spread. Any other holds at most a thousandth of the table and is joined as it is.
 _MOST_CROWDED_KEYS = 1_000
 # A table below this size is no burden for one task, whatever its keys.
@@ -20,15 +20,19 @@ _LEAST_SALTS = 64
 
 
 def crowded_keys(rows: DataFrame, key: str) -> list:
-    """The values of `key`, null included, with too many rows for one task.
+    """The values of `key`, null included, that alone would fill half of an average shuffle partition.
 
     The sample only decides how a join is laid out. A key that it misses is still joined in full.
     """
     if _estimated_bytes(rows) < _SMALL_TABLE_BYTES:
         return []
-    sampled = rows.select(key).sample(_SAMPLE_RATE, seed=0).groupBy(key).count()
-    crowded = sampled.where(F.col("count") >= _CROWDED_ROWS * _SAMPLE_RATE).orderBy(F.desc("count"))
-    return [row[key] for row in crowded.take(_MOST_CROWDED_KEYS)]
+    sample = rows.select(key).sample(_SAMPLE_RATE, seed=0)
+    frequent = sample.groupBy(key).count().where(F.col("count") >= _FEWEST_CROWDED_ROWS * _SAMPLE_RATE)
+    largest = frequent.orderBy(F.desc("count")).take(_MOST_CROWDED_KEYS)
+    if not largest:
+        return []
+    per_partition = sample.count() / shuffle_partitions(rows.sparkSession)
+    return [value for value, count in largest if count >= per_partition / 2]
 
 
 def spread_left_join(

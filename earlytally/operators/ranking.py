@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earlytally.operators.joins import join_null_safe
-from earlytally.sinks.workspace import materialize
+from earlytally.sinks.workspace import materialize, stored_copy
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -31,7 +31,7 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column |
             F.sum("_rows").over(whole_group).alias("group_size"),
         )
     )
-    numbered = join_null_safe(placed, offsets, ["_range", *group])
+    numbered = join_null_safe(placed, stored_copy(offsets), ["_range", *group])
     return numbered.selectExpr(*rows.columns, "_place + _offset AS position", "group_size")
 
 

@@ -7,7 +7,7 @@ from earlytally.operators.components import connected_components
 from earlytally.operators.joins import join_null_safe
 from earlytally.operators.profiles import with_turnout
 from earlytally.plans.season import Data, Season
-from earlytally.sinks.workspace import materialize
+from earlytally.sinks.workspace import stored_copy
 
 
 def voter_identity_clusters(spark: SparkSession, data: Data) -> DataFrame:
@@ -19,7 +19,7 @@ def voter_identity_clusters(spark: SparkSession, data: Data) -> DataFrame:
     records = season.table("voters").select("voter_id", "voter_file_id").dropna()
     ends = records.groupBy("voter_file_id").agg(F.min("voter_id").alias("lowest"), F.max("voter_id").alias("highest"))
     # Linking each id to the lowest that shares its file id connects the same ids as linking every pair would.
-    shared = materialize(ends.where("lowest < highest").drop("highest"))
+    shared = stored_copy(ends.where("lowest < highest").drop("highest"))
     links = records.join(shared, "voter_file_id").where("voter_id != lowest").selectExpr("lowest AS a", "voter_id AS b")
     members = connected_components(links.distinct()).withColumnRenamed("node", "voter_id")
     clusters = with_turnout(members, season.best_ballots()).groupBy("component").agg(
@@ -27,7 +27,7 @@ def voter_identity_clusters(spark: SparkSession, data: Data) -> DataFrame:
         F.count("*").alias("cluster_size"),
         F.count_if("voted").alias("cluster_returns"),
     )
-    return members.join(materialize(clusters), "component").drop("component")
+    return members.join(stored_copy(clusters), "component").drop("component")
 
 
 def audit_sample(

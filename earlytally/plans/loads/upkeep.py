@@ -20,7 +20,7 @@ from earlytally.session import shuffle_partitions
 from earlytally.sinks.ballot_tables import BestBallotTable
 from earlytally.sinks.batch_tables import KeyedTable, TotalsTable
 from earlytally.sinks.outputs import read_table, replace_partitions, write_table
-from earlytally.sinks.workspace import output_folder
+from earlytally.sinks.workspace import output_folder, stored_copy
 
 # The figures that are kept for every morning, and the enriched ballots that each counts.
 _HEADLINES = {
@@ -95,7 +95,8 @@ def voter_file_upsert(spark: SparkSession, data: Data, out_dir: str | None = Non
     in_force = KeyedTable(spark, f"{out_dir}/changes_in_force", ["voter_id"])
     in_force.merge(voter_changes.ranked_changes(updates), in_force.changes.next_batch(), {"change": "max"})
     write_table(updates.withColumn("reason", voter_changes.fault()).where("reason IS NOT NULL"), out_dir, "quarantine")
-    return write_table(voter_changes.apply_changes(voters, in_force.current()), out_dir, "voters")
+    # Between stored tables, adaptive execution can split the ids that crowd the voter file.
+    return write_table(voter_changes.apply_changes(voters, stored_copy(in_force.current())), out_dir, "voters")
 
 
 def morning_backfill(

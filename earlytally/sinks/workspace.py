@@ -32,6 +32,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored_copy(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a table whose real size Spark knows. Use it for the sides of large joins.
+
+    A checkpoint keeps the estimate of its plan, which for a join is the product of its sides. So a small result is not
+    planned as a broadcast, and in a loop of self-joins the estimate grows until planning stalls on the arithmetic.
+    """
+    path = output_folder(rows.sparkSession, None, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while several actions use them. Lost parts are computed again."""

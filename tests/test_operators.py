@@ -35,6 +35,7 @@ def lopsided(spark):
 def test_crowded_keys_are_found(spark, lopsided):
     assert crowded_keys(lopsided, "key") == [7, None]
     assert crowded_keys(spark.range(900_000), "id") == []
+    assert crowded_keys(spark.range(9_000_000).selectExpr("IF(id % 100 = 0, 7, id) AS key"), "key") == []
 
 
 @pytest.mark.parametrize("crowded_left", [[], [7, 8, None]])
@@ -82,6 +83,12 @@ def test_connected_components(spark, edges_per_chunk):
     assert groups(labels) == components_of(edges)
 
 
+def test_connected_components_over_many_passes(spark):
+    path = spark.range(3000).selectExpr("id AS a", "id + 1 AS b")
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        assert groups(connected_components(path, edges_per_chunk=1)) == {frozenset(range(3001))}
+
+
 def test_two_edge_connected_blocks(spark):
     rng = random.Random(8)
     edges = [tuple(f"node {node}" for node in rng.sample(range(40), 2)) for _ in range(45)]
