@@ -43,9 +43,13 @@ class EarlyVoters:
         return stack([self.from_ledgers, self.from_lists])
 
     def counted(self) -> DataFrame:
-        """The same rows with repeats folded into `copies`, which leaves no id with many rows."""
+        """The same rows with repeats folded into `copies`, which leaves no id with many rows.
+
+        The ledger cohorts are partitioned by id already. With the lists partitioned alike, so is the whole, and a join
+        by id need not shuffle the ledgers again.
+        """
         listed = self.from_lists.groupBy("cohort", "voter_id", "district_code").agg(F.count("*").alias("copies"))
-        return stack([self.from_ledgers.selectExpr("*", "1L AS copies"), listed])
+        return stack([self.from_ledgers.selectExpr("*", "1L AS copies"), listed.repartition("voter_id")])
 
 
 def returned_through(best: DataFrame, cutoff: date | None) -> DataFrame:
