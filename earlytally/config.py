@@ -50,6 +50,7 @@ class Codes:
 class ReportSettings:
     """What the published reports highlight, hide and call themselves."""
 
+    # The congressional districts that are marked as targets, and the smallest district and county cell that is shown.
     targets: tuple[str, ...] = ("01", "02", "05")
     min_ballots: int = 10
     default_label: str = "Early Vote Report"

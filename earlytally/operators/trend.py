@@ -6,22 +6,23 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earlytally.config import LEANS
 from earlytally.functions.dates import clamp_date, receipt_date, weekday_name
 from earlytally.operators.counting import indicators, running_totals, sums
 
-_METHODS = ("InPerson", "Mail")
-
 # The published daily measures and the returned ballots that each counts.
 DAILY_MEASURES = {
     "TotalReturned": "true",
     "InPersonTotal": "method = 'InPerson'",
-    **{f"InPerson{lean}": f"method = 'InPerson' AND lean = '{lean}'" for lean in LEANS},
+    "InPersonDem": "method = 'InPerson' AND lean = 'Dem'",
+    "InPersonRep": "method = 'InPerson' AND lean = 'Rep'",
+    "InPersonUnknown": "method = 'InPerson' AND lean = 'Unknown'",
     "MailTotal": "method = 'Mail'",
-    **{f"Mail{lean}": f"method = 'Mail' AND lean = '{lean}'" for lean in LEANS},
+    "MailDem": "method = 'Mail' AND lean = 'Dem'",
+    "MailRep": "method = 'Mail' AND lean = 'Rep'",
+    "MailUnknown": "method = 'Mail' AND lean = 'Unknown'",
 }
 # Cumulative columns are published with the three totals first.
-_CUMULATED = ("TotalReturned", "InPersonTotal", "MailTotal", *(method + lean for method in _METHODS for lean in LEANS))
+_CUMULATED = sorted(DAILY_MEASURES, key=lambda name: "Total" not in name)
 
 
 def series_day(received: Column, cycle_start: Column | date, as_of: date) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,11 +36,12 @@ class StoredPrecinctReport:
     """An election's precinct table, updated from new ledger rows without reading the earlier ones again.
 
     A replaced ballot is taken back from where today's voter file and locality map put it. When either of them changes,
-    start a new report.
+    start a new report. Each election has its own, so a change of the active election starts one by itself.
     """
 
     def __init__(self, season: Season, folder: str):
         self.season = season
+        folder = f"{folder}/election-{sha256(str(season.election).encode()).hexdigest()}"
         self.best = BestBallotTable(season.spark, f"{folder}/best_ballots", season.codes)
         self.totals = TotalsTable(season.spark, f"{folder}/precincts", geography.PRECINCT_KEYS, geography.MEASURES)
 

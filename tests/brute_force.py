@@ -25,3 +25,21 @@ def nearest_name(name: str, known: Iterable[str], max_distance: int) -> tuple:
     text = name.strip(" ").upper()
     distance, nearest = min((edit_distance(text, other.strip(" ").upper()), other) for other in known)
     return (nearest, distance) if distance <= max_distance else (None, None)
+
+
+def strict_fields(line: str) -> list[str] | None:
+    """The unquoted fields of a comma-separated line, or None if a quote is out of place."""
+    fields, state = [""], "start"
+    for letter in line:
+        if letter == "," and state != "quoted":
+            fields.append("")
+            state = "start"
+        elif letter == '"' and state != "bare":
+            fields[-1] += letter if state == "closed" else ""
+            state = "closed" if state == "quoted" else "quoted"
+        elif letter == '"' or state == "closed":
+            return None
+        else:
+            fields[-1] += letter
+            state = "quoted" if state == "quoted" else "bare"
+    return None if state == "quoted" else fields

@@ -127,6 +127,13 @@ def test_the_stored_precinct_report_equals_a_recomputed_one(spark, dirty, tmp_pa
     assert_matches_sql(stored, dirty, statement("precinct_turnout"))
 
 
+def test_elections_do_not_mix_in_one_folder(spark, dirty, tmp_path):
+    for season in (Season(spark, dirty, "spring"), Season(spark, dirty)):
+        report = StoredPrecinctReport(season, tmp_path)
+        report.apply(season.table("ballots"))
+    assert_matches_sql(report.current(), dirty, statement("precinct_turnout"))
+
+
 def test_an_update_that_stopped_between_its_two_tables_is_finished_by_the_next(spark, dirty, tmp_path):
     season = Season(spark, dirty)
     report = StoredPrecinctReport(season, tmp_path)

@@ -1,5 +1,7 @@
 """Reading under declared schemas, from files, the catalog and a database."""
 
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from earlytally.errors import SchemaError
 from earlytally.plans.loads.ledger import extract_live_ballots
 from earlytally.sources.ledger_files import delivered_files, parse_lines
 from earlytally.sources.readers import CatalogSource, DatabaseSource, FileSource, read_source, source_from
+from tests.brute_force import strict_fields
 from tests.support import rows_of, write_tables
 
 RUNOFF = "Mayor's Runoff"
@@ -99,3 +102,11 @@ def test_line_outcomes(spark):
     parsed = parse_lines(spark.createDataFrame([(line,) for line in outcomes], "raw_line string")).collect()
     assert {row.raw_line: row.outcome for row in parsed} == outcomes
     assert parsed[-1].precinct_name == 'a,"' * 50_000
+
+
+def test_every_short_run_of_quotes_and_commas_is_read_like_letter_by_letter(spark):
+    lines = [",,,," + "".join(tail) for length in range(9) for tail in product('a,"', repeat=length)]
+    for row in parse_lines(spark.createDataFrame([(line,) for line in lines], "raw_line string")).collect():
+        fields = strict_fields(row.raw_line) or []
+        expected = ("loaded", *(field or None for field in fields)) if len(fields) == 8 else ("bad_shape", *[None] * 8)
+        assert row[1:] == expected
