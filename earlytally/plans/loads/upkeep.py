@@ -32,6 +32,17 @@ _HEADLINES = {
 }
 
 
+def best_ballot_upsert(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
+    """Merge the given ledger rows, such as one morning's load, into the stored table of best ballots and return it.
+
+    Earlier loads are not read again, and neither the order of the loads nor merging one twice changes the table.
+    """
+    season = Season.of(spark, data)
+    table = BestBallotTable(spark, f"{output_folder(spark, out_dir, 'ballots')}/best_ballots", season.codes)
+    table.merge(season.table("ballots"))
+    return table.current()
+
+
 class StoredPrecinctReport:
     """An election's precinct table, updated from new ledger rows without reading the earlier ones again.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import cached_property, partial
 
@@ -15,7 +16,7 @@ from earlytally.operators import cohorts, elections, enrichment, geography, prof
 from earlytally.operators.best_ballot import DETAILS, best_ballots
 from earlytally.operators.joins import crowded_keys
 from earlytally.plans.together import run_together
-from earlytally.sources.readers import Source, folder_sources, read_source
+from earlytally.sources.readers import DatabaseSource, Source, folder_sources, read_source
 
 # The columns that tolerant matching folds: codes, and the names by which tables are joined or counties are grouped.
 _FOLDED = {"election_name", "ballot_status", "ongoing", "early_flag", "likely_party", "locality_name", "county_name"}
@@ -52,7 +53,7 @@ class Season:
         return season
 
     def for_election(self, election: str) -> Season:
-        return Season(self.spark, {**self.sources, **self._tables}, election, self.codes, self.fold_text)
+        return Season(self.spark, self.sources, election, self.codes, self.fold_text)
 
     def with_folded_text(self) -> Season:
         return Season(self.spark, self.sources, self.named_election, self.codes, fold_text=True)
@@ -93,7 +94,11 @@ class Season:
         return crowded_keys(self.table("voters"), "voter_id")
 
     def ledger(self) -> DataFrame:
-        """All ledger rows of the election."""
+        """All ledger rows of the election. A database is asked to send no others, unless names match when folded."""
+        source = self.sources.get("ballots")
+        if isinstance(source, DatabaseSource) and not self.fold_text:
+            narrowed = replace(source, prefilter={**source.prefilter, "election_name": self.election})
+            return elections.for_election(self.read(narrowed, "ballots"), self.election)
         return elections.for_election(self.table("ballots"), self.election)
 
     def best_ballots(self, *details: str) -> DataFrame:

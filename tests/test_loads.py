@@ -95,7 +95,7 @@ def test_best_ballots_do_not_depend_on_how_batches_are_cut_repeated_or_stopped(s
     for part in (parts[0], parts[1], parts[2]):
         last = table.merge(part)
     assert table.changes(after=last - 1).isEmpty()
-    assert_matches_sql(table.current(), dirty, statement("stored_best_ballots"))
+    assert_matches_sql(table.current(), dirty, statement("best_ballot_upsert"))
 
 
 def test_a_half_written_batch_is_not_read_and_finished_ones_are_protected(spark, tmp_path):

@@ -5,12 +5,13 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from earlytally import Season
 from earlytally.errors import SchemaError
 from earlytally.plans.loads.ledger import extract_live_ballots
 from earlytally.sources.ledger_files import delivered_files, parse_lines
 from earlytally.sources.readers import CatalogSource, DatabaseSource, FileSource, read_source, source_from
 from tests.brute_force import strict_fields
-from tests.support import rows_of, write_tables
+from tests.support import rows_of, spark_settings, write_tables
 
 RUNOFF = "Mayor's Runoff"
 LIVE = [
@@ -71,6 +72,13 @@ def test_a_database_is_read_whole_in_several_pieces(spark, database):
     assert ledger.select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_a_database_is_asked_for_one_election_only(spark, database, capsys):
+    with spark_settings(spark, {"spark.sql.maxMetadataStringLength": "9999"}):
+        Season(spark, {"ballots": database}).best_ballots().explain()
+    pushed_down = capsys.readouterr().out.partition("PushedFilters")[2].partition("ReadSchema")[0]
+    assert RUNOFF in pushed_down and "Deleted" not in pushed_down
+
+
 def test_an_extract_compares_text_exactly_and_changes_nothing(spark, database, tmp_path):
     expected = spark.read.parquet(f"{write_tables(tmp_path, ballots=LIVE)}/ballots.parquet").drop("loaded_ts")
     assert rows_of(extract_live_ballots(spark, database, tmp_path / "extract")) == rows_of(expected)
