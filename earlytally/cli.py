@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from earlytally.config import SETTINGS, ReportSettings
 from earlytally.plans.analyses import cycles, participation, party, raking, timing
 from earlytally.plans.audits import accounting, arrivals, disclosure, offices, people, places
-from earlytally.plans.loads import ledger, snapshot, upkeep
+from earlytally.plans.loads import backfill, ledger, snapshot, upkeep
 from earlytally.plans.models import forecast, propensity, scores, segments
 from earlytally.plans.reports import cohorts, pages, records, refresh, trend, turnout
 from earlytally.plans.season import Season
@@ -30,13 +30,12 @@ from earlytally.streaming.ledger import LedgerFileLoad, LiveBestBallots
 from earlytally.streaming.monitors import LocalityActivity, OverdueMail, RepeatReturnAlerts
 from earlytally.streaming.reports import LiveCountyTurnout, LiveDailyTrend, LiveRegistrationMix
 
-_JOB_MODULES = (
-    *(refresh, turnout, trend, cohorts, pages, records),
-    *(snapshot, ledger, upkeep),
-    *(accounting, arrivals, offices, places, people, disclosure),
-    *(participation, party, raking, cycles, timing),
-    *(estimates, screening, propensity, scores, forecast, segments),
-)
+_REPORTS = (refresh, turnout, trend, cohorts, pages, records)
+_LOADS = (snapshot, ledger, upkeep, backfill)
+_AUDITS = (accounting, arrivals, offices, places, people, disclosure)
+_ANALYSES = (participation, party, raking, cycles, timing)
+_SKETCHES = (estimates, screening)
+_MODELS = (propensity, scores, forecast, segments)
 
 
 def _is_job(member: object) -> bool:
@@ -49,7 +48,7 @@ def _is_job(member: object) -> bool:
 
 JOBS = {
     name: job
-    for module in _JOB_MODULES
+    for module in _REPORTS + _LOADS + _AUDITS + _ANALYSES + _SKETCHES + _MODELS
     for name, job in vars(module).items()
     if _is_job(job) and inspect.getmodule(job) is module
 }

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earlytally.operators.counting import stack
-from earlytally.sinks.workspace import materialize
+from earlytally.workspace import materialize
 
 
 def two_edge_connected_blocks(edges: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earlytally.sinks.workspace import stored_copy
+from earlytally.workspace import stored_copy
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = 1_000_000) -> DataFrame:

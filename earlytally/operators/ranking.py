@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earlytally.operators.joins import join_null_safe
-from earlytally.sinks.workspace import materialize, stored_copy
+from earlytally.workspace import materialize, stored_copy
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

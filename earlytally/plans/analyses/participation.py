@@ -12,7 +12,7 @@ from earlytally.operators.counting import counts_where, stack, sums
 from earlytally.operators.joins import join_null_safe
 from earlytally.operators.ranking import number_rows
 from earlytally.plans.season import Data, Season
-from earlytally.sinks.workspace import materialize
+from earlytally.workspace import materialize
 
 
 def precinct_turnout_rates(spark: SparkSession, data: Data) -> DataFrame:

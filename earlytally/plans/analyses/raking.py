@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from earlytally.config import RACES
 from earlytally.operators.counting import counts_where
 from earlytally.plans.season import Data, Season
-from earlytally.sinks.workspace import materialize
+from earlytally.workspace import materialize
 
 # The voters that are counted for each precinct and race, in columns such as `voted_White`.
 _COUNTED = {"on_file": "true", "voted": "voted", "dem": "voted AND lean = 'Dem'", "rep": "voted AND lean = 'Rep'"}

@@ -13,7 +13,7 @@ from earlytally.operators.best_ballot import best_ballot_among
 from earlytally.operators.counting import one_row_each, stack, sums
 from earlytally.operators.trend import series_day
 from earlytally.plans.season import Data, Season
-from earlytally.sinks.workspace import materialize
+from earlytally.workspace import materialize
 
 FATES = ("no_election", "other_election", "not_live", "superseded", "returned", "outstanding", "neither")
 
@@ -102,7 +102,12 @@ def daily_restatements(spark: SparkSession, data: Data, as_of: date = DEFAULT_AS
 
     days = views.select(day_in("first"), day_in("final")).selectExpr("*", "IF(first_day <=> final_day, 0, 1) AS moved")
     entries = days.selectExpr(
-        "stack(2, first_day, 1, 0, moved, 0, final_day, 0, moved, 0, 1)"
-        " AS (return_date, first_count, added, removed, final_count)"
+        """
+        stack(
+            2,
+            first_day, 1, 0, moved, 0,
+            final_day, 0, moved, 0, 1
+        ) AS (return_date, first_count, added, removed, final_count)
+        """
     )
     return entries.where("return_date IS NOT NULL").groupBy("return_date").agg(*sums(entries.columns[1:]))

@@ -12,7 +12,7 @@ from earlytally.operators.blocks import two_edge_connected_blocks
 from earlytally.operators.counting import stack
 from earlytally.operators.joins import join_null_safe
 from earlytally.plans.season import Data, Season
-from earlytally.sinks.workspace import materialize
+from earlytally.workspace import materialize
 
 _LEVELS = {
     "state": (),

@@ -7,7 +7,7 @@ from earlytally.operators.components import connected_components
 from earlytally.operators.joins import join_null_safe
 from earlytally.operators.profiles import with_turnout
 from earlytally.plans.season import Data, Season
-from earlytally.sinks.workspace import stored_copy
+from earlytally.workspace import stored_copy
 
 
 def voter_identity_clusters(spark: SparkSession, data: Data) -> DataFrame:

@@ -8,7 +8,7 @@ from earlytally.operators.counting import stack
 from earlytally.operators.joins import join_null_safe
 from earlytally.operators.similarity import nearest_names
 from earlytally.plans.season import Data, Season
-from earlytally.sinks.workspace import materialize
+from earlytally.workspace import materialize
 
 _WITH_DISTRICTS = ("ballots", "voters", "prior_ballots", "baseline_turnout")
 

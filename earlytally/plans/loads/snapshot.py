@@ -12,8 +12,8 @@ from earlytally.plans.season import Data, Season
 from earlytally.plans.together import run_together
 from earlytally.sinks import files
 from earlytally.sinks.outputs import write_table
-from earlytally.sinks.workspace import output_folder
 from earlytally.sources.schemas import SCHEMAS, ddl
+from earlytally.workspace import output_folder
 
 TABLES = ("ballots", "voters", "locality_map", "baseline_turnout", "extra_turnout", "prior_ballots")
 _PROFILE = "table_name string, column_name string, row_count bigint, null_count bigint, distinct_count bigint"

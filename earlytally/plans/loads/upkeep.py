@@ -1,35 +1,21 @@
-"""Keeping stored tables current from new rows, and rebuilding their history."""
+"""Keeping stored tables current from new rows instead of recomputing them."""
 
-from __future__ import annotations
-
-from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earlytally.config import DEFAULT_AS_OF, LEANS
-from earlytally.functions.ballots import is_live
-from earlytally.functions.dates import clamp_date, load_date
+from earlytally.config import DEFAULT_AS_OF
+from earlytally.functions.dates import load_date
 from earlytally.operators import geography, voter_changes
-from earlytally.operators.best_ballot import ballot_rank, unpack_ballot
-from earlytally.operators.counting import fill_gaps, one_row_each, running_totals, signed, stack, sums
+from earlytally.operators.counting import stack
 from earlytally.operators.elections import for_election
 from earlytally.plans.season import Data, Season
-from earlytally.session import shuffle_partitions
 from earlytally.sinks.ballot_tables import BestBallotTable
 from earlytally.sinks.batch_tables import KeyedTable, TotalsTable
-from earlytally.sinks.outputs import read_table, replace_partitions, write_table
-from earlytally.sinks.workspace import output_folder, stored_copy
-
-# The figures that are kept for every morning, and the enriched ballots that each counts.
-_HEADLINES = {
-    "voted": "returned",
-    "outstanding": "outstanding",
-    "in_person": "method = 'InPerson'",
-    "mail": "method = 'Mail'",
-}
+from earlytally.sinks.outputs import write_table
+from earlytally.workspace import output_folder, stored_copy
 
 
 def best_ballot_upsert(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
@@ -83,7 +69,7 @@ class StoredPrecinctReport:
 def incremental_precinct_refresh(
     spark: SparkSession, data: Data, out_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Apply the loads from `as_of` on to the stored precinct report, and list the rows that this changed.
+    """Apply the loads that the stored precinct report has not seen, and list the rows that this changed.
 
     If `out_dir` holds no report yet, one is first made from the loads before `as_of`.
     """
@@ -91,8 +77,8 @@ def incremental_precinct_refresh(
     report = StoredPrecinctReport(season, output_folder(spark, out_dir, "precincts"))
     before = report.totals.versions.last_batch()
     if before is None:
-        before = report.apply(season.table("ballots").where(load_date() < as_of))
-    report.apply(season.table("ballots").where(load_date() >= as_of))
+        before = report.apply(season.ledger().where(load_date() < as_of))
+    report.apply(report.best.later_loads(season.ledger()))
     return report.differences(since=before)
 
 
@@ -110,43 +96,3 @@ def voter_file_upsert(spark: SparkSession, data: Data, out_dir: str | None = Non
     write_table(updates.withColumn("reason", voter_changes.fault()).where("reason IS NOT NULL"), out_dir, "quarantine")
     # Between stored tables, adaptive execution can split the ids that crowd the voter file.
     return write_table(voter_changes.apply_changes(voters, stored_copy(in_force.current())), out_dir, "voters")
-
-
-def morning_backfill(
-    spark: SparkSession, data: Data, out_dir: str | None = None, mornings: Sequence[date] | None = None
-) -> DataFrame:
-    """Rebuild the headline figures of past mornings from the ledger as it stood on each, into table `mornings`.
-
-    Only the given `mornings` are replaced; by default all from the start of early voting to the day after the election.
-    The ledger is read once: each better ballot is added on the morning it arrived and takes back the one before it.
-    """
-    season = Season.of(spark, data, "voters", "locality_map", "election_cycles")
-    first, last = season.cycle.cycle_start, season.cycle.election_day + timedelta(days=1)
-    changes = season.enrich(_changes_by_morning(season, first, last))
-    deltas = [f"IF({counted}, sign, 0) AS {name}" for name, counted in _HEADLINES.items()]
-    every_lean = one_row_each(spark, "lean", LEANS).withColumn("morning", F.lit(first))
-    steps = stack([changes.selectExpr("morning", "lean", *deltas), every_lean]).groupBy("lean", "morning")
-    daily = fill_gaps(steps.agg(*sums(_HEADLINES)), ["lean"], "morning", first, last)
-    history = running_totals(daily, "morning", {name: name for name in _HEADLINES}, ["lean"])
-    if mornings is not None:
-        history = history.where(F.col("morning").isin(*mornings))
-    by_morning = history.select("morning", "lean", *_HEADLINES).repartition(shuffle_partitions(spark), "morning")
-    out_dir = output_folder(spark, out_dir, "history")
-    replace_partitions(by_morning, out_dir, "mornings", "morning")
-    return read_table(out_dir, "mornings", like=by_morning)
-
-
-def _changes_by_morning(season: Season, first: date, last: date) -> DataFrame:
-    """Each ballot that became its voter's best on a `morning`, with `sign` 1, and the one it replaced, with -1."""
-    earlier = Window.partitionBy("voter_id").orderBy("morning").rowsBetween(Window.unboundedPreceding, -1)
-    # At most one row per voter and morning reaches the window, however many rows a voter has.
-    standings = (
-        season.ledger()
-        .where(is_live(season.codes) & (load_date() <= last))
-        .groupBy("voter_id", clamp_date(load_date(), first).alias("morning"))
-        .agg(F.min(ballot_rank(codes=season.codes)).alias("arrived"))
-        .withColumn("replaced", F.min("arrived").over(earlier))
-        .withColumn("best", F.least("arrived", "replaced"))
-    )
-    changes = signed(standings, "best", "replaced", ["voter_id", "morning"])
-    return unpack_ballot(changes, "best", ["voter_id", "morning", "sign"], codes=season.codes)

@@ -17,7 +17,7 @@ from earlytally.operators.counting import one_row_each, stack
 from earlytally.plans.models.holdout import classifier_quality, is_holdout, report_quality
 from earlytally.plans.season import Data, Season
 from earlytally.sinks.outputs import write_table
-from earlytally.sinks.workspace import output_folder
+from earlytally.workspace import output_folder
 
 _HISTORY = ("baseline", "extra", "prior")
 _ON_FILE = ("likely_party", "race")

@@ -7,7 +7,7 @@ from earlytally.functions.voters import has_valid_score
 from earlytally.plans.models.holdout import is_holdout, report_quality
 from earlytally.plans.season import Data, Season
 from earlytally.sinks.outputs import write_table
-from earlytally.sinks.workspace import cached, output_folder
+from earlytally.workspace import cached, output_folder
 
 _MIDPOINT = 50.0
 # The model's terms from coarse to fine, and how many voters' worth of "no effect" each estimate is pulled towards.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from earlytally.plans.season import Data, Season
 from earlytally.sinks.outputs import write_table
-from earlytally.sinks.workspace import materialize, output_folder
+from earlytally.workspace import materialize, output_folder
 
 _SHARES = {"dem_share": "lean = 'Dem'", "turnout_rate": "voted", "mail_rate": "method = 'Mail'"}
 

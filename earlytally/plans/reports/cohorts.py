@@ -10,7 +10,7 @@ from earlytally.operators import cohorts
 from earlytally.operators.documents import nest_cohorts
 from earlytally.plans.season import Data, Season
 from earlytally.sinks.outputs import write_report
-from earlytally.sinks.workspace import materialize, output_folder
+from earlytally.workspace import materialize, output_folder
 
 
 def cohort_members(spark: SparkSession, data: Data, as_of: date = DEFAULT_AS_OF) -> DataFrame:

@@ -11,7 +11,7 @@ from earlytally.operators.ranking import number_rows
 from earlytally.plans.season import Data, Season
 from earlytally.session import shuffle_partitions
 from earlytally.sinks.outputs import write_table
-from earlytally.sinks.workspace import output_folder
+from earlytally.workspace import output_folder
 
 _ROWS_PER_FILE = 1_000_000
 

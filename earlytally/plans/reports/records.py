@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from earlytally.operators.best_ballot import DETAILS
 from earlytally.operators.elections import active_election, activity_by_election, require_election
 from earlytally.plans.season import Data, Season
-from earlytally.sinks.workspace import materialize
 from earlytally.sources.schemas import BALLOT_RECORD
+from earlytally.workspace import materialize
 
 
 def election_activity(spark: SparkSession, data: Data) -> DataFrame:

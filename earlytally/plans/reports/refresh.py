@@ -29,7 +29,7 @@ from earlytally.plans.reports.turnout import districts_with_counties
 from earlytally.plans.season import Data, Season
 from earlytally.plans.together import run_together
 from earlytally.sinks.outputs import read_report, write_report
-from earlytally.sinks.workspace import cached, materialize, output_folder
+from earlytally.workspace import cached, materialize, output_folder
 
 log = logging.getLogger(__name__)
 

@@ -9,7 +9,7 @@ from earlytally.operators.documents import describe_run
 from earlytally.operators.trend import daily_series, return_counts
 from earlytally.plans.season import Data, Season
 from earlytally.sinks.outputs import write_report
-from earlytally.sinks.workspace import output_folder
+from earlytally.workspace import output_folder
 
 
 def daily_trend(spark: SparkSession, data: Data, out_dir: str | None = None, as_of: date = DEFAULT_AS_OF) -> DataFrame:

@@ -9,7 +9,7 @@ from earlytally.operators.documents import nest_districts
 from earlytally.operators.elections import activity_by_election
 from earlytally.plans.season import Data, Season
 from earlytally.sinks.outputs import write_report
-from earlytally.sinks.workspace import materialize, output_folder
+from earlytally.workspace import materialize, output_folder
 
 _LEVELS = {
     "state": (),

@@ -14,7 +14,7 @@ from earlytally.operators.counting import one_row_each, stack
 from earlytally.plans.season import Data, Season
 from earlytally.sinks.batch_tables import BatchTable
 from earlytally.sinks.outputs import write_table
-from earlytally.sinks.workspace import output_folder
+from earlytally.workspace import output_folder
 
 # Sizes as powers of two: at most 16 KB with a standard error of 0.8%, and at most 1 MB with one of 0.4%.
 _HYPERLOGLOG_SIZE = 14

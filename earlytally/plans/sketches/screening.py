@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earlytally.operators.bloom import probe_filter, write_filter
 from earlytally.plans.season import Data, Season
-from earlytally.sinks.workspace import cached, output_folder
+from earlytally.workspace import cached, output_folder
 
 
 def already_voted_filter(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:

@@ -1 +1 @@
-"""Writing results: published JSON reports, tables kept batch by batch, and shared working space."""
+"""Writing results: published JSON reports, internal tables, and tables that are kept batch by batch."""

@@ -30,6 +30,11 @@ class BestBallotTable:
         self.stored.merge(ranked, batch, {"ballot": "min", "first_loaded_ts": "min", "last_loaded_ts": "max"})
         return batch
 
+    def later_loads(self, ledger: DataFrame) -> DataFrame:
+        """The rows of `ledger` that were loaded after all those that have been merged."""
+        merged_through = self.stored.changes.read().agg(F.max("last_loaded_ts")).scalar()
+        return ledger.where(merged_through.isNull() | (F.col("loaded_ts") > merged_through))
+
     def current(self) -> DataFrame:
         best = unpack_ballot(self.stored.current(), "ballot", [*VOTER_IN_ELECTION, *_LOAD_TIMES], codes=self.codes)
         return best.select(*BALLOT_RECORD, *_LOAD_TIMES)

@@ -8,10 +8,10 @@ from earlytally.operators.best_ballot import VOTER_IN_ELECTION, ballot_rank, unp
 from earlytally.operators.counting import counts_where, sums
 from earlytally.plans.season import Season
 from earlytally.sinks.batch_tables import BatchTable, KeyedTable
-from earlytally.sinks.workspace import cached
 from earlytally.sources.ledger_files import OUTCOMES, bad_lines, loaded_records, parse_lines
 from earlytally.sources.schemas import BALLOT_RECORD
 from earlytally.streaming.job import StreamJob
+from earlytally.workspace import cached
 
 _LINE_COUNTS = {"line_count": "true", **{outcome: f"outcome = '{outcome}'" for outcome in OUTCOMES}}
 

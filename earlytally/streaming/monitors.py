@@ -11,9 +11,9 @@ from earlytally.operators.best_ballot import VOTER_IN_ELECTION
 from earlytally.operators.counting import stack
 from earlytally.plans.season import Season
 from earlytally.sinks.batch_tables import BatchTable, KeyedTable, TotalsTable
-from earlytally.sinks.workspace import cached
 from earlytally.sources.schemas import BALLOT_RECORD, SCHEMAS, ddl
 from earlytally.streaming.job import StreamJob
+from earlytally.workspace import cached
 
 
 class RepeatReturnAlerts(StreamJob):

@@ -12,7 +12,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "2g",
             "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             # Far from UTC and with summer time, so that any dependence on the session's zone shows.

@@ -10,14 +10,10 @@ from pyspark.sql import functions as F
 
 from earlytally import Season
 from earlytally.errors import SchemaError
+from earlytally.plans.loads.backfill import morning_backfill
 from earlytally.plans.loads.ledger import ledger_file_load, partner_ledger_drop
 from earlytally.plans.loads.snapshot import TABLES, open_snapshot, source_snapshot
-from earlytally.plans.loads.upkeep import (
-    StoredPrecinctReport,
-    incremental_precinct_refresh,
-    morning_backfill,
-    voter_file_upsert,
-)
+from earlytally.plans.loads.upkeep import StoredPrecinctReport, incremental_precinct_refresh, voter_file_upsert
 from earlytally.plans.statements import statement
 from earlytally.sinks.ballot_tables import BestBallotTable
 from earlytally.sinks.batch_tables import BatchTable, KeyedTable
@@ -127,6 +123,14 @@ def test_the_stored_precinct_report_equals_a_recomputed_one(spark, dirty, tmp_pa
     assert_matches_sql(stored, dirty, statement("precinct_turnout"))
 
 
+def test_mornings_on_which_the_update_did_not_run_are_caught_up(spark, dirty, tmp_path):
+    season = Season(spark, dirty, "fall")
+    in_september = {**season.sources, "ballots": season.ledger().where("loaded_ts < '2026-10-01'")}
+    incremental_precinct_refresh(spark, in_september, tmp_path, as_of=date(2026, 9, 30))
+    incremental_precinct_refresh(spark, season, tmp_path, as_of=date(2026, 12, 31))
+    assert_matches_sql(StoredPrecinctReport(season, tmp_path).current(), dirty, statement("precinct_turnout"))
+
+
 def test_elections_do_not_mix_in_one_folder(spark, dirty, tmp_path):
     for season in (Season(spark, dirty, "spring"), Season(spark, dirty)):
         report = StoredPrecinctReport(season, tmp_path)

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from earlytally.sinks.workspace import shared_folder
+from earlytally.workspace import shared_folder
 
 
 def session_on(master: str, settings: dict[str, str]) -> SimpleNamespace:
