@@ -68,17 +68,19 @@ def _changes_by_morning(season: Season, first: date, last: date) -> DataFrame:
 
 
 def _weigh_by_lean(season: Season, changes: DataFrame) -> DataFrame:
-    """Give each change a row per `lean`, with the signed number of enriched ballots that it stands for as `weight`.
+    """The net number of enriched ballots, as `weight`, that the changes add by morning, state and `lean`.
 
     A voter can change on every morning, so the voter's records are counted first instead of being joined to each.
     """
     by_lean = counts_where({lean: f"lean = '{lean}'" for lean in LEANS})
     records = season.table("voters").withColumn("lean", party_lean(season.codes)).groupBy("voter_id").agg(*by_lean)
-    weights = ", ".join(f"'{lean}', sign * {lean}" for lean in LEANS)
+    state = ["morning", "method", "returned", "outstanding"]
     return (
         changes.join(records, "voter_id", "left")
         .fillna({"Dem": 0, "Rep": 0, "Unknown": 1})
         .join(season.table("locality_map"), "locality_name", "left")
         .withColumn("outstanding", is_outstanding(season.codes))
-        .selectExpr("*", f"stack({len(LEANS)}, {weights}) AS (lean, weight)")
+        .groupBy(*state)
+        .agg(*(F.expr(f"sum(sign * {lean}) AS {lean}") for lean in LEANS))
+        .unpivot(state, list(LEANS), "lean", "weight")
     )
