@@ -13,12 +13,13 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earlytally.llm import tiles
 from earlytally.llm.arrays import list_array, mix, offsets_of, owners_of, ranges, row_sums
 from earlytally.llm.columns import Carried
+from earlytally.llm.expressions import digest
 from earlytally.llm.key_counts import KeyCounts, Repeats, in_blocks
 from earlytally.llm.steps import Steps
 from earlytally.llm.words import Words, has_words, window_hashes
@@ -42,7 +43,7 @@ def similar_documents(
     through, unless they have the name of a result.
     """
     carried, texts = Carried(docs, "doc_id", "text"), _link_texts(docs, n, threshold, cell_nodes)
-    rows = carried.rows.withColumn("digest", _digest(F.col("text"))).join(texts, "digest", "left")
+    rows = carried.rows.withColumn("digest", digest(F.col("text"))).join(texts, "digest", "left")
     component = F.expr("if(size > 0, leader.doc_id, doc_id)")
     return carried.restore(rows, {"n_shingles": F.col("size"), "component_id": component, "n_links": F.col("links")})
 
@@ -55,16 +56,12 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.75) -
     carried, texts = Carried(docs, "doc_id", "text"), _link_texts(docs, n, threshold, tiles.CELL_NODES)
     leaders = texts.where("first = leader").select(F.struct("digest", "first.doc_id").alias("identity"))
     worded = carried.rows.where(has_words(F.col("text")))
-    worded = worded.withColumn("identity", F.struct(_digest(F.col("text")).alias("digest"), "doc_id"))
+    worded = worded.withColumn("identity", F.struct(digest(F.col("text")).alias("digest"), "doc_id"))
     copy = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
     once = worded.join(leaders, "identity", "left_semi").withColumn("copy", copy).where("copy = 1")
     return carried.restore(once).union(carried.restore(carried.rows.where(~has_words(F.col("text")))))
 
 
-def _digest(text: Column) -> Column:
-    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
-
-
 def _link_texts(docs: DataFrame, n: int, threshold: float, cell_nodes: int) -> DataFrame:
     """One row per distinct text: its `digest`, set `size`, `links`, `first` document and its component's `leader`."""
     if not 0 < threshold <= 1 or n < 1:
@@ -73,7 +70,7 @@ def _link_texts(docs: DataFrame, n: int, threshold: float, cell_nodes: int) -> D
     copies = docs.groupBy(F.coalesce("text", F.lit("")).alias("text")).agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
     )
-    first = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", _digest(F.col("text")).alias("digest"))
+    first = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", digest(F.col("text")).alias("digest"))
 
     with Steps(docs.sparkSession, "jaccard-join") as steps:
         texts = steps.store(in_blocks(copies.select("text", "copies", first.alias("first"))))

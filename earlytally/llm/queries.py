@@ -4,24 +4,68 @@ The results are reports: one row per document, page, conversation or neighbor, w
 texts, so that two runs are easy to compare.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlytally.llm.decontamination import find_contamination
+from earlytally.llm.html_extraction import extract_main_text, train_extractor
 from earlytally.llm.jaccard_join import similar_documents
 from earlytally.llm.line_dedup import drop_repeated_lines
+from earlytally.llm.page_layouts import laid_out_pages
+from earlytally.llm.pii import find_pii, train_pii
+from earlytally.llm.pii_examples import planted_examples
+from earlytally.llm.sentence_pieces import sample_segmentations
 from earlytally.llm.substring_dedup import drop_repeated_passages
+from earlytally.llm.top_k import quantize, top_inner_products
+from earlytally.llm.toxicity import score_toxicity, train_toxicity
+
+_HELD_OUT = "coalesce(crc32(CAST(doc_id AS STRING)) % 5 = 0, false)"
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The labels that models may learn from. A fifth of the documents, chosen by id, is held out to measure them."""
+    return table(spark, sf_dir, "labels").where(f"NOT {_HELD_OUT}")
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's certain spans of personal data, counted by kind and as a digest, and a list of all its spans."""
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = find_pii(docs, train_pii(planted_examples(docs)))
+    kinds = ("email", "ip", "card", "phone")
+    return found.withColumn("base", F.filter("spans", lambda span: span.certain)).select(
+        "doc_id",
+        *(F.expr(f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}") for kind in kinds),
+        F.sha2(listed("base"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the lines that an earlier line repeats, exactly or nearly."""
     return drop_repeated_lines(table(spark, sf_dir, "documents").select("doc_id", "text"))
 
 
+def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity score and predicted label, and whether its label was held out of training."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    scored = score_toxicity(docs, train_toxicity(docs, training_labels(spark, sf_dir)))
+    return scored.selectExpr("doc_id", f"{_HELD_OUT} AS held_out", "score", "int(score >= 0.5) AS predicted")
+
+
+def top_k_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 50, the five others with the highest quantized inner product."""
+    vectors = table(spark, sf_dir, "embeddings").select("vec_id", quantize(F.col("embedding")).alias("vector"))
+    return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors)
+
+
 def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's number of 5-word shingles, its group of near duplicates and its number of links."""
     return similar_documents(table(spark, sf_dir, "documents")).select("doc_id", "n_shingles", "component_id", "n_links")
@@ -34,6 +78,18 @@ def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(words, " "), 256).alias("kept_sha256"))
 
 
+def html_extraction(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = table(spark, sf_dir, "pages").select("page_id", "url", "html")
+    extracted = extract_main_text(pages, train_extractor(laid_out_pages(pages)))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def sentence_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Distinct sampled segmentations of every document, and whether they all decode to its text."""
+    return sample_segmentations(table(spark, sf_dir, "documents").select("doc_id", "text")).drop("text")
+
+
 def decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document is benchmark text, from which items, and whether that makes it contaminated."""
     docs = table(spark, sf_dir, "documents").select("doc_id", "text")

@@ -6,7 +6,7 @@ from earlytally.llm import queries
 from earlytally.plans.statements import statement
 from tests.llm.support import assert_matches_sql
 
-STATED = ["jaccard_join", "substring_dedup", "decontamination"]
+STATED = ["jaccard_join", "substring_dedup", "decontamination", "top_k_search"]
 
 
 @pytest.mark.parametrize("tables", ["sample", "odd_corpus", "empty_corpus"])
