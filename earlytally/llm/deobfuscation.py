@@ -27,7 +27,7 @@ LOOK_ALIKES = {
 # Look-alikes that are plain punctuation unless a word goes on after them.
 _PUNCTUATION = "!|+"
 # Marks that are put inside a word to break it up, the soft hyphen and zero-width characters included.
-_JOINERS = ".-_*~­​‌‍"
+_JOINERS = ".-_*~\u00ad\u200b\u200c\u200d"
 
 # The model sees 5-grams over 32 symbols: the word boundary, a to z, and five classes for all other letters.
 _ORDER, _BITS, _SYMBOLS = 5, 5, 32

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,30 +16,45 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earlytally.llm.arrays import run_starts
+from earlytally.llm.arrays import list_array, run_starts
 from earlytally.llm.batches import annotate, text_slices
 from earlytally.llm.columns import Carried
 from earlytally.llm.deobfuscation import CharacterModel, restore
 from earlytally.llm.steps import Steps
 from earlytally.llm.words import Words, window_hashes
 
-_STEM_LENGTHS = range(4, 9)
+_STEM_LENGTHS = (8, 7, 6, 5, 4)
+# Only terms that are this many times as common in toxic examples as in clean ones are considered.
+_LEAST_LIFT = 4
 # The lexicon takes the purest terms first, and less pure ones only for the toxic documents that are still unexplained.
 _PURITIES = (0.97, 0.85, 0.7, 0.5)
 # Toxic words are disguised far more often than others, so the decoder expects the lexicon at this share of the text.
 _LEXICON_SHARE = 0.05
-_FITTING_PASSES = 100
+# Where the examples say nothing about a term on its own, a whole word is presumed toxic and a stem is not.
+_WORD_PRIOR, _STEM_PRIOR = 0.9, 0.2
+_FITTING_PASSES = 200
+_HITS = "example bigint, toxic boolean, length int, terms array<int>"
+
+
+class Term(NamedTuple):
+    """The odds that a matching word is harmless: a `fixed` part, and a part for each character of its document.
+
+    A term that clean documents hold too turns up by accident in proportion to length, so it says less in a long text.
+    """
+
+    fixed: float
+    per_character: float
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """`lexicon` maps a word, or a stem followed by `*`, to the chance that it alone makes a document toxic.
+    """`lexicon` holds words, and stems followed by `*`.
 
-    `base_rate` is the chance for a document with none of them.
+    A word that matches several terms counts by the narrowest. `base_rate` is the chance for a document with no match.
     """
 
     characters: CharacterModel
-    lexicon: dict[str, float]
+    lexicon: dict[str, Term]
     base_rate: float
 
 
@@ -63,7 +79,7 @@ def train_toxicity(
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     labelled = labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
     prepared = annotate(labelled, "text", "text string, sketch bigint", prepare)
-    examples = prepared.groupBy("sketch", "toxic").agg(F.min("text").alias("text"), F.min("doc_id").alias("example"))
+    examples = prepared.groupBy("sketch", "toxic").agg(F.min("text").alias("text"), F.xxhash64(F.min("doc_id")).alias("example"))
 
     with Steps(docs.sparkSession, "toxicity") as steps:
         examples = steps.store(examples)
@@ -71,19 +87,21 @@ def train_toxicity(
         n_toxic, n_clean = examples.select(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
         counts = examples.mapInArrow(_count_terms, "term string, toxic bigint, clean bigint")
         counts = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        telling = counts.where("toxic >= 2 AND toxic > clean").orderBy(F.expr("clean - toxic"), "term")
+        telling = counts.where((F.col("toxic") >= 2) & (F.col("toxic") * n_clean >= _LEAST_LIFT * F.col("clean") * n_toxic))
+        telling = telling.orderBy(F.expr("clean / 2 - toxic"), "term")
         terms = telling.limit(max_terms).toArrow()["term"].combine_chunks()
-        hits = examples.mapInArrow(lambda batches: _list_hits(batches, terms), "example bigint, toxic boolean, term int")
-        hits = hits.groupBy("example", "toxic", "term").count().toArrow()
+        hits = examples.mapInArrow(lambda batches: _list_hits(batches, terms), _HITS)
+        hits = hits.orderBy("example", "terms").toArrow()
 
-    hits = hits.sort_by([("example", "ascending"), ("term", "ascending")])
+    names, toxic = terms.to_pylist(), hits["toxic"].to_numpy()
     example = np.unique(hits["example"].to_numpy(), return_inverse=True)[1]
-    toxic, term, words = (hits[name].to_numpy() for name in ("toxic", "term", "count"))
-    chosen = _choose_terms(terms.to_pylist(), example, toxic, term, n_toxic, n_clean)
-    used = chosen[term]
-    chances, base_rate = _fit_noisy_or(example[used], toxic[used], term[used], words[used], n_toxic, n_clean)
-    lexicon = {terms[at].as_py(): float(chances[at]) for at in np.flatnonzero(chosen)}
-    return ToxicityModel(characters.expecting([term.rstrip("*") for term in lexicon], _LEXICON_SHARE), lexicon, base_rate)
+    matches = hits["terms"].combine_chunks().flatten().to_numpy().reshape(-1, len(_STEM_LENGTHS) + 1)
+    chosen = _choose_terms(names, example, toxic, matches, n_toxic, n_clean)
+    term = _narrowest(np.where(np.append(chosen, False)[matches], matches, -1))
+    counted = (column[term >= 0] for column in (example, toxic, hits["length"].to_numpy(), term))
+    lexicon, base_rate = _fit_noisy_or(names, *counted, n_toxic, n_clean)
+    insults = [name.rstrip("*") for name, odds in lexicon.items() if odds.fixed < 1 and (name[-1] != "*" or not odds.per_character)]
+    return ToxicityModel(characters.expecting(insults, _LEXICON_SHARE), lexicon, base_rate)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -93,13 +111,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     columns pass through, except one named `score`.
     """
     costs = docs.sparkSession.sparkContext.broadcast(model.characters.costs())
-    terms = pa.array(list(model.lexicon), pa.string())
-    log_harmless, log_base = np.log1p(-np.array(list(model.lexicon.values()))), np.log1p(-model.base_rate)
+    terms, log_base = pa.array(list(model.lexicon), pa.string()), np.log1p(-model.base_rate)
+    fixed, per_character = np.array(list(model.lexicon.values())).reshape(-1, 2).T
 
     def score(texts: pa.Array) -> list[np.ndarray]:
-        text, term = _hits(restore(texts, costs.value), terms)
-        order = np.lexsort((term, text))
-        return [-np.expm1(log_base + np.bincount(text[order], log_harmless[term[order]], len(texts)))]
+        restored = restore(texts, costs.value)
+        text, matches = _matches(restored, terms)
+        term, lengths = _narrowest(matches), pc.utf8_length(restored).to_numpy()
+        by_word = -np.log1p(1 / (fixed[term] + per_character[term] * lengths[text]))
+        order = np.lexsort((by_word, text))
+        return [-np.expm1(log_base + np.bincount(text[order], by_word[order], len(texts)))]
 
     return annotate(docs, "text", "score double", score)
 
@@ -117,24 +138,27 @@ def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np
 
 
 def _terms(restored: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
-    """The distinct pairs of text and word, and each word's terms: itself, and its stem of each length or null."""
+    """The distinct pairs of text and word, and each word's terms: itself, then ever shorter stems or null."""
     split = pc.ascii_split_whitespace(restored)
     words = split.flatten().dictionary_encode()
-    lengths, nothing = pc.utf8_length(words.dictionary), pa.scalar(None, pa.string())
-    forms = [pc.if_else(pc.greater(lengths, 0), words.dictionary, nothing)]
+    lengths, nothing = pc.utf8_length(words.dictionary).to_numpy(), pa.scalar(None, pa.string())
+    forms = [pc.if_else(lengths > 0, words.dictionary, nothing)]
     for length in _STEM_LENGTHS:
         stems = pc.utf8_replace_slice(words.dictionary, length, 2**31 - 1, "*")
-        forms.append(pc.if_else(pc.greater_equal(lengths, length), stems, nothing))
+        forms.append(pc.if_else(lengths >= length, stems, nothing))
     return *_distinct_pairs(split.value_parent_indices().to_numpy(), words.indices.to_numpy()), forms
 
 
-def _hits(restored: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A pair of text and term for each distinct word of the text that matches the term."""
+def _matches(restored: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct word of a text that matches any term: the text, and the term or -1 for each of its forms."""
     text, word, forms = _terms(restored)
     matches = np.stack([pc.index_in(form, terms).fill_null(-1).to_numpy() for form in forms], axis=1)
-    listed = np.flatnonzero((matches >= 0).any(axis=1)[word])
-    pair, form = np.nonzero(matches[word[listed]] >= 0)
-    return text[listed[pair]], matches[word[listed[pair]], form]
+    listed = (matches >= 0).any(axis=1)[word]
+    return text[listed], matches[word[listed]]
+
+
+def _narrowest(matches: np.ndarray) -> np.ndarray:
+    return matches[np.arange(len(matches)), (matches >= 0).argmax(axis=1)]
 
 
 def _min_hashes(texts: pa.Array) -> np.ndarray:
@@ -158,13 +182,13 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _list_hits(batches: Iterator[pa.RecordBatch], terms: pa.Array) -> Iterator[pa.RecordBatch]:
     for examples in (batch[part] for batch in batches for part in text_slices(batch["text"])):
-        text, term = _hits(examples["text"], terms)
-        example = examples["example"].cast(pa.int64())
-        yield pa.record_batch({"example": example.take(text), "toxic": examples["toxic"].take(text), "term": term})
+        text, matches = _matches(examples["text"], terms)
+        holders = examples.select(["example", "toxic"]).append_column("length", pc.utf8_length(examples["text"])).take(text)
+        yield holders.append_column("terms", list_array(matches.shape[1] * np.arange(len(text) + 1), matches.ravel()))
 
 
 def _choose_terms(
-    terms: list[str], example: np.ndarray, toxic: np.ndarray, term: np.ndarray, n_toxic: int, n_clean: int
+    terms: list[str], example: np.ndarray, toxic: np.ndarray, matches: np.ndarray, n_toxic: int, n_clean: int
 ) -> np.ndarray:
     """Which terms make the lexicon. Each must explain more toxic examples than the best of many would by chance."""
 
@@ -175,16 +199,19 @@ def _choose_terms(
         apart = likelihood(holders, clean) + likelihood(unexplained - holders, n_clean - clean)
         return apart - likelihood(unexplained, n_clean)
 
-    clean = np.bincount(term[~toxic], minlength=len(terms))
-    example, term = example[toxic], term[toxic]
+    def held_by(label: bool) -> tuple[np.ndarray, np.ndarray]:
+        word, form = np.nonzero((matches >= 0) & (toxic == label)[:, None])
+        return _distinct_pairs(example[word], matches[word, form])
+
+    (example, term), clean = held_by(True), np.bincount(held_by(False)[1], minlength=len(terms))
     by_chance = np.log(max(n_toxic + n_clean, 1)) + 2
     is_word = np.array([not name.endswith("*") for name in terms], bool)
     # Among terms that explain the same examples, the narrowest wins.
-    narrowness = 1e-6 * np.where(is_word, _STEM_LENGTHS.stop + 1, [len(name) for name in terms])
+    narrowness = 1e-6 * np.where(is_word, _STEM_LENGTHS[0] + 2, [len(name) for name in terms])
 
-    # A word that is toxic beyond doubt belongs in the lexicon even if it has only been seen beside other insults.
+    # A term that is telling beyond doubt belongs in the lexicon even if it has only been seen beside other insults.
     holders = np.bincount(term, minlength=len(terms))
-    certain = is_word & (holders >= _PURITIES[0] * (holders + clean)) & (gain(holders, n_toxic) > 2 * by_chance)
+    certain = gain(holders, n_toxic) > 1.5 * by_chance
     chosen, unexplained = np.zeros(len(terms), bool), n_toxic
     for purity in _PURITIES:
         while len(term):
@@ -196,18 +223,26 @@ def _choose_terms(
             chosen[best], unexplained = True, unexplained - holders[best]
             left = ~np.isin(example, example[term == best])
             example, term = example[left], term[left]
-    return chosen | certain
+
+    # The stems of chosen terms come along, to give what weight they deserve to forms that no example showed.
+    taken = np.append(chosen | certain, False)
+    taken[matches[np.logical_or.accumulate(taken[matches], axis=1)]] = True
+    return taken[:-1]
 
 
 def _fit_noisy_or(
-    example: np.ndarray, toxic: np.ndarray, term: np.ndarray, words: np.ndarray, n_toxic: int, n_clean: int
-) -> tuple[np.ndarray, float]:
-    """Each term's chance, by expectation maximization with one imagined case of each kind, and the base rate."""
+    terms: list[str], example: np.ndarray, toxic: np.ndarray, length: np.ndarray, term: np.ndarray, n_toxic: int, n_clean: int
+) -> tuple[dict[str, Term], float]:
+    """The odds of each term that some word counts by, found by expectation maximization, and the base rate."""
     missed, spared = n_toxic - len(set(example[toxic])), n_clean - len(set(example[~toxic]))
     base_rate = (missed + 0.1) / (missed + spared + 1)
-    trials = np.bincount(term, words)
-    chances = np.full(len(trials), 0.5)
+    trials = np.bincount(term, minlength=len(terms))
+    chances = prior = np.array([_STEM_PRIOR if name.endswith("*") else _WORD_PRIOR for name in terms])
     for _ in range(_FITTING_PASSES):
-        fires = -np.expm1(np.log1p(-base_rate) + np.bincount(example, words * np.log1p(-chances[term])))
-        chances = (np.bincount(term, toxic * words * chances[term] / fires[example]) + 1) / (trials + 2)
-    return chances, base_rate
+        fires = -np.expm1(np.log1p(-base_rate) + np.bincount(example, np.log1p(-chances[term])))
+        chances = (np.bincount(term, toxic * chances[term] / fires[example], len(terms)) + prior) / (trials + 1)
+
+    odds, accidents = 1 / chances - 1, np.bincount(term[~toxic], minlength=len(terms))
+    usual_length = np.median(length[~toxic]) if accidents.any() else 1
+    fixed, per_character = odds / (accidents + 1), odds * accidents / (accidents + 1) / usual_length
+    return {terms[at]: Term(float(fixed[at]), float(per_character[at])) for at in np.flatnonzero(trials)}, base_rate
