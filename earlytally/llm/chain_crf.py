@@ -10,6 +10,7 @@ import numpy as np
 from earlytally.llm.arrays import offsets_of, owners_of
 
 _STEP, _MOMENTUM, _DECAY = 0.3, 0.9, 0.99
+_HARDLY_EVER = 0.05
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,8 @@ class ChainCrf:
     ) -> ChainCrf:
         """Maximize the likelihood of chains of `(features, link, label)` under an L2 `penalty`, with Adam.
 
-        Every chain starts after an unseen item of label 0.
+        Every chain starts after an unseen item of label 0. The features that hardly ever have label 1 share a part of
+        their weight, so that the rare ones among them count nearly as much as the common ones.
         """
         items = [item for chain in chains for item in chain]
         index = {name: at for at, name in enumerate(sorted({name for names, _, _ in items for name in names}))}
@@ -55,18 +57,20 @@ class ChainCrf:
         before = np.roll(labels, 1)
         before[by_step[0]] = 0
         observed = np.bincount(4 * links + 2 * before + labels, minlength=8)
-        parameters, mean, spread = np.zeros((3, len(index) + 8))
+        rarely_on = np.bincount(feature, labels[holder]) < _HARDLY_EVER * np.bincount(feature)
+        parameters, mean, spread = np.zeros((3, len(index) + 9))
+        own, shared, transitions = parameters[:-9], parameters[-9:-8], parameters[-8:].reshape(2, 2, 2)
         for number in range(1, passes + 1):
-            scores = parameters[-8:].reshape(2, 2, 2)[links]
-            scores[:, :, 1] += np.bincount(holder, parameters[feature], len(items))[:, None]
+            scores = transitions[links]
+            scores[:, :, 1] += np.bincount(holder, (own + shared * rarely_on)[feature], len(items))[:, None]
             pairs = _pair_marginals(np.exp(scores), by_step)
             surplus = pairs[:, :, 1].sum(axis=1) - labels
             expected = np.concatenate([pairs[links == link].sum(axis=0).ravel() for link in (0, 1)])
-            gradient = np.append(np.bincount(feature, surplus[holder], len(index)), expected - observed)
-            gradient += penalty * parameters
+            by_feature = np.bincount(feature, surplus[holder], len(index))
+            gradient = np.concatenate((by_feature, [by_feature @ rarely_on], expected - observed)) + penalty * parameters
             mean, spread = _MOMENTUM * mean + (1 - _MOMENTUM) * gradient, _DECAY * spread + (1 - _DECAY) * gradient**2
             parameters -= _STEP * mean / (1 - _MOMENTUM**number) / (np.sqrt(spread / (1 - _DECAY**number)) + 1e-8)
-        return cls(dict(zip(index, parameters.tolist())), parameters[-8:].reshape(2, 2, 2).tolist())
+        return cls(dict(zip(index, (own + shared * rarely_on).tolist())), transitions.tolist())
 
 
 def _pair_marginals(potentials: np.ndarray, by_step: list[np.ndarray]) -> np.ndarray:

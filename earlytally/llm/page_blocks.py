@@ -28,6 +28,8 @@ _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)"""
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN = re.compile(r"""\shidden(?:\s*=|\s*$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
 _NAME_STEM = 6
+_TAG_TRAITS = frozenset(f"in:{tag}" for tag in _BLOCK_TAGS)
+_LANDMARKS = frozenset(("in:article", "in:main"))
 
 
 @dataclass(slots=True)
@@ -41,7 +43,7 @@ class _Element:
 
 @dataclass(slots=True)
 class Block:
-    """A run of text with no block boundary in it. `continues` tells that it has the same wrapper as the block before."""
+    """A run of text with no block boundary in it. `continues` tells that it has the wrapper and names of the block before."""
 
     text: str
     features: list[str]
@@ -58,10 +60,12 @@ def page_blocks(html: str | None, known: Container[str] | None = None) -> list[B
     for text, linked, element in leaves:
         prose[element.wrapper] += max(len(text) - linked, 0)
     most_prose = max(prose.values(), default=0)
-    landmarks = [trait for trait in ("in:article", "in:main") if any(trait in element.traits for *_, element in leaves)]
+    # Lying outside a landmark says more when that holds a headline; readers' comments are articles too.
+    landmarks = {(trait, element.tag == "h1") for *_, element in leaves for trait in _LANDMARKS & element.traits}
 
-    blocks, wrapper = [], None
-    headline = "ahead" if any(element.tag == "h1" for *_, element in leaves) else "none"
+    blocks, previous = [], None
+    headed = {element.wrapper for *_, element in leaves if element.tag == "h1"}
+    headline = "ahead" if headed else "none"
     for text, linked, element in leaves:
         headline = "passed" if element.tag == "h1" else headline
         features = [
@@ -71,14 +75,16 @@ def page_blocks(html: str | None, known: Container[str] | None = None) -> list[B
             f"links:{min(-(-3 * linked // len(text)), 3)}",
             f"sentence:{text[-1] in '.!?'}",
             f"headline:{headline}",
+            f"with_headline:{element.wrapper in headed}",
             f"wrapper_prose:{3 * prose[element.wrapper] // max(most_prose, 1)}",
-            *(f"not_{trait}" for trait in landmarks if trait not in element.traits),
+            *(f"not_{trait}:{titled}" for trait, titled in sorted(landmarks) if trait not in element.traits),
             *sorted(element.traits),
         ]
         if "©" in text:
             features.append("copyright")
-        blocks.append(Block(text, features, element.wrapper == wrapper))
-        wrapper = element.wrapper
+        setting = element.wrapper, element.traits - _TAG_TRAITS
+        blocks.append(Block(text, features, setting == previous))
+        previous = setting
     return blocks
 
 

@@ -35,7 +35,7 @@ _NEUTRAL_NAMES = "container wrapper wrap page row col inner box layout grid sect
 _PASSAGE_CHARS, _PASSAGES_PER_PAGE = 600, 8
 
 
-def laid_out_pages(pages: DataFrame, count: int = 1_000, source_pages: int = 100) -> DataFrame:
+def laid_out_pages(pages: DataFrame, count: int = 2_000, source_pages: int = 100) -> DataFrame:
     """`count` rows of `html` and its `main_text`, made from passages of at most `source_pages` of the `pages`."""
 
     def passages_of(batch: pa.Array) -> list[list[list[str]]]:
@@ -93,10 +93,15 @@ class _Layout:
         if self._style == "semantic" and self._chance(0.15):
             headline = f"<header>{headline}<p>{escape(self._text(30))}</p></header>"
         body = "".join(self._article_part() for _ in range(self._random.choice((0, 1, 1, 2, 3, 5, 8, 12))))
+        body += self._stray_text(0.1, " hidden")
         if self._chance(0.3):
             body = self._wrap(self._random.choice(("div", "section")), body, _ARTICLE_NAMES + _NEUTRAL_NAMES)
         inner = headline + self._clutter(sharing=0.2) + body + self._clutter(sharing=0.2, comments=0.2, footer=0.1)
         tag = self._random.choice(("article", "article", "article", "main")) if self._style == "semantic" else "div"
+        if tag == "article":
+            return self._stray_text(0.15) + self._wrap(tag, inner, _ARTICLE_NAMES) + self._stray_text(0.25)
+        if tag == "div" and self._chance(0.15):
+            return f"<table><tr>{self._wrap('td', inner, _ARTICLE_NAMES)}</tr></table>"
         return inner if self._style == "plain" and self._chance(0.4) else self._wrap(tag, inner, _ARTICLE_NAMES)
 
     def _article_part(self) -> str:
@@ -126,7 +131,14 @@ class _Layout:
             return f"<div>{unmarked[part]}</div>" if part in unmarked else ""
         if tag and self._style == "semantic" and self._chance(0.2 if part in ("notice", "advert", "sharing") else 0.7):
             return self._wrap(tag, self._filling(part), names.split() if self._chance(0.3) else ())
-        return self._wrap(self._random.choice(("div", "div", "section")), self._filling(part), names.split(), always=True)
+        tag = self._random.choices(("div", "section", "td", "p"), (6, 2, 1, 1))[0]
+        named = self._wrap(tag, escape(self._text(80)) if tag == "p" else self._filling(part), names.split(), always=True)
+        return f"<table><tr>{named}</tr></table>" if tag == "td" else named
+
+    def _stray_text(self, probability: float, attribute: str = "") -> str:
+        """Prose that only its place outside a marked article, or an attribute that hides it, shows to be clutter."""
+        paragraphs = "".join(f"<p>{escape(self._text())}</p>" for _ in range(self._random.randint(1, 3)))
+        return f"<div{attribute}>{paragraphs}</div>" if self._chance(probability) else ""
 
     def _filling(self, part: str) -> str:
         heading = self._wrap(self._random.choice(("h2", "h3", "h4")), escape(self._text(25))) if self._chance(0.4) else ""
