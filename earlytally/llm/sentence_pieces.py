@@ -73,8 +73,8 @@ def decode_pieces(rows: DataFrame, model_path: str | None = None) -> DataFrame:
     """
     vocabulary = Vocabulary.load(model_path or default_model_path())
 
-    @F.arrow_udf("string", F.ArrowUDFType.SCALAR)
-    def decode(ids):
+    @F.arrow_udf("string")
+    def decode(ids: pa.Array) -> pa.Array:
         return pa.array([text.decode(errors="replace") for text in vocabulary.decode(ids).to_pylist()], pa.string())
 
     return rows.withColumn("text", decode("ids"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -57,6 +59,12 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     assert_same_rows(map(tuple, result.select(*expected.columns).collect()), expected.fetchall())
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def with_awkward_columns(rows: DataFrame, *results: str) -> DataFrame:
     """Add columns named like working columns and like the given result columns, each holding its own name."""
     return rows.withColumns({name: F.lit(name) for name in (*AWKWARD_NAMES, *results)})

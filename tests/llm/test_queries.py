@@ -14,3 +14,11 @@ STATED = ["jaccard_join", "substring_dedup", "decontamination", "top_k_search"]
 def test_query_agrees_with_its_statement(spark, request, name, tables):
     folder = request.getfixturevalue(tables)
     assert_matches_sql(getattr(queries, name)(spark, folder), folder, statement(name))
+
+
+@pytest.mark.parametrize("tables", ["odd_corpus", "empty_corpus"])
+@pytest.mark.parametrize("name", ["personal_data", "toxicity", "html_extraction", "sentence_pieces"])
+def test_other_queries_give_one_row_for_each_odd_row(spark, request, name, tables):
+    folder = request.getfixturevalue(tables)
+    given = queries.table(spark, folder, "pages" if name == "html_extraction" else "documents")
+    assert len(getattr(queries, name)(spark, folder).collect()) == given.count()
