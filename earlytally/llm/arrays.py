@@ -83,5 +83,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each row of numbers as one binary value, which a shuffle moves far more cheaply than an array or single rows."""
+    buffers = [None, pa.py_buffer((values.itemsize * offsets).astype(np.int32)), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def unpacked(rows: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The flat numbers of `packed` rows."""
+    return np.frombuffer(b"".join(rows.to_pylist()), kind)
+
+
 def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))

@@ -90,7 +90,7 @@ def _link_texts(docs: DataFrame, n: int, threshold: float, cell_nodes: int) -> D
         facts = (
             texts.join(sets.select("node", "size"), "node")
             .join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-            .join(tiles.first_of_component(steps, edges, texts), "node", "left")
+            .join(tiles.first_of_component(steps, edges, texts).drop("first"), "node", "left")
         )
         links = "if(size > 0, copies - 1 + coalesce(links, 0), 0) AS links"
         return steps.keep(facts.selectExpr("first.digest", "size", links, "first", "coalesce(leader, first) AS leader"))

@@ -13,10 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earlytally.llm.arrays import look_up, offsets_of, run_starts, slices_by_weight
+from earlytally.llm.arrays import look_up, offsets_of, packed, run_starts, slices_by_weight, unpacked
 from earlytally.llm.batches import text_weights
 from earlytally.llm.steps import Steps
 from earlytally.session import shuffle_partitions
@@ -36,7 +37,7 @@ class Repeats:
 
     def of(self, keys: np.ndarray) -> np.ndarray:
         """Each key's count in the corpus. It is never too low, and it is the same in every block."""
-        return look_up(self.probes, self.counts, _probes(keys, self.shards), default=1)
+        return look_up(self.probes, self.counts, to_probes(keys, self.shards), default=1)
 
 
 def in_blocks(rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -73,14 +74,14 @@ class KeyCounts:
         expected_keys: int,
         totals: Callable[[np.ndarray, np.ndarray], np.ndarray] = exact_totals,
     ):
-        shards = max(4 * shuffle_partitions(blocks.sparkSession), expected_keys // _KEYS_PER_SHARD)
+        shards = shard_count(blocks.sparkSession, expected_keys)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 block_of = batch["block"].to_numpy()
                 bounds = [*np.flatnonzero(run_starts(block_of)), len(batch)]
                 for start, end in zip(bounds, bounds[1:]):
-                    probes, counts = np.unique(_probes(keys_of(batch["text"][start:end]), shards), return_counts=True)
+                    probes, counts = np.unique(to_probes(keys_of(batch["text"][start:end]), shards), return_counts=True)
                     firsts = np.flatnonzero(run_starts(probes >> 32))
                     block = np.full(len(firsts), block_of[start])
                     yield _pack(probes[firsts] >> 32, block, np.append(firsts, len(probes)), probes, counts)
@@ -118,7 +119,12 @@ class KeyCounts:
         return self._blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(visit_block, schema)
 
 
-def _probes(keys: np.ndarray, shards: int) -> np.ndarray:
+def shard_count(spark: SparkSession, expected_keys: int) -> int:
+    """Enough shards that each is small in memory and that hashing spreads them evenly over the tasks."""
+    return max(4 * shuffle_partitions(spark), expected_keys // _KEYS_PER_SHARD)
+
+
+def to_probes(keys: np.ndarray, shards: int) -> np.ndarray:
     """A key's shard in the high half, and in the low half the 32 bits that stand for the key within the shard."""
     return ((keys >> 32) * np.uint64(shards)) >> 32 << 32 | keys & np.uint64(2**32 - 1)
 
@@ -126,15 +132,10 @@ def _probes(keys: np.ndarray, shards: int) -> np.ndarray:
 def _pack(
     shard: np.ndarray, block: np.ndarray, offsets: np.ndarray, probes: np.ndarray, counts: np.ndarray
 ) -> pa.RecordBatch:
-    def packed(values: np.ndarray) -> pa.Array:
-        buffers = [None, pa.py_buffer((4 * offsets).astype(np.int32)), pa.py_buffer(values.astype(np.uint32))]
-        return pa.Array.from_buffers(pa.binary(), len(block), buffers)
-
-    columns = [shard.astype(np.int64), block, packed(probes), packed(np.minimum(counts, 2**32 - 1))]
-    return pa.record_batch(columns, ["shard", "block", "probes", "counts"])
+    numbers = (packed(values.astype(np.uint32), offsets) for values in (probes, np.minimum(counts, 2**32 - 1)))
+    return pa.record_batch([shard.astype(np.int64), block, *numbers], ["shard", "block", "probes", "counts"])
 
 
 def _unpack(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    probes, counts = (messages[name].to_pylist() for name in ("probes", "counts"))
-    sizes = np.array([len(packed) // 4 for packed in probes], np.int64)
-    return sizes, np.frombuffer(b"".join(probes), np.uint32), np.frombuffer(b"".join(counts), np.uint32)
+    sizes = pc.binary_length(messages["probes"]).to_numpy() // 4
+    return sizes, unpacked(messages["probes"], np.uint32), unpacked(messages["counts"], np.uint32)

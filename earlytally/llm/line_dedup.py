@@ -1,7 +1,7 @@
 """Removing lines that repeat across a corpus, exactly or nearly, by MinHash over character shingles.
 
-Equal lines are merged first. Lines that agree on a band of their signatures are then verified by exact Jaccard
-similarity, the verified links are joined into components, and the first line of each component stays.
+Lines that agree on a band of their signatures are verified by exact Jaccard similarity, the verified links are joined
+into components by distributed union-find, and the first line of each component stays.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +17,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earlytally.llm import tiles
-from earlytally.llm.arrays import eight_bytes, mix, owners_of, ranges, text_bytes
+from earlytally.llm.arrays import eight_bytes, mix, packed, run_starts, text_bytes, unpacked
 from earlytally.llm.batches import annotate, text_slices
 from earlytally.llm.columns import Carried
-from earlytally.llm.key_counts import KeyCounts, Repeats, in_blocks
+from earlytally.llm.key_counts import shard_count, to_probes
 from earlytally.llm.steps import Steps
 from earlytally.llm.words import has_words
+from earlytally.operators.components import connected_components
 
 _EMPTY_BIN = np.uint32(2**32 - 1)
+_MULTIPLIERS = mix(np.arange(1, 3)) | np.uint64(1)
+_MESSAGES = "shard bigint, known boolean, probes binary, lines binary"
+# A family of fewer lines than this gets no cells of its own, and is pooled with the lines around it.
+_LEAST_FAMILY = 64
+# A line weighs more than its text in a cell, because verification holds a set entry for each of its characters.
+_SET_BYTES = 10
 
 
 @dataclass(frozen=True)
@@ -55,7 +63,7 @@ class LineSimilarity:
         """The lines that are at least a shingle long, and a row of 64-bit band keys for each of them."""
         weights = mix(np.arange(1, self.bands * self.rows + 1)).reshape(self.bands, self.rows) | np.uint64(1)
         chosen, keys = [], []
-        for part in text_slices(lines):
+        for part in text_slices(lines, 2**17):
             long_enough, signatures = self._signatures(lines[part])
             chosen.append(part.start + long_enough)
             banded = signatures.reshape(-1, self.bands, self.rows).astype(np.uint64)
@@ -68,14 +76,20 @@ class LineSimilarity:
         # For hashing, a character is its last byte, so that a shingle is one number. Verification sees it in full.
         inner = np.flatnonzero(data[1:] & 0xC0 == 0x80)
         characters, offsets = np.delete(data, inner), offsets - np.searchsorted(inner, offsets)
-        counts = np.diff(offsets) - self.shingle + 1
-        long_enough = np.flatnonzero(counts > 0)
-        counts, bins = counts[long_enough], self.bands * self.rows
-
-        hashes = mix(eight_bytes(characters)[ranges(offsets[long_enough], counts)] << 8 * (8 - self.shingle))
-        places = owners_of(counts) * bins + ((hashes >> 32) * np.uint64(bins) >> 32).view(np.int64)
-        least = np.full(len(counts) * bins, _EMPTY_BIN)
-        np.minimum.at(least, places, hashes.astype(np.uint32) >> 1)
+        counts = np.maximum(np.diff(offsets) - self.shingle + 1, 0)
+        long_enough, bins = np.flatnonzero(counts), self.bands * self.rows
+
+        hashes = eight_bytes(characters) * (_MULTIPLIERS[0] << np.uint64(8 * (8 - self.shingle)))
+        hashes ^= hashes >> 32
+        hashes *= _MULTIPLIERS[1]
+        values, choosers = hashes.view(np.uint32)[::2] >> 1, hashes.view(np.uint16)[3::4]
+        # Shingles that run past the end of their line go to a spare row of bins.
+        rows = np.column_stack((np.cumsum(counts > 0) - 1, np.full(len(counts), len(long_enough))))
+        places = np.repeat(bins * rows.ravel(), np.column_stack((counts, np.diff(offsets) - counts)).ravel())
+        places += choosers * np.uint32(bins) >> 16
+        least = np.full((len(long_enough) + 1) * bins, _EMPTY_BIN)
+        np.minimum.at(least, places, values)
+        least = least[:-bins]
 
         # An empty bin borrows from other bins, tried in an order that is the same for every line.
         signatures, empty, attempt = least.copy(), np.flatnonzero(least == _EMPTY_BIN), 0
@@ -94,21 +108,33 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """`docs` with each `text` cut to the lines that come first in their component, and `n_lines`, `n_lines_removed`.
 
-    Lines end at a line feed. The first is the one with the smallest `doc_id`, a null id last, then the smallest line
-    number. Blank lines always stay and are not counted, and a null text stays null. Rows with the same id and text are
-    one document and get the same result; different texts under one id are ordered by their hash. Other columns pass
+    Lines end at a line feed, and equal ones are recognized by a 128-bit fingerprint. The first is the one with the
+    smallest `doc_id`, a null id last, then the smallest line number.
+
+    Blank lines always stay and are not counted, and a null text stays null. Rows with the same id and text are one
+    document and get the same result; different texts under one id are ordered by their hash. Other columns pass
     through, unless they have the name of a result.
     """
     document = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("version"))
     lines = docs.select(document.alias("document"), "text")
     lines = lines.select("document", F.posexplode(F.split("text", "\n")).alias("number", "text"))
-    firsts = lines.where(has_words(F.col("text"))).groupBy("text")
-    firsts = firsts.agg(F.min(F.struct("document", "number")).alias("first"))
+    lines = lines.where(has_words(F.col("text")))
+    lines = lines.select("text", F.xxhash64("text").alias("line"), F.struct("document", "number").alias("first"))
 
     with Steps(docs.sparkSession, "line-dedup") as steps:
-        distinct = steps.store(in_blocks(firsts))
-        leaders = tiles.first_of_component(steps, _links(steps, distinct, similarity, cell_nodes), distinct)
-        staying = distinct.join(leaders, "node", "left").where("leader IS NULL OR leader = first")
+        keyed = steps.store(_shared_keys(lines, similarity))
+        # Only the lines that share a band key with another line take their text any further.
+        wanted = lines.join(keyed.select("line", "anchor"), "line", "left")
+        wanted = wanted.withColumns({"check": F.xxhash64(F.lit(1), "text"), "text": F.when(F.isnotnull("anchor"), F.col("text"))})
+        distinct = wanted.groupBy("line", "check").agg(F.min("first").alias("first"), F.first("text").alias("text"))
+        distinct = steps.store(distinct.drop("check").withColumn("node", F.monotonically_increasing_id()))
+
+        candidates = distinct.where("text IS NOT NULL")
+        families = steps.store(_families(candidates, keyed, similarity))
+        edges = families.where("node != family").selectExpr("node AS a", "family AS b")
+        edges = edges.union(_links_between(steps, families, similarity, cell_nodes))
+        followers = tiles.first_of_component(steps, edges, candidates).where("first != leader")
+        staying = distinct.join(followers, "node", "left_anti")
         kept = steps.keep(staying.groupBy("first.document").agg(F.collect_list("first.number").alias("kept")))
 
     carried = Carried(docs, "doc_id", "text")
@@ -121,48 +147,99 @@ def drop_repeated_lines(
     return carried.restore(rows, {"n_lines": n_lines, "n_lines_removed": n_lines - F.array_size("kept")})
 
 
-def _links(steps: Steps, lines: DataFrame, similarity: LineSimilarity, cell_nodes: int) -> DataFrame:
-    """Verified edges `(a, b)` that connect all alike lines with a common band key."""
+def _shared_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """For each `line` hash that shares band keys with another: those `keys`, and a lower or equal hash as its `anchor`.
 
-    def keys_in_common(block: pa.RecordBatch, repeats: Repeats) -> pa.Table:
-        chosen, keys = similarity.band_keys(block["text"])
-        line, band = np.nonzero(repeats.of(keys.ravel()).reshape(keys.shape) > 1)
-        return pa.table({"key": keys[line, band].view(np.int64), "node": block["node"].take(chosen[line])})
+    Keys travel in packed rows to shards of the key space. A batch sends each key once, with its lowest line. Where it
+    has several lines with a key, these are `known` to share it and go to any shard, so no key can crowd one.
+    """
+    shards = shard_count(lines.sparkSession, lines.count() * similarity.bands)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, once = np.unique(batch["line"].to_numpy(), return_index=True)
+            chosen, keys = similarity.band_keys(batch["text"].take(once))
+            probes, lowest, shared = _group_by_key(to_probes(keys.ravel(), shards), hashes[chosen].repeat(similarity.bands))
+            bounds = np.append(np.flatnonzero(run_starts(probes >> 32)), len(probes))
+            shard = (probes[bounds[:-1]] >> 32).view(np.int64)
+            yield _message(shard, False, packed(probes.astype(np.uint32), bounds), packed(lowest, bounds))
+            whole = np.array([0, shared.shape[1]])
+            yield _message(hashes[:1] % shards, True, packed(shared[0], whole), packed(shared[1:].T.ravel(), 2 * whole))
+
+    def receive(shard: tuple[pa.Scalar], messages: pa.Table) -> pa.Table:
+        known, asked = messages.filter(messages["known"]), messages.filter(~messages["known"].to_numpy())
+        probes = unpacked(asked["probes"], np.uint32) | np.uint64(shard[0].as_py() << 32)
+        here = _group_by_key(probes, unpacked(asked["lines"], np.int64))[2]
+        passed_on = np.vstack((unpacked(known["probes"], np.int64), unpacked(known["lines"], np.int64).reshape(-1, 2).T))
+        return pa.table(list(np.hstack((here, passed_on))), ["key", "line", "lowest"])
+
+    messages = lines.select("line", "text").mapInArrow(send, _MESSAGES)
+    postings = messages.groupBy("shard").applyInArrow(receive, "key bigint, line bigint, lowest bigint")
+    # A line's keys come from as many shards, so aggregating before the shuffle would save nothing.
+    by_line = postings.repartition("line").groupBy("line")
+    return by_line.agg(F.collect_set("key").alias("keys"), F.min("lowest").alias("anchor"))
+
+
+def _message(shard: np.ndarray, known: bool, probes: pa.Array, lines: pa.Array) -> pa.RecordBatch:
+    return pa.record_batch({"shard": shard, "known": pa.repeat(known, len(shard)), "probes": probes, "lines": lines})
+
+
+def _group_by_key(keys: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, the lowest line of each, and the rows key, line and lowest of the keys with different lines."""
+    order = np.argsort(keys)
+    keys, lines = keys[order], lines[order]
+    opens = run_starts(keys)
+    repeated = np.flatnonzero(~(opens & np.append(opens[1:], True)))
+    firsts, group = np.flatnonzero(opens[repeated]), np.cumsum(opens[repeated]) - 1
+    lowest, highest = (extreme.reduceat(lines[repeated], firsts)[group] for extreme in (np.minimum, np.maximum))
+    shared = np.stack((keys[repeated].view(np.int64), lines[repeated], lowest))[:, lowest < highest]
+    lines[repeated] = lowest
+    return keys[opens], lines[opens], shared
+
+
+def _families(candidates: DataFrame, keyed: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each candidate's `family`: its anchor if the two are alike, or else itself.
+
+    This one comparison settles most near copies, however many there are of a line.
+    """
 
     def like_anchor(texts: pa.Array, anchor_texts: pa.Array) -> list[list[bool]]:
+        of_anchor = cache(similarity.shingles)
         pairs = zip(texts.to_pylist(), anchor_texts.to_pylist())
-        return [[line == other or similarity.alike(*map(similarity.shingles, (line, other))) for line, other in pairs]]
+        return [[line == other or similarity.alike(similarity.shingles(line), of_anchor(other)) for line, other in pairs]]
 
-    expected = lines.count() * similarity.bands
-    counts = KeyCounts(steps, lines, lambda texts: similarity.band_keys(texts)[1].ravel(), expected)
-    postings = tiles.shared_postings(steps, steps.store(counts.apply(keys_in_common, "key bigint, node bigint")))
-    keyed = postings.groupBy("node").agg(F.min("lowest").alias("family"), F.collect_list("key").alias("keys"))
-    candidates = steps.store(keyed.join(lines.select("node", "weight", "text"), "node"))
+    # An anchor may be the lowest line of one batch only; its own anchor is the lowest of all.
+    onward = keyed.selectExpr("line AS anchor", "anchor AS line")
+    anchors = onward.join(candidates.selectExpr("line", "node AS anchor_node", "text AS anchor_text"), "line").drop("line")
+    beside_anchor = candidates.select("line", "node", "text").join(keyed, "line").join(anchors, "anchor")
+    compared = annotate(beside_anchor, "text", "alike boolean", like_anchor, "anchor_text")
+    return compared.selectExpr("node", "if(alike, anchor_node, node) AS family", "keys", "text")
 
-    # Most near copies are settled by one comparison with their family's anchor, however large the family.
-    anchor_texts = candidates.selectExpr("node AS family", "text AS anchor_text")
-    beside_anchor = candidates.drop("keys").join(anchor_texts, "family")
-    families = annotate(beside_anchor, "text", "settled boolean", like_anchor, "anchor_text")
-    families = steps.store(families.select("node", "weight", "family", "settled"))
 
-    members = tiles.lay_tiles(steps, postings.selectExpr("*", "0 AS size", "0 AS reach"), families, cell_nodes)
-    members = members.join(candidates.select("node", "keys", "text"), "node")
-    others = tiles.compare_in_tiles(members, lambda *tile: _link_tile(similarity, *tile), ("a", "b"))
-    return families.where("settled AND node != family").selectExpr("node AS a", "family AS b").union(others)
+def _links_between(steps: Steps, lines: DataFrame, similarity: LineSimilarity, cell_nodes: int) -> DataFrame:
+    """Verified edges `(a, b)` that connect all alike `lines` of different families that have a common band key."""
+    postings = lines.select("node", "family", (_SET_BYTES * F.length("text").cast("long")).alias("weight"), "keys")
+    postings = tiles.shared_postings(steps, postings.withColumn("key", F.explode("keys")).drop("keys"), "family")
+    pools = connected_components(postings.selectExpr("family AS a", "lowest AS b").distinct())
+    nodes = postings.select("node", "family", "weight").distinct()
+    large = nodes.groupBy("family").agg((F.count("*") >= min(_LEAST_FAMILY, cell_nodes)).alias("settled"))
+    homes = steps.store(large.join(pools.withColumnRenamed("node", "family"), "family"))
+    placed = nodes.join(homes, "family").selectExpr("node", "weight", "if(settled, family, component) AS family", "settled")
+
+    members = tiles.lay_tiles(steps, postings.selectExpr("key", "node", "0 AS size", "0 AS reach"), steps.store(placed), cell_nodes)
+    return tiles.compare_in_tiles(members.join(lines, "node"), lambda *tile: _link_tile(similarity, *tile), ("a", "b"))
 
 
 def _link_tile(similarity: LineSimilarity, lines: list[dict], border: int | None) -> Iterator[tuple[int, int]]:
     """A spanning forest of the alike lines of a tile that share a band key. Connected lines are not compared again."""
-    component = [{at} for at in range(len(lines))]
-    holders, shingles = defaultdict(set), {}
-
-    def shingles_of(at: int) -> set[str]:
-        if at not in shingles:
-            shingles[at] = similarity.shingles(lines[at]["text"])
-        return shingles[at]
+    families, holders = defaultdict(set), defaultdict(set)
+    for at, line in enumerate(lines):
+        families[line["family"]].add(at)
+    component = [families[line["family"]] for line in lines]
+    shingles_of = cache(lambda at: similarity.shingles(lines[at]["text"]))
 
     for at, line in enumerate(lines):
-        partners = set().union(*(holders[key] for key in line["keys"])) if at >= (border or 0) else set()
+        partners = set().union(*(holders[key] for key in line["keys"])) - component[at] if at >= (border or 0) else set()
         while partners:
             other = partners.pop()
             if similarity.alike(shingles_of(at), shingles_of(other)):

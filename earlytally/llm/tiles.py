@@ -24,9 +24,9 @@ _CELL_BYTES = 4 * 2**20
 _ROWS_PER_BATCH = 10_000
 
 
-def shared_postings(steps: Steps, postings: DataFrame) -> DataFrame:
-    """The stored `(key, node, ...)` rows whose key has two nodes or more, each with the key's `lowest` node."""
-    keys = postings.groupBy("key").agg(F.min("node").alias("lowest"), F.max("node").alias("highest"))
+def shared_postings(steps: Steps, postings: DataFrame, holder: str = "node") -> DataFrame:
+    """The stored rows whose `key` has two different values of `holder` or more, each with the key's `lowest` one."""
+    keys = postings.groupBy("key").agg(F.min(holder).alias("lowest"), F.max(holder).alias("highest"))
     # Both sides of the join are plain tables, which lets adaptive execution split a crowded key.
     return steps.store(postings.join(steps.store(keys.where("lowest < highest").drop("highest")), "key"))
 
@@ -37,7 +37,9 @@ def anchors(shared: DataFrame) -> DataFrame:
 
 
 def lay_tiles(steps: Steps, postings: DataFrame, families: DataFrame, cell_nodes: int = CELL_NODES) -> DataFrame:
-    """The rows `(low, high, cell, node)` that put each node into the tiles of its cell.
+    """The rows `(low, high, cell, node)` that put nodes into the tiles of their cell.
+
+    A cell has 64 *slots*, and only the slots with a key in common go to a tile, so a loose tie between two cells is cheap.
 
     `postings` has `(key, node, size, reach)`: through this key, the node can only match nodes of a `size` up to `reach`.
     `families` has `(node, weight, family, settled)`: nodes of a settled family are known to be connected and are not
@@ -47,17 +49,20 @@ def lay_tiles(steps: Steps, postings: DataFrame, families: DataFrame, cell_nodes
     parts = steps.store(families.groupBy("family", "settled").agg(F.ceil(F.sum(share)).alias("parts")))
     cell = F.xxhash64("family", "settled", F.pmod(F.xxhash64("node"), "parts"))
     kin = F.struct("family", "settled")
-    cells = steps.store(families.join(parts, ["family", "settled"]).select("node", kin.alias("kin"), cell.alias("cell")))
+    slot = F.expr("shiftleft(1L, pmod(hash(node), 64)) AS slot")
+    cells = families.join(parts, ["family", "settled"]).select("node", kin.alias("kin"), cell.alias("cell"), slot)
+    cells = steps.store(cells)
 
-    bounds = F.min("size").alias("size"), F.max("reach").alias("reach")
+    bounds = F.min("size").alias("size"), F.max("reach").alias("reach"), F.bit_or("slot").alias("slots")
     in_cell = steps.store(postings.join(cells, "node").groupBy("key", "kin", "cell").agg(*bounds))
     in_family = steps.store(in_cell.select("key", F.col("kin").alias("other_kin")).distinct())
     other = in_cell.select("key", *(F.col(name).alias(f"other_{name}") for name in ("kin", "cell", "size", "reach")))
     # Going through the families first spares a large settled family the comparison of all its cells with each other.
     to_family = in_cell.join(in_family, "key").where("kin != other_kin OR NOT kin.settled")
     to_cell = to_family.join(other, ["key", "other_kin"]).where("size <= other_reach AND other_size <= reach")
-    sides = to_cell.selectExpr("least(cell, other_cell) AS low", "greatest(cell, other_cell) AS high", "cell")
-    return steps.store(sides.distinct().join(cells, "cell"))
+    tile = F.least("cell", "other_cell").alias("low"), F.greatest("cell", "other_cell").alias("high")
+    sides = to_cell.groupBy(*tile, "cell").agg(F.bit_or("slots").alias("slots"))
+    return sides.join(cells, "cell").where("slots & slot != 0").select("low", "high", "cell", "node")
 
 
 def compare_in_tiles(
@@ -86,7 +91,7 @@ def compare_in_tiles(
 
 
 def first_of_component(steps: Steps, edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """For every `node` of the edges `(a, b)`, the `leader`: the least `first` of the `nodes` connected with it."""
+    """For every `node` of the edges `(a, b)`: its `first` in `nodes`, and the least in its component as `leader`."""
     labelled = steps.store(connected_components(edges).join(nodes.select("node", "first"), "node"))
     leaders = steps.store(labelled.groupBy("component").agg(F.min("first").alias("leader")))
-    return labelled.join(leaders, "component").select("node", "leader")
+    return labelled.join(leaders, "component").select("node", "first", "leader")

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from earlytally.llm.arrays import eight_bytes, list_array, mix, offsets_of, ranges, text_bytes
 
@@ -20,7 +21,7 @@ _LOW_BYTES = np.array([2 ** (8 * size) - 1 for size in range(9)], np.uint64)
 
 def has_words(text: Column) -> Column:
     """False for a text that is null, empty or only ASCII white space."""
-    return text.isNotNull() & text.rlike(r"[^\x20\x09-\x0D]")
+    return text.isNotNull() & (F.ltrim(text, F.lit(WHITE_SPACE.decode())) != "")
 
 
 class Words:
