@@ -12,10 +12,6 @@ from earlytally.session import shuffle_partitions
 # Rows per key are estimated from a sample of this rate, and a key with fewer than these is never crowded.
 _SAMPLE_RATE = 0.002
 _FEWEST_CROWDED_ROWS = 20_000
-# Only the largest keys are spread. Any other holds at most a thousandth of the table and is joined as it is.
-_MOST_CROWDED_KEYS = 1_000
-# A table below this size is no burden for one task, whatever its keys.
-_SMALL_TABLE_BYTES = 4 * 2**20
 _LEAST_SALTS = 64
 
 
@@ -24,15 +20,13 @@ def crowded_keys(rows: DataFrame, key: str) -> list:
 
     The sample only decides how a join is laid out. A key that it misses is still joined in full.
     """
-    if _estimated_bytes(rows) < _SMALL_TABLE_BYTES:
-        return []
+    partitions = shuffle_partitions(rows.sparkSession)
     sample = rows.select(key).sample(_SAMPLE_RATE, seed=0)
     frequent = sample.groupBy(key).count().where(F.col("count") >= _FEWEST_CROWDED_ROWS * _SAMPLE_RATE)
-    largest = frequent.orderBy(F.desc("count")).take(_MOST_CROWDED_KEYS)
-    if not largest:
-        return []
-    per_partition = sample.count() / shuffle_partitions(rows.sparkSession)
-    return [value for value, count in largest if count >= per_partition / 2]
+    # No more keys than this can each fill half a partition, so all that do are among them.
+    largest = frequent.orderBy(F.desc("count")).take(2 * partitions)
+    half_a_partition = sample.count() / partitions / 2 if largest else 0
+    return [value for value, count in largest if count >= half_a_partition]
 
 
 def spread_left_join(
@@ -82,7 +76,3 @@ def _one_salt(rows: DataFrame, crowded: Column, salts: int) -> Column:
 
 def _every_salt(crowded: Column, salts: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.when(crowded, salts - 1).otherwise(0)))
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

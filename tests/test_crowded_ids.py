@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from earlytally import Season
 from earlytally.cli import JOBS
-from earlytally.operators import joins
 from earlytally.plans.statements import statement
 from tests.made_up import dirty_tables
 from tests.support import assert_matches_sql, rows_of, sql_rows, write_tables
@@ -22,11 +21,6 @@ def crowded(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("crowded"), **tables)
 
 
-@pytest.fixture(autouse=True)
-def look_for_crowded_keys_in_small_files(monkeypatch):
-    monkeypatch.setattr(joins, "_SMALL_TABLE_BYTES", 0)
-
-
 def test_the_id_is_found(spark, crowded):
     assert Season(spark, crowded).crowded_voter_ids == [CROWDED_ID]
 
