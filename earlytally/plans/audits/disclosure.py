@@ -1,16 +1,16 @@
 """Whether the cells that the district report hides stay hidden once its totals are published."""
 
-from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earlytally.config import SETTINGS, ReportSettings
+from earlytally.functions.text import relabel
 from earlytally.operators import geography
-from earlytally.operators.blocks import two_edge_connected_blocks
 from earlytally.operators.counting import stack
 from earlytally.operators.joins import join_null_safe
+from earlytally.operators.suppression import Figure, complements
 from earlytally.plans.season import Data, Season
 from earlytally.workspace import materialize
 
@@ -24,6 +24,8 @@ _LEVELS = {
 _FIGURE = ("level", "CD", "CountyName", "PrecinctName")
 # The two sums that give the state total. A cell without a county or a district enters them directly.
 _ALL_COUNTIES, _ALL_DISTRICTS = "all counties", "all districts"
+# What hiding a figure costs. A cell takes a precinct row with it; a total is one figure, but worth more to readers.
+_COSTS = {"district_county": 2, "county": 5, "district": 9, "state": 100}
 
 
 def suppression_leak_audit(spark: SparkSession, data: Data, settings: ReportSettings = SETTINGS) -> DataFrame:
@@ -53,10 +55,13 @@ def complementary_suppression(spark: SparkSession, data: Data, settings: ReportS
     """Every figure of the geographic reports, and which further ones to hide so that no hidden cell can be worked out.
 
     `suppression` is 'primary' for the cells that the district report leaves out, 'complementary' for what has to go
-    with them, and null for what may be published. No sums and differences of the latter give a hidden cell's count,
-    and at most one figure more is hidden than in the best possible choice.
+    with them, and null for what may be published. The reader is taken to know which precinct rows have ballots, hence
+    at least one, and which hidden cells are under the threshold. For every primary cell, at least two counts then fit
+    all that is published, and that stops being so if any one of the further cells or totals is published.
 
-    A hidden cell is the sum of its precinct rows, so the smallest of those goes. What remains are the totals above it.
+    A hidden cell is the sum of its precinct rows, so one of those goes with it: the smallest that could hold less.
+    Precinct rows stay distributed. Cells and totals, of which there are as many as in the district document, are chosen
+    in one place.
     """
     figures = materialize(
         geography.by_level(Season.of(spark, data).precincts(), _LEVELS)
@@ -67,16 +72,21 @@ def complementary_suppression(spark: SparkSession, data: Data, settings: ReportS
         .where("level != 'district_county' OR ballots > 0")
         .select(*_FIGURE, "ballots", "hidden")
     )
-    cells = figures.where("hidden")
-    precinct_rows = (
-        join_null_safe(figures.where("level = 'precinct' AND ballots > 0"), cells, geography.CELL_KEYS, "left_semi")
-        .groupBy("level", *geography.CELL_KEYS)
-        .agg(F.min(F.struct("ballots", "PrecinctName"))["PrecinctName"].alias("PrecinctName"))
+    in_cells = figures.where("level = 'precinct' AND ballots > 0").groupBy(*geography.CELL_KEYS).agg(
+        F.lit("district_county").alias("level"),
+        F.count("*").alias("least"),
+        F.min(F.struct(F.col("ballots") == 1, "ballots", "PrecinctName"))["PrecinctName"].alias("companion"),
     )
-    cells_and_totals = figures.where("hidden OR level IN ('county', 'district', 'state')")
-    edges = materialize(_as_edges(cells_and_totals).hint("rebalance"))
-    totals = _totals_to_hide(edges.where("hidden"), edges.where("NOT hidden"))
-    further = stack([precinct_rows, totals.select(*_FIGURE)]).withColumn("further", F.lit("complementary"))
+    cells_and_totals = join_null_safe(figures.where("level != 'precinct'"), in_cells, _FIGURE[:3], "left")
+    edges = cells_and_totals.select(*_FIGURE[:3], "companion", _as_figure(settings).alias("figure"))
+    listed = edges.orderBy(*_FIGURE[:3]).collect()
+    chosen = complements([Figure(*edge.figure) for edge in listed])
+    hidden = spark.createDataFrame([edge for at, edge in enumerate(listed) if at in chosen or edge.figure.primary], edges.schema)
+
+    companions = hidden.where("level = 'district_county'").selectExpr(
+        "'precinct' AS level", *geography.CELL_KEYS, "companion AS PrecinctName"
+    )
+    further = stack([companions, hidden.select(*_FIGURE[:3])]).withColumn("further", F.lit("complementary"))
     marked = join_null_safe(figures, further, _FIGURE, "left")
     return marked.selectExpr(*_FIGURE, "ballots", "IF(hidden, 'primary', further) AS suppression")
 
@@ -85,50 +95,17 @@ def _is_hidden(settings: ReportSettings) -> Column:
     return (geography.ballots_in_play() > 0) & ~geography.is_published_cell(settings.min_ballots)
 
 
-def _as_edges(figures: DataFrame) -> DataFrame:
-    """Every cell and total is part of exactly two sums. With the sums as nodes, it is an `edge` from `a` to `b`."""
+def _as_figure(settings: ReportSettings) -> Column:
+    """A cell or total as a `Figure`. Ballots flow from the state to its counties, on to their districts and back."""
+    level, ballots, hidden = F.col("level"), F.col("ballots"), F.col("hidden")
     county = F.coalesce(F.concat(F.lit("county "), "CountyName"), F.lit(_ALL_COUNTIES))
     district = F.coalesce(F.concat(F.lit("district "), "CD"), F.lit(_ALL_DISTRICTS))
-    ends = {
-        "a": F.when(F.col("level") == "district", _ALL_DISTRICTS).otherwise(county),
-        "b": F.when(F.col("level") == "county", _ALL_COUNTIES).otherwise(district),
-    }
-    return figures.withColumns({"edge": F.to_json(F.struct(*_FIGURE)), **ends})
-
-
-def _totals_to_hide(cells: DataFrame, totals: DataFrame) -> DataFrame:
-    """The totals that put every hidden cell on a cycle of hidden figures.
-
-    Around such a cycle a count can be shifted without changing anything published, and only then is it safe (Gusfield,
-    "A graph theoretic approach to statistical data security", 1988). A block that hangs on one bridge needs another
-    hidden figure in any solution, and gets its smallest total. After that, bridges can only lie between the two sums
-    that give the state total, and one more total closes them all.
-    """
-    blocks = two_edge_connected_blocks(cells)
-    bridge_ends = _across(cells, blocks).selectExpr("explode(array(block_a, block_b)) AS block")
-    dangling = bridge_ends.groupBy("block").count().where("count = 1").join(_state_blocks(blocks), "block", "left_anti")
-    own_totals = totals.where("level != 'state'").withColumn("node", F.expr("IF(level = 'county', a, b)"))
-    chosen = materialize(_smallest(own_totals.join(blocks, "node").join(dangling, "block"), per=["block"]))
-
-    blocks = two_edge_connected_blocks(stack([cells, chosen]))
-    if _across(cells, blocks).isEmpty():
-        return chosen
-    at_either_end = blocks.join(_state_blocks(blocks), "block", "left_semi")
-    return stack([chosen, _smallest(_across(totals, at_either_end))])
-
-
-def _smallest(totals: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """The total with the fewest ballots in each group. The state's is the last resort."""
-    smallest = F.min_by(F.struct(*_FIGURE, "edge", "a", "b"), F.struct(F.col("level") == "state", "ballots", "edge"))
-    return totals.groupBy(*per).agg(smallest.alias("total")).select("total.*")
-
-
-def _state_blocks(blocks: DataFrame) -> DataFrame:
-    return blocks.where(F.col("node").isin(_ALL_COUNTIES, _ALL_DISTRICTS))
-
-
-def _across(edges: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The edges that lead from one of `blocks` to another."""
-    for end in ("a", "b"):
-        edges = edges.join(blocks.selectExpr(f"node AS {end}", f"block AS block_{end}"), end)
-    return edges.where("block_a != block_b")
+    source = F.when(level == "county", _ALL_COUNTIES).when(level == "district_county", county).otherwise(district)
+    target = F.when(level == "district", _ALL_DISTRICTS).when(level == "district_county", district).otherwise(county)
+
+    can_fall = (level != "district_county") | (ballots > F.col("least")) & (hidden | (ballots > settings.min_ballots))
+    # A small cell of as many one-ballot rows as the threshold allows can only pass for a larger, complementary one.
+    at_threshold = hidden & F.isnotnull("CD") & F.isnotnull("CountyName") & (ballots == settings.min_ballots - 1)
+    cost = relabel("level", _COSTS) + ballots / (ballots + 1_000)
+    fields = (source, target, ~(at_threshold & can_fall), can_fall, cost, hidden)
+    return F.struct(*(field.alias(name) for name, field in zip(Figure._fields, fields)))

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, count
+from itertools import count, product
 
 import numpy as np
 import pytest
@@ -90,24 +90,65 @@ def test_a_chain_of_hidden_cells_unravels_from_its_ends_and_a_square_does_not(sp
     assert {(row.CD, row.CountyName): row.exposed_round for row in leaks.collect()} == chain | square
 
 
-def derivable(figures: list, hidden: set) -> list:
-    """The primary cells that a reader who knows which rows have ballots can combine from the published figures."""
-    unknowns = [row for row in hidden if row.level == "precinct" and row.ballots]
-
-    def terms(figure) -> list[float]:
-        return [float(all(row[key] == figure[key] for key in LEVEL_KEYS[figure.level])) for row in unknowns]
-
-    known = np.array([terms(figure) for figure in figures if figure not in hidden] + [[0.0] * len(unknowns)])
-    onto_known = np.linalg.pinv(known, 1e-9) @ known
-    cells = [figure for figure in figures if figure.suppression == "primary"]
-    return [cell for cell in cells if np.allclose(onto_known @ terms(cell), terms(cell))]
-
-
-def test_complementary_suppression_leaves_nothing_derivable(spark, tables):
+def within(row, figure) -> bool:
+    return all(row[key] == figure[key] for key in LEVEL_KEYS[figure.level])
+
+
+class Reader:
+    """Knows the published figures, that a precinct row with ballots has at least one, and which cells are small."""
+
+    def __init__(self, figures: list, hidden: set):
+        self.figures = figures
+        self.unknowns = [row for row in figures if row in hidden and row.level == "precinct"]
+        self.terms = np.array([[within(row, figure) for row in self.unknowns] for figure in figures], float)
+        self.fixed = np.array([figure not in hidden for figure in figures])
+        self.true = np.array([figure.ballots for figure in figures])
+        self.sized = np.array([figure.level == "district_county" and None not in figure[1:3] for figure in figures])
+
+    def fitting(self, shifts: np.ndarray) -> np.ndarray:
+        """All figures under those shifts of the hidden precinct rows that agree with everything known."""
+        shifted = self.true + shifts @ self.terms.T
+        agrees = (shifted == self.true)[:, self.fixed].all(axis=1) & (shifted >= np.minimum(self.true, 1)).all(axis=1)
+        return shifted[agrees & ((shifted < 10) == (self.true < 10))[:, self.sized].all(axis=1)]
+
+    def pinned(self, shifts: np.ndarray) -> list:
+        """The primary cells whose least and greatest value under these shifts are the same."""
+        possible = np.vstack((self.true, self.fitting(shifts)))
+        return [figure for figure, spread in zip(self.figures, np.ptp(possible, axis=0)) if figure.suppression == "primary" and not spread]
+
+
+def shifts_around_cycles(reader: Reader) -> np.ndarray:
+    """Proposals for the reader to check: one ballot more or less in a row, made up for along a chain of hidden figures."""
+    moves = defaultdict(list)
+    for figure in (figure for figure in reader.figures if figure.suppression and figure.level != "precinct"):
+        county, district = ("county", figure.CountyName), ("district", figure.CD)
+        ends = {"county": (("county", None), county), "district": (district, ("district", None)), "state": (district, county)}
+        start, end = ends.get(figure.level, (county, district))
+        shift = np.array([figure.level == "district_county" and within(row, figure) for row in reader.unknowns], float)
+        bounded = figure.level == "district_county" and None not in figure[1:3]
+        if not (bounded and figure.ballots == 9):
+            moves[start].append((end, shift, figure))
+        if not (bounded and figure.ballots == 10) and shift @ [row.ballots for row in reader.unknowns] != 1:
+            moves[end].append((start, -shift, figure))
+
+    found = [np.zeros(len(reader.unknowns))]
+    for start, (end, shift, figure) in [(start, move) for start, own in moves.items() for move in own]:
+        reached, queue = {end: shift}, [end]
+        for node in queue:
+            for neighbor, step, other in moves[node]:
+                if other is not figure and neighbor not in reached:
+                    reached[neighbor] = reached[node] + step
+                    queue.append(neighbor)
+        found.append(reached.get(start, found[0]))
+    return np.array(found)
+
+
+def test_complementary_suppression_leaves_no_cell_pinned(spark, tables):
     figures = complementary_suppression(spark, tables).collect()
     primary = {(row.CD, row.CountyName): row.ballots for row in figures if row.suppression == "primary"}
     assert primary == hidden_cells(tables)
-    assert derivable(figures, {row for row in figures if row.suppression}) == []
+    reader = Reader(figures, {row for row in figures if row.suppression})
+    assert reader.pinned(shifts_around_cycles(reader)) == []
 
 
 def random_cells(seed: int) -> dict[tuple, int]:
@@ -118,6 +159,8 @@ def random_cells(seed: int) -> dict[tuple, int]:
 SMALL_TABLES = {
     "one cell": {("1", "a"): 3},
     "one district": {("1", "a"): 3, ("1", "b"): 20},
+    "a county of one-ballot cells": {("1", "a"): 1, ("2", "a"): 1, ("3", "a"): 30, **{(cd, "b"): 20 for cd in "123"}},
+    "cells at the threshold": {("1", "a"): 9, ("2", "a"): 9, ("1", "b"): 10, ("2", "b"): 10},
     "only unknown places": {(None, None): 3, ("1", "a"): 20},
     "two squares and a bridge": dict.fromkeys([*zip("1122", "abab"), *zip("3344", "cdcd"), ("2", "c")], 2),
     **{f"random {seed}": random_cells(seed) for seed in range(2)},
@@ -125,13 +168,15 @@ SMALL_TABLES = {
 
 
 @pytest.mark.parametrize("name", SMALL_TABLES)
-def test_complementary_suppression_is_within_one_of_the_fewest_totals(spark, tmp_path, name):
+def test_complementary_suppression_hides_enough_and_nothing_needless(spark, tmp_path, name):
     figures = complementary_suppression(spark, tables_with_cells(tmp_path, SMALL_TABLES[name])).collect()
-    hidden = {row for row in figures if row.suppression}
-    assert derivable(figures, hidden) == []
 
-    totals = {row for row in figures if row.level in ("state", "district", "county")}
-    assert len(hidden - totals) == 2 * sum(row.suppression == "primary" for row in figures)
-    if len(hidden & totals) >= 2:
-        fewer = combinations(totals, len(hidden & totals) - 2)
-        assert all(derivable(figures, hidden - totals | set(choice)) for choice in fewer)
+    def pinned(hidden: set) -> list:
+        reader = Reader(figures, hidden)
+        return reader.pinned(np.array(list(product((-1, 0, 1), repeat=len(reader.unknowns)))))
+
+    hidden = {row for row in figures if row.suppression}
+    assert pinned(hidden) == []
+    assert all(pinned(hidden - {row}) for row in hidden if row.suppression == "complementary")
+    if name == "a county of one-ballot cells":
+        assert {row.level for row in hidden} == {"precinct", "district_county"}

@@ -6,7 +6,6 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from earlytally.operators.blocks import two_edge_connected_blocks
 from earlytally.operators.components import connected_components
 from earlytally.operators.counting import fill_gaps
 from earlytally.operators.joins import crowded_keys, spread_left_join
@@ -38,6 +37,11 @@ def test_crowded_keys_are_found(spark, lopsided):
     assert crowded_keys(spark.range(9_000_000).selectExpr("IF(id % 100 = 0, 7, id) AS key"), "key") == []
 
 
+def test_every_crowded_key_is_found_however_many_there_are(spark):
+    with spark_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        assert len(crowded_keys(spark.range(66_000_000).selectExpr("id % 1100 AS key"), "key")) == 1100
+
+
 @pytest.mark.parametrize("crowded_left", [[], [7, 8, None]])
 def test_a_spread_join_gives_the_rows_of_the_plain_join(spark, lopsided, crowded_left):
     left = spark.createDataFrame(list(zip([7, 7, 8, 8, -1, None], "abccde")), "key bigint, name string")
@@ -89,19 +93,6 @@ def test_connected_components_over_many_passes(spark):
         assert groups(connected_components(path, edges_per_chunk=1)) == {frozenset(range(3001))}
 
 
-def test_two_edge_connected_blocks(spark):
-    rng = random.Random(8)
-    edges = [tuple(f"node {node}" for node in rng.sample(range(40), 2)) for _ in range(45)]
-    edges += [("twin", "other twin")] * 2
-    loops = [(node, node) for edge in edges for node in edge]
-    whole = components_of(edges)
-    without = [edges[:place] + edges[place + 1 :] + loops for place in range(len(edges))]
-    on_cycles = [edge for edge, others in zip(edges, without) if components_of(others) == whole]
-    named = [(f"edge {place}", *edge) for place, edge in enumerate(edges)]
-    table = spark.createDataFrame(named, "edge string, a string, b string")
-    assert groups(two_edge_connected_blocks(table)) == components_of(on_cycles + loops)
-
-
 @pytest.mark.parametrize("max_distance", [0, 2, 3])
 def test_nearest_names(spark, max_distance):
     rng = random.Random(13)
