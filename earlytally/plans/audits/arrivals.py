@@ -1,5 +1,7 @@
 """What to look at before new data reach the reports: each morning's load, and pending voter-file changes."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,17 +12,22 @@ from earlytally.plans.season import Data, Season
 from earlytally.sources.schemas import BALLOT_RECORD
 
 
-def load_health(spark: SparkSession, data: Data, least_share: float = 0.5) -> DataFrame:
+def load_health(spark: SparkSession, data: Data, least_share: float = 0.5, as_of: date | None = None) -> DataFrame:
     """Each morning's load: its rows, how many were new, and whether far fewer offices reported than a week before.
 
     A row is new the first time that its record is loaded, so a file sent again shows as a large load with nothing new.
     Offices keep a weekly rhythm, which is why a morning is compared with the same weekday. It is `suspect` if fewer
     than `least_share` of as many offices reported anything new.
+
+    Every morning from the first load on gets a row, through the last load or `as_of`, even if nothing came at all.
     """
     ballots = Season.of(spark, data).table("ballots").withColumn("load_date", load_date())
     first_loads = ballots.groupBy(*BALLOT_RECORD).agg(F.min("load_date").alias("load_date"))
+    loads = ballots.groupBy("load_date").agg(F.count("*").alias("ledger_rows"))
+    mornings = F.sequence(F.min("load_date"), F.greatest(F.max("load_date"), F.lit(as_of)))
     counts = [
-        ballots.groupBy("load_date").agg(F.count("*").alias("ledger_rows")),
+        loads,
+        loads.select(F.explode(mornings).alias("load_date")),
         first_loads.groupBy("load_date").agg(
             F.count("*").alias("new_rows"), F.count_distinct("locality_name").alias("offices")
         ),
