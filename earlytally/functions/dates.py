@@ -14,6 +14,16 @@ def load_date() -> Column:
     return F.to_date("loaded_ts")
 
 
+def local_time(text: str | None) -> Column:
+    """A time without a zone as a literal, which a scan can filter by."""
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def loaded_since(stamp: str | None) -> Column:
+    """The loads from `stamp` on, or all without one. A stamp covers a whole morning, which may not have been complete."""
+    return F.lit(True) if stamp is None else F.col("loaded_ts") >= local_time(stamp)
+
+
 def clamp_date(day: Column, earliest: Column | date) -> Column:
     """Move days before `earliest` onto it. Unlike `greatest`, this keeps a missing day missing."""
     return F.when(day < earliest, earliest).otherwise(day)

@@ -23,6 +23,12 @@ def sums(measures: Iterable[str]) -> list[Column]:
     return [F.expr(f"coalesce(sum({name}), 0L) AS {name}") for name in measures]
 
 
+def checksum(columns: Sequence[str]) -> Column:
+    """An aggregate that changes with any row's `columns` or its number of copies, but not with the order of the rows."""
+    # Hashes skip nulls, so where those are goes in as well.
+    return F.sum(F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28, 0)")).cast("string")
+
+
 def running_totals(series: DataFrame, order: str, totals: Mapping[str, str], within: Sequence[str] = ()) -> DataFrame:
     """Add a cumulative column for each entry of `totals`, which maps its name to the measure that it sums.
 

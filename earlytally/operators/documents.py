@@ -14,6 +14,9 @@ from earlytally.config import Cycle, ReportSettings
 from earlytally.operators.cohorts import COHORTS, RACE_COLUMNS, STATEWIDE
 from earlytally.operators.counting import stack
 
+# Only the same-day cycle has these. Every other field is published even when it is null.
+SAME_DAY_FIELDS = ("through", "days_out")
+
 
 def as_records(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row with an array of records for every named table, each in the order of its leading columns."""

@@ -44,8 +44,3 @@ def attach_places(matched: DataFrame, locality_map: DataFrame, codes: Codes = CO
     }
     placed = matched.join(offices, "locality_name", "left").withColumns(settled)
     return placed.drop("file_county", "file_precinct", "office_county")
-
-
-def records_of(voters: DataFrame, few: DataFrame) -> DataFrame:
-    """The records of the voters in `few`. While those ids can be broadcast, the voter file is not shuffled."""
-    return voters.join(few.select("voter_id"), "voter_id", "left_semi")

@@ -9,11 +9,12 @@ from earlytally.config import DEFAULT_AS_OF, SETTINGS, ReportSettings
 from earlytally.functions.ballots import is_live, is_outstanding
 from earlytally.functions.dates import load_date, receipt_date
 from earlytally.operators import geography
-from earlytally.operators.best_ballot import best_ballot_among
+from earlytally.operators.best_ballot import DETAILS, best_ballot_among
 from earlytally.operators.counting import one_row_each, stack, sums
+from earlytally.operators.enrichment import VOTER_PLACE, attach_places
 from earlytally.operators.trend import series_day
 from earlytally.plans.season import Data, Season
-from earlytally.workspace import materialize
+from earlytally.workspace import cached, materialize
 
 FATES = ("no_election", "other_election", "not_live", "superseded", "returned", "outstanding", "neither")
 
@@ -43,9 +44,15 @@ def report_reconciliation(
     Gaps are normal: rollups drop unknown places and small cells, the daily series stops yesterday, and methods count
     undated ballots too. A gap that suddenly grows points to a fault in the sources.
     """
-    season = Season.of(spark, data, "voters", "locality_map", "election_cycles")
+    season = Season.of(spark, data)
+    season.open_for_matching("locality_map", "election_cycles")
     counted_on = series_day(receipt_date(), season.cycle.cycle_start, as_of)
-    precincts = materialize(season.precincts())
+    with cached(season.match(season.best_ballots(*DETAILS), VOTER_PLACE)) as matched:
+        enriched = attach_places(matched, season.table("locality_map"), season.codes)
+        precincts = materialize(geography.by_precinct(geography.ballot_counts(enriched)))
+        # The daily series and the cohort know nothing of the locality map, so they are counted from before that join.
+        returns = matched.where("returned")
+        unmapped = materialize(returns.agg(F.count(counted_on).alias("daily"), F.count("*").alias("cohort")))
     summary = geography.statewide(precincts)
     tables = {
         "precincts": precincts,
@@ -53,9 +60,6 @@ def report_reconciliation(
         "districts": geography.by_district(precincts, settings.targets),
         "district_counties": geography.by_district_county(precincts, settings.min_ballots),
     }
-    # The daily series and the cohort know nothing of the locality map, so they are counted from before that join.
-    returns = season.match(season.best_ballots().where("returned"))
-    unmapped = returns.agg(F.count(counted_on).alias("daily"), F.count("*").alias("cohort"))
     totals = [
         *(table.agg(F.lit(name), *sums(["VotedCount"])) for name, table in tables.items()),
         summary.selectExpr("'methods'", "InPersonCount + MailCount"),

@@ -1,20 +1,23 @@
 """Keeping stored tables current from new rows instead of recomputing them."""
 
+import json
 from datetime import date
+from functools import cached_property
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlytally.config import DEFAULT_AS_OF
-from earlytally.functions.dates import load_date
+from earlytally.functions.dates import loaded_since, local_time
 from earlytally.operators import geography, voter_changes
-from earlytally.operators.counting import stack
-from earlytally.operators.elections import for_election
+from earlytally.operators.counting import checksum, stack
+from earlytally.operators.elections import active_election, for_election
 from earlytally.plans.season import Data, Season
-from earlytally.sinks.ballot_tables import BestBallotTable
-from earlytally.sinks.batch_tables import KeyedTable, TotalsTable
-from earlytally.sinks.outputs import write_table
+from earlytally.sinks import files
+from earlytally.sinks.ballot_tables import BestBallotTable, StoredVoters
+from earlytally.sinks.batch_tables import BatchTable, KeyedTable, TotalsTable
+from earlytally.sinks.outputs import merge_table, write_table
 from earlytally.workspace import output_folder, stored_copy
 
 
@@ -32,38 +35,52 @@ def best_ballot_upsert(spark: SparkSession, data: Data, out_dir: str | None = No
 class StoredPrecinctReport:
     """An election's precinct table, updated from new ledger rows without reading the earlier ones again.
 
-    A replaced ballot is taken back from where today's voter file and locality map put it. When either of them changes,
-    start a new report. Each election has its own, so a change of the active election starts one by itself.
+    A replaced ballot is taken back by the stored voter records that it was counted with. When the voter file or the
+    locality map has changed, the table is counted anew from the stored ballots. Each election has a report of its own.
     """
 
     def __init__(self, season: Season, folder: str):
         self.season = season
-        folder = f"{folder}/election-{sha256(str(season.election).encode()).hexdigest()}"
-        self.best = BestBallotTable(season.spark, f"{folder}/best_ballots", season.codes)
-        self.totals = TotalsTable(season.spark, f"{folder}/precincts", geography.PRECINCT_KEYS, geography.MEASURES)
+        self.folder = f"{folder}/election-{_digest(season.election)}"
+        self.best = BestBallotTable(season.spark, f"{self.folder}/best_ballots", season.codes)
+        self._note = f"{self.folder}/_progress.json"
+        found = files.exists(season.spark, self._note)
+        self._progress = json.loads(files.read_text(season.spark, self._note)) if found else {}
 
-    def apply(self, ledger_rows: DataFrame) -> int:
-        """Apply new ledger rows and return the number of the batch. This also finishes an update that was stopped."""
+    def exists(self) -> bool:
+        return bool(self._progress)
+
+    def unseen(self, ledger: DataFrame) -> DataFrame:
+        """The loads from the last applied one on. Applying a row again does no harm."""
+        return ledger.where(loaded_since(self._progress.get("last_load")))
+
+    def apply(self, ledger_rows: DataFrame) -> None:
+        """Apply new ledger rows. This also finishes an update that was stopped."""
         batch = self.best.merge(for_election(ledger_rows, self.season.election))
-        changes = self.season.enrich(self.best.changes(after=self.totals.versions.last_batch()), few=True)
-        self.totals.add(geography.ballot_counts(changes, keep=["sign"]), batch)
-        return batch
+        totals = self._totals(self._basis)
+        voters = StoredVoters(self.season.table("voters"), f"{self.folder}/basis-{self._basis}/voters")
+        changes = self.best.changes(after=totals.versions.last_batch())
+        totals.add(geography.ballot_counts(self.season.enrich(changes, voters.records_of(changes)), keep=["sign"]), batch)
+
+        latest = F.greatest(F.max("last_loaded_ts"), local_time(self._progress.get("last_load")))
+        last_load = self.best.stored.changes.read([batch]).agg(latest.cast("string")).first()[0]
+        self._progress = {"basis": self._basis, "batch": batch, "last_load": last_load}
+        files.write_text(self.season.spark, self._note, json.dumps(self._progress))
 
     def current(self) -> DataFrame:
-        return self.totals.current().drop("rows")
-
-    def differences(self, since: int) -> DataFrame:
-        """The rows that were added, removed or changed after batch `since`, with their counts then and now."""
-        sides = {"before": self.totals.current(before=since + 1), "after": self.totals.current()}
-        counts = F.struct(*geography.MEASURES)
-        rows = stack(table.select(*geography.PRECINCT_KEYS, counts.alias(side)) for side, table in sides.items())
-        compared = rows.groupBy(*geography.PRECINCT_KEYS).agg(*(F.max(side).alias(side) for side in sides))
-        return compared.where("before IS DISTINCT FROM after").selectExpr(
-            *geography.PRECINCT_KEYS,
-            "CASE WHEN before IS NULL THEN 'added' WHEN after IS NULL THEN 'removed' ELSE 'changed' END AS change",
-            *(f"coalesce({side}.VotedCount, 0) AS voted_{side}" for side in sides),
-            *(f"coalesce({side}.OutCount, 0) AS out_{side}" for side in sides),
-        )
+        """The table as of the last finished update. It stays readable after later ones."""
+        return self._totals(self._progress["basis"]).current(before=self._progress["batch"] + 1).drop("rows")
+
+    def _totals(self, basis: str) -> TotalsTable:
+        folder = f"{self.folder}/basis-{basis}/precincts"
+        return TotalsTable(self.season.spark, folder, geography.PRECINCT_KEYS, geography.MEASURES)
+
+    @cached_property
+    def _basis(self) -> str:
+        """A digest of all that decides where a ballot is counted."""
+        tables = self.season.table("voters").drop("district_code", "race_name"), self.season.table("locality_map")
+        checksums = stack(table.agg(checksum(table.columns).alias("checksum")) for table in tables)
+        return _digest(([row.checksum for row in checksums.collect()], self.season.codes))
 
 
 def incremental_precinct_refresh(
@@ -71,28 +88,61 @@ def incremental_precinct_refresh(
 ) -> DataFrame:
     """Apply the loads that the stored precinct report has not seen, and list the rows that this changed.
 
-    If `out_dir` holds no report yet, one is first made from the loads before `as_of`.
+    If `out_dir` holds no report yet, one is first made from the loads before `as_of`. A changed voter file is applied
+    too.
     """
-    season = Season.of(spark, data, "voters", "locality_map")
-    report = StoredPrecinctReport(season, output_folder(spark, out_dir, "precincts"))
-    before = report.totals.versions.last_batch()
-    if before is None:
-        before = report.apply(season.ledger().where(load_date() < as_of))
-    report.apply(report.best.later_loads(season.ledger()))
-    return report.differences(since=before)
+    season, out_dir = Season.of(spark, data), output_folder(spark, out_dir, "precincts")
+    if season.named_election is None:
+        season = season.for_election(_follow_active_election(season.table("ballots"), f"{out_dir}/elections"))
+    report = StoredPrecinctReport(season, out_dir)
+    if not report.exists():
+        report.apply(season.ledger().where(F.col("loaded_ts") < local_time(as_of.isoformat())))
+    before = report.current()
+    report.apply(report.unseen(season.ledger()))
+    return _differences(before=before, after=report.current())
+
+
+def _follow_active_election(ballots: DataFrame, folder: str) -> str | None:
+    """The active election, from each election's stored latest receipt and the loads since."""
+    activity = BatchTable(ballots.sparkSession, folder)
+    batch = activity.next_batch()
+    stored = [activity.read([batch - 1])] if batch else []
+    last_load = stored[0].selectExpr("string(max(loaded_ts))").first()[0] if stored else None
+    latest = (F.max(time).alias(time) for time in ("receipt_ts", "loaded_ts"))
+    activity.write(stack([ballots.where(loaded_since(last_load)), *stored]).groupBy("election_name").agg(*latest), batch)
+    return active_election(activity.read([batch]))
+
+
+def _differences(**sides: DataFrame) -> DataFrame:
+    """The precinct rows that were added, removed or changed, with their counts `before` and `after`."""
+    counts = F.struct(*geography.MEASURES)
+    rows = stack(table.select(*geography.PRECINCT_KEYS, counts.alias(side)) for side, table in sides.items())
+    compared = rows.groupBy(*geography.PRECINCT_KEYS).agg(*(F.max(side).alias(side) for side in sides))
+    return compared.where("before IS DISTINCT FROM after").selectExpr(
+        *geography.PRECINCT_KEYS,
+        "CASE WHEN before IS NULL THEN 'added' WHEN after IS NULL THEN 'removed' ELSE 'changed' END AS change",
+        *(f"coalesce({side}.VotedCount, 0) AS voted_{side}" for side in sides),
+        *(f"coalesce({side}.OutCount, 0) AS out_{side}" for side in sides),
+    )
+
+
+def _digest(value: object) -> str:
+    return sha256(str(value).encode()).hexdigest()
 
 
 def voter_file_upsert(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Store the voter file with the pending changes applied as table `voters`, and unusable ones in `quarantine`.
 
     Each voter's change in force is kept in `out_dir` from run to run, deletes included. So applying a change twice
-    does nothing, and one that comes late, even in a later run, does not undo a newer one.
+    does nothing, and one that comes late, even in a later run, does not undo a newer one. The quarantine keeps the
+    unusable changes of all runs.
     """
     season = Season.of(spark, data)
     out_dir = output_folder(spark, out_dir, "voters")
     voters, updates = season.table("voters"), season.table("voter_updates")
     in_force = KeyedTable(spark, f"{out_dir}/changes_in_force", ["voter_id"])
     in_force.merge(voter_changes.ranked_changes(updates), in_force.changes.next_batch(), {"change": "max"})
-    write_table(updates.withColumn("reason", voter_changes.fault()).where("reason IS NOT NULL"), out_dir, "quarantine")
+    unusable = updates.withColumn("reason", voter_changes.fault()).where("reason IS NOT NULL")
+    merge_table(unusable, out_dir, "quarantine", "change_id")
     # Between stored tables, adaptive execution can split the ids that crowd the voter file.
     return write_table(voter_changes.apply_changes(voters, stored_copy(in_force.current())), out_dir, "voters")

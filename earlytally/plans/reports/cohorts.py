@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from earlytally.config import DEFAULT_AS_OF, SETTINGS, ReportSettings
 from earlytally.errors import MissingSettingsError
 from earlytally.operators import cohorts
-from earlytally.operators.documents import nest_cohorts
+from earlytally.operators.documents import SAME_DAY_FIELDS, nest_cohorts
 from earlytally.plans.season import Data, Season
 from earlytally.sinks.outputs import write_report
-from earlytally.workspace import materialize, output_folder
+from earlytally.workspace import output_folder
 
 
 def cohort_members(spark: SparkSession, data: Data, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -38,12 +38,14 @@ def cohort_document(
     as_of: date = DEFAULT_AS_OF,
     settings: ReportSettings = SETTINGS,
 ) -> DataFrame:
-    """Publish `race`: the cohort comparison as one document, nested by cycle and district.
+    """Publish `race`: the cohort comparison as one document, nested by cycle and district."""
+    document = nested_comparison(Season.of(spark, data), as_of, settings)
+    return write_report(document, output_folder(spark, out_dir, "reports"), "race", SAME_DAY_FIELDS)
 
-    The document is finished before the published one is touched, so a failing source leaves that one whole.
-    """
-    season = Season.of(spark, data)
+
+def nested_comparison(season: Season, as_of: date, settings: ReportSettings, best: DataFrame | None = None) -> DataFrame:
+    """The cohort document. Pass the election's `best` ballots if they are at hand."""
     if not season.cycle.has_cohort_report:
         raise MissingSettingsError(f"Election {season.election!r} has no baseline to be compared with.")
-    document = materialize(nest_cohorts(cohort_comparison(spark, season, as_of), season.cycle, as_of, settings))
-    return write_report(document, output_folder(spark, out_dir, "reports"), "race", keep_nulls=False)
+    mix = cohorts.race_mix(season.early_voters(as_of, best=best), season.table("voters"))
+    return nest_cohorts(cohorts.name_cohorts(mix, season.cycle), season.cycle, as_of, settings)

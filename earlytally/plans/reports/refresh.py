@@ -1,6 +1,6 @@
 """The morning refresh: find the election, compute every report and publish the dashboard's seven outputs.
 
-The ledger is reduced and matched to the voter file once, and the reports by place and by day are counted from that.
+The voter file is read once, the ledger is reduced and matched to it once, and all reports are counted from those two.
 Every run replaces every output, so a run that was stopped is mended by starting it again. `metadata` follows the tables
 that it dates. The cohort report comes last and stands alone, because the morning must not depend on it.
 """
@@ -9,21 +9,22 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import closing
+from contextlib import ExitStack, closing
 from dataclasses import dataclass, field
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from earlytally.config import DEFAULT_AS_OF, DEFAULT_RUN_TIME, SETTINGS, ReportSettings
+from earlytally.config import DEFAULT_AS_OF, DEFAULT_RUN_TIME, SETTINGS, Cycle, ReportSettings
 from earlytally.operators import geography
 from earlytally.operators.best_ballot import DETAILS
-from earlytally.operators.documents import describe_run
+from earlytally.operators.documents import SAME_DAY_FIELDS, describe_run
 from earlytally.operators.elections import earliest_election
 from earlytally.operators.enrichment import VOTER_PLACE, attach_places
 from earlytally.operators.trend import daily_series, return_counts
-from earlytally.plans.reports.cohorts import cohort_document
+from earlytally.plans.reports.cohorts import nested_comparison
 from earlytally.plans.reports.contents import describe_outputs
 from earlytally.plans.reports.turnout import districts_with_counties
 from earlytally.plans.season import Data, Season
@@ -56,18 +57,21 @@ def refresh(
     run_time: datetime | None = None,
     settings: ReportSettings = SETTINGS,
     on_output: Callable[[Outcome], None] | None = None,
+    write: Callable[..., object] = write_report,
 ) -> list[Outcome]:
     """Publish all outputs into `out_dir` and say what became of each.
 
     `election` defaults to the active one, `run_time` to now and `as_of` to the day of the run. An election without
     settings stops the run before anything is written. `on_output` hears of each output as soon as it is settled.
+    `write` takes the arguments of `write_report`.
     """
     season = Season.of(spark, data)
     if election is not None:
         season = season.for_election(election)
     run_time = run_time or datetime.now()
     outcomes = []
-    with closing(_publish_all(season, str(out_dir), as_of or run_time.date(), run_time, settings)) as progress:
+    publish = partial(_publish, write, str(out_dir))
+    with closing(_publish_all(season, publish, as_of or run_time.date(), run_time, settings)) as progress:
         for outcome in progress:
             level = logging.WARNING if outcome.status == FAILED else logging.INFO
             log.log(level, "%s %s %s", outcome.output, outcome.status, outcome.reason or dict(outcome.counts) or "")
@@ -78,40 +82,47 @@ def refresh(
 
 
 def _publish_all(
-    season: Season, out_dir: str, as_of: date, run_time: datetime, settings: ReportSettings
+    season: Season, publish: Callable[[DataFrame, str], Outcome], as_of: date, run_time: datetime, settings: ReportSettings
 ) -> Iterator[Outcome]:
     season.open("voters", "locality_map", "election_cycles")
     cycle = season.cycle
-    with cached(season.match(season.best_ballots(*DETAILS), VOTER_PLACE)) as matched:
+    with ExitStack() as kept:
+        season = season.with_table("voters", kept.enter_context(cached(season.table("voters"))))
+        matched = kept.enter_context(cached(season.match(season.best_ballots(*DETAILS), VOTER_PLACE)))
         enriched = attach_places(matched, season.table("locality_map"), season.codes)
         precincts = materialize(geography.by_precinct(geography.ballot_counts(enriched)))
         by_place = [
-            lambda: _publish(precincts.orderBy(*geography.PRECINCT_KEYS), out_dir, "precincts"),
-            lambda: _publish(geography.by_county(precincts).orderBy("CountyName"), out_dir, "counties"),
-            lambda: _publish(districts_with_counties(precincts, settings), out_dir, "cds"),
-            lambda: _publish(geography.statewide(precincts), out_dir, "summary"),
+            lambda: publish(precincts.orderBy(*geography.PRECINCT_KEYS), "precincts"),
+            lambda: publish(geography.by_county(precincts).orderBy("CountyName"), "counties"),
+            lambda: publish(districts_with_counties(precincts, settings), "cds"),
+            lambda: publish(geography.statewide(precincts), "summary"),
         ]
         yield from run_together(season.spark, by_place)
-        yield _publish(daily_series(return_counts(matched), cycle.cycle_start, as_of), out_dir, "daily")
-    yield _publish(describe_run(season.spark, cycle, run_time, settings), out_dir, "metadata")
-    yield _try_cohort_report(season, out_dir, as_of, settings)
+        yield publish(daily_series(return_counts(matched), cycle.cycle_start, as_of), "daily")
+        yield publish(describe_run(season.spark, cycle, run_time, settings), "metadata")
 
+        # Matching repeats a ballot for each of its voter's records, and the cohort report counts those itself.
+        best = matched.select("voter_id", "district_code", "returned").distinct()
+        yield _try_cohort_report(cycle, lambda: publish(nested_comparison(season, as_of, settings, best), "race"))
 
-def _publish(report: DataFrame, out_dir: str, name: str) -> Outcome:
+
+def _publish(write: Callable[..., object], out_dir: str, report: DataFrame, name: str) -> Outcome:
+    if name == "race":
+        write(report, out_dir, name, SAME_DAY_FIELDS)
+        return Outcome(name)
     observed = Observation()
     counts = _DISTRICT_COUNTS if name == "cds" else ["count(*) AS rows"]
-    write_report(report.observe(observed, *map(F.expr, counts)), out_dir, name)
+    write(report.observe(observed, *map(F.expr, counts)), out_dir, name)
     return Outcome(name, counts=observed.get)
 
 
-def _try_cohort_report(season: Season, out_dir: str, as_of: date, settings: ReportSettings) -> Outcome:
-    if not season.cycle.has_cohort_report:
+def _try_cohort_report(cycle: Cycle, publish: Callable[[], Outcome]) -> Outcome:
+    if not cycle.has_cohort_report:
         return Outcome("race", SKIPPED, reason="the cycle has no baseline")
     try:
-        cohort_document(season.spark, season, out_dir, as_of, settings)
+        return publish()
     except Exception as error:
         return Outcome("race", FAILED, reason=f"{type(error).__name__}: {error}")
-    return Outcome("race")
 
 
 def dashboard_refresh(
@@ -125,7 +136,7 @@ def dashboard_refresh(
     """Refresh the active election's reports and describe what each written output holds."""
     out_dir = output_folder(spark, out_dir, "reports")
     outcomes = refresh(spark, data, out_dir, as_of, run_time=run_time, settings=settings)
-    return describe_outputs(spark, out_dir, _written(outcomes)).drop("through")
+    return describe_outputs(spark, out_dir, written_outputs(outcomes)).drop("through")
 
 
 def named_election_refresh(
@@ -144,7 +155,7 @@ def named_election_refresh(
     out_dir = output_folder(spark, out_dir, "reports")
     outcomes = refresh(spark, season, out_dir, as_of, election, run_time, settings)
     label = read_report(spark, out_dir, "metadata", "election_label string").scalar()
-    contents = describe_outputs(spark, out_dir, _written(outcomes))
+    contents = describe_outputs(spark, out_dir, written_outputs(outcomes))
     described = outcome_table(spark, outcomes).join(contents, "output", "left")
     return described.select("output", "status", "records", "returned", label.alias("election_label"))
 
@@ -154,5 +165,5 @@ def outcome_table(spark: SparkSession, outcomes: Iterable[Outcome]) -> DataFrame
     return spark.range(1, numPartitions=1).select(F.explode(statuses).alias("output", "status"))
 
 
-def _written(outcomes: Iterable[Outcome]) -> list[str]:
+def written_outputs(outcomes: Iterable[Outcome]) -> list[str]:
     return [outcome.output for outcome in outcomes if outcome.status == WRITTEN]

@@ -14,7 +14,8 @@ from earlytally.workspace import output_folder
 
 def daily_trend(spark: SparkSession, data: Data, out_dir: str | None = None, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Publish `daily`: daily and cumulative returns by method and party lean, through the day before `as_of`."""
-    season = Season.of(spark, data, "voters", "election_cycles")
+    season = Season.of(spark, data)
+    season.open_for_matching("election_cycles")
     report = daily_series(return_counts(season.match(season.best_ballots())), season.cycle.cycle_start, as_of)
     return write_report(report, output_folder(spark, out_dir, "reports"), "daily")
 

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping, Sequence
+from copy import copy
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from earlytally.config import CODES, Codes, Cycle
+from earlytally.functions.dates import local_time
 from earlytally.functions.text import folded
 from earlytally.operators import cohorts, elections, enrichment, geography, profiles
 from earlytally.operators.best_ballot import DETAILS, best_ballots
@@ -20,7 +23,10 @@ from earlytally.sources.readers import DatabaseSource, Source, folder_sources, r
 
 # The columns that tolerant matching folds: codes, and the names by which tables are joined or counties are grouped.
 _FOLDED = {"election_name", "ballot_status", "ongoing", "early_flag", "likely_party", "locality_name", "county_name"}
+_DERIVED_FROM = {"ballots": ("election", "cycle"), "election_cycles": ("cycle",), "voters": ("crowded_voter_ids",)}
 _TURNOUT_LISTS = {"BASE": "baseline_turnout", "EXTRA": "extra_turnout"}
+# A database may round a time or shift it at a change of the clocks, so it is asked for a little more than needed.
+_CLOCK_MARGIN = timedelta(hours=2)
 
 
 class Season:
@@ -58,6 +64,14 @@ class Season:
     def with_folded_text(self) -> Season:
         return Season(self.spark, self.sources, self.named_election, self.codes, fold_text=True)
 
+    def with_table(self, name: str, rows: DataFrame) -> Season:
+        """The same season with `rows` as one of its tables. The others stay open."""
+        other = copy(self)
+        other.sources, other._tables = {**self.sources, name: rows}, {**self._tables, name: self.read(rows, name)}
+        for derived in _DERIVED_FROM.get(name, ()):
+            vars(other).pop(derived, None)
+        return other
+
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
             if name not in self.sources:
@@ -77,12 +91,23 @@ class Season:
         if unopened:
             run_together(self.spark, [lambda: self.election, *unopened])
 
+    def open_for_matching(self, *names: str) -> None:
+        """Like `open`, and meanwhile also look for the crowded ids that `match` has to know."""
+        others = [partial(self.table, name) for name in names]
+        run_together(self.spark, [lambda: self.election, lambda: self.crowded_voter_ids, *others])
+
     @cached_property
     def election(self) -> str | None:
         """The named or else the active election. If the ledger names none, there are no ballots and no cycle."""
         if self.named_election is not None:
             return self.named_election
-        return elections.active_election(self.table("ballots"))
+        ballots, source = self.table("ballots"), self.sources["ballots"]
+        # A database finds the latest receipt itself, and sends only the rows around it for Spark to settle the name.
+        if isinstance(source, DatabaseSource) and (latest := source.greatest(self.spark, "receipt_ts")):
+            leader = elections.active_election(ballots.where(F.col("receipt_ts") >= local_time(latest) - _CLOCK_MARGIN))
+            if leader is not None:
+                return leader
+        return elections.active_election(ballots)
 
     @cached_property
     def cycle(self) -> Cycle:
@@ -108,18 +133,19 @@ class Season:
     def prior_best_ballots(self, *details: str) -> DataFrame:
         return best_ballots(self.table("prior_ballots"), details, codes=self.codes)
 
-    def match(self, best: DataFrame, also: Sequence[str] = (), few: bool = False) -> DataFrame:
-        """Best ballots with their voters' lean. `few` says that they are stored, and few beside the voter file."""
-        voters = enrichment.records_of(self.table("voters"), best) if few else self.table("voters")
-        return enrichment.attach_voters(best, voters, also, self.crowded_voter_ids, self.codes)
+    def match(self, best: DataFrame, also: Sequence[str] = (), records: DataFrame | None = None) -> DataFrame:
+        """Best ballots with their voters' lean, from the voter file or from those voters' own `records`."""
+        if records is None:
+            return enrichment.attach_voters(best, self.table("voters"), also, self.crowded_voter_ids, self.codes)
+        return enrichment.attach_voters(best, records, also, crowded_keys(records, "voter_id"), self.codes)
 
-    def enrich(self, best: DataFrame, few: bool = False) -> DataFrame:
+    def enrich(self, best: DataFrame, records: DataFrame | None = None) -> DataFrame:
         """Best ballots that have all their details, with lean, place and `outstanding`."""
-        matched = self.match(best, enrichment.VOTER_PLACE, few)
+        matched = self.match(best, enrichment.VOTER_PLACE, records)
         return enrichment.attach_places(matched, self.table("locality_map"), self.codes)
 
     def enriched_ballots(self) -> DataFrame:
-        self.open("voters", "locality_map")
+        self.open_for_matching("locality_map")
         return self.enrich(self.best_ballots(*DETAILS))
 
     def ballot_counts(self) -> DataFrame:
@@ -137,11 +163,13 @@ class Season:
         self.open("voters")
         return profiles.with_turnout(self.profiles(*columns), self.best_ballots())
 
-    def early_voters(self, as_of: date, lists: Sequence[str] = ("BASE", "EXTRA")) -> cohorts.EarlyVoters:
-        """The early voters of both ledgers and of these turnout lists."""
+    def early_voters(
+        self, as_of: date, lists: Sequence[str] = ("BASE", "EXTRA"), best: DataFrame | None = None
+    ) -> cohorts.EarlyVoters:
+        """The early voters of both ledgers and of these turnout lists. Pass the `best` ballots if they are at hand."""
         self.open("voters", "prior_ballots", "election_cycles", *(_TURNOUT_LISTS[cohort] for cohort in lists))
         return cohorts.early_voters(
-            self.best_ballots("district_code"),
+            self.best_ballots("district_code") if best is None else best,
             self.prior_best_ballots("district_code"),
             {cohort: self.table(_TURNOUT_LISTS[cohort]) for cohort in lists},
             self.cycle.same_day_cutoff(as_of),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from earlytally.config import DEFAULT_AS_OF
 from earlytally.functions.ballots import is_live
+from earlytally.functions.dates import loaded_since, local_time
 from earlytally.functions.voters import has_valid_score
 from earlytally.operators.cohorts import COHORTS
 from earlytally.operators.counting import one_row_each, stack
@@ -25,26 +26,27 @@ _QUANTILES = {"p10": 0.10, "p25": 0.25, "p50": 0.50, "p75": 0.75, "p90": 0.90}
 def approx_distinct_voters(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Live rows and estimated distinct voters per election and locality, from stored HyperLogLog sketches.
 
-    If `out_dir` holds sketches already, only the loads after their last one are read and merged into them.
+    If `out_dir` holds sketches already, only the loads from their last one on are read. That last load is kept in
+    sketches of its own, because more of its rows may have landed since: where the source holds it, it is counted anew.
     """
     season = Season.of(spark, data)
     office = ["election_name", "locality_name"]
     merged = [F.sum("live_rows").alias("live_rows"), F.hll_union_agg("sketch").alias("sketch")]
-    newest = F.max("loaded_ts").alias("loaded_ts")
-
-    def sketched(rows: DataFrame) -> DataFrame:
-        sketch = F.hll_sketch_agg("voter_id", _HYPERLOGLOG_SIZE).alias("sketch")
-        return rows.groupBy(*office).agg(F.count("*").alias("live_rows"), sketch, newest)
-
-    live = season.table("ballots").where(is_live(season.codes)).dropna(subset=["election_name", "voter_id"])
     versions = BatchTable(spark, f"{output_folder(spark, out_dir, 'sketches')}/voter_sketches")
     batch = versions.next_batch()
-    if batch == 0:
-        versions.write(sketched(live), batch)
-    else:
-        stored = versions.read([batch - 1])
-        unseen = live.where(F.coalesce(F.col("loaded_ts") > stored.agg(newest).scalar(), F.lit(True)))
-        versions.write(stack([stored, sketched(unseen)]).groupBy(*office).agg(*merged, newest), batch)
+    stored = [versions.read([batch - 1])] if batch else []
+    last_load = stored[0].selectExpr("string(max(loaded_ts))").first()[0] if stored else None
+
+    live = season.table("ballots").where(is_live(season.codes) & loaded_since(last_load))
+    live = live.dropna(subset=["election_name", "voter_id"])
+    earliest, latest = live.selectExpr("string(min(loaded_ts))", "string(max(loaded_ts))").first()
+    is_last = (F.col("loaded_ts") == local_time(latest or last_load)).alias("is_last")
+    newest, sketch = F.max("loaded_ts").alias("loaded_ts"), F.hll_sketch_agg("voter_id", _HYPERLOGLOG_SIZE)
+    sketches = live.groupBy(*office, is_last).agg(F.count("*").alias("live_rows"), sketch.alias("sketch"), newest)
+    for earlier in stored:
+        standing = earlier.where(~F.col("loaded_ts").eqNullSafe(local_time(earliest)))
+        sketches = stack([standing, sketches]).drop("is_last").groupBy(*office, is_last).agg(*merged, newest)
+    versions.write(sketches, batch)
 
     level = F.when(F.grouping("locality_name") == 1, "election").otherwise("locality").alias("level")
     levels = versions.read([batch]).groupingSets([office, office[:1]], *office).agg(level, *merged)

@@ -1,4 +1,4 @@
-"""The stored table of best ballots, and the changes to it from which stored reports are brought up to date."""
+"""What stored reports are brought up to date from: the changes to the best ballots, and the voters' own records."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from earlytally.config import CODES, Codes
 from earlytally.functions.ballots import is_live
 from earlytally.operators.best_ballot import VOTER_IN_ELECTION, ballot_rank, unpack_ballot
-from earlytally.sinks.batch_tables import KeyedTable
+from earlytally.sinks import zones
+from earlytally.sinks.batch_tables import BatchTable, KeyedTable
 from earlytally.sources.schemas import BALLOT_RECORD
 
 _LOAD_TIMES = ("first_loaded_ts", "last_loaded_ts")
@@ -30,11 +31,6 @@ class BestBallotTable:
         self.stored.merge(ranked, batch, {"ballot": "min", "first_loaded_ts": "min", "last_loaded_ts": "max"})
         return batch
 
-    def later_loads(self, ledger: DataFrame) -> DataFrame:
-        """The rows of `ledger` that were loaded after all those that have been merged."""
-        merged_through = self.stored.changes.read().agg(F.max("last_loaded_ts")).scalar()
-        return ledger.where(merged_through.isNull() | (F.col("loaded_ts") > merged_through))
-
     def current(self) -> DataFrame:
         best = unpack_ballot(self.stored.current(), "ballot", [*VOTER_IN_ELECTION, *_LOAD_TIMES], codes=self.codes)
         return best.select(*BALLOT_RECORD, *_LOAD_TIMES)
@@ -43,3 +39,22 @@ class BestBallotTable:
         """The new best ballots since batch `after`, with `sign` 1, and those that they replaced, with -1."""
         changes = self.stored.signed_changes("ballot", after)
         return unpack_ballot(changes, "ballot", [*VOTER_IN_ELECTION, "sign"], codes=self.codes)
+
+
+class StoredVoters:
+    """The voter file as a report first saw it, laid out by voter id.
+
+    A ballot is thus taken back from exactly where it was counted, and a small batch reads little of the file.
+    """
+
+    def __init__(self, voters: DataFrame, folder: str):
+        self._voters = voters
+        self._copy = BatchTable(voters.sparkSession, folder, zones.SMALL_PAGES)
+
+    def read(self) -> DataFrame:
+        if not self._copy.batches():
+            self._copy.write(zones.laid_out(self._voters, ["voter_id"]), 0)
+        return self._copy.read([0])
+
+    def records_of(self, rows: DataFrame) -> DataFrame:
+        return zones.around(self.read(), rows, ["voter_id"]).join(rows.select("voter_id"), "voter_id", "left_semi")

@@ -1,13 +1,15 @@
 """Parquet tables that are kept current one numbered batch at a time, by batch jobs and streams alike.
 
-A batch is a folder of its own and counts once Spark has marked it as complete. It is computed only from the batches
+A batch is a folder of its own and counts once the table's index lists it. It is computed only from the batches
 before it. So a job that stops midway leaves the last complete table readable, and writing the batch again is harmless.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from earlytally.operators.counting import signed, stack, sums
 from earlytally.operators.joins import join_null_safe
-from earlytally.sinks import files
+from earlytally.sinks import files, zones
 
 _PREFIX = "batch="
 
@@ -23,20 +25,21 @@ _PREFIX = "batch="
 class BatchTable:
     """A table that only grows: its rows are those of all complete batches."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, options: Mapping[str, str] | None = None):
         self.spark = spark
         self.folder = str(folder)
+        self._options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", **(options or {})}
+        self._index = f"{folder}/_batches.json"
         self._schema: StructType | None = None
 
     def batches(self, after: int | None = None, before: int | None = None) -> list[int]:
-        """The complete batches, in order. They are written in turn, so only the last one can be unfinished."""
-        names = files.names_in(self.spark, self.folder)
-        started = (int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
-        low, high = -math.inf if after is None else after, math.inf if before is None else before
-        numbers = sorted(batch for batch in started if low < batch < high)
-        while numbers and not files.exists(self.spark, f"{self._path(numbers[-1])}/_SUCCESS"):
-            numbers.pop()
-        return numbers
+        """The complete batches, in order. The index holds them as runs of numbers, so no folder is listed."""
+        if files.exists(self.spark, self._index):
+            runs = json.loads(files.read_text(self.spark, self._index))
+        else:
+            runs = [(batch, batch) for batch in self._marked_complete()]
+        low, high = -math.inf if after is None else after + 1, math.inf if before is None else before
+        return [batch for first, last in runs for batch in range(max(first, low), min(last + 1, high))]
 
     def last_batch(self, before: int | None = None) -> int | None:
         return max(self.batches(before=before), default=None)
@@ -45,10 +48,13 @@ class BatchTable:
         return max(self.batches(), default=-1) + 1
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        if self.batches(after=batch):
+        complete = self.batches()
+        if complete and complete[-1] > batch:
             raise ValueError(f"Cannot write batch {batch} of {self.folder}: later batches build on it.")
-        marking = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        marking.parquet(self._path(batch), mode="overwrite")
+        if complete[-1:] == [batch]:
+            self._list(complete := complete[:-1])
+        rows.write.options(**self._options).parquet(self._path(batch), mode="overwrite")
+        self._list([*complete, batch])
         self._schema = rows.schema
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
@@ -63,19 +69,29 @@ class BatchTable:
     def _path(self, batch: int) -> str:
         return f"{self.folder}/{_PREFIX}{batch}"
 
+    def _list(self, complete: Sequence[int]) -> None:
+        runs = ([batch for _, batch in run] for _, run in groupby(enumerate(complete), lambda pair: pair[1] - pair[0]))
+        files.write_text(self.spark, self._index, json.dumps([(run[0], run[-1]) for run in runs]))
+
+    def _marked_complete(self) -> list[int]:
+        """What a table without an index holds, going by Spark's own marks."""
+        names = files.names_in(self.spark, self.folder)
+        started = sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
+        return [batch for batch in started if files.exists(self.spark, f"{self._path(batch)}/_SUCCESS")]
+
 
 class KeyedTable:
     """A table with one current row per key, where null keys equal each other.
 
-    A batch stores only the rows that changed, so its cost follows the batch and not the table. Every `compact_every`
-    batches the whole table is stored once, and readers start from there.
+    A batch stores only the rows that changed, and reads only the `zones` of its keys. Every `compact_every` batches the
+    whole table is stored once, and readers start from there.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], compact_every: int = 32):
         self.keys = list(keys)
         self.compact_every = compact_every
-        self.changes = BatchTable(spark, f"{folder}/changes")
-        self.compacted = BatchTable(spark, f"{folder}/compacted")
+        self.changes = BatchTable(spark, f"{folder}/changes", zones.SMALL_PAGES)
+        self.compacted = BatchTable(spark, f"{folder}/compacted", zones.SMALL_PAGES)
 
     def current(self) -> DataFrame:
         return self._newest(self._versions()).drop("_batch")
@@ -84,12 +100,20 @@ class KeyedTable:
         """The current rows that the last batch changed or that meet a `condition` on columns that never change."""
         return self._newest(self._versions().where((F.col("_batch") == batch) | condition)).drop("_batch")
 
+    def versions_of(self, rows: DataFrame, before: int) -> DataFrame | None:
+        """What the batches `before` stored under the keys of `rows`, or None if there are no such batches."""
+        if not self.changes.batches(before=before):
+            return None
+        nearby = zones.around(self._versions(before), rows, self.keys)
+        return join_null_safe(nearby, rows.select(*self.keys).distinct(), self.keys, "left_semi")
+
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace `rows`, which hold each key once."""
-        self.changes.write(rows.withColumn("_batch", F.lit(batch)), batch)
+        self.changes.write(zones.laid_out(rows.withColumn("_batch", F.lit(batch)), self.keys), batch)
         if (batch + 1) % self.compact_every == 0:
             earlier = [self._versions(before=batch)] if self.changes.batches(before=batch) else []
-            self.compacted.write(self._newest(stack([*earlier, self.changes.read([batch])])), batch)
+            whole = self._newest(stack([*earlier, self.changes.read([batch])]))
+            self.compacted.write(zones.laid_out(whole, self.keys), batch)
 
     def merge(self, rows: DataFrame, batch: int, keep: Mapping[str, str]) -> None:
         """Fold `rows` into the table, keeping each column's 'min' or 'max' as `keep` says.
@@ -97,13 +121,10 @@ class KeyedTable:
         The outcome depends neither on the order of the rows nor on repeats. Each stored row remembers, in columns
         `was_<name>`, the values that it replaced.
         """
+        kept = [f"{how}({column}) AS {column}" for name, how in keep.items() for column in (name, f"was_{name}")]
         arrivals = rows.select(*self.keys, *keep)
-        known = arrivals.limit(0)
-        if self.changes.batches(before=batch):
-            touched = arrivals.select(*self.keys).distinct()
-            known = join_null_safe(self._versions(before=batch), touched, self.keys, "left_semi")
+        known = self.versions_of(arrivals, before=batch) or arrivals.limit(0)
         known = known.selectExpr(*self.keys, *keep, *(f"{name} AS was_{name}" for name in keep))
-        kept = [f"{how}({column}) AS {column}" for name, how in keep.items() for column in (name, f"was_{name}")]
         merged = stack([arrivals, known]).groupBy(*self.keys).agg(*map(F.expr, kept))
         self.upsert(merged.where(" OR ".join(f"{name} IS DISTINCT FROM was_{name}" for name in keep)), batch)
 
@@ -121,7 +142,7 @@ class KeyedTable:
         return stack([whole, self.changes.read(recent)]) if recent else whole
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        values = [name for name in versions.columns if name not in self.keys and not name.startswith("was_")]
+        values = [name for name in versions.drop(zones.ZONE, *self.keys).columns if not name.startswith("was_")]
         newest = versions.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_batch").alias("_row"))
         return newest.select(*self.keys, "_row.*")
 

@@ -1,5 +1,6 @@
-"""Looking into folders on whatever file system Spark uses for them."""
+"""Folders and small files on whatever file system Spark uses for them."""
 
+import uuid
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,38 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file beside `path` and rename it into place, so that no reader finds half of it."""
+    file_system, location = _locate(spark, path)
+    hadoop, draft = spark._jvm.org.apache.hadoop.fs, location.suffix(f".{uuid.uuid4().hex}.tmp")
+    stream = file_system.create(draft)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    # A local disk replaces the target in a plain rename; other file systems have to be told to.
+    if not file_system.rename(draft, location):
+        overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(draft, location, overwrite)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a `target` that does not exist yet."""
+    (file_system, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
+    if not (file_system.mkdirs(destination.getParent()) and file_system.rename(origin, destination)):
+        raise OSError(f"Cannot move {source} to {target}.")
+
+
 def is_read_by(rows: DataFrame, folder: str) -> bool:
     file_system, location = _locate(rows.sparkSession, folder)
     if not file_system.exists(location):

@@ -1,24 +1,34 @@
 """Named outputs under a folder. Writing one replaces that output and leaves the rest of the folder alone."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from earlytally.sinks import files
 
 _PERSONAL_FIELDS = {"voter_id", "voter_file_id"}
+# Drafts and replaced copies of a folder's outputs. Nothing here removes them; give this folder a retention rule.
+_VERSIONS = "_versions"
 
 
-def write_report(report: DataFrame, folder: str, name: str, keep_nulls: bool = True) -> DataFrame:
+def write_report(report: DataFrame, folder: str, name: str, optional: Sequence[str] = ()) -> DataFrame:
     """Publish `report` as UTF-8 JSON lines, in its own order, and return what the files hold.
 
-    Reports are public, so one that names a voter at any depth is refused.
+    Null fields are written, except those named as `optional`. The earlier copy stays in place until the new one is
+    complete. Reports are public, so one that names a voter at any depth is refused.
     """
     personal = _PERSONAL_FIELDS & _field_names(report.schema)
     if personal:
         raise ValueError(f"Report {name!r} must hold aggregates only, but has {', '.join(sorted(personal))}.")
-    report.write.json(f"{folder}/{name}", mode="overwrite", ignoreNullFields=not keep_nulls)
+    write = partial(report.write.json, ignoreNullFields=False)
+    if optional:
+        line = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+        write = report.select(F.regexp_replace(line, f',"({"|".join(optional)})":null', "")).write.text
+    _write_and_switch(report.sparkSession, folder, name, write)
     return read_report(report.sparkSession, folder, name, report.schema)
 
 
@@ -39,21 +49,40 @@ def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[
 def replace_partitions(rows: DataFrame, folder: str, name: str, column: str, covering: DataFrame | None = None) -> None:
     """Replace only those partitions of a Parquet table whose value of `column` occurs in `rows`.
 
-    Stored partitions that `covering` lists but for which there are no longer any rows are replaced by empty ones.
+    `covering` may list further values, whose stored rows go without a replacement. Spark cannot overwrite a partition
+    with nothing, so in that rare case the table is written anew.
     """
     path = f"{folder}/{name}"
     if covering is not None and files.exists(rows.sparkSession, path):
-        stored = read_table(folder, name, like=rows).select(column)
-        for (value,) in stored.intersect(covering.select(column)).subtract(rows.select(column)).collect():
-            rows.drop(column).limit(0).write.parquet(f"{path}/{column}={value}", mode="overwrite")
+        stored = read_table(folder, name, like=rows)
+        if not stored.join(covering.select(column).subtract(rows.select(column)), column, "left_semi").isEmpty():
+            whole = stored.join(covering, column, "left_anti").unionByName(rows)
+            return _write_and_switch(rows.sparkSession, folder, name, whole.write.partitionBy(column).parquet)
     rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path, mode="overwrite")
 
 
+def merge_table(rows: DataFrame, folder: str, name: str, key: str) -> DataFrame:
+    """Add `rows` to a small Parquet table, in place of any stored rows with their `key`, and return the table."""
+    if files.exists(rows.sparkSession, f"{folder}/{name}"):
+        rows = rows.unionByName(read_table(folder, name, like=rows).join(rows, key, "left_anti"))
+    _write_and_switch(rows.sparkSession, folder, name, rows.write.parquet)
+    return read_table(folder, name, like=rows)
+
+
 def read_table(folder: str, name: str, like: DataFrame) -> DataFrame:
     """A stored table with the columns of `like`, in their order and types, even if it is empty or partitioned."""
     return like.sparkSession.read.schema(like.schema).parquet(f"{folder}/{name}").selectExpr(*like.columns)
 
 
+def _write_and_switch(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> None:
+    """Let `write` fill a new folder, and only then put that in the output's place."""
+    current, version = f"{folder}/{name}", f"{folder}/{_VERSIONS}/{name}-{uuid.uuid4().hex}"
+    write(f"{version}-draft")
+    if files.exists(spark, current):
+        files.move(spark, current, f"{version}-replaced")
+    files.move(spark, f"{version}-draft", current)
+
+
 def _field_names(kind: DataType) -> set[str]:
     if isinstance(kind, StructType):
         return set(kind.names).union(*(_field_names(field.dataType) for field in kind))

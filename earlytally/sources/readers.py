@@ -6,6 +6,7 @@ as `{"voter_id": "CAST(StateId AS BIGINT)"}`.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from earlytally.sources.schemas import SCHEMAS, conform, ddl
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class FileSource:
@@ -69,12 +72,22 @@ class DatabaseSource:
         text = [name for name, kind in rows.dtypes if kind == "string"]
         return rows.withColumns({name: rows[name].cast("binary").cast("string") for name in text})
 
+    def greatest(self, spark: SparkSession, name: str) -> str | None:
+        """The greatest value of a declared column as text, found by the database. None if Spark derives the column."""
+        stored = self.columns.get(name, name).strip("`")
+        if stored not in self._reader(spark).option("dbtable", self.table).load().columns:
+            return None
+        quoted = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(stored)
+        answer = self._reader(spark).option("query", f"SELECT MAX({quoted}) AS high FROM {self.table}").load()
+        return answer.selectExpr("CAST(high AS STRING)").first()[0]
+
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         options = {"url": self.url, "preferTimestampNTZ": "true", "fetchsize": "10000", **self.options}
         return spark.read.format("jdbc").options(**options)
 
     def _ranges(self, spark: SparkSession) -> dict[str, object]:
         if self.split_column is None:
+            log.warning("%s has no split_column, so a single task reads all of it.", self.table)
             return {}
         bounds = f"SELECT MIN({self.split_column}) AS low, MAX({self.split_column}) AS high FROM {self.table}"
         low, high = self._reader(spark).option("query", bounds).load().first()

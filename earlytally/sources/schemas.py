@@ -57,6 +57,8 @@ SCHEMAS = {
     "ledger_lines": {"line_id": "bigint", "file_name": "string", "raw_line": "string"},
     "voter_updates": {"change_id": "bigint", "changed_ts": "timestamp_ntz", "change_type": "string", **VOTER_RECORD},
 }
+# A ledger may come without load stamps. The reports need none; only the jobs about loads do.
+_OPTIONAL = {("ballots", "loaded_ts")}
 
 
 def ddl(columns: Mapping[str, str]) -> str:
@@ -70,11 +72,12 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     Nothing is cast: a silent cast would turn a changed source into wrong counts.
     """
     found = dict(rows.dtypes)
+    declared = {name: kind for name, kind in SCHEMAS[table].items() if name in found or (table, name) not in _OPTIONAL}
     faults = [
         f"{table}.{name} is {found.get(name, 'missing')}, expected {kind}"
-        for name, kind in SCHEMAS[table].items()
+        for name, kind in declared.items()
         if found.get(name) != kind
     ]
     if faults:
         raise SchemaError("; ".join(faults))
-    return rows.selectExpr(*SCHEMAS[table])
+    return rows.selectExpr(*declared)

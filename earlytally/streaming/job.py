@@ -8,6 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from earlytally.plans.season import Season
+from earlytally.session import default_settings
+
+# Most jobs keep an entry per voter for a whole season, which belongs on the executors' disks and not on their heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -41,11 +50,15 @@ class StreamJob(ABC):
         return {"main": self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.store)}
 
     def start(self, stream: DataFrame, **trigger: object) -> list[StreamingQuery]:
-        """Start the job's queries under a trigger such as `processingTime="5 minutes"`."""
-        return [
-            writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").trigger(**trigger).start()
-            for name, writer in self.writers(self.season.read(stream, self.table)).items()
-        ]
+        """Start the job's queries under a trigger such as `processingTime="5 minutes"`.
+
+        State is kept in RocksDB, unless the session names another store.
+        """
+        with default_settings(self.season.spark, _STATE_ON_DISK):
+            return [
+                writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").trigger(**trigger).start()
+                for name, writer in self.writers(self.season.read(stream, self.table)).items()
+            ]
 
     def catch_up(self, stream: DataFrame) -> None:
         """Work through everything that has arrived, then stop."""

@@ -21,7 +21,7 @@ class RepeatReturnAlerts(StreamJob):
 
     def __init__(self, season: Season, folder: str):
         super().__init__(season, folder)
-        self.alerts = BatchTable(season.spark, f"{folder}/alerts")
+        self.alerts = KeyedTable(season.spark, f"{folder}/alerts", VOTER_IN_ELECTION)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
@@ -36,13 +36,12 @@ class RepeatReturnAlerts(StreamJob):
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        earlier = self.alerts.batches(before=batch)
-        if earlier:
-            rows = rows.join(self.alerts.read(earlier), list(VOTER_IN_ELECTION), "left_anti")
-        self.alerts.write(rows, batch)
+        with cached(rows) as voters:
+            alerted = self.alerts.versions_of(voters, before=batch) or voters.limit(0)
+            self.alerts.upsert(voters.join(alerted, list(VOTER_IN_ELECTION), "left_anti"), batch)
 
     def current(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.current()
 
 
 class OverdueMail(StreamJob):

@@ -2,7 +2,7 @@
 
 A better ballot or a newer voter record must take back what the one before it added, and a streaming aggregate never
 tells what it replaced. So each job merges its batch into a stored table of winners, which does, and moves its totals
-by the difference. No row is ever too late, and earlier rows are not read again.
+by the difference. No row is ever too late, and a batch reads only the stored rows around its own voters.
 """
 
 from datetime import date
@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from earlytally.functions.voters import clean_district, race_group
 from earlytally.operators import geography, trend
 from earlytally.operators.counting import stack
-from earlytally.operators.enrichment import records_of
 from earlytally.operators.voter_changes import UPSERT, ranked_changes
 from earlytally.plans.season import Season
-from earlytally.sinks.ballot_tables import BestBallotTable
+from earlytally.sinks.ballot_tables import BestBallotTable, StoredVoters
 from earlytally.sinks.batch_tables import KeyedTable, TotalsTable
 from earlytally.streaming.job import StreamJob
 
@@ -27,13 +26,15 @@ class LiveCountyTurnout(StreamJob):
     def __init__(self, season: Season, folder: str):
         super().__init__(season, folder)
         self.best = BestBallotTable(season.spark, f"{folder}/best_ballots", season.codes)
+        self.voters = StoredVoters(season.table("voters"), f"{folder}/voters")
         county = ["election_name", "CountyName"]
         self.totals = TotalsTable(season.spark, f"{folder}/counties", county, geography.MEASURES)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.best.merge(rows, batch)
-        changes = self.season.enrich(self.best.changes(after=batch - 1), few=True)
-        counts = geography.ballot_counts(changes, keep=["election_name", "sign"])
+        changes = self.best.changes(after=batch - 1)
+        enriched = self.season.enrich(changes, self.voters.records_of(changes))
+        counts = geography.ballot_counts(enriched, keep=["election_name", "sign"])
         self.totals.add(counts.where("CountyName IS NOT NULL"), batch)
 
     def current(self) -> DataFrame:
@@ -51,12 +52,14 @@ class LiveDailyTrend(StreamJob):
         super().__init__(season, folder)
         self.as_of = as_of
         self.best = BestBallotTable(season.spark, f"{folder}/best_ballots", season.codes)
+        self.voters = StoredVoters(season.table("voters"), f"{folder}/voters")
         self.totals = TotalsTable(season.spark, f"{folder}/days", ["election_name", "received"], trend.DAILY_MEASURES)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.best.merge(rows, batch)
-        changes = self.season.match(self.best.changes(after=batch - 1).where("returned"), few=True)
-        self.totals.add(trend.return_counts(changes, keep=["election_name", "sign"]), batch)
+        changes = self.best.changes(after=batch - 1).where("returned")
+        matched = self.season.match(changes, records=self.voters.records_of(changes))
+        self.totals.add(trend.return_counts(matched, keep=["election_name", "sign"]), batch)
 
     def current(self) -> DataFrame:
         days = self.totals.current().join(self.season.table("election_cycles"), "election_name")
@@ -71,18 +74,19 @@ class LiveRegistrationMix(StreamJob):
 
     def __init__(self, season: Season, folder: str):
         super().__init__(season, folder)
-        self.voters = season.table("voters")
+        self.voters = StoredVoters(season.table("voters"), f"{folder}/voters")
         self.winners = KeyedTable(season.spark, f"{folder}/changes_in_force", ["voter_id"])
         self.totals = TotalsTable(season.spark, f"{folder}/registration", ["district", "race"])
 
     def store(self, rows: DataFrame, batch: int) -> None:
         if not self.totals.versions.batches():
-            self.totals.add(self.voters.select(*_district_and_race(), F.lit(1).alias("sign")), self._STARTING_BATCH)
+            on_file = self.voters.read().select(*_district_and_race(), F.lit(1).alias("sign"))
+            self.totals.add(on_file, self._STARTING_BATCH)
         self.winners.merge(ranked_changes(rows, _district_and_race()), batch, {"change": "max"})
 
         # A voter's first change replaces that voter's records on file; a later one replaces the change before it.
         first_changes = self.winners.changes.read([batch]).where("was_change IS NULL")
-        replaced = records_of(self.voters, first_changes).select(*_district_and_race(), F.lit(-1).alias("sign"))
+        replaced = self.voters.records_of(first_changes).select(*_district_and_race(), F.lit(-1).alias("sign"))
         upserts = self.winners.signed_changes("change", after=batch - 1).where(F.col("change.change_type") == UPSERT)
         self.totals.add(stack([replaced, upserts.select("change.district", "change.race", "sign")]), batch)
 

@@ -7,10 +7,13 @@ import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from earlytally.sources.schemas import SCHEMAS
@@ -26,6 +29,8 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_n
 
 
 def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds the sample tables.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -41,6 +46,21 @@ def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
             spark.conf.set(name, value)
 
 
+@contextmanager
+def rows_read(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """After the block, `total` is the number of rows that its jobs read from sources, by their tasks' own metrics."""
+    context, group, read = spark.sparkContext, uuid4().hex, SimpleNamespace()
+    context.setJobGroup(group, "measured by a test")
+    try:
+        yield read
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    read.total = sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def failing(rows: DataFrame) -> DataFrame:
     """The same table, except that reading any row of it fails."""
     return rows.where("assert_true(spark_partition_id() < 0, 'a failure made up for the test') IS NULL")

@@ -31,5 +31,5 @@ def test_a_report_for_another_morning_and_source(spark, worked, tmp_path):
 def test_a_stream_catches_up_and_stops(spark, tmp_path):
     write_rows(tmp_path / "landing" / "load.parquet", "ballots", WORKED["ballots"])
     main(["stream_repeat_return_alerts", "--landing", str(tmp_path / "landing"), "--out", str(tmp_path / "out")])
-    assert rows_of(spark.read.parquet(str(tmp_path / "out" / "alerts")), "voter_id") == [(1,)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "out" / "alerts" / "changes")), "voter_id") == [(1,)]
     assert spark.streams.active == []

@@ -18,7 +18,7 @@ from earlytally.plans.season import Season
 from earlytally.plans.statements import statement
 from earlytally.sinks.outputs import write_report
 from earlytally.sources.readers import folder_sources
-from tests.support import failing, in_order, rows_of, sql_rows
+from tests.support import failing, in_order, rows_of, rows_read, sql_rows
 
 TODAY = datetime(2026, 10, 20, 6, 30, 45)
 YESTERDAY = datetime(2026, 10, 19, 6, 30)
@@ -29,7 +29,7 @@ def published(folder: Path) -> dict[str, list[dict]]:
     def records(output: Path) -> list[dict]:
         return [json.loads(line) for part in sorted(output.glob("part-*")) for line in part.read_bytes().splitlines()]
 
-    return {output.name: records(output) for output in folder.iterdir()}
+    return {output.name: records(output) for output in folder.glob("[!_]*")}
 
 
 def fields(records: list[dict], *names: str) -> list[tuple]:
@@ -232,3 +232,19 @@ def test_a_county_page_is_read_from_its_own_files(spark, dirty, tmp_path):
 def test_search_text_is_literal_and_ignores_case(spark, worked):
     assert rows_of(name_search(spark, worked, "IRC"), "level", "CountyName") == [("county", "Birch")]
     assert name_search(spark, worked, "%").isEmpty()
+
+
+def test_a_cycle_without_a_label_is_published_with_a_null_one(spark, worked, tmp_path):
+    season = Season(spark, worked)
+    unlabelled = season.table("election_cycles").withColumn("label", F.lit(None).cast("string"))
+    cohort_document(spark, season.with_table("election_cycles", unlabelled), tmp_path)
+    current = published(tmp_path)["race"][0]["cycles"]["F26"]
+    assert list(current) == ["label", "statewide", "districts"] and current["label"] is None
+
+
+def test_a_refresh_reads_the_ledger_and_the_voter_file_once(spark, sample, tmp_path):
+    season = Season(spark, sample, "2026 Fall General")
+    sources = ("ballots", "voters", "prior_ballots", "baseline_turnout", "extra_turnout")
+    with rows_read(spark) as read:
+        refresh(spark, season, tmp_path, run_time=TODAY)
+    assert read.total < sum(season.table(name).count() for name in sources) + season.table("ballots").count() / 2

@@ -11,7 +11,7 @@ from earlytally.plans.loads.ledger import extract_live_ballots
 from earlytally.sources.ledger_files import delivered_files, parse_lines
 from earlytally.sources.readers import CatalogSource, DatabaseSource, FileSource, read_source, source_from
 from tests.brute_force import strict_fields
-from tests.support import rows_of, spark_settings, write_tables
+from tests.support import rows_of, rows_read, spark_settings, write_tables
 
 RUNOFF = "Mayor's Runoff"
 LIVE = [
@@ -79,6 +79,14 @@ def test_a_database_is_asked_for_one_election_only(spark, database, capsys):
     assert RUNOFF in pushed_down and "Deleted" not in pushed_down
 
 
+def test_a_database_sends_only_the_latest_rows_to_name_the_election(spark, database):
+    season = Season(spark, {"ballots": database})
+    season.table("ballots")
+    with rows_read(spark) as read:
+        assert season.election == RUNOFF
+    assert read.total == 2
+
+
 def test_an_extract_compares_text_exactly_and_changes_nothing(spark, database, tmp_path):
     expected = spark.read.parquet(f"{write_tables(tmp_path, ballots=LIVE)}/ballots.parquet").drop("loaded_ts")
     assert rows_of(extract_live_ballots(spark, database, tmp_path / "extract")) == rows_of(expected)

@@ -19,7 +19,7 @@ from earlytally.sources.schemas import BALLOT_RECORD
 from earlytally.streaming.ledger import LedgerFileLoad, LiveBestBallots
 from earlytally.streaming.monitors import LocalityActivity, OverdueMail, RepeatReturnAlerts
 from earlytally.streaming.reports import LiveCountyTurnout, LiveDailyTrend, LiveRegistrationMix
-from tests.support import assert_matches_sql, in_order, rows_of, spark_settings, write_rows
+from tests.support import assert_matches_sql, data_folder, in_order, rows_of, rows_read, spark_settings, write_rows
 
 MAIL = ("Marked", "Pre-Processed")
 
@@ -198,3 +198,22 @@ def test_old_receipts_are_forgotten_but_future_ones_are_not(season, tmp_path):
         query.awaitTermination()
     assert rows_of(job.current(), "receipts") == [(1,)] * 4
     assert queries[0].lastProgress.stateOperators[0].numRowsTotal == 3
+
+
+@pytest.mark.parametrize("kind", [LiveCountyTurnout, LiveDailyTrend, LiveRegistrationMix])
+def test_a_small_batch_reads_a_small_part_of_the_state_and_the_voter_file(spark, kind, tmp_path):
+    season = Season(spark, data_folder("sf0.1"))
+    job, rows = kind(season, tmp_path), season.table(kind.table)
+    few = spark.createDataFrame(rows.where("voter_id > 0").orderBy("voter_id").take(10), rows.schema)
+    job.store(rows.join(few, "voter_id", "left_anti"), 0)
+    with rows_read(spark) as read:
+        job.store(few, 1)
+    assert 0 < read.total < 0.1 * (rows.count() + season.table("voters").count())
+
+
+def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, season, ledger, tmp_path):
+    job, stream = Feed(LiveBestBallots, season, tmp_path).land(ledger[:10])
+    (query,) = job.start(stream, availableNow=True)
+    query.awaitTermination()
+    assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
