@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from earlytally.config import SETTINGS, ReportSettings
 from earlytally.plans.analyses import cycles, participation, party, raking, timing
 from earlytally.plans.audits import accounting, arrivals, disclosure, offices, people, places
-from earlytally.plans.loads import backfill, ledger, snapshot, upkeep
+from earlytally.plans.loads import backfill, changes, ledger, morning, repair, snapshot, upkeep
 from earlytally.plans.models import forecast, propensity, scores, segments
-from earlytally.plans.reports import cohorts, pages, records, refresh, trend, turnout
+from earlytally.plans.reports import cohorts, pages, records, refresh, site, trend, turnout
 from earlytally.plans.season import Season
 from earlytally.plans.sketches import estimates, screening
 from earlytally.session import build_session
@@ -30,8 +30,8 @@ from earlytally.streaming.ledger import LedgerFileLoad, LiveBestBallots
 from earlytally.streaming.monitors import LocalityActivity, OverdueMail, RepeatReturnAlerts
 from earlytally.streaming.reports import LiveCountyTurnout, LiveDailyTrend, LiveRegistrationMix
 
-_REPORTS = (refresh, turnout, trend, cohorts, pages, records)
-_LOADS = (snapshot, ledger, upkeep, backfill)
+_REPORTS = (refresh, site, turnout, trend, cohorts, pages, records)
+_LOADS = (snapshot, ledger, morning, changes, upkeep, repair, backfill)
 _AUDITS = (accounting, arrivals, offices, places, people, disclosure)
 _ANALYSES = (participation, party, raking, cycles, timing)
 _SKETCHES = (estimates, screening)
@@ -83,6 +83,7 @@ def _run_job(name: str, season: Season, options: argparse.Namespace) -> None:
         "as_of": options.as_of,
         "run_time": datetime.now(),
         "election": options.election,
+        "county": options.county,
         "settings": ReportSettings(tuple(options.targets), options.min_ballots, source_name=options.source_name),
         **{parameter: getattr(options, parameter) for parameter in _own_options(JOBS[name])},
     }
@@ -132,9 +133,11 @@ def _parser() -> argparse.ArgumentParser:
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     """Offer only the options that the job has a use for."""
     accepted = inspect.signature(job).parameters
-    command.set_defaults(as_of=date.today(), **asdict(SETTINGS))
+    command.set_defaults(as_of=date.today(), county=None, **asdict(SETTINGS))
     if "as_of" in accepted:
         command.add_argument("--as-of", type=date.fromisoformat, help="morning to report on (default: today)")
+    if "county" in accepted:
+        command.add_argument("--county", help="the one county to search (default: each of them)")
     if "settings" in accepted:
         command.add_argument("--targets", nargs="*", help="codes of the target districts")
         command.add_argument("--min-ballots", type=int, help="smallest district and county cell to publish")

@@ -16,13 +16,17 @@ def voter_identity_clusters(spark: SparkSession, data: Data) -> DataFrame:
     A cluster with more than one return is a person whom the reports count more than once.
     """
     season = Season.of(spark, data)
-    records = season.table("voters").select("voter_id", "voter_file_id").dropna()
+    return identity_clusters(season.table("voters"), season.best_ballots())
+
+
+def identity_clusters(voters: DataFrame, best: DataFrame) -> DataFrame:
+    records = voters.select("voter_id", "voter_file_id").dropna()
     ends = records.groupBy("voter_file_id").agg(F.min("voter_id").alias("lowest"), F.max("voter_id").alias("highest"))
     # Linking each id to the lowest that shares its file id connects the same ids as linking every pair would.
     shared = stored_copy(ends.where("lowest < highest").drop("highest"))
     links = records.join(shared, "voter_file_id").where("voter_id != lowest").selectExpr("lowest AS a", "voter_id AS b")
     members = connected_components(links.distinct()).withColumnRenamed("node", "voter_id")
-    clusters = with_turnout(members, season.best_ballots()).groupBy("component").agg(
+    clusters = with_turnout(members, best).groupBy("component").agg(
         F.min("voter_id").alias("cluster_id"),
         F.count("*").alias("cluster_size"),
         F.count_if("voted").alias("cluster_returns"),

@@ -10,6 +10,7 @@ from earlytally.operators.similarity import nearest_names
 from earlytally.plans.season import Data, Season
 from earlytally.workspace import materialize
 
+PRECINCT = ("locality_name", "precinct_name")
 _WITH_DISTRICTS = ("ballots", "voters", "prior_ballots", "baseline_turnout")
 
 
@@ -33,34 +34,41 @@ def district_code_audit(spark: SparkSession, data: Data) -> DataFrame:
 
 def stray_district_records(spark: SparkSession, data: Data) -> DataFrame:
     """Best ballots outside the district that most of their precinct is in. A precinct lies in one district."""
-    precinct = ["locality_name", "precinct_name"]
-    best = Season.of(spark, data).best_ballots(*precinct, "district_code")
-    placed = best.where("locality_name != '' AND precinct_name != ''")
+    best = Season.of(spark, data).best_ballots(*PRECINCT, "district_code")
+    strays = join_null_safe(best, stray_codes(best), [*PRECINCT, "district_code"])
+    return strays.select("voter_id", *PRECINCT, "district_code", "home_district", "home_ballots")
+
+
+def stray_codes(best: DataFrame) -> DataFrame:
+    """The district codes of each precinct that differ from its `home_district`, which most of its ballots name."""
     # These windows run over the few codes of a precinct, not over its ballots.
-    in_precinct = Window.partitionBy(*precinct)
+    in_precinct = Window.partitionBy(*PRECINCT)
     in_district = in_precinct.orderBy("district").rangeBetween(Window.currentRow, Window.currentRow)
     readable = F.sum(F.when(F.isnotnull("district"), F.col("count")))
     majority = F.when(F.expr("2 * in_district > in_precinct"), F.struct("district", "in_district"))
-    stray_codes = (
-        placed.groupBy(*precinct, "district_code")
+    return (
+        best.where("locality_name != '' AND precinct_name != ''")
+        .groupBy(*PRECINCT, "district_code")
         .count()
         .withColumn("district", clean_district())
         .withColumns({"in_district": readable.over(in_district), "in_precinct": readable.over(in_precinct)})
         .withColumn("home", F.max(majority).over(in_precinct))
         .where("home IS NOT NULL AND district IS DISTINCT FROM home.district")
-    )
-    return join_null_safe(placed, stray_codes, [*precinct, "district_code"]).selectExpr(
-        "voter_id", *precinct, "district_code", "home.district AS home_district", "home.in_district AS home_ballots"
+        .selectExpr(*PRECINCT, "district_code", "home.district AS home_district", "home.in_district AS home_ballots")
     )
 
 
 def precinct_name_crosswalk(spark: SparkSession, data: Data) -> DataFrame:
     """The voter-file precinct that each ledger precinct name most often means, learned from matched voters."""
     season = Season.of(spark, data, "voters")
+    on_file = season.profiles("county_name", "precinct_name").toDF("voter_id", "file_county", "file_precinct")
+    return crosswalk(season.best_ballots(*PRECINCT).join(on_file, "voter_id"))
+
+
+def crosswalk(ballots: DataFrame) -> DataFrame:
+    """The crosswalk of best ballots that carry their voter's `file_county` and `file_precinct`."""
     in_ledger, on_file = ["locality_name", "ledger_precinct"], ["county_name", "file_precinct"]
-    best = season.best_ballots("locality_name", "precinct_name").withColumnRenamed("precinct_name", "ledger_precinct")
-    profiles = season.profiles("county_name", "precinct_name").withColumnRenamed("precinct_name", "file_precinct")
-    pairs = best.join(profiles, "voter_id").dropna(subset=in_ledger + on_file)
+    pairs = ballots.select(*PRECINCT, "file_county", "file_precinct").toDF(*in_ledger, *on_file).dropna()
     readings = pairs.groupBy(*in_ledger, *on_file).agg(F.count("*").alias("agreeing"))
     commonest = F.min(F.struct(-F.col("agreeing"), *on_file, "agreeing"))
     return (

@@ -1,6 +1,6 @@
 """What the published files hold, read back from them rather than taken from the run that wrote them."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from earlytally.operators.cohorts import RACE_COLUMNS
 from earlytally.operators.counting import one_row_each, stack
-from earlytally.sinks.outputs import read_report
 
 
 @dataclass(frozen=True)
@@ -45,9 +44,14 @@ OUTPUTS = tuple(_CONTENTS)
 
 def describe_outputs(spark: SparkSession, out_dir: str, outputs: Iterable[str]) -> DataFrame:
     """Each output's number of records, its returned ballots and any same-day cutoff."""
-    names = list(outputs)
+    return describe_files(spark, {name: [f"{out_dir}/{name}"] for name in outputs})
+
+
+def describe_files(spark: SparkSession, paths: Mapping[str, list[str]]) -> DataFrame:
+    """The same for outputs that lie in the given JSON files or folders."""
+    names = list(paths)
     records = [
-        read_report(spark, out_dir, name, _CONTENTS[name].fields).selectExpr(
+        spark.read.json(paths[name], _CONTENTS[name].fields, mode="FAILFAST").selectExpr(
             f"'{name}' AS output",
             f"CAST({_CONTENTS[name].records} AS BIGINT) AS records",
             f"CAST({_CONTENTS[name].returned} AS BIGINT) AS returned",

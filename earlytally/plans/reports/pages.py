@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earlytally.config import LEANS
+from earlytally.config import LEANS, SETTINGS, ReportSettings
 from earlytally.functions.text import contains_text, folder_key
 from earlytally.operators import geography
-from earlytally.operators.counting import stack
+from earlytally.operators.counting import one_row_each, stack
 from earlytally.operators.ranking import number_rows
 from earlytally.plans.season import Data, Season
 from earlytally.session import shuffle_partitions
 from earlytally.sinks.outputs import write_table
-from earlytally.workspace import output_folder
+from earlytally.workspace import materialize, output_folder
 
 _ROWS_PER_FILE = 1_000_000
 
@@ -44,6 +44,38 @@ def name_search(spark: SparkSession, data: Data, text: str = "mill") -> DataFram
     return found.select("level", *geography.PRECINCT_KEYS, "VotedCount", "OutCount")
 
 
+def dashboard_tables(
+    spark: SparkSession, data: Data, text: str = "hall", county: str | None = None, settings: ReportSettings = SETTINGS
+) -> DataFrame:
+    """The dashboard's county and district tables and its precinct search, each in order under a total at position 0.
+
+    There is a table of counties for each district, and a search for `text` in each county, or only in the given `county`.
+    A total sums the listed rows only, and an empty table has one too.
+    """
+    precincts = materialize(Season.of(spark, data).precincts())
+    counties = geography.by_county(precincts)
+    districts = geography.roll_up(precincts.where("CD IS NOT NULL"), ["CD"])
+    searched = F.isnotnull("CountyName") if county is None else F.col("CountyName") == county
+
+    def table(name: str, rows: DataFrame, scope: str = "NULL") -> DataFrame:
+        return rows.selectExpr(f"'{name}' AS table_name", f"string({scope}) AS scope", "*")
+
+    listed = [
+        table("counties", counties),
+        table("districts", districts),
+        table("district_counties", geography.by_district_county(precincts, settings.min_ballots), "CD"),
+        table("precinct_search", precincts.where(searched & contains_text("PrecinctName", text)), "CountyName"),
+    ]
+    even_if_empty = [
+        one_row_each(spark, "table_name", ["counties", "districts"]),
+        table("district_counties", districts.select("CD"), "CD"),
+        table("precinct_search", counties.where(searched).select("CountyName"), "CountyName"),
+    ]
+    rows = number_rows(stack(listed), ["table_name", "scope"], geography.PRECINCT_KEYS)
+    totals = geography.roll_up(stack([rows, *even_if_empty]), ["table_name", "scope"]).selectExpr("*", "0L AS position")
+    return stack([totals, rows]).select("table_name", "scope", "position", *geography.PRECINCT_KEYS, *geography.MEASURES)
+
+
 def returned_vs_outstanding(spark: SparkSession, data: Data) -> DataFrame:
     """Ballots returned and still out for each party lean, statewide and in every county."""
     places = geography.by_level(Season.of(spark, data).ballot_counts(), {"state": (), "county": ("CountyName",)})
