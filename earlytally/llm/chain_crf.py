@@ -17,7 +17,7 @@ _HARDLY_EVER = 0.05
 class ChainCrf:
     """An item's features add their `weights` to the score of label 1.
 
-    `transitions[link][a][b]` is the score of label `b` after `a`, where `link`, 0 or 1, tells how the items are related.
+    `transitions[link][a][b]` is the score of label `b` after `a`; `link`, 0 or 1, tells how the items are related.
     """
 
     weights: dict[str, float]
@@ -67,7 +67,8 @@ class ChainCrf:
             surplus = pairs[:, :, 1].sum(axis=1) - labels
             expected = np.concatenate([pairs[links == link].sum(axis=0).ravel() for link in (0, 1)])
             by_feature = np.bincount(feature, surplus[holder], len(index))
-            gradient = np.concatenate((by_feature, [by_feature @ rarely_on], expected - observed)) + penalty * parameters
+            gradient = np.concatenate((by_feature, [by_feature @ rarely_on], expected - observed))
+            gradient += penalty * parameters
             mean, spread = _MOMENTUM * mean + (1 - _MOMENTUM) * gradient, _DECAY * spread + (1 - _DECAY) * gradient**2
             parameters -= _STEP * mean / (1 - _MOMENTUM**number) / (np.sqrt(spread / (1 - _DECAY**number)) + 1e-8)
         return cls(dict(zip(index, (own + shared * rarely_on).tolist())), transitions.tolist())

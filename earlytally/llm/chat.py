@@ -18,7 +18,7 @@ from earlytally.operators.joins import join_null_safe
 from earlytally.operators.ranking import number_rows
 from earlytally.workspace import stored_copy
 
-# An escape writes a string's first character as a character reference. So "&#" itself can conflict, and is escaped last.
+# An escape writes a string's first character as a character reference, so "&#" itself can conflict too.
 _ESCAPE_OPENER = "&#"
 _AS_WRITTEN, _MARKERS_ESCAPED, _ALL_ESCAPED = range(3)
 _LAST_TURN = 2**63 - 1
@@ -138,7 +138,7 @@ def _escaped(word: str) -> str:
 
 
 def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add `part`. Turn numbers give it for free, except in conversations that repeat them so often as to overfill one."""
+    """Add `part`. Turn numbers give it, except in conversations that repeat them so often as to overfill one."""
     by_number = turns.withColumn("part", F.expr(f"turn div {turns_per_part}"))
     overfull = by_number.groupBy("conv_id", "part").count().where(F.col("count") > turns_per_part)
     crowded = stored_copy(overfull.select("conv_id").distinct())

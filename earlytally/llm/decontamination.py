@@ -41,12 +41,16 @@ def find_contamination(
     have the name of a result.
     """
     items = benchmark.select(F.col("item_id").cast("string"), "text")
-    windows = items.mapInArrow(lambda batches: _item_windows(batches, n), "hash bigint, size int, words binary, item string")
+    windows = items.mapInArrow(
+        lambda batches: _item_windows(batches, n), "hash bigint, size int, words binary, item string"
+    )
     windows = windows.groupBy("hash", "size", "words").agg(F.collect_set("item").alias("items"))
     weight = F.length("words") + F.octet_length(F.array_join("items", "")) + 4 * F.size("items") + 24
 
     carried = Carried(docs, "text")
-    rows = carried.rows.withColumns({"items": F.array().cast("array<string>"), "hit_words": F.array().cast("array<int>")})
+    rows = carried.rows.withColumns(
+        {"items": F.array().cast("array<string>"), "hit_words": F.array().cast("array<int>")}
+    )
     with Steps(docs.sparkSession, "decontamination") as steps:
         windows = steps.store(windows)
         slices = (windows.agg(F.sum(weight)).first()[0] or 0) // broadcast_bytes + 1
@@ -123,13 +127,17 @@ def _scan(rows: DataFrame, windows: pa.Table) -> DataFrame:
             same = pc.equal(_window_texts(words, starts, size), texts.take(entries)).to_numpy(zero_copy_only=False)
             starts, listed = starts[same], items.take(entries[same])
             hit |= covered(starts, starts + size, len(words))
-            found.append(pa.table({"row": words.text_of(starts)[listed.value_parent_indices()], "item": listed.flatten()}))
+            found.append(
+                pa.table({"row": words.text_of(starts)[listed.value_parent_indices()], "item": listed.flatten()})
+            )
 
         pairs = pa.concat_tables(found).group_by(["row", "item"], use_threads=False).aggregate([])
         pairs = pairs.sort_by([("row", "ascending"), ("item", "ascending")])
         item_offsets = np.searchsorted(pairs["row"].to_numpy(), np.arange(len(batch) + 1))
         n_hit = row_sums(hit, words.offsets)
         hit_words = list_array(offsets_of(n_hit), np.flatnonzero(hit) - np.repeat(words.offsets[:-1], n_hit))
-        return [words.counts, n_hit, list_array(item_offsets, pairs["item"].combine_chunks()), words.spans(hit), hit_words]
+        return [
+            words.counts, n_hit, list_array(item_offsets, pairs["item"].combine_chunks()), words.spans(hit), hit_words
+        ]
 
     return annotate(rows, "text", f"{_FOUND}, hit_words array<int>", scan, "items", "hit_words")

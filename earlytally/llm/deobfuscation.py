@@ -155,9 +155,9 @@ class _Lattice:
     def arcs(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """What four arcs write at each place and what they cost: itself, two look-alike letters, and nothing."""
         codes, gap_cost, repeats = self._codes[places], self._gap_cost[places], self._repeats
-        written, channel = np.zeros((len(places), 4), np.uint32), np.empty((len(places), 4), np.int16)
+        written, channel = np.zeros((len(places), 4), np.uint32), np.full((len(places), 4), _NO_ARC, np.int16)
         written[:, 0] = np.where(self._letter[places], codes, ord(" "))
-        channel[:, 0], channel[:, 1:], channel[:, _DROP_ARC] = (gap_cost == _DROP_SPACING) * _KEEP_SPACING, _NO_ARC, gap_cost
+        channel[:, 0], channel[:, _DROP_ARC] = (gap_cost == _DROP_SPACING) * _KEEP_SPACING, gap_cost
 
         signs = np.flatnonzero(self._in_word[places] & ~self._letter[places])
         digit = (codes[signs] >= ord("0")) & (codes[signs] <= ord("9"))

@@ -22,7 +22,10 @@ def running(values: Column, combine: Callable[[Column, Column], Column] = add) -
         span = F.pow(F.lit(2), level).cast("int")
         return F.transform(totals, lambda total, at: combine(total, F.coalesce(F.get(totals, at - span), F.lit(0))))
 
-    return let(values, lambda start: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(start) + 1).cast("int")), start, widen))
+    def scan(start: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(start) + 1).cast("int")), start, widen)
+
+    return let(values, scan)
 
 
 def digest(text: Column) -> Column:

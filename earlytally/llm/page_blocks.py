@@ -17,12 +17,18 @@ _BLOCK_TAGS = frozenset(
 _BREAK_TAGS = frozenset(("body", "br", "hr"))
 _UNREAD_TAGS = ("iframe", "noscript", "script", "select", "style", "svg", "template", "textarea", "title")
 # The open elements that a start tag closes when their end tags are left out. Any block closes a paragraph.
-_CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_CLOSES = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 _WRAPPER_TAGS = frozenset(("article", "aside", "div", "footer", "form", "header", "main", "nav", "section"))
 
-_MARKUP = re.compile(
-    r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?|(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?)""", re.DOTALL
-)
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
+_MARKUP = re.compile(rf"<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?|(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})>?)", re.DOTALL)
 _END_OF = {tag: re.compile(rf"</{tag}\s*>|\Z", re.IGNORECASE) for tag in _UNREAD_TAGS}
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -43,7 +49,7 @@ class _Element:
 
 @dataclass(slots=True)
 class Block:
-    """A run of text with no block boundary in it. `continues` tells that it has the wrapper and names of the block before."""
+    """Text between two block boundaries. It `continues` the block before if it has the same wrapper and names."""
 
     text: str
     features: list[str]
@@ -89,7 +95,7 @@ def page_blocks(html: str | None, known: Container[str] | None = None) -> list[B
 
 
 def _tokens(html: str) -> Iterator[tuple[str, str, str, str]]:
-    """Each tag as `(text before it, slash, name, attributes)`. A comment has no name, and the end of the page is a break."""
+    """Each tag as `(text before it, slash, name, attributes)`. A comment has no name; the page ends in a break."""
     position = 0
     while markup := _MARKUP.search(html, position):
         slash, tag, attributes = markup.groups("")

@@ -23,15 +23,22 @@ _PARTS = {
     "menu": ("nav", "nav navbar navigation menu main-menu topnav breadcrumbs pagination pager toc toolbar skip-link"),
     "masthead": ("header", "header site-header masthead topbar top-bar banner branding logo"),
     "footer": ("footer", "footer site-footer page-footer foot bottom copyright legal colophon contentinfo"),
-    "sidebar": ("aside", "sidebar side aside widget related related-posts popular recommended trending rail complementary"),
-    "notice": ("dialog", "notice cookie cookie-banner consent gdpr alert popup modal overlay disclaimer paywall notification"),
+    "sidebar": (
+        "aside", "sidebar side aside widget related related-posts popular recommended trending rail complementary"
+    ),
+    "notice": (
+        "dialog", "notice cookie cookie-banner consent gdpr alert popup modal overlay disclaimer paywall notification"
+    ),
     "advert": ("aside", "ad ads ad-slot adbox advert advertisement adsbygoogle sponsor sponsored promo promotion"),
     "form": ("form", "form search newsletter subscribe signup login"),
     "sharing": ("footer", "share sharing social tags byline meta author-bio"),
     "comments": ("", "comments comment-list comments-area discussion replies responses respond thread disqus reviews"),
 }
-_ARTICLE_NAMES = "article article-body content main main-content post post-body entry entry-content story text body".split()
+_ARTICLE_NAMES = (
+    "article article-body content main main-content post post-body entry entry-content story text body".split()
+)
 _NEUTRAL_NAMES = "container wrapper wrap page row col inner box layout grid section block site item".split()
+_ARTICLE_PARTS = {"text": 12, "short": 3, "heading": 2, "list": 1, "table": 1, "quote": 2, "clutter": 4}
 _PASSAGE_CHARS, _PASSAGES_PER_PAGE = 600, 8
 
 
@@ -105,7 +112,7 @@ class _Layout:
         return inner if self._style == "plain" and self._chance(0.4) else self._wrap(tag, inner, _ARTICLE_NAMES)
 
     def _article_part(self) -> str:
-        kind = self._random.choices(("text", "short", "heading", "list", "table", "quote", "clutter"), (12, 3, 2, 1, 1, 2, 4))[0]
+        kind = self._random.choices(list(_ARTICLE_PARTS), _ARTICLE_PARTS.values())[0]
         if kind == "heading":
             return self._kept(self._random.choice(("h2", "h3", "h4")), 50) + self._kept("p")
         if kind in ("list", "table"):
@@ -113,7 +120,12 @@ class _Layout:
             frame, item = self._random.choice(lists) if kind == "list" else ("<table><tr>{}</tr></table>", "td")
             return frame.format("".join(self._kept(item, self._random.choice((10, 80))) for _ in range(3)))
         if kind == "quote":
-            frames = (("<blockquote>{}</blockquote>", "p"), ("<figure>{}</figure>", "figcaption"), ("{}", "pre"), ("{}", "div"))
+            frames = (
+                ("<blockquote>{}</blockquote>", "p"),
+                ("<figure>{}</figure>", "figcaption"),
+                ("{}", "pre"),
+                ("{}", "div"),
+            )
             frame, item = self._random.choice(frames)
             return frame.format(self._kept(item))
         if kind == "clutter":
@@ -132,7 +144,8 @@ class _Layout:
         if tag and self._style == "semantic" and self._chance(0.2 if part in ("notice", "advert", "sharing") else 0.7):
             return self._wrap(tag, self._filling(part), names.split() if self._chance(0.3) else ())
         tag = self._random.choices(("div", "section", "td", "p"), (6, 2, 1, 1))[0]
-        named = self._wrap(tag, escape(self._text(80)) if tag == "p" else self._filling(part), names.split(), always=True)
+        filling = escape(self._text(80)) if tag == "p" else self._filling(part)
+        named = self._wrap(tag, filling, names.split(), always=True)
         return f"<table><tr>{named}</tr></table>" if tag == "td" else named
 
     def _stray_text(self, probability: float, attribute: str = "") -> str:
@@ -140,21 +153,32 @@ class _Layout:
         paragraphs = "".join(f"<p>{escape(self._text())}</p>" for _ in range(self._random.randint(1, 3)))
         return f"<div{attribute}>{paragraphs}</div>" if self._chance(probability) else ""
 
+    def _line(self, tags: Sequence[str], width: int) -> str:
+        return self._wrap(self._random.choice(tags), escape(self._text(width)))
+
     def _filling(self, part: str) -> str:
-        heading = self._wrap(self._random.choice(("h2", "h3", "h4")), escape(self._text(25))) if self._chance(0.4) else ""
+        heading = self._line(("h2", "h3", "h4"), 25) if self._chance(0.4) else ""
         if part == "masthead":
-            return self._wrap(self._random.choice(("h1", "div", "p")), escape(self._text(40))) + self._links() * self._chance(0.4)
+            return self._line(("h1", "div", "p"), 40) + self._links() * self._chance(0.4)
         if part == "form" and self._chance(0.6):
             return f"{heading}<label>{escape(self._text(30))}</label><input><button>{escape(self._text(10))}</button>"
         if part != "comments" and self._chance(0.8 if part == "menu" else 0.25):
             return heading + self._links()
-        texts = [escape(self._text(self._random.choice((30, 120, _PASSAGE_CHARS)))) for _ in range(self._random.randint(1, 3))]
+        texts = [
+            escape(self._text(self._random.choice((30, 120, _PASSAGE_CHARS))))
+            for _ in range(self._random.randint(1, 3))
+        ]
         if part == "comments":
             tag = self._random.choice(("div", "article", "li"))
-            return heading + "".join(self._wrap(tag, f"<p>{text}</p>", ("comment", "reply", "item", "content")) for text in texts)
+            return heading + "".join(
+                self._wrap(tag, f"<p>{text}</p>", ("comment", "reply", "item", "content")) for text in texts
+            )
         texts[0] = "© " * (part == "footer" and self._chance(0.5)) + texts[0]
         return texts[0] if self._chance(0.4) else heading + "".join(f"<p>{text}</p>" for text in texts)
 
     def _links(self) -> str:
-        links = [f'<a href="/">{escape(self._text(self._random.choice((10, 40))))}</a>' for _ in range(self._random.randint(1, 4))]
+        links = [
+            f'<a href="/">{escape(self._text(self._random.choice((10, 40))))}</a>'
+            for _ in range(self._random.randint(1, 4))
+        ]
         return " | ".join(links) if self._chance(0.3) else f"<ul><li>{'<li>'.join(links)}</ul>"

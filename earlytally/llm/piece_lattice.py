@@ -21,7 +21,7 @@ END = 0
 class Vocabulary:
     """The bytes and log probability of every id, the id of every single byte, and a double-array trie of the pieces.
 
-    From trie node `n`, byte `b` leads to node `base[n] + b` if `parent` there is `n`; `piece` is the id that ends there.
+    From trie node `n`, byte `b` leads to node `base[n] + b` if `parent` there is `n`; `piece` is the id ending there.
     """
 
     surfaces: pa.Array
@@ -50,7 +50,8 @@ class Vocabulary:
                 surfaces.append(name.replace(_SPACE_MARK, " ").encode())
                 pieces[surfaces[-1]] = number
         probe = " ﬁ  Ａ\t"
-        if len(byte_ids) < 256 or model.decode(model.encode(probe)) != probe or any(b" " in p.lstrip(b" ") for p in pieces):
+        lossless = len(byte_ids) == 256 and model.decode(model.encode(probe)) == probe
+        if not lossless or any(b" " in surface.lstrip(b" ") for surface in pieces):
             raise ValueError(f"{model_path} must have byte fallback, no normalization and no piece that spans words.")
 
         ids = list(pieces.values())
@@ -113,7 +114,7 @@ class Lattice:
             self.log_prob_of_others = np.log1p(-self._chance)
 
     def sample(self, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """One random path through every word, as flat arcs and each word's offset. It depends only on its text's seed."""
+        """A random path through every word, as flat arcs and word offsets. It depends only on its text's seed."""
         counts = np.diff(self.first_word)
         state = mix(np.repeat(seeds, counts) + ranges(0, counts).view(np.uint64))
         words, nodes, steps = np.arange(len(state)), self._word_nodes, []

@@ -47,16 +47,20 @@ def train_pii(
     """
     sample = examples.select("text", "spans").orderBy(F.xxhash64("text")).limit(max_examples)
     spans = sample.select("text", "spans", F.explode(candidates(F.col("text"))).alias("span")).where("NOT span.certain")
-    is_true = F.expr("exists(spans, true_span -> true_span.start = span.start AND true_span.end = span.end AND true_span.kind = span.kind)")
+    same = " AND ".join(f"truth.{name} = span.{name}" for name in ("start", "end", "kind"))
+    label = F.expr(f"if(exists(spans, truth -> {same}), 1D, 0D) AS label")
     held_back = F.pmod(F.hash("text"), _CALIBRATION_FOLDS) == 0
-    spans = spans.select("span", F.coalesce(is_true, F.lit(False)).cast("double").alias("label"), held_back.alias("held_back"))
+    spans = spans.select("span", label, held_back.alias("held_back"))
 
     with Steps(examples.sparkSession, "pii") as steps:
         spans = steps.store(spans)
-        fitting = spans.where("NOT held_back").select("label", array_to_vector(F.col("span.features")).alias("features"))
+        features = array_to_vector(F.col("span.features")).alias("features")
+        fitting = spans.where("NOT held_back").select("label", features)
         if fitting.isEmpty():
             return PiiModel("0D", {})
-        booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.5, minInstancesPerNode=3, seed=0, checkpointInterval=-1)
+        booster = GBTClassifier(
+            maxIter=trees, maxDepth=depth, stepSize=0.5, minInstancesPerNode=3, seed=0, checkpointInterval=-1
+        )
         model = PiiModel(_as_sql(booster.fit(fitting)), {})
 
         scores = spans.where("held_back").select("label", F.inline(model.scored("array(span)")))
@@ -68,10 +72,10 @@ def train_pii(
 def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     """`docs` with the `spans` of personal data in each whole `text`, and the text `redacted` with `[KIND]` for them.
 
-    A span has its `start` and `end` in code points, its `kind` and `score`, and is `certain` if a strict pattern and its
-    test of form found it: an email address, an IPv4 address, a card number passing Luhn, or an international phone
-    number. Certain spans all stay, even where they overlap. Any other yields to an overlapping span that is certain, has
-    a higher score or, at equal scores, comes first. Spans are ordered by start, then by kind as in `KINDS`.
+    A span has its `start` and `end` in code points, its `kind` and `score`, and is `certain` if a strict pattern and
+    its test of form found it: an email address, an IPv4 address, a card number passing Luhn, or an international phone
+    number. Certain spans all stay, even where they overlap. Any other yields to an overlapping span that is certain,
+    has a higher score or, at equal scores, comes first. Spans are ordered by start, then by kind as in `KINDS`.
 
     A null text has no spans and stays null. Every row gets its own result. Other columns pass through, unless they have
     the name of a result.
@@ -118,16 +122,19 @@ def _overlapping_groups(spans_in_order: Column) -> Column:
     """The spans cut into arrays such that none overlaps a span of another array."""
 
     def group(spans: Column) -> Column:
-        def opener(_: Column, at: Column, reach: Column) -> Column:
-            return F.when(spans[at].start >= F.coalesce(F.get(reach, at - 1), F.lit(0)), at)
+        def openers(reach: Column) -> Column:
+            def if_clear(span: Column, at: Column) -> Column:
+                return F.when(span.start >= F.coalesce(F.get(reach, at - 1), F.lit(0)), at)
+
+            return F.array_compact(F.transform(spans, if_clear))
 
         def cut(firsts: Column) -> Column:
-            return F.transform(
-                firsts, lambda first, at: F.slice(spans, first + 1, F.coalesce(F.get(firsts, at + 1), F.size(spans)) - first)
-            )
+            def until_next(first: Column, at: Column) -> Column:
+                return F.slice(spans, first + 1, F.coalesce(F.get(firsts, at + 1), F.size(spans)) - first)
+
+            return F.transform(firsts, until_next)
 
-        openers = let(running(spans["end"], F.greatest), lambda reach: F.transform(reach, lambda _, at: opener(_, at, reach)))
-        return let(F.array_compact(openers), cut)
+        return let(let(running(spans["end"], F.greatest), openers), cut)
 
     return let(spans_in_order, group)
 

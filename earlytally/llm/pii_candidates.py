@@ -24,7 +24,9 @@ CUES = {
     "iban": ("iban", "account", "konto", "cuenta", "compte"),
     "secret": ("password", "passwd", "secret", "token", "key", "bearer"),
 }
-OTHER_CUES = ("order", "invoice", "isbn", "version", "build", "commit", "checksum", "part", "total", "date", "ref", "page")
+OTHER_CUES = (
+    "order", "invoice", "isbn", "version", "build", "commit", "checksum", "part", "total", "date", "ref", "page"
+)
 KINDS = tuple(CUES)
 
 _CONTEXT_CHARS = 32
@@ -90,7 +92,9 @@ GENERATORS = (
         F.isnotnull,
         strict=True,
     ),
-    Generator("ip", "[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _matches(rf"^(?>{_OCTET}\.){{3}}{_OCTET}$"), strict=True),
+    Generator(
+        "ip", "[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _matches(rf"^(?>{_OCTET}\.){{3}}{_OCTET}$"), strict=True
+    ),
     Generator("card", "[0-9]", r"[0-9](?:[ -]?[0-9])++", _passes_luhn, strict=True),
     Generator("phone", "[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", _has_digits(9, 15), strict=True),
     Generator(
@@ -112,7 +116,9 @@ GENERATORS = (
         r"(?:\([0-9]{2,5}\) ?|[0-9]{1,5}+[ ./-])[0-9]{2,8}+(?:[ .-][0-9]{2,8}+){0,3}|[0-9]{7,}+",
         _has_digits(9, 12),
     ),
-    Generator("ssn", "[0-9]", r"[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}", _matches(r"^(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)")),
+    Generator(
+        "ssn", "[0-9]", r"[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}", _matches(r"^(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)")
+    ),
     Generator("iban", "[0-9]", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3}\b)?", _passes_mod_97),
     Generator("secret", "[0-9]", r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{12,}+", _matches("[0-9][A-Za-z]++[0-9]")),
 )
@@ -123,7 +129,13 @@ def _announced_by(words: tuple[str, ...]) -> str:
 
 
 def _has_own_cue(span: Column) -> Column:
-    return F.coalesce(*(F.when(span.kind == kind, span.before.rlike(_announced_by(cues))) for kind, cues in CUES.items()))
+    return F.coalesce(
+        *(F.when(span.kind == kind, span.before.rlike(_announced_by(cues))) for kind, cues in CUES.items())
+    )
+
+
+def _is_inside_longer(span: Column) -> Column:
+    return span.before.rlike(r"(?:\p{Alnum}|[0-9][ .-])\z") | span.after.rlike(r"^(?:\p{Alnum}|[.-][0-9])")
 
 
 # Whole-number features of a span's form and of the text around it.
@@ -138,7 +150,7 @@ FEATURES: dict[str, Callable[[Column], Column]] = {
     "hyphenated": lambda span: span.value.contains("-"),
     "leading_zero": lambda span: span.value.startswith("0"),
     "like_a_date": lambda span: span.value.rlike(r"^(?:(?:19|20)\d\d[./-]|\d\d?[./-]\d\d?[./-](?:19|20)\d\d$)"),
-    "inside_longer": lambda span: span.before.rlike(r"(?:\p{Alnum}|[0-9][ .-])\z") | span.after.rlike(r"^(?:\p{Alnum}|[.-][0-9])"),
+    "inside_longer": _is_inside_longer,
     "own_cue": _has_own_cue,
     "other_cue": lambda span: span.before.rlike(_announced_by(OTHER_CUES)),
     "assigned": lambda span: span.before.rlike("""[:=] ?["']?\\z"""),
@@ -150,17 +162,20 @@ def candidates(text: Column) -> Column:
     by_sign: dict[str, list[Column]] = {}
     for generator in GENERATORS:
         by_sign.setdefault(generator.sign, []).append(_proposals(text, generator))
-    proposed = F.flatten(F.array_compact(F.array(*(F.when(text.rlike(sign), F.concat(*found)) for sign, found in by_sign.items()))))
+    where_signed = (F.when(text.rlike(sign), F.concat(*found)) for sign, found in by_sign.items())
+    proposed = F.flatten(F.array_compact(F.array(*where_signed)))
 
     def describe(span: Column) -> Column:
         features = F.array(*(feature(span).cast("int") for feature in FEATURES.values()))
-        return F.struct(*(span[name].alias(name) for name in ("start", "end", "kind", "certain")), features.alias("features"))
+        return F.struct(
+            *(span[name].alias(name) for name in ("start", "end", "kind", "certain")), features.alias("features")
+        )
 
     return F.transform(proposed, describe)
 
 
 def _proposals(text: Column, generator: Generator) -> Column:
-    """Spark's patterns report no positions, so these are summed from the lengths of the matches and the gaps between."""
+    """Spark's patterns report no positions, so these are summed from the lengths of the matches and gaps."""
 
     def locate(cut: Column) -> Column:
         def span(end: Column, at: Column) -> Column:
@@ -179,7 +194,8 @@ def _proposals(text: Column, generator: Generator) -> Column:
             }
             return F.struct(*(field.alias(name) for name, field in fields.items()))
 
-        return F.transform(running(F.transform(cut.values, lambda value, at: F.length(cut.gaps[at]) + F.length(value))), span)
+        advances = F.transform(cut.values, lambda value, at: F.length(cut.gaps[at]) + F.length(value))
+        return F.transform(running(advances), span)
 
     values = F.regexp_extract_all(text, F.lit(generator.pattern), 0)
     return let(F.struct(values.alias("values"), F.split(text, generator.pattern).alias("gaps")), locate)

@@ -9,6 +9,7 @@ from string import ascii_letters, ascii_lowercase, digits
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earlytally.llm.expressions import let
 from earlytally.llm.pii_candidates import CUES, OTHER_CUES
 
 _ALPHABETS = {"#": digits, "%": digits + "abcdef", "~": ascii_lowercase, "*": ascii_letters + digits}
@@ -29,8 +30,8 @@ _AMBIGUOUS = {
     "secret": ("%" * 18, "%" * 32, "%" * 40, "*" * 12 + "#~#", "~~_" + "*" * 28 + "#~#"),
 }
 _HARMLESS = (
-    "20##-0#-1#", "1#.0#.19##", "1#:3#:0#", "19##-20##", "##.##", "#.##.###", "### ###", "3##.#.4##.#", "978-#-##-######-#",
-    "~~~~~~~~~~~#", "~~~~-~~~~~-20##", "look at the dot ~~~~~",
+    "20##-0#-1#", "1#.0#.19##", "1#:3#:0#", "19##-20##", "##.##", "#.##.###", "### ###", "3##.#.4##.#",
+    "978-#-##-######-#", "~~~~~~~~~~~#", "~~~~-~~~~~-20##", "look at the dot ~~~~~",
 )
 _FILLERS = (" ", ": ", " = ", "=", ' = "', " is ", " number ", " us on ")
 _PASSAGES, _PASSAGE_CHARS = 200, 40
@@ -55,21 +56,26 @@ def planted_examples(docs: DataFrame, count: int = 4_000) -> DataFrame:
 
     cues = F.create_map(*(F.lit(entry) for kind, words in CUES.items() for entry in (kind, list(words))))
     own_cue = pick(F.coalesce(F.try_element_at(cues, F.col("kind")), F.flatten(F.map_values(cues))), "cue")
-    cue = F.when(F.col("setting") == "announced", own_cue).when(F.col("setting") == "disowned", pick(F.lit(list(OTHER_CUES)), "cue"))
+    other_cue = pick(F.lit(list(OTHER_CUES)), "cue")
+    cue = F.when(F.col("setting") == "announced", own_cue).when(F.col("setting") == "disowned", other_cue)
     announcement = F.coalesce(F.concat(cue, pick(F.lit(list(_FILLERS)), "filler")), F.lit(""))
     lead = F.concat(pick(F.lit(passages), "before"), F.lit(" "), announcement)
-    rows = rows.withColumns({"lead": lead, "value": _filled(F.col("mask"))}).withColumn("value", _with_check_digits(F.col("value")))
+    rows = rows.withColumns({"lead": lead, "value": let(_filled(F.col("mask")), _with_check_digits)})
 
     personal = F.expr("kind != '' AND (setting = 'announced' OR setting = 'bare' AND distinctive)")
     span = F.expr("struct(length(lead) AS start, length(lead) + length(value) AS end, kind)")
     tail = F.concat(pick(F.lit([" ", ". ", ", ", "\n", '" ']), "end"), pick(F.lit(passages), "after"))
-    return rows.select(F.concat("lead", "value", tail).alias("text"), F.array_compact(F.array(F.when(personal, span))).alias("spans"))
+    return rows.select(
+        F.concat("lead", "value", tail).alias("text"), F.array_compact(F.array(F.when(personal, span))).alias("spans")
+    )
 
 
 def _filled(mask: Column) -> Column:
     def fill(character: Column, at: Column) -> Column:
         draws = (
-            F.when(character == symbol, F.substr(F.lit(alphabet), F.pmod(F.hash("id", at), len(alphabet)) + 1, F.lit(1)))
+            F.when(
+                character == symbol, F.substr(F.lit(alphabet), F.pmod(F.hash("id", at), len(alphabet)) + 1, F.lit(1))
+            )
             for symbol, alphabet in _ALPHABETS.items()
         )
         return F.coalesce(*draws, character)

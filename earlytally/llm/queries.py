@@ -68,7 +68,8 @@ def top_k_search(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's number of 5-word shingles, its group of near duplicates and its number of links."""
-    return similar_documents(table(spark, sf_dir, "documents")).select("doc_id", "n_shingles", "component_id", "n_links")
+    linked = similar_documents(table(spark, sf_dir, "documents"))
+    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:

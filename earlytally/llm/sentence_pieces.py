@@ -131,7 +131,7 @@ class _Search:
         return np.concatenate((before, rest_of_word, self._descent(number, next_word)))
 
     def _branch_off(self, path: np.ndarray, step: int, taken: list[int], score: float) -> float:
-        """Put the rest of the branch that `path` won with `score` on the agenda, and return the path's log probability."""
+        """Put the rest of the branch that `path` won with `score` on the agenda. Returns its log probability."""
         if not len(path):
             return 0.0
         lattice, taken = self._lattice, [*taken, int(path[step])]

@@ -1,8 +1,8 @@
 """Removing long passages that an earlier document already holds, behind a count-min prefilter.
 
 The first pass merges every block's counts into a count-min sketch (Cormode and Muthukrishnan, 2005). The sketch is
-sharded, so that it widens with the corpus and is never in one place. It can only overestimate, so the second pass, which
-groups just the windows estimated to repeat, loses none.
+sharded, so that it widens with the corpus and is never in one place. It can only overestimate, so the second pass,
+which groups just the windows estimated to repeat, loses none.
 """
 
 from __future__ import annotations

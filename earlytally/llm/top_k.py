@@ -46,7 +46,8 @@ def top_inner_products(queries: DataFrame, items: DataFrame, k: int = 5, block_b
 
     An item with the query's own id is no candidate. Rows with a null id, a null vector, or a null or non-finite
     component take no part. Short vectors are padded with zeros. Repeated items are separate candidates, and each
-    distinct query row is answered once. A score beyond 64 bits becomes the nearest that fits. Other columns are ignored.
+    distinct query row is answered once. A score beyond 64 bits becomes the nearest that fits. Other columns are
+    ignored.
     """
     queries, items = _usable(queries).distinct(), _usable(items)
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, component: total + component * component))
@@ -79,8 +80,9 @@ def top_inner_products(queries: DataFrame, items: DataFrame, k: int = 5, block_b
         asked = asking.select(["vec_id", "version"]).take(query).rename_columns(["query_id", "version"])
         return asked.append_column("vec_id", pa.array(vec_id)).append_column("score", pa.array(score))
 
-    aimed = queries.mapInArrow(aim, "vec_id bigint, vector array<double>, floor double, blocks bigint").where("blocks > 0")
-    asking = aimed.withColumns({"version": F.xxhash64("vector"), "row": F.pmod(F.xxhash64("vec_id", "vector"), query_blocks)})
+    aimed = queries.mapInArrow(aim, "vec_id bigint, vector array<double>, floor double, blocks bigint")
+    row = F.pmod(F.xxhash64("vec_id", "vector"), query_blocks)
+    asking = aimed.where("blocks > 0").withColumns({"version": F.xxhash64("vector"), "row": row})
     asking = asking.withColumn("column", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
 
     band = F.array_position(F.lit([band.band for band in bands]).cast("array<bigint>"), F.col("band")).cast("int") - 1
@@ -110,7 +112,7 @@ def _matrix(vectors: pa.ListArray, dimensions: int = 1) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Search:
-    """`rotation` holds the items' right singular vectors, of which the first `head` are multiplied out for every pair."""
+    """`rotation` holds the items' right singular vectors, and the first `head` are multiplied for every pair."""
 
     rotation: np.ndarray
     head: int
@@ -174,7 +176,7 @@ class _Search:
 
 
 class _Vectors:
-    """A block of vectors. The product of two rows of `bounds`, the rotated head and the rest's length, bounds theirs."""
+    """A block of vectors. Two rows of `bounds`, the rotated head and the rest's length, multiply to an upper bound."""
 
     def __init__(self, rows: pa.Table, search: _Search):
         self.ids = rows["vec_id"].to_numpy()

@@ -29,7 +29,8 @@ _LEAST_LIFT = 4
 # The lexicon takes the purest terms first, and less pure ones only for the toxic documents that are still unexplained.
 _PURITIES = (0.97, 0.85, 0.7, 0.5)
 # Toxic words are disguised far more often than others, so the decoder expects the lexicon at this share of the text.
-_LEXICON_SHARE = 0.05
+# That goes for the terms that would condemn a page of this length on their own.
+_LEXICON_SHARE, _PAGE_CHARS = 0.05, 2_000
 # Where the examples say nothing about a term on its own, a whole word is presumed toxic and a stem is not.
 _WORD_PRIOR, _STEM_PRIOR = 0.9, 0.2
 _FITTING_PASSES = 200
@@ -63,9 +64,9 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Count the character model over all `docs`, and fit the classifier to `labels` `(doc_id, toxic)`.
 
-    The classifier sees at most `max_examples` labelled documents, chosen by a hash of the id, and picks its lexicon from
-    at most `max_terms` terms. Null labels and ids are ignored, an id with both labels is toxic, and near copies count
-    as one example. Without toxic examples the lexicon is empty and nothing is rejected.
+    The classifier sees at most `max_examples` labelled documents, chosen by a hash of the id, and picks its lexicon
+    from at most `max_terms` terms. Null labels and ids are ignored, an id with both labels is toxic, and near copies
+    count as one example. Without toxic examples the lexicon is empty and nothing is rejected.
     """
     characters = CharacterModel.of_corpus(docs)
     costs = docs.sparkSession.sparkContext.broadcast(characters.costs())
@@ -79,7 +80,9 @@ def train_toxicity(
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     labelled = labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
     prepared = annotate(labelled, "text", "text string, sketch bigint", prepare)
-    examples = prepared.groupBy("sketch", "toxic").agg(F.min("text").alias("text"), F.xxhash64(F.min("doc_id")).alias("example"))
+    examples = prepared.groupBy("sketch", "toxic").agg(
+        F.min("text").alias("text"), F.xxhash64(F.min("doc_id")).alias("example")
+    )
 
     with Steps(docs.sparkSession, "toxicity") as steps:
         examples = steps.store(examples)
@@ -87,7 +90,7 @@ def train_toxicity(
         n_toxic, n_clean = examples.select(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
         counts = examples.mapInArrow(_count_terms, "term string, toxic bigint, clean bigint")
         counts = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        telling = counts.where((F.col("toxic") >= 2) & (F.col("toxic") * n_clean >= _LEAST_LIFT * F.col("clean") * n_toxic))
+        telling = counts.where(f"toxic >= 2 AND toxic * {n_clean} >= clean * {_LEAST_LIFT * n_toxic}")
         telling = telling.orderBy(F.expr("clean / 2 - toxic"), "term")
         terms = telling.limit(max_terms).toArrow()["term"].combine_chunks()
         hits = examples.mapInArrow(lambda batches: _list_hits(batches, terms), _HITS)
@@ -100,7 +103,7 @@ def train_toxicity(
     term = _narrowest(np.where(np.append(chosen, False)[matches], matches, -1))
     counted = (column[term >= 0] for column in (example, toxic, hits["length"].to_numpy(), term))
     lexicon, base_rate = _fit_noisy_or(names, *counted, n_toxic, n_clean)
-    insults = [name.rstrip("*") for name, odds in lexicon.items() if odds.fixed < 1 and (name[-1] != "*" or not odds.per_character)]
+    insults = [name.rstrip("*") for name, odds in lexicon.items() if odds.fixed + odds.per_character * _PAGE_CHARS < 1]
     return ToxicityModel(characters.expecting(insults, _LEXICON_SHARE), lexicon, base_rate)
 
 
@@ -176,14 +179,18 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for form in forms:
             terms = form.dictionary_encode(null_encoding="encode")
             holder, term = _distinct_pairs(text, terms.indices.to_numpy()[word])
-            counts = (np.bincount(term[toxic[holder] == label], minlength=len(terms.dictionary)) for label in (True, False))
+            counts = (
+                np.bincount(term[toxic[holder] == label], minlength=len(terms.dictionary)) for label in (True, False)
+            )
             yield pa.record_batch([terms.dictionary, *counts], ["term", "toxic", "clean"]).drop_null()
 
 
 def _list_hits(batches: Iterator[pa.RecordBatch], terms: pa.Array) -> Iterator[pa.RecordBatch]:
     for examples in (batch[part] for batch in batches for part in text_slices(batch["text"])):
         text, matches = _matches(examples["text"], terms)
-        holders = examples.select(["example", "toxic"]).append_column("length", pc.utf8_length(examples["text"])).take(text)
+        holders = examples.select(["example", "toxic"]).append_column(
+            "length", pc.utf8_length(examples["text"])
+        ).take(text)
         yield holders.append_column("terms", list_array(matches.shape[1] * np.arange(len(text) + 1), matches.ravel()))
 
 
@@ -231,7 +238,13 @@ def _choose_terms(
 
 
 def _fit_noisy_or(
-    terms: list[str], example: np.ndarray, toxic: np.ndarray, length: np.ndarray, term: np.ndarray, n_toxic: int, n_clean: int
+    terms: list[str],
+    example: np.ndarray,
+    toxic: np.ndarray,
+    length: np.ndarray,
+    term: np.ndarray,
+    n_toxic: int,
+    n_clean: int,
 ) -> tuple[dict[str, Term], float]:
     """The odds of each term that some word counts by, found by expectation maximization, and the base rate."""
     missed, spared = n_toxic - len(set(example[toxic])), n_clean - len(set(example[~toxic]))

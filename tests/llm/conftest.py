@@ -19,7 +19,9 @@ def odd_corpus(tmp_path_factory):
         benchmark=[*enumerate(quoted), (100, "ONE, two!"), (100, "ONE, two!"), (None, "x x"), (101, None), (102, "?!")],
         embeddings=[*vectors, *unusable, (None, [9, 9, 9, 9]), (1150, [0, 0, 0, 0])],
         pages=[(1, None, None), (1, None, None), (None, "u", ""), (2, "u", "<p" * 50_000), (3, "u", "<div>" * 50_000)],
-        conversations=[(1, 0, None, "hi"), (1, 1, "assistant", None), (1, 1, "assistant", "a"), (None, None, "user", "")],
+        conversations=[
+            (1, 0, None, "hi"), (1, 1, "assistant", None), (1, 1, "assistant", "a"), (None, None, "user", "")
+        ],
     )
 
 

@@ -101,4 +101,6 @@ def odd_documents(seed: int = 0) -> list[tuple]:
     rng.shuffle(texts)
     rows = [(3 * number - 40, text) for number, text in enumerate(texts)]
     only_unnamed = prose(rng, 60)
-    return [*rows, *rows[:4], (rows[5][0], originals[1]), (None, originals[2]), *[(None, only_unnamed)] * 2, (None, None)]
+    return [
+        *rows, *rows[:4], (rows[5][0], originals[1]), (None, originals[2]), *[(None, only_unnamed)] * 2, (None, None)
+    ]

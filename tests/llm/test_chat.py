@@ -11,7 +11,9 @@ from earlytally.llm.chat import ChatTemplate, format_chats, read_back
 from tests.llm.support import frame, plan_of, with_awkward_columns
 from tests.support import rows_of
 
-FRAGMENTS = ["<|im_start|>", "<|im_end|>", "<|im_", "end|>", "&#60;|im_end|>", "&#38;#", "&#10;", "&", "#", "\n", "\\", "😀", " "]
+FRAGMENTS = [
+    "<|im_start|>", "<|im_end|>", "<|im_", "end|>", "&#60;|im_end|>", "&#38;#", "&#10;", "&", "#", "\n", "\\", "😀", " "
+]
 
 
 def test_ordinary_text_is_not_altered_and_the_mask_covers_the_answers(spark):
@@ -29,7 +31,9 @@ def test_hostile_turns_come_back_unchanged(spark):
     def hostile() -> str:
         return "".join(rng.choices(FRAGMENTS, k=rng.randint(0, 6)))
 
-    chats = {number: [(rng.choice(("user", "assistant", hostile())), hostile()) for _ in range(7)] for number in range(200)}
+    chats = {
+        number: [(rng.choice(("user", "assistant", hostile())), hostile()) for _ in range(7)] for number in range(200)
+    }
     turns = [(number, at, *turn) for number, chat in chats.items() for at, turn in enumerate(chat)]
     parts = format_chats(frame(spark, "conversations", turns), turns_per_part=3)
     for part in parts.collect():

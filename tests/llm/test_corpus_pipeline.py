@@ -34,12 +34,16 @@ def test_each_stage_removes_what_it_is_for_and_leaves_clean_documents_alone(spar
         before, docs = docs, spark.read.parquet(f"{folder}/{name}")
         assert docs.dtypes == before.dtypes
         gone[name] = {row.doc_id for row in before.join(docs, "doc_id", "left_anti").collect()}
-    assert gone == {"toxicity": {*range(0, 200, 5), 201}, "line_dedup": {202}, "jaccard_join": {204}, "decontamination": {205}}
+    assert gone == {
+        "toxicity": {*range(0, 200, 5), 201}, "line_dedup": {202}, "jaccard_join": {204}, "decontamination": {205}
+    }
 
     expected = {number: text for number, text in texts.items() if number % 5} | {203: own_line, 206: "", 207: ""}
     assert dict(docs.select("doc_id", "n_chars").collect()) == {number: len(text) for number, text in expected.items()}
     decode = SentencePieceProcessor(model_file=default_model_path()).decode
-    assert {row.doc_id: decode(row.samples[0].ids) for row in corpus_pipeline.tokenize(spark, docs, folder).collect()} == expected
+    assert {
+        row.doc_id: decode(row.samples[0].ids) for row in corpus_pipeline.tokenize(spark, docs, folder).collect()
+    } == expected
 
 
 @pytest.mark.parametrize(("tables", "most"), [("odd_corpus", len(odd_documents())), ("empty_corpus", 0)])

@@ -6,7 +6,14 @@ from tests.llm.support import assert_awkward_columns_survive, documents, frame,
 from tests.support import rows_of
 
 ITEMS = [(9, "Ünï, two"), (10, "two three"), (11, "solo")]
-DOCS = [(1, "é ÜNï... TWO-three, four"), (2, "solo" + " w" * 19), (3, "solo" + " w" * 20), (4, None), (5, "two"), (6, "three")]
+DOCS = [
+    (1, "é ÜNï... TWO-three, four"),
+    (2, "solo" + " w" * 19),
+    (3, "solo" + " w" * 20),
+    (4, None),
+    (5, "two"),
+    (6, "three"),
+]
 
 
 def test_hits_items_and_the_share_that_contaminates(spark):
@@ -32,7 +39,9 @@ def test_removing_documents_or_spans_keeps_the_columns(spark):
 
 def test_a_benchmark_beyond_the_broadcast_bound_gives_the_same_result(spark, odd_corpus):
     docs, benchmark = (spark.read.parquet(f"{odd_corpus}/{name}.parquet") for name in ("documents", "benchmark"))
-    assert rows_of(find_contamination(docs, benchmark, broadcast_bytes=5_000)) == rows_of(find_contamination(docs, benchmark))
+    assert rows_of(find_contamination(docs, benchmark, broadcast_bytes=5_000)) == rows_of(
+        find_contamination(docs, benchmark)
+    )
 
 
 def test_a_matching_hash_alone_is_no_hit(spark, monkeypatch):

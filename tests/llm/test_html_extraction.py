@@ -17,17 +17,20 @@ from tests.support import column_of, data_folder, in_order, rows_of
 
 FIRST = "The council met on Monday and agreed, after a long debate, to repair the old bridge before the winter comes."
 SECOND = "Work starts in May. Traffic will be sent along the river road, and the ferry will run twice as often as now."
-REMARK = "I have crossed that bridge every day for thirty years, and I can tell you that it is about time they fixed it."
+REMARK = "I have crossed that bridge every day for thirty years, and I tell you it is about time they fixed it."
 PAGES = {
     "semantic": f"""<body><header><h1>Town News</h1><nav><a href="/">Home</a></nav></header><main><article>
         <h1>Bridge</h1><p>{FIRST}<aside class="related"><p>{REMARK}</p></aside><div class="ad">Buy now.</div><p>{SECOND}
         <footer>Filed under roads</footer></article><section id="comments"><h2>2 comments</h2>
-        <article class="comment"><p>{REMARK}</p></article><form><label>Name</label><button>Send</button></form></section>
+        <article class="comment"><p>{REMARK}</p></article>
+        <form><label>Name</label><button>Send</button></form></section>
         </main><aside><p>{REMARK}</p></aside><footer>&copy; Town News</footer>""",
     "named": f"""<div id="cookieBanner">We use cookies to improve this site. Please accept them.</div>
-        <div class="top-menu"><a href=/a>News</a> <a href=/b>Sport</a></div><div class="wrapper"><div class="post-content">
+        <div class="top-menu"><a href=/a>News</a> <a href=/b>Sport</a></div>
+        <div class="wrapper"><div class="post-content">
         <h1 class="title">Bridge</h1><p>{FIRST}</p><div class="advertisement"><p>{REMARK}</p></div><p>{SECOND}</p></div>
-        <div class="sidebar"><p>{REMARK}</p></div><div class="user-comments"><div><p>{REMARK}</p><p>{REMARK}</p></div></div>
+        <div class="sidebar"><p>{REMARK}</p></div>
+        <div class="user-comments"><div><p>{REMARK}</p><p>{REMARK}</p></div></div>
         </div><div id="footer">All rights reserved.</div>""",
     "unmarked": f"""<div><a href=/a>News</a> | <a href=/b>Sport</a></div><div class="x1"><h1>Bridge</h1><p>{FIRST}</p>
         <p>{SECOND}</p></div><div class="x2"><ul><li><a href=/c>Older story</a><li><a href=/d>Newer story</a></ul></div>
@@ -63,7 +66,9 @@ def test_accuracy_on_layouts_that_the_model_has_not_seen(crawl, model):
 
 def test_every_sample_page_gives_exactly_its_article(spark):
     def article(html: str) -> str:
-        blocks = re.split("</?(?:h1|p|br)>", re.search("<article>(.*)</article>", html, re.DOTALL)[1].replace("<b>", ""))
+        blocks = re.split(
+            "</?(?:h1|p|br)>", re.search("<article>(.*)</article>", html, re.DOTALL)[1].replace("<b>", "")
+        )
         return "\n".join(filter(None, (" ".join(unescape(block).split()) for block in blocks)))
 
     folder = data_folder("sf0.1")
@@ -72,7 +77,8 @@ def test_every_sample_page_gives_exactly_its_article(spark):
 
 
 def test_blocks_of_broken_markup():
-    html = """<title>no</title><SCRIPT>a<b;"</p>"</Script><p title="a>b">1 < 2 &amp;lt; &#233;&nbsp;t<!-- <p> --><b>w</b>o
+    html = """<title>no</title><SCRIPT>a<b;"</p>"</Script>
+        <p title="a>b">1 < 2 &amp;lt; &#233;&nbsp;t<!-- <p> --><b>w</b>o
         </span></div><p>next<br/>line<style>p{}</style><li>open <a href='x"""
     assert [block.text for block in page_blocks(html)] == ["1 < 2 &lt; é two", "next", "line", "open"]
 
@@ -93,7 +99,11 @@ def test_viterbi_finds_the_best_labels():
 
 def test_odd_rows(spark, model):
     long_page = f"<article>{f'<p>{FIRST}</p>' * 20_000}</article>"
-    pages = [(None, None, None), (1, "u", ""), (1, "u", ""), (2, "u", long_page), (3, "u", f"<nav>&#{'9' * 5_000};</nav>")]
+    pages = [
+        (None, None, None), (1, "u", ""), (1, "u", ""), (2, "u", long_page), (3, "u", f"<nav>&#{'9' * 5_000};</nav>")
+    ]
     found = extract_main_text(with_awkward_columns(frame(spark, "pages", pages), "text"), model).collect()
-    assert in_order((row.page_id, row.text) for row in found) == [(None, ""), (1, ""), (1, ""), (2, "\n".join([FIRST] * 20_000)), (3, "")]
+    assert in_order((row.page_id, row.text) for row in found) == [
+        (None, ""), (1, ""), (1, ""), (2, "\n".join([FIRST] * 20_000)), (3, "")
+    ]
     assert_awkward_columns_survive(found)

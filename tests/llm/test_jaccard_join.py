@@ -9,9 +9,16 @@ from tests.support import rows_of
 
 
 def by_brute_force(docs: list[tuple], n: int, threshold: Fraction) -> list[tuple]:
-    sets = [{tuple(words[at : at + n]) for at in range(max(len(words) - n, 0) + 1)} for words in (t.split() for _, t in docs)]
+    sets = [
+        {tuple(words[at : at + n]) for at in range(max(len(words) - n, 0) + 1)}
+        for words in (t.split() for _, t in docs)
+    ]
     links = [
-        [other for other, right in enumerate(sets) if other != own and len(left & right) >= threshold * len(left | right)]
+        [
+            other
+            for other, right in enumerate(sets)
+            if other != own and len(left & right) >= threshold * len(left | right)
+        ]
         for own, left in enumerate(sets)
     ]
     lowest, before = [doc_id for doc_id, _ in docs], None
@@ -33,7 +40,10 @@ def test_every_link_is_found_once_when_a_group_spans_many_tiles(spark, n, thresh
     rng.shuffle(texts)
     docs = list(enumerate(texts))
     found = similar_documents(documents(spark, docs).repartition(5), n, float(threshold), cell_nodes=9)
-    assert rows_of(found, "doc_id", "n_shingles", "component_id", "n_links") == by_brute_force(docs, n, threshold)
+    expected = by_brute_force(docs, n, threshold)
+    assert rows_of(found, "doc_id", "n_shingles", "component_id", "n_links") == expected
+    kept = drop_near_duplicates(documents(spark, docs), n, float(threshold), cell_nodes=9)
+    assert rows_of(kept, "doc_id") == [(doc_id,) for doc_id, _, component, _ in expected if doc_id == component]
 
 
 def test_a_similarity_of_exactly_the_threshold_links(spark):
@@ -44,7 +54,17 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
 
 
 def test_one_row_of_each_component_stays(spark):
-    docs = [(5, "x y"), (2, "X  y"), (2, "X  y"), (None, "x y"), (None, "own"), (None, "own"), (7, None), (7, None), (8, " ")]
+    docs = [
+        (5, "x y"),
+        (2, "X  y"),
+        (2, "X  y"),
+        (None, "x y"),
+        (None, "own"),
+        (None, "own"),
+        (7, None),
+        (7, None),
+        (8, " "),
+    ]
     given = with_awkward_columns(documents(spark, docs), "identity", "copy")
     kept = drop_near_duplicates(given)
     assert kept.dtypes == given.dtypes

@@ -30,7 +30,12 @@ def certain_spans(text: str | None) -> list[tuple]:
             return 12 <= len(digits) <= 19 and total % 10 == 0
         return kind == "email" or 9 <= len(digits) <= 15
 
-    found = [(*match.span(), kind) for kind, pattern in STRICT.items() for match in re.finditer(pattern, text or "") if is_valid(kind, match[0])]
+    found = [
+        (*match.span(), kind)
+        for kind, pattern in STRICT.items()
+        for match in re.finditer(pattern, text or "")
+        if is_valid(kind, match[0])
+    ]
     return sorted(found, key=lambda span: span[0])
 
 
@@ -46,15 +51,36 @@ def model(carrier):
 
 def test_certain_spans_are_those_of_the_plain_patterns(spark, model):
     rng = random.Random(0)
-    parts = ["a@b.c", "_", "@", ".", "-", " ", "+1", "(0)", "255", "256", "0001", "1.2.3", "4111111111111111", "000000", "é😀", "\n"]
+    parts = [
+        "a@b.c",
+        "_",
+        "@",
+        ".",
+        "-",
+        " ",
+        "+1",
+        "(0)",
+        "255",
+        "256",
+        "0001",
+        "1.2.3",
+        "4111111111111111",
+        "000000",
+        "é😀",
+        "\n",
+    ]
     docs = [(number, "".join(rng.choices(parts, k=rng.randint(0, 30)))) for number in range(1_500)]
     found = find_pii(documents(spark, docs), model)
     assert not any(word in plan_of(found) for word in ("Python", "Pandas", "Arrow", "UDF", "Exchange"))
     for row in found.collect():
         assert [span[:3] for span in row.spans if span.certain] == certain_spans(row.text)
         covered = [at for span in row.spans for at in range(span.start, span.end)]
-        assert all(covered.count(at) == 1 for span in row.spans if not span.certain for at in range(span.start, span.end))
-        assert re.sub(r"\[[A-Z]+\]", "", row.redacted) == "".join(c for at, c in enumerate(row.text) if at not in covered)
+        assert all(
+            covered.count(at) == 1 for span in row.spans if not span.certain for at in range(span.start, span.end)
+        )
+        assert re.sub(r"\[[A-Z]+\]", "", row.redacted) == "".join(
+            c for at, c in enumerate(row.text) if at not in covered
+        )
 
 
 def test_context_decides_about_the_other_spans(spark, model):

@@ -70,6 +70,11 @@ def test_decoding(spark, processor):
     docs = [(1, "a literal ▁ survives"), (2, " é😀")]
     ids = sample_segmentations(documents(spark, docs)).select("doc_id", F.col("samples")[0].ids.alias("ids"))
     assert rows_of(decode_pieces(ids), "doc_id", "text") == docs
-    odd = [(1, None), (2, []), (3, [1, *processor.encode("ok"), None, -1, 10**6, 2]), (4, [processor.piece_to_id("<0xFF>")])]
+    odd = [
+        (1, None),
+        (2, []),
+        (3, [1, *processor.encode("ok"), None, -1, 10**6, 2]),
+        (4, [processor.piece_to_id("<0xFF>")]),
+    ]
     decoded = decode_pieces(spark.createDataFrame(odd, "row int, ids array<int>"))
     assert rows_of(decoded, "row", "text") == [(1, ""), (2, ""), (3, "ok"), (4, "\ufffd")]

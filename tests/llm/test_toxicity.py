@@ -10,7 +10,14 @@ import pytest
 from earlytally.llm import deobfuscation, queries
 from earlytally.llm.deobfuscation import restore
 from earlytally.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
-from tests.llm.support import assert_awkward_columns_survive, documents, frame, prose, with_awkward_columns, write_corpus
+from tests.llm.support import (
+    assert_awkward_columns_survive,
+    documents,
+    frame,
+    prose,
+    with_awkward_columns,
+    write_corpus,
+)
 from tests.support import data_folder, rows_of
 
 INSULTS = ("idiot", "worthless", "stupid", "loser", "fool")
@@ -28,7 +35,9 @@ DISGUISES = (
 def labelled_corpus() -> tuple[list[tuple], list[tuple]]:
     rng = random.Random(0)
     labels = [(number, int(number % 6 == 0)) for number in range(900)]
-    return [(number, f"{prose(rng, 30)} {rng.choice(INSULTS) * toxic} {prose(rng, 30)}") for number, toxic in labels], labels
+    return [
+        (number, f"{prose(rng, 30)} {rng.choice(INSULTS) * toxic} {prose(rng, 30)}") for number, toxic in labels
+    ], labels
 
 
 @pytest.fixture(scope="module")
