@@ -18,7 +18,7 @@ from earlytally.llm.toxicity import drop_toxic, train_toxicity
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on their `labels`, finds toxic once disguised words are restored."""
+    """Drop the documents that a classifier trained on `labels` finds toxic once disguised words are restored."""
     return drop_toxic(docs, train_toxicity(docs, training_labels(spark, sf_dir)))
 
 
