@@ -20,7 +20,7 @@ def local_time(text: str | None) -> Column:
 
 
 def loaded_since(stamp: str | None) -> Column:
-    """The loads from `stamp` on, or all without one. A stamp covers a whole morning, which may not have been complete."""
+    """The loads from `stamp` on, or all without one. A stamp covers a morning, which may have been incomplete."""
     return F.lit(True) if stamp is None else F.col("loaded_ts") >= local_time(stamp)
 
 

@@ -24,7 +24,7 @@ def sums(measures: Iterable[str]) -> list[Column]:
 
 
 def checksum(columns: Sequence[str]) -> Column:
-    """An aggregate that changes with any row's `columns` or its number of copies, but not with the order of the rows."""
+    """An aggregate that changes with any row's `columns` or its number of copies, but not with their order."""
     # Hashes skip nulls, so where those are goes in as well.
     return F.sum(F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28, 0)")).cast("string")
 

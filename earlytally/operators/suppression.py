@@ -1,9 +1,9 @@
 """Choosing further figures to hide, so that a reader cannot pin down the ones that must stay hidden.
 
-Every figure of a two-way table with totals enters one sum and leaves another, so the figures are a flow on a graph whose
-nodes are the sums. A hidden figure is uncertain exactly if one unit can be sent around a cycle of hidden figures through
-it, raising those that it follows and lowering those that it runs against, all within the bounds that the reader knows
-(Cox, "Network models for complementary cell suppression", 1995).
+Every figure of a two-way table with totals enters one sum and leaves another, so the figures are a flow on a graph
+whose nodes are the sums. A hidden figure is uncertain exactly if one unit can be sent around a cycle of hidden figures
+through it, raising those that it follows and lowering those that it runs against, all within the bounds that the reader
+knows (Cox, "Network models for complementary cell suppression", 1995).
 """
 
 from __future__ import annotations
@@ -60,7 +60,8 @@ class _Network:
 
     def cheapest_cycle(self, through: int, hidden: set[int], may_hide: bool) -> set[int] | None:
         """The other figures on the cheapest cycle through one, by Dijkstra's algorithm in both of its directions."""
-        frontier, reached = sorted((0.0, 0, end, start, ()) for start, end in _directions(self._figures[through])), set()
+        frontier = sorted((0.0, 0, end, start, ()) for start, end in _directions(self._figures[through]))
+        reached = set()
         while frontier:
             cost, steps, node, goal, path = heapq.heappop(frontier)
             if node == goal:

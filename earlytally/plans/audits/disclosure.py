@@ -81,7 +81,9 @@ def complementary_suppression(spark: SparkSession, data: Data, settings: ReportS
     edges = cells_and_totals.select(*_FIGURE[:3], "companion", _as_figure(settings).alias("figure"))
     listed = edges.orderBy(*_FIGURE[:3]).collect()
     chosen = complements([Figure(*edge.figure) for edge in listed])
-    hidden = spark.createDataFrame([edge for at, edge in enumerate(listed) if at in chosen or edge.figure.primary], edges.schema)
+    hidden = spark.createDataFrame(
+        [edge for at, edge in enumerate(listed) if at in chosen or edge.figure.primary], edges.schema
+    )
 
     companions = hidden.where("level = 'district_county'").selectExpr(
         "'precinct' AS level", *geography.CELL_KEYS, "companion AS PrecinctName"

@@ -65,7 +65,9 @@ def _merged_people(season: Season, best: DataFrame) -> DataFrame:
     members = stored_copy(best.join(clusters.select("voter_id", "cluster_id"), "voter_id"))
     winner = F.min(F.struct(ballot_rank(codes=season.codes), "voter_id"))["voter_id"].alias("winner")
     winners = stored_copy(members.groupBy("cluster_id").agg(winner, F.count("*").alias("merged_rows")))
-    return members.join(winners, "cluster_id").selectExpr("voter_id", "cluster_id", "merged_rows", "voter_id = winner AS kept")
+    return members.join(winners, "cluster_id").selectExpr(
+        "voter_id", "cluster_id", "merged_rows", "voter_id = winner AS kept"
+    )
 
 
 def _office_counties(season: Season) -> DataFrame:

@@ -60,7 +60,8 @@ class StoredPrecinctReport:
         totals = self._totals(self._basis)
         voters = StoredVoters(self.season.table("voters"), f"{self.folder}/basis-{self._basis}/voters")
         changes = self.best.changes(after=totals.versions.last_batch())
-        totals.add(geography.ballot_counts(self.season.enrich(changes, voters.records_of(changes)), keep=["sign"]), batch)
+        enriched = self.season.enrich(changes, voters.records_of(changes))
+        totals.add(geography.ballot_counts(enriched, keep=["sign"]), batch)
 
         latest = F.greatest(F.max("last_loaded_ts"), local_time(self._progress.get("last_load")))
         last_load = self.best.stored.changes.read([batch]).agg(latest.cast("string")).first()[0]
@@ -109,7 +110,9 @@ def _follow_active_election(ballots: DataFrame, folder: str) -> str | None:
     stored = [activity.read([batch - 1])] if batch else []
     last_load = stored[0].selectExpr("string(max(loaded_ts))").first()[0] if stored else None
     latest = (F.max(time).alias(time) for time in ("receipt_ts", "loaded_ts"))
-    activity.write(stack([ballots.where(loaded_since(last_load)), *stored]).groupBy("election_name").agg(*latest), batch)
+    activity.write(
+        stack([ballots.where(loaded_since(last_load)), *stored]).groupBy("election_name").agg(*latest), batch
+    )
     return active_election(activity.read([batch]))
 
 

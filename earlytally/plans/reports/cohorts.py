@@ -43,7 +43,9 @@ def cohort_document(
     return write_report(document, output_folder(spark, out_dir, "reports"), "race", SAME_DAY_FIELDS)
 
 
-def nested_comparison(season: Season, as_of: date, settings: ReportSettings, best: DataFrame | None = None) -> DataFrame:
+def nested_comparison(
+    season: Season, as_of: date, settings: ReportSettings, best: DataFrame | None = None
+) -> DataFrame:
     """The cohort document. Pass the election's `best` ballots if they are at hand."""
     if not season.cycle.has_cohort_report:
         raise MissingSettingsError(f"Election {season.election!r} has no baseline to be compared with.")

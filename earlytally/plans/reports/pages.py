@@ -49,8 +49,8 @@ def dashboard_tables(
 ) -> DataFrame:
     """The dashboard's county and district tables and its precinct search, each in order under a total at position 0.
 
-    There is a table of counties for each district, and a search for `text` in each county, or only in the given `county`.
-    A total sums the listed rows only, and an empty table has one too.
+    There is a table of counties for each district, and a search for `text` in each county, or only in the given
+    `county`. A total sums the listed rows only, and an empty table has one too.
     """
     precincts = materialize(Season.of(spark, data).precincts())
     counties = geography.by_county(precincts)
@@ -73,7 +73,9 @@ def dashboard_tables(
     ]
     rows = number_rows(stack(listed), ["table_name", "scope"], geography.PRECINCT_KEYS)
     totals = geography.roll_up(stack([rows, *even_if_empty]), ["table_name", "scope"]).selectExpr("*", "0L AS position")
-    return stack([totals, rows]).select("table_name", "scope", "position", *geography.PRECINCT_KEYS, *geography.MEASURES)
+    return stack([totals, rows]).select(
+        "table_name", "scope", "position", *geography.PRECINCT_KEYS, *geography.MEASURES
+    )
 
 
 def returned_vs_outstanding(spark: SparkSession, data: Data) -> DataFrame:

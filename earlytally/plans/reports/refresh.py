@@ -82,7 +82,9 @@ def refresh(
 
 
 def _publish_all(
-    season: Season, publish: Callable[[DataFrame, str], Outcome], as_of: date, run_time: datetime, settings: ReportSettings
+    season: Season, publish: Callable[
+        [DataFrame, str], Outcome
+    ], as_of: date, run_time: datetime, settings: ReportSettings
 ) -> Iterator[Outcome]:
     season.open("voters", "locality_map", "election_cycles")
     cycle = season.cycle

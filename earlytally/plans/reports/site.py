@@ -41,8 +41,8 @@ def static_site_publish(
     """Refresh the reports under the fixed names of a site folder, and describe what a page then finds there.
 
     `counties` and `daily` are arrays of records, and the documents are single objects. `precincts` grows with the
-    electorate, so its file only lists the paths of its parts, which hold one record per line. If the cohort report fails
-    or is skipped, an earlier `race` stays.
+    electorate, so its file only lists the paths of its parts, which hold one record per line. If the cohort report
+    fails or is skipped, an earlier `race` stays.
     """
     site, run = output_folder(spark, out_dir, "site"), f"data/runs/{as_of}-{uuid.uuid4().hex}"
     try:

@@ -41,7 +41,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     if not file_system.rename(draft, location):
         overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
         overwrite[0] = hadoop.Options.Rename.OVERWRITE
-        hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(draft, location, overwrite)
+        hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(
+            draft, location, overwrite
+        )
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

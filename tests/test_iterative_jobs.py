@@ -114,15 +114,23 @@ class Reader:
     def pinned(self, shifts: np.ndarray) -> list:
         """The primary cells whose least and greatest value under these shifts are the same."""
         possible = np.vstack((self.true, self.fitting(shifts)))
-        return [figure for figure, spread in zip(self.figures, np.ptp(possible, axis=0)) if figure.suppression == "primary" and not spread]
+        return [
+            figure
+            for figure, spread in zip(self.figures, np.ptp(possible, axis=0))
+            if figure.suppression == "primary" and not spread
+        ]
 
 
 def shifts_around_cycles(reader: Reader) -> np.ndarray:
-    """Proposals for the reader to check: one ballot more or less in a row, made up for along a chain of hidden figures."""
+    """Proposals for the reader to check: one ballot more or less, made up for along a chain of hidden figures."""
     moves = defaultdict(list)
     for figure in (figure for figure in reader.figures if figure.suppression and figure.level != "precinct"):
         county, district = ("county", figure.CountyName), ("district", figure.CD)
-        ends = {"county": (("county", None), county), "district": (district, ("district", None)), "state": (district, county)}
+        ends = {
+            "county": (("county", None), county),
+            "district": (district, ("district", None)),
+            "state": (district, county),
+        }
         start, end = ends.get(figure.level, (county, district))
         shift = np.array([figure.level == "district_county" and within(row, figure) for row in reader.unknowns], float)
         bounded = figure.level == "district_county" and None not in figure[1:3]

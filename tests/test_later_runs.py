@@ -42,10 +42,14 @@ def delivery(tmp_path_factory):
 
 def test_new_repeated_mixed_and_wholly_bad_files_go_into_one_ledger(spark, delivery, tmp_path, caplog):
     def load(**files: list[str]) -> tuple:
-        lines = [(number, name, f"{voter},,,,,,,") for name, voters in files.items() for number, voter in enumerate(voters)]
+        lines = [
+            (number, name, f"{voter},,,,,,,") for name, voters in files.items() for number, voter in enumerate(voters)
+        ]
         with caplog.at_level(logging.INFO, "earlytally"):
             ledger_file_load(spark, delivery(ledger_lines=lines), tmp_path)
-        stored = rows_of(loaded_ledger(spark, tmp_path), "voter_id"), rows_of(quarantined_lines(spark, tmp_path), "file_name")
+        stored = rows_of(loaded_ledger(spark, tmp_path), "voter_id"), rows_of(
+            quarantined_lines(spark, tmp_path), "file_name"
+        )
         return caplog.messages[-1], *([value for (value,) in rows] for rows in stored)
 
     assert load(a=["1", "2"]) == ("2 ballots loaded", [1, 2], [])
@@ -116,7 +120,10 @@ def test_a_failed_write_keeps_the_published_report(spark, tmp_path):
 
 
 def test_delivered_files_become_reports_without_a_load_stamp(spark, delivery, tmp_path):
-    lines = [(at, f"file {at % 2}", ",".join(str(field or "") for field in row[:8])) for at, row in enumerate(WORKED["ballots"])]
+    lines = [
+        (at, f"file {at % 2}", ",".join(str(field or "") for field in row[:8]))
+        for at, row in enumerate(WORKED["ballots"])
+    ]
     tables = WORKED | {"ballots": []}
     with pytest.raises(NoElectionError):
         delivered_files_refresh(spark, delivery(**tables, ledger_lines=[(99, "torn", "1,fa")]), tmp_path)
@@ -133,7 +140,9 @@ def test_a_site_has_fixed_files_that_survive_failed_runs(spark, worked, tmp_path
         return found | {"precincts": list(map(json.loads, lines))}
 
     def failing_for(output: str):
-        return lambda report, folder, name, *more: write_report(failing(report) if name == output else report, folder, name, *more)
+        return lambda report, folder, name, *more: write_report(
+            failing(report) if name == output else report, folder, name, *more
+        )
 
     assert rows_of(static_site_publish(spark, worked, tmp_path), "output", "records", "returned") == WORKED_OUTPUTS
     first = fetched()

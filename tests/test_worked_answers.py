@@ -230,7 +230,8 @@ ON_THE_HISTORY = {
     ),
     "ledger_repair": (
         "true",
-        "person_id voter_id ballot_status merged_rows county_name precinct_name place_source district district_repaired",
+        "person_id voter_id ballot_status merged_rows county_name precinct_name place_source "
+        "district district_repaired",
         [
             (1, 1, "Marked", 2, "Alder", "A1", "voter_file", "01", False),
             (3, 3, "Issued", 1, "Birch", "B1", "voter_file", "01", True),
