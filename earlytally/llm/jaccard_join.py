@@ -3,6 +3,9 @@
 It follows Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection" (2008). With every set
 sorted by corpus frequency, rarest first, two similar sets must share an n-gram in their short prefixes. Documents meet
 on those n-grams, and a pair that passes the length, positional and suffix filters is verified once.
+
+A crowd of near copies would make pairs by its square. So each text is first measured against one anchor, and those
+close enough to the same anchor are known to belong together without meeting each other.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 
 from earlytally.llm import tiles
 from earlytally.llm.arrays import list_array, mix, offsets_of, owners_of, ranges, row_sums
+from earlytally.llm.batches import annotate
 from earlytally.llm.columns import Carried
 from earlytally.llm.expressions import digest
 from earlytally.llm.key_counts import KeyCounts, Repeats, in_blocks
@@ -42,18 +46,22 @@ def similar_documents(
     other, and rows that share an id are judged apart. A null id takes part but names no component. Other columns pass
     through, unless they have the name of a result.
     """
-    carried, texts = Carried(docs, "doc_id", "text"), _link_texts(docs, n, threshold, cell_nodes)
+    carried = Carried(docs, "doc_id", "text")
+    texts = _link_texts(docs, n, threshold, cell_nodes, count_links=True)
     rows = carried.rows.withColumn("digest", digest(F.col("text"))).join(texts, "digest", "left")
     component = F.expr("if(size > 0, leader.doc_id, doc_id)")
     return carried.restore(rows, {"n_shingles": F.col("size"), "component_id": component, "n_links": F.col("links")})
 
 
-def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.75) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, n: int = 5, threshold: float = 0.75, cell_nodes: int = tiles.CELL_NODES
+) -> DataFrame:
     """One row of `docs` for each component of `similar_documents`: the one with the smallest id, a null id last.
 
     Of repeated rows one stays. Rows without words link with nothing, so they all stay. The columns are unchanged.
     """
-    carried, texts = Carried(docs, "doc_id", "text"), _link_texts(docs, n, threshold, tiles.CELL_NODES)
+    carried = Carried(docs, "doc_id", "text")
+    texts = _link_texts(docs, n, threshold, cell_nodes, count_links=False)
     leaders = texts.where("first = leader").select(F.struct("digest", "first.doc_id").alias("identity"))
     worded = carried.rows.where(has_words(F.col("text")))
     worded = worded.withColumn("identity", F.struct(digest(F.col("text")).alias("digest"), "doc_id"))
@@ -62,11 +70,14 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.75) -
     return carried.restore(once).union(carried.restore(carried.rows.where(~has_words(F.col("text")))))
 
 
-def _link_texts(docs: DataFrame, n: int, threshold: float, cell_nodes: int) -> DataFrame:
+def _link_texts(docs: DataFrame, n: int, threshold: float, cell_nodes: int, count_links: bool) -> DataFrame:
     """One row per distinct text: its `digest`, set `size`, `links`, `first` document and its component's `leader`."""
     if not 0 < threshold <= 1 or n < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and n at least 1.")
-    join = _PrefixJoin(n, *Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
+    exact = Fraction(threshold).limit_denominator(10**6)
+    join = _PrefixJoin(n, *exact.as_integer_ratio())
+    # Texts linked with one anchor are connected. Jaccard distance is a metric, so at half that distance they all link.
+    settling = (1 + exact) / 2 if count_links else exact
     copies = docs.groupBy(F.coalesce("text", F.lit("")).alias("text")).agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
     )
@@ -78,13 +89,8 @@ def _link_texts(docs: DataFrame, n: int, threshold: float, cell_nodes: int) -> D
         frequencies = KeyCounts(steps, texts, lambda batch: join.shingle_sets(batch)[0], expected)
         sets = steps.store(frequencies.apply(join.order_rare_first, _SETS))
 
-        candidates = sets.where("size(prefix) > 0")
-        postings = tiles.shared_postings(steps, join.postings(candidates))
-        families = tiles.anchors(postings).join(texts.select("node", "weight"), "node")
-        families = steps.store(families.selectExpr("node", "weight", "anchor AS family", "false AS settled"))
-        members = tiles.lay_tiles(steps, postings, families, cell_nodes)
-        members = members.join(candidates.drop("prefix"), "node").join(texts.select("node", "copies"), "node")
-        linked = steps.store(tiles.compare_in_tiles(members, join.link_tile, ("node", "root", "links")))
+        candidates = sets.where("size(prefix) > 0").join(texts.select("node", "weight", "copies"), "node")
+        linked = steps.store(_links(steps, steps.store(candidates), join, settling, cell_nodes))
 
         edges = linked.where("node != root").selectExpr("node AS a", "root AS b")
         facts = (
@@ -96,6 +102,31 @@ def _link_texts(docs: DataFrame, n: int, threshold: float, cell_nodes: int) -> D
         return steps.keep(facts.selectExpr("first.digest", "size", links, "first", "coalesce(leader, first) AS leader"))
 
 
+def _links(steps: Steps, candidates: DataFrame, join: _PrefixJoin, settling: Fraction, cell_nodes: int) -> DataFrame:
+    """Rows of a `node`, a `root` that it is connected with, and a part of its number of `links`."""
+
+    def near_anchor(*columns: pa.Array) -> list[list[bool]]:
+        def is_near(common: bytes, size: int, anchor_common: bytes, anchor_size: int) -> bool:
+            both = np.sort(np.frombuffer(common + anchor_common, np.uint64))
+            overlap = int(np.count_nonzero(both[1:] == both[:-1]))
+            return overlap >= settling * (size + anchor_size - overlap)
+
+        return [list(map(is_near, *(column.to_pylist() for column in columns)))]
+
+    postings = tiles.shared_postings(steps, join.postings(candidates))
+    sets = candidates.drop("prefix")
+    anchor_sets = sets.selectExpr("node AS family", "common AS anchor_common", "size AS anchor_size")
+    beside_anchor = tiles.anchors(postings).join(sets.drop("frequencies"), "node").join(anchor_sets, "family")
+    families = annotate(beside_anchor, "common", "settled boolean", near_anchor, "size", "anchor_common", "anchor_size")
+    families = steps.store(families.select("node", "weight", "copies", "family", "settled"))
+
+    settled = families.where("settled")
+    sizes = steps.store(settled.groupBy("family").agg(F.sum("copies").alias("documents")))
+    within = settled.join(sizes, "family").selectExpr("node", "family AS root", "documents - copies AS links")
+    members = tiles.lay_tiles(steps, postings, families, cell_nodes).join(sets, "node")
+    return within.union(tiles.compare_in_tiles(members, join.link_tile, ("node", "root", "links")))
+
+
 @dataclass(frozen=True)
 class _PrefixJoin:
     """The steps of the join that run on blocks and tiles. The threshold is `above / below`, to keep bounds exact."""
@@ -125,7 +156,7 @@ class _PrefixJoin:
         return np.concatenate(sets), offsets_of([len(own) for own in sets])
 
     def order_rare_first(self, block: pa.RecordBatch, repeats: Repeats) -> pa.Table:
-        """Each text's set in the corpus-wide order. Its own n-grams come first and match nothing, so they only count."""
+        """Each text's set in the corpus-wide order. Its unique n-grams come first, and are only counted."""
         shingles, offsets = self.shingle_sets(block["text"])
         frequencies, sizes = repeats.of(shingles), np.diff(offsets)
         in_prefix = np.where(sizes > 0, self.prefix_length(sizes) - row_sums(frequencies == 1, offsets), 0).clip(0)
@@ -204,14 +235,15 @@ class _Tile:
         own_next = np.searchsorted(own, self.ranks[last]) + 1
         fits_length = np.minimum(size, sizes) * self.join.below >= np.maximum(size, sizes) * self.join.above
         fits_position = np.minimum(len(own) - own_next, self.offsets[others + 1] - last - 1) >= missing
-        others, missing, own_next, last = (column[fits_length & fits_position] for column in (others, missing, own_next, last))
+        fits = fits_length & fits_position
+        others, missing, own_next, last = (column[fits] for column in (others, missing, own_next, last))
 
         fits_suffix = self._suffix_bound(own, own_next, others, last + 1) >= missing
         others, missing, last = (column[fits_suffix] for column in (others, missing, last))
         return others[self._overlap(own, last + 1, self.offsets[others + 1]) >= missing]
 
     def _suffix_bound(self, own: np.ndarray, own_next: np.ndarray, others: np.ndarray, start: np.ndarray) -> np.ndarray:
-        """The most that the suffixes can share: cut both at the same n-grams, and no part matches a longer one fully."""
+        """The most that the suffixes can share. Cut at the same n-grams, two parts share at most the shorter."""
         own_cuts = np.arange(_SUFFIX_PARTS + 1) * len(own) // _SUFFIX_PARTS
         pivots = np.concatenate(([0], own[own_cuts[1:-1]], [len(self.marks)]))
         other_cuts = np.searchsorted(self.by_owner, others[:, None] * len(self.marks) + pivots)

@@ -32,18 +32,19 @@ def shared_postings(steps: Steps, postings: DataFrame, holder: str = "node") ->
 
 
 def anchors(shared: DataFrame) -> DataFrame:
-    """Each node's `anchor`, the lowest node that it shares a key with. Near copies mostly get the same one."""
-    return shared.groupBy("node").agg(F.min("lowest").alias("anchor"))
+    """Each node's `family`, named by its anchor: the lowest node that it shares a key with."""
+    return shared.groupBy("node").agg(F.min("lowest").alias("family"))
 
 
 def lay_tiles(steps: Steps, postings: DataFrame, families: DataFrame, cell_nodes: int = CELL_NODES) -> DataFrame:
     """The rows `(low, high, cell, node)` that put nodes into the tiles of their cell.
 
-    A cell has 64 *slots*, and only the slots with a key in common go to a tile, so a loose tie between two cells is cheap.
+    A cell has 64 *slots*, and only the slots with a key in common go to a tile, so a loose tie between two cells is
+    cheap.
 
-    `postings` has `(key, node, size, reach)`: through this key, the node can only match nodes of a `size` up to `reach`.
-    `families` has `(node, weight, family, settled)`: nodes of a settled family are known to be connected and are not
-    brought together again.
+    `postings` has `(key, node, size, reach)`: through this key, the node can only match nodes of a `size` up to
+    `reach`. `families` has `(node, weight, family, settled)`: nodes of a settled family are known to be connected and
+    are not brought together again.
     """
     share = F.greatest(F.col("weight") / _CELL_BYTES, F.lit(1 / cell_nodes))
     parts = steps.store(families.groupBy("family", "settled").agg(F.ceil(F.sum(share)).alias("parts")))
@@ -79,7 +80,9 @@ def compare_in_tiles(
         return compare(nodes, None if low == high else sum(node["cell"] == low for node in nodes))
 
     def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for at in range(0, len(batch), 256) for row in batch[at : at + 256].to_pylist())
+        rows = (
+            row for batch in batches for at in range(0, len(batch), 256) for row in batch[at : at + 256].to_pylist()
+        )
         found = chain.from_iterable(compare_tile(*tile) for tile in groupby(rows, itemgetter("low", "high")))
         for part in batched(found, _ROWS_PER_BATCH):
             yield pa.record_batch([pa.array(values, pa.int64()) for values in zip(*part)], columns)
