@@ -5,10 +5,10 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earlytally.workspace import stored_copy
+from earlytally.workspace import Store, stored_copy
 
 
-def connected_components(edges: DataFrame, edges_per_chunk: int = 1_000_000) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_chunk: int = 1_000_000, store: Store = stored_copy) -> DataFrame:
     """Label every `node` of the edges `(a, b)` with a `component`, which is one of that component's nodes.
 
     Each pass moves every node onto a neighbor's representative and drops the edges that this closes. Representatives
@@ -16,12 +16,12 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = 1_000_000) ->
     number of passes is logarithmic (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     No task holds a node's neighbors, and every join is between stored tables, whose skew adaptive execution splits.
     """
-    edges = stored_copy(edges)
+    edges = store(edges)
     moves = []
     for number in count():
-        move = stored_copy(_representatives(edges, number, edges_per_chunk))
+        move = store(_representatives(edges, number, edges_per_chunk))
         moves.append(move)
-        edges = stored_copy(_contract(edges, move))
+        edges = store(_contract(edges, move))
         if edges.isEmpty():
             break
 
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = 1_000_000) ->
     while moves:
         onward = labels.selectExpr("node AS component", "component AS final")
         followed = moves.pop().join(onward, "component", "left")
-        labels = stored_copy(followed.selectExpr("node", "coalesce(final, component) AS component"))
+        labels = store(followed.selectExpr("node", "coalesce(final, component) AS component"))
     return labels
 
 
