@@ -36,7 +36,7 @@ _CONTEXT_BITS = _BITS * (_ORDER - 1)
 _NAT = 8
 _AS_LETTER, _SIGN_IN_WORD, _SIGN_AFTER_WORD = 1 * _NAT, 4 * _NAT, _NAT // 2
 _DROP_DOUBLE, _DROP_STRETCHED, _DROP_JOINER = 4 * _NAT, _NAT // 4, 3 * _NAT
-_DROP_SPACING, _KEEP_SPACING = _NAT // 4, 2 * _NAT
+_DROP_SPACING, _KEEP_SPACING, _UNLIKELY_END = _NAT // 4, 2 * _NAT, 7 * _NAT
 _NO_ARC, _DROP_ARC, _PAD = -1, 3, 2
 _LONGEST_LATTICE, _POSITIONS_AT_ONCE, _WIDEST_SPACING = 256, 2**16, 3
 
@@ -109,7 +109,7 @@ def restore(texts: pa.Array, costs: np.ndarray) -> pa.Array:
     """Each text's most likely reading under `CharacterModel.costs`: lower-case words, with spaces for all else."""
     codes, text_ends = _code_points(texts.to_pylist())
     symbols = _symbols(codes)
-    lattice = _Lattice(codes, symbols)
+    lattice = _Lattice(codes, symbols, costs)
     restored = np.where(symbols > 0, codes, np.uint32(ord(" ")))
     for part in slices_by_weight(lattice.sizes, _POSITIONS_AT_ONCE):
         places = ranges(lattice.starts[part], lattice.sizes[part])
@@ -125,19 +125,22 @@ def restore(texts: pa.Array, costs: np.ndarray) -> pa.Array:
 class _Lattice:
     """The doubtful stretches of a text. Each ends with the separator after it, so the model also judges its end."""
 
-    def __init__(self, codes: np.ndarray, symbols: np.ndarray):
+    def __init__(self, codes: np.ndarray, symbols: np.ndarray, costs: np.ndarray):
         self._codes, self._letter = codes, symbols > 0
         in_word = self._letter | _IS_SIGN.take(codes, mode="clip")
         in_word[:-1] |= _IS_PUNCTUATION.take(codes[:-1], mode="clip") & in_word[1:]
         self._in_word, self._repeats = in_word, in_word & (codes == np.roll(codes, 1))
         starts, ends = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T
 
-        # Tokens may be one word across a joiner, or across the gaps in a row of three or more single characters.
+        # Tokens may be one word across a joiner, across the gaps in a row of three or more single characters, or across
+        # a space where the model expects the word to go on rather than to end.
         gaps, single = starts[1:] - ends[:-1], ends - starts == 1
         spaced = np.pad(single[:-1] & single[1:] & (gaps <= _WIDEST_SPACING), 1)
         spaced[np.searchsorted(starts, np.flatnonzero(codes == ord("\n")))] = False
         spaced = spaced[1:-1] & (spaced[:-2] | spaced[2:])
-        joined = spaced | (gaps == 1) & _IS_JOINER.take(codes[ends[:-1]], mode="clip")
+        between = np.where(gaps == 1, codes[ends[:-1]], 0)
+        split = (between == ord(" ")) & (_surprise_at_end(symbols, ends[:-1], costs) > _UNLIKELY_END)
+        joined = spaced | split | _IS_JOINER.take(between, mode="clip")
         self._gap_cost = np.full(len(codes), _NO_ARC, np.int8)
         self._gap_cost[ends[:-1][joined]] = _DROP_JOINER
         self._gap_cost[ranges(ends[:-1][spaced], gaps[spaced])] = _DROP_SPACING
@@ -171,6 +174,15 @@ class _Lattice:
         return written, channel
 
 
+def _surprise_at_end(symbols: np.ndarray, ends: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """How much more it costs to end a word at each of these places than to go on with the character after it."""
+    context = np.zeros(len(ends), np.uint32)
+    for back in range(_ORDER - 1, 0, -1):
+        symbol = symbols[ends - back]
+        context = (context << _BITS | symbol) * (symbol > 0)
+    return costs[context << _BITS].astype(np.int16) - costs[context << _BITS | symbols[ends + 1]]
+
+
 def _viterbi(symbols: np.ndarray, channel: np.ndarray, sizes: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """The arc taken at each place on the cheapest path through each lattice. All lattices advance together."""
     firsts = offsets_of(sizes)[:-1]

@@ -26,6 +26,7 @@ DISGUISES = (
     lambda word: word.replace("s", "$").replace("i", "!").upper(),
     " ".join,
     ".".join,
+    lambda word: f"{word[:3]} {word[3:]}",
     lambda word: "-".join(word.replace("o", "0")),
     lambda word: "".join(letter * 4 if letter in "aeious" else letter for letter in word),
     lambda word: f"{word[:2]}\u200b{word[2:]}!!!",
