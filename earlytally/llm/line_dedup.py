@@ -26,11 +26,11 @@ from earlytally.llm.words import has_words
 from earlytally.operators.components import connected_components
 
 _EMPTY_BIN = np.uint32(2**32 - 1)
-_MULTIPLIERS = mix(np.arange(1, 3)) | np.uint64(1)
+_MULTIPLIERS, _POSITION_WEIGHTS = np.split(mix(mix(np.arange(1, 11))) | np.uint64(1), [2])
 _MESSAGES = "shard bigint, known boolean, probes binary, lines binary"
 # A family of fewer lines than this gets no cells of its own, and is pooled with the lines around it.
 _LEAST_FAMILY = 64
-# A line weighs more than its text in a cell, because verification holds a set entry for each of its characters.
+# Verification holds a hash for each character of a line, beside the character itself.
 _SET_BYTES = 10
 
 
@@ -52,12 +52,22 @@ class LineSimilarity:
         if not 1 <= self.shingle <= 8 or not 0 < self.threshold <= 1:
             raise ValueError("A shingle has 1 to 8 characters, and the threshold is above 0 and at most 1.")
 
-    def shingles(self, line: str) -> set[str]:
-        return {line[at : at + self.shingle] for at in range(max(len(line) - self.shingle, 0) + 1)}
-
-    def alike(self, shingles: set[str], others: set[str]) -> bool:
-        common = len(shingles & others)
-        return common / (len(shingles) + len(others) - common) >= self.threshold
+    def shingles(self, line: str) -> np.ndarray:
+        """The whole set of a line that is at least a shingle long, as sorted 64-bit hashes of the code points."""
+        characters = np.frombuffer(line.encode("utf-32-le"), np.uint32)
+        hashes = np.correlate(characters, _POSITION_WEIGHTS[: self.shingle])
+        hashes.sort()
+        distinct = np.ones(len(hashes), bool)
+        np.not_equal(hashes[1:], hashes[:-1], out=distinct[1:])
+        return hashes[distinct]
+
+    def alike(self, shingles: np.ndarray, others: np.ndarray) -> bool:
+        if min(len(shingles), len(others)) / max(len(shingles), len(others)) < self.threshold:
+            return False
+        both = np.concatenate((shingles, others))
+        both.sort()
+        common = np.count_nonzero(both[1:] == both[:-1])
+        return bool(common / (len(both) - common) >= self.threshold)
 
     def band_keys(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The lines that are at least a shingle long, and a row of 64-bit band keys for each of them."""
@@ -125,9 +135,12 @@ def drop_repeated_lines(
         keyed = steps.store(_shared_keys(lines, similarity))
         # Only the lines that share a band key with another line take their text any further.
         wanted = lines.join(keyed.select("line", "anchor"), "line", "left")
-        wanted = wanted.withColumns({"check": F.xxhash64(F.lit(1), "text"), "text": F.when(F.isnotnull("anchor"), F.col("text"))})
-        distinct = wanted.groupBy("line", "check").agg(F.min("first").alias("first"), F.first("text").alias("text"))
-        distinct = steps.store(distinct.drop("check").withColumn("node", F.monotonically_increasing_id()))
+        fingerprint = F.struct("line", F.xxhash64(F.lit(1), "text")).alias("fingerprint")
+        wanted = wanted.select(fingerprint, "first", F.when(F.isnotnull("anchor"), F.col("text")).alias("text"))
+        # This groups by another key than the join's, which leaves adaptive execution free to split a frequent line.
+        distinct = wanted.groupBy("fingerprint").agg(F.min("first").alias("first"), F.first("text").alias("text"))
+        node = F.monotonically_increasing_id().alias("node")
+        distinct = steps.store(distinct.select("fingerprint.line", "first", "text", node))
 
         candidates = distinct.where("text IS NOT NULL")
         families = steps.store(_families(candidates, keyed, similarity))
@@ -159,7 +172,8 @@ def _shared_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         for batch in batches:
             hashes, once = np.unique(batch["line"].to_numpy(), return_index=True)
             chosen, keys = similarity.band_keys(batch["text"].take(once))
-            probes, lowest, shared = _group_by_key(to_probes(keys.ravel(), shards), hashes[chosen].repeat(similarity.bands))
+            holders = hashes[chosen].repeat(similarity.bands)
+            probes, lowest, shared = _group_by_key(to_probes(keys.ravel(), shards), holders)
             bounds = np.append(np.flatnonzero(run_starts(probes >> 32)), len(probes))
             shard = (probes[bounds[:-1]] >> 32).view(np.int64)
             yield _message(shard, False, packed(probes.astype(np.uint32), bounds), packed(lowest, bounds))
@@ -170,10 +184,13 @@ def _shared_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         known, asked = messages.filter(messages["known"]), messages.filter(~messages["known"].to_numpy())
         probes = unpacked(asked["probes"], np.uint32) | np.uint64(shard[0].as_py() << 32)
         here = _group_by_key(probes, unpacked(asked["lines"], np.int64))[2]
-        passed_on = np.vstack((unpacked(known["probes"], np.int64), unpacked(known["lines"], np.int64).reshape(-1, 2).T))
+        passed_on = np.vstack(
+            (unpacked(known["probes"], np.int64), unpacked(known["lines"], np.int64).reshape(-1, 2).T)
+        )
         return pa.table(list(np.hstack((here, passed_on))), ["key", "line", "lowest"])
 
-    messages = lines.select("line", "text").mapInArrow(send, _MESSAGES)
+    # Sorting puts equal lines into one batch, and makes a retried task form the same batches and send the same rows.
+    messages = lines.select("line", "text").sortWithinPartitions("line").mapInArrow(send, _MESSAGES)
     postings = messages.groupBy("shard").applyInArrow(receive, "key bigint, line bigint, lowest bigint")
     # A line's keys come from as many shards, so aggregating before the shuffle would save nothing.
     by_line = postings.repartition("line").groupBy("line")
@@ -185,7 +202,7 @@ def _message(shard: np.ndarray, known: bool, probes: pa.Array, lines: pa.Array)
 
 
 def _group_by_key(keys: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct keys, the lowest line of each, and the rows key, line and lowest of the keys with different lines."""
+    """The distinct keys, the lowest line of each, and rows key, line, lowest for keys with different lines."""
     order = np.argsort(keys)
     keys, lines = keys[order], lines[order]
     opens = run_starts(keys)
@@ -206,11 +223,14 @@ def _families(candidates: DataFrame, keyed: DataFrame, similarity: LineSimilarit
     def like_anchor(texts: pa.Array, anchor_texts: pa.Array) -> list[list[bool]]:
         of_anchor = cache(similarity.shingles)
         pairs = zip(texts.to_pylist(), anchor_texts.to_pylist())
-        return [[line == other or similarity.alike(similarity.shingles(line), of_anchor(other)) for line, other in pairs]]
+        return [
+            [line == other or similarity.alike(similarity.shingles(line), of_anchor(other)) for line, other in pairs]
+        ]
 
     # An anchor may be the lowest line of one batch only; its own anchor is the lowest of all.
     onward = keyed.selectExpr("line AS anchor", "anchor AS line")
-    anchors = onward.join(candidates.selectExpr("line", "node AS anchor_node", "text AS anchor_text"), "line").drop("line")
+    anchors = candidates.selectExpr("line", "node AS anchor_node", "text AS anchor_text")
+    anchors = onward.join(anchors, "line").drop("line")
     beside_anchor = candidates.select("line", "node", "text").join(keyed, "line").join(anchors, "anchor")
     compared = annotate(beside_anchor, "text", "alike boolean", like_anchor, "anchor_text")
     return compared.selectExpr("node", "if(alike, anchor_node, node) AS family", "keys", "text")
@@ -224,9 +244,10 @@ def _links_between(steps: Steps, lines: DataFrame, similarity: LineSimilarity, c
     nodes = postings.select("node", "family", "weight").distinct()
     large = nodes.groupBy("family").agg((F.count("*") >= min(_LEAST_FAMILY, cell_nodes)).alias("settled"))
     homes = steps.store(large.join(pools.withColumnRenamed("node", "family"), "family"))
-    placed = nodes.join(homes, "family").selectExpr("node", "weight", "if(settled, family, component) AS family", "settled")
+    home = "if(settled, family, component) AS family"
+    placed = steps.store(nodes.join(homes, "family").selectExpr("node", "weight", home, "settled"))
 
-    members = tiles.lay_tiles(steps, postings.selectExpr("key", "node", "0 AS size", "0 AS reach"), steps.store(placed), cell_nodes)
+    members = tiles.lay_tiles(steps, postings.selectExpr("key", "node", "0 AS size", "0 AS reach"), placed, cell_nodes)
     return tiles.compare_in_tiles(members.join(lines, "node"), lambda *tile: _link_tile(similarity, *tile), ("a", "b"))
 
 
@@ -239,7 +260,8 @@ def _link_tile(similarity: LineSimilarity, lines: list[dict], border: int | None
     shingles_of = cache(lambda at: similarity.shingles(lines[at]["text"]))
 
     for at, line in enumerate(lines):
-        partners = set().union(*(holders[key] for key in line["keys"])) - component[at] if at >= (border or 0) else set()
+        asked = line["keys"] if border is None or at >= border else ()
+        partners = set().union(*(holders[key] for key in asked)) - component[at]
         while partners:
             other = partners.pop()
             if similarity.alike(shingles_of(at), shingles_of(other)):
