@@ -24,9 +24,10 @@ from earlytally.llm.arrays import list_array, mix, offsets_of, owners_of, ranges
 from earlytally.llm.batches import annotate
 from earlytally.llm.columns import Carried
 from earlytally.llm.expressions import digest
-from earlytally.llm.key_counts import KeyCounts, Repeats, in_blocks
+from earlytally.llm.key_counts import BYTES_PER_WORD, KeyCounts, Repeats, in_blocks, total_bytes
 from earlytally.llm.steps import Steps
 from earlytally.llm.words import Words, has_words, window_hashes
+from earlytally.workspace import Store
 
 # `common` holds the n-grams that other texts have too, rarest first, and `prefix` those of them within the prefix.
 _SETS = "node bigint, size bigint, prefix array<bigint>, common binary, frequencies binary"
@@ -85,24 +86,25 @@ def _link_texts(docs: DataFrame, n: int, threshold: float, cell_nodes: int, coun
 
     with Steps(docs.sparkSession, "jaccard-join") as steps:
         texts = steps.store(in_blocks(copies.select("text", "copies", first.alias("first"))))
-        expected = (texts.agg(F.sum("weight")).first()[0] or 0) // 4
-        frequencies = KeyCounts(steps, texts, lambda batch: join.shingle_sets(batch)[0], expected)
-        sets = steps.store(frequencies.apply(join.order_rare_first, _SETS))
+        size = total_bytes(texts)
+        store = steps.narrow_store(size)
+        frequencies = KeyCounts(store, texts, lambda batch: join.shingle_sets(batch)[0], size // BYTES_PER_WORD)
+        sets = store(frequencies.apply(join.order_rare_first, _SETS))
 
         candidates = sets.where("size(prefix) > 0").join(texts.select("node", "weight", "copies"), "node")
-        linked = steps.store(_links(steps, steps.store(candidates), join, settling, cell_nodes))
+        linked = store(_links(store, store(candidates), join, settling, cell_nodes))
 
         edges = linked.where("node != root").selectExpr("node AS a", "root AS b")
         facts = (
             texts.join(sets.select("node", "size"), "node")
             .join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-            .join(tiles.first_of_component(steps, edges, texts).drop("first"), "node", "left")
+            .join(tiles.first_of_component(store, edges, texts).drop("first"), "node", "left")
         )
         links = "if(size > 0, copies - 1 + coalesce(links, 0), 0) AS links"
         return steps.keep(facts.selectExpr("first.digest", "size", links, "first", "coalesce(leader, first) AS leader"))
 
 
-def _links(steps: Steps, candidates: DataFrame, join: _PrefixJoin, settling: Fraction, cell_nodes: int) -> DataFrame:
+def _links(store: Store, candidates: DataFrame, join: _PrefixJoin, settling: Fraction, cell_nodes: int) -> DataFrame:
     """Rows of a `node`, a `root` that it is connected with, and a part of its number of `links`."""
 
     def near_anchor(*columns: pa.Array) -> list[list[bool]]:
@@ -113,17 +115,17 @@ def _links(steps: Steps, candidates: DataFrame, join: _PrefixJoin, settling: Fra
 
         return [list(map(is_near, *(column.to_pylist() for column in columns)))]
 
-    postings = tiles.shared_postings(steps, join.postings(candidates))
+    postings = tiles.shared_postings(store, join.postings(candidates))
     sets = candidates.drop("prefix")
     anchor_sets = sets.selectExpr("node AS family", "common AS anchor_common", "size AS anchor_size")
     beside_anchor = tiles.anchors(postings).join(sets.drop("frequencies"), "node").join(anchor_sets, "family")
     families = annotate(beside_anchor, "common", "settled boolean", near_anchor, "size", "anchor_common", "anchor_size")
-    families = steps.store(families.select("node", "weight", "copies", "family", "settled"))
+    families = store(families.select("node", "weight", "copies", "family", "settled"))
 
     settled = families.where("settled")
-    sizes = steps.store(settled.groupBy("family").agg(F.sum("copies").alias("documents")))
+    sizes = store(settled.groupBy("family").agg(F.sum("copies").alias("documents")))
     within = settled.join(sizes, "family").selectExpr("node", "family AS root", "documents - copies AS links")
-    members = tiles.lay_tiles(steps, postings, families, cell_nodes).join(sets, "node")
+    members = tiles.lay_tiles(store, postings, families, cell_nodes).join(sets, "node")
     return within.union(tiles.compare_in_tiles(members, join.link_tile, ("node", "root", "links")))
 
 

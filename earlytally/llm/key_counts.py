@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from earlytally.llm.arrays import look_up, offsets_of, packed, run_starts, slices_by_weight, unpacked
 from earlytally.llm.batches import text_weights
-from earlytally.llm.steps import Steps
 from earlytally.session import shuffle_partitions
+from earlytally.workspace import Store
 
 BLOCK_BYTES = 4 * 2**20
+# On the low side, so that the number of words is rather overestimated.
+BYTES_PER_WORD = 4
 _KEYS_PER_SHARD = 2_000_000
 _MESSAGES = "shard bigint, block bigint, probes binary, counts binary"
 
@@ -54,6 +56,10 @@ def in_blocks(rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     return numbered.mapInArrow(divide, f"{numbered.schema.toDDL()}, weight bigint, block bigint")
 
 
+def total_bytes(blocks: DataFrame) -> int:
+    return blocks.agg(F.sum("weight")).first()[0] or 0
+
+
 def exact_totals(probes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """For each entry, the sum of the counts of all entries with its probe."""
     group = np.unique(probes, return_inverse=True)[1]
@@ -68,7 +74,7 @@ class KeyCounts:
 
     def __init__(
         self,
-        steps: Steps,
+        store: Store,
         blocks: DataFrame,
         keys_of: Callable[[pa.Array], np.ndarray],
         expected_keys: int,
@@ -96,7 +102,7 @@ class KeyCounts:
             return pa.table(answers).filter(np.diff(offsets) > 0)
 
         questions = blocks.select("block", "text").mapInArrow(ask, _MESSAGES)
-        self._answers = steps.store(questions.groupBy("shard").applyInArrow(answer, _MESSAGES))
+        self._answers = store(questions.groupBy("shard").applyInArrow(answer, _MESSAGES))
         self._blocks, self._shards = blocks, shards
 
     def apply(self, visit: Callable[..., pa.Table], schema: str, notes: DataFrame | None = None) -> DataFrame:

@@ -24,6 +24,7 @@ from earlytally.llm.key_counts import shard_count, to_probes
 from earlytally.llm.steps import Steps
 from earlytally.llm.words import has_words
 from earlytally.operators.components import connected_components
+from earlytally.workspace import Store
 
 _EMPTY_BIN = np.uint32(2**32 - 1)
 _MULTIPLIERS, _POSITION_WEIGHTS = np.split(mix(mix(np.arange(1, 11))) | np.uint64(1), [2])
@@ -132,7 +133,9 @@ def drop_repeated_lines(
     lines = lines.select("text", F.xxhash64("text").alias("line"), F.struct("document", "number").alias("first"))
 
     with Steps(docs.sparkSession, "line-dedup") as steps:
-        keyed = steps.store(_shared_keys(lines, similarity))
+        count, size = lines.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+        store = steps.narrow_store(size or 0)
+        keyed = store(_shared_keys(lines, similarity, shard_count(docs.sparkSession, count * similarity.bands)))
         # Only the lines that share a band key with another line take their text any further.
         wanted = lines.join(keyed.select("line", "anchor"), "line", "left")
         fingerprint = F.struct("line", F.xxhash64(F.lit(1), "text")).alias("fingerprint")
@@ -143,10 +146,10 @@ def drop_repeated_lines(
         distinct = steps.store(distinct.select("fingerprint.line", "first", "text", node))
 
         candidates = distinct.where("text IS NOT NULL")
-        families = steps.store(_families(candidates, keyed, similarity))
+        families = store(_families(candidates, keyed, similarity))
         edges = families.where("node != family").selectExpr("node AS a", "family AS b")
-        edges = edges.union(_links_between(steps, families, similarity, cell_nodes))
-        followers = tiles.first_of_component(steps, edges, candidates).where("first != leader")
+        edges = edges.union(_links_between(store, families, similarity, cell_nodes))
+        followers = tiles.first_of_component(store, edges, candidates).where("first != leader")
         staying = distinct.join(followers, "node", "left_anti")
         kept = steps.keep(staying.groupBy("first.document").agg(F.collect_list("first.number").alias("kept")))
 
@@ -160,13 +163,12 @@ def drop_repeated_lines(
     return carried.restore(rows, {"n_lines": n_lines, "n_lines_removed": n_lines - F.array_size("kept")})
 
 
-def _shared_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _shared_keys(lines: DataFrame, similarity: LineSimilarity, shards: int) -> DataFrame:
     """For each `line` hash that shares band keys with another: those `keys`, and a lower or equal hash as its `anchor`.
 
     Keys travel in packed rows to shards of the key space. A batch sends each key once, with its lowest line. Where it
     has several lines with a key, these are `known` to share it and go to any shard, so no key can crowd one.
     """
-    shards = shard_count(lines.sparkSession, lines.count() * similarity.bands)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -184,10 +186,9 @@ def _shared_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         known, asked = messages.filter(messages["known"]), messages.filter(~messages["known"].to_numpy())
         probes = unpacked(asked["probes"], np.uint32) | np.uint64(shard[0].as_py() << 32)
         here = _group_by_key(probes, unpacked(asked["lines"], np.int64))[2]
-        passed_on = np.vstack(
-            (unpacked(known["probes"], np.int64), unpacked(known["lines"], np.int64).reshape(-1, 2).T)
-        )
-        return pa.table(list(np.hstack((here, passed_on))), ["key", "line", "lowest"])
+        passed_on = unpacked(known["probes"], np.int64), *unpacked(known["lines"], np.int64).reshape(-1, 2).T
+        postings = pa.table(list(np.hstack((here, passed_on))), ["key", "line", "lowest"])
+        return postings.group_by(postings.column_names, use_threads=False).aggregate([])
 
     # Sorting puts equal lines into one batch, and makes a retried task form the same batches and send the same rows.
     messages = lines.select("line", "text").sortWithinPartitions("line").mapInArrow(send, _MESSAGES)
@@ -236,18 +237,18 @@ def _families(candidates: DataFrame, keyed: DataFrame, similarity: LineSimilarit
     return compared.selectExpr("node", "if(alike, anchor_node, node) AS family", "keys", "text")
 
 
-def _links_between(steps: Steps, lines: DataFrame, similarity: LineSimilarity, cell_nodes: int) -> DataFrame:
+def _links_between(store: Store, lines: DataFrame, similarity: LineSimilarity, cell_nodes: int) -> DataFrame:
     """Verified edges `(a, b)` that connect all alike `lines` of different families that have a common band key."""
     postings = lines.select("node", "family", (_SET_BYTES * F.length("text").cast("long")).alias("weight"), "keys")
-    postings = tiles.shared_postings(steps, postings.withColumn("key", F.explode("keys")).drop("keys"), "family")
-    pools = connected_components(postings.selectExpr("family AS a", "lowest AS b").distinct())
+    postings = tiles.shared_postings(store, postings.withColumn("key", F.explode("keys")).drop("keys"), "family")
+    pools = connected_components(postings.selectExpr("family AS a", "lowest AS b").distinct(), store=store)
     nodes = postings.select("node", "family", "weight").distinct()
     large = nodes.groupBy("family").agg((F.count("*") >= min(_LEAST_FAMILY, cell_nodes)).alias("settled"))
-    homes = steps.store(large.join(pools.withColumnRenamed("node", "family"), "family"))
+    homes = store(large.join(pools.withColumnRenamed("node", "family"), "family"))
     home = "if(settled, family, component) AS family"
-    placed = steps.store(nodes.join(homes, "family").selectExpr("node", "weight", home, "settled"))
+    placed = store(nodes.join(homes, "family").selectExpr("node", "weight", home, "settled"))
 
-    members = tiles.lay_tiles(steps, postings.selectExpr("key", "node", "0 AS size", "0 AS reach"), placed, cell_nodes)
+    members = tiles.lay_tiles(store, postings.selectExpr("key", "node", "0 AS size", "0 AS reach"), placed, cell_nodes)
     return tiles.compare_in_tiles(members.join(lines, "node"), lambda *tile: _link_tile(similarity, *tile), ("a", "b"))
 
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earlytally.workspace import output_folder
+from earlytally.workspace import Store, output_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CORPUS_BYTES_PER_NARROW_FILE = 128 * 2**20
 
 
 class Steps:
@@ -28,6 +29,14 @@ class Steps:
         """Compute `rows` once, for use within the `with` block."""
         return self._write(rows, "scratch")
 
+    def narrow_store(self, corpus_bytes: int) -> Store:
+        """A `store` for tables that are a small part of a corpus of this size, such as ids and keys.
+
+        A file from each of a shuffle's partitions would be tiny, so the number of files follows the corpus instead.
+        """
+        files = max(self._spark.sparkContext.defaultParallelism, corpus_bytes // _CORPUS_BYTES_PER_NARROW_FILE)
+        return lambda rows: self.store(rows.repartition(files))
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once, for the operator's result to read."""
         return self._write(rows, "result")

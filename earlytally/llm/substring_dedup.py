@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from earlytally.llm.arrays import covered, mix, row_sums, run_starts
 from earlytally.llm.columns import Carried, named
-from earlytally.llm.key_counts import BLOCK_BYTES, KeyCounts, Repeats, in_blocks
+from earlytally.llm.key_counts import BLOCK_BYTES, BYTES_PER_WORD, KeyCounts, Repeats, in_blocks, total_bytes
 from earlytally.llm.steps import Steps
 from earlytally.llm.words import Words, cut_spans, window_hashes
 
@@ -82,15 +82,16 @@ def drop_repeated_passages(
     rows = carried.rows.withColumn("order", F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)))
     with Steps(docs.sparkSession, "substring-dedup") as steps:
         blocks = steps.store(in_blocks(rows, block_bytes))
-        expected = (blocks.agg(F.sum("weight")).first()[0] or 0) // 4
-        counts = KeyCounts(steps, blocks, window_keys, expected, sketch.estimates)
+        size = total_bytes(blocks)
+        store = steps.narrow_store(size)
+        counts = KeyCounts(store, blocks, window_keys, size // BYTES_PER_WORD, sketch.estimates)
 
         # A block reports each of its windows once, so even a passage in every document makes only a small group.
         groups = counts.apply(group, _GROUPS)
         groups = groups.withColumn("earliest", F.min("first_id").over(Window.partitionBy("high", "low")))
         beaten = groups.where("first_id > earliest").groupBy("block").agg(F.collect_list("number").alias("note"))
         schema = f"{blocks.select(passed).schema.toDDL()}, {_RESULTS}"
-        return carried.restore(steps.keep(counts.apply(cut, schema, steps.store(beaten))), named(*added))
+        return carried.restore(steps.keep(counts.apply(cut, schema, store(beaten))), named(*added))
 
 
 class _Suspects:

@@ -15,20 +15,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earlytally.llm.steps import Steps
 from earlytally.operators.components import connected_components
 from earlytally.session import shuffle_partitions
+from earlytally.workspace import Store
 
 CELL_NODES = 512
 _CELL_BYTES = 4 * 2**20
 _ROWS_PER_BATCH = 10_000
 
 
-def shared_postings(steps: Steps, postings: DataFrame, holder: str = "node") -> DataFrame:
+def shared_postings(store: Store, postings: DataFrame, holder: str = "node") -> DataFrame:
     """The stored rows whose `key` has two different values of `holder` or more, each with the key's `lowest` one."""
     keys = postings.groupBy("key").agg(F.min(holder).alias("lowest"), F.max(holder).alias("highest"))
     # Both sides of the join are plain tables, which lets adaptive execution split a crowded key.
-    return steps.store(postings.join(steps.store(keys.where("lowest < highest").drop("highest")), "key"))
+    return store(postings.join(store(keys.where("lowest < highest").drop("highest")), "key"))
 
 
 def anchors(shared: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def anchors(shared: DataFrame) -> DataFrame:
     return shared.groupBy("node").agg(F.min("lowest").alias("family"))
 
 
-def lay_tiles(steps: Steps, postings: DataFrame, families: DataFrame, cell_nodes: int = CELL_NODES) -> DataFrame:
+def lay_tiles(store: Store, postings: DataFrame, families: DataFrame, cell_nodes: int = CELL_NODES) -> DataFrame:
     """The rows `(low, high, cell, node)` that put nodes into the tiles of their cell.
 
     A cell has 64 *slots*, and only the slots with a key in common go to a tile, so a loose tie between two cells is
@@ -47,16 +47,16 @@ def lay_tiles(steps: Steps, postings: DataFrame, families: DataFrame, cell_nodes
     are not brought together again.
     """
     share = F.greatest(F.col("weight") / _CELL_BYTES, F.lit(1 / cell_nodes))
-    parts = steps.store(families.groupBy("family", "settled").agg(F.ceil(F.sum(share)).alias("parts")))
+    parts = store(families.groupBy("family", "settled").agg(F.ceil(F.sum(share)).alias("parts")))
     cell = F.xxhash64("family", "settled", F.pmod(F.xxhash64("node"), "parts"))
     kin = F.struct("family", "settled")
     slot = F.expr("shiftleft(1L, pmod(hash(node), 64)) AS slot")
     cells = families.join(parts, ["family", "settled"]).select("node", kin.alias("kin"), cell.alias("cell"), slot)
-    cells = steps.store(cells)
+    cells = store(cells)
 
     bounds = F.min("size").alias("size"), F.max("reach").alias("reach"), F.bit_or("slot").alias("slots")
-    in_cell = steps.store(postings.join(cells, "node").groupBy("key", "kin", "cell").agg(*bounds))
-    in_family = steps.store(in_cell.select("key", F.col("kin").alias("other_kin")).distinct())
+    in_cell = store(postings.join(cells, "node").groupBy("key", "kin", "cell").agg(*bounds))
+    in_family = store(in_cell.select("key", F.col("kin").alias("other_kin")).distinct())
     other = in_cell.select("key", *(F.col(name).alias(f"other_{name}") for name in ("kin", "cell", "size", "reach")))
     # Going through the families first spares a large settled family the comparison of all its cells with each other.
     to_family = in_cell.join(in_family, "key").where("kin != other_kin OR NOT kin.settled")
@@ -93,8 +93,8 @@ def compare_in_tiles(
     return in_order.mapInArrow(compare_all, ", ".join(f"{name} bigint" for name in columns))
 
 
-def first_of_component(steps: Steps, edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def first_of_component(store: Store, edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """For every `node` of the edges `(a, b)`: its `first` in `nodes`, and the least in its component as `leader`."""
-    labelled = steps.store(connected_components(edges).join(nodes.select("node", "first"), "node"))
-    leaders = steps.store(labelled.groupBy("component").agg(F.min("first").alias("leader")))
+    labelled = store(connected_components(edges, store=store).join(nodes.select("node", "first"), "node"))
+    leaders = store(labelled.groupBy("component").agg(F.min("first").alias("leader")))
     return labelled.join(leaders, "component").select("node", "first", "leader")
