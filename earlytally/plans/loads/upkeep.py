@@ -60,8 +60,7 @@ class StoredPrecinctReport:
         totals = self._totals(self._basis)
         voters = StoredVoters(self.season.table("voters"), f"{self.folder}/basis-{self._basis}/voters")
         changes = self.best.changes(after=totals.versions.last_batch())
-        enriched = self.season.enrich(changes, voters.records_of(changes))
-        totals.add(geography.ballot_counts(enriched, keep=["sign"]), batch)
+        totals.add(geography.ballot_counts(self.season.enrich(changes, voters), keep=["sign"]), batch)
 
         latest = F.greatest(F.max("last_loaded_ts"), local_time(self._progress.get("last_load")))
         last_load = self.best.stored.changes.read([batch]).agg(latest.cast("string")).first()[0]

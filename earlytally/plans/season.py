@@ -19,6 +19,7 @@ from earlytally.operators import cohorts, elections, enrichment, geography, prof
 from earlytally.operators.best_ballot import DETAILS, best_ballots
 from earlytally.operators.joins import crowded_keys
 from earlytally.plans.together import run_together
+from earlytally.sinks.ballot_tables import StoredVoters
 from earlytally.sources.readers import DatabaseSource, Source, folder_sources, read_source
 
 # The columns that tolerant matching folds: codes, and the names by which tables are joined or counties are grouped.
@@ -133,15 +134,15 @@ class Season:
     def prior_best_ballots(self, *details: str) -> DataFrame:
         return best_ballots(self.table("prior_ballots"), details, codes=self.codes)
 
-    def match(self, best: DataFrame, also: Sequence[str] = (), records: DataFrame | None = None) -> DataFrame:
-        """Best ballots with their voters' lean, from the voter file or from those voters' own `records`."""
-        if records is None:
+    def match(self, best: DataFrame, also: Sequence[str] = (), stored: StoredVoters | None = None) -> DataFrame:
+        """Best ballots with their voters' lean, from the voter file or from a `stored` copy of it."""
+        if stored is None:
             return enrichment.attach_voters(best, self.table("voters"), also, self.crowded_voter_ids, self.codes)
-        return enrichment.attach_voters(best, records, also, crowded_keys(records, "voter_id"), self.codes)
+        return enrichment.attach_voters(best, stored.records_of(best), also, stored.crowded_ids(), self.codes)
 
-    def enrich(self, best: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    def enrich(self, best: DataFrame, stored: StoredVoters | None = None) -> DataFrame:
         """Best ballots that have all their details, with lean, place and `outstanding`."""
-        matched = self.match(best, enrichment.VOTER_PLACE, records)
+        matched = self.match(best, enrichment.VOTER_PLACE, stored)
         return enrichment.attach_places(matched, self.table("locality_map"), self.codes)
 
     def enriched_ballots(self) -> DataFrame:

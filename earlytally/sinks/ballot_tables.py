@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlytally.config import CODES, Codes
 from earlytally.functions.ballots import is_live
 from earlytally.operators.best_ballot import VOTER_IN_ELECTION, ballot_rank, unpack_ballot
-from earlytally.sinks import zones
+from earlytally.operators.joins import crowded_keys
+from earlytally.sinks import files, zones
 from earlytally.sinks.batch_tables import BatchTable, KeyedTable
 from earlytally.sources.schemas import BALLOT_RECORD
 
@@ -56,5 +59,12 @@ class StoredVoters:
             self._copy.write(zones.laid_out(self._voters, ["voter_id"]), 0)
         return self._copy.read([0])
 
+    def crowded_ids(self) -> list:
+        """The `crowded_keys` of the copy. They are looked for once and noted beside it."""
+        spark, note = self._copy.spark, f"{self._copy.folder}/_crowded_ids.json"
+        if not files.exists(spark, note):
+            files.write_text(spark, note, json.dumps(crowded_keys(self.read(), "voter_id")))
+        return json.loads(files.read_text(spark, note))
+
     def records_of(self, rows: DataFrame) -> DataFrame:
         return zones.around(self.read(), rows, ["voter_id"]).join(rows.select("voter_id"), "voter_id", "left_semi")

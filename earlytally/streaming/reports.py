@@ -32,9 +32,8 @@ class LiveCountyTurnout(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.best.merge(rows, batch)
-        changes = self.best.changes(after=batch - 1)
-        enriched = self.season.enrich(changes, self.voters.records_of(changes))
-        counts = geography.ballot_counts(enriched, keep=["election_name", "sign"])
+        changes = self.season.enrich(self.best.changes(after=batch - 1), self.voters)
+        counts = geography.ballot_counts(changes, keep=["election_name", "sign"])
         self.totals.add(counts.where("CountyName IS NOT NULL"), batch)
 
     def current(self) -> DataFrame:
@@ -57,9 +56,8 @@ class LiveDailyTrend(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.best.merge(rows, batch)
-        changes = self.best.changes(after=batch - 1).where("returned")
-        matched = self.season.match(changes, records=self.voters.records_of(changes))
-        self.totals.add(trend.return_counts(matched, keep=["election_name", "sign"]), batch)
+        changes = self.season.match(self.best.changes(after=batch - 1).where("returned"), stored=self.voters)
+        self.totals.add(trend.return_counts(changes, keep=["election_name", "sign"]), batch)
 
     def current(self) -> DataFrame:
         days = self.totals.current().join(self.season.table("election_cycles"), "election_name")

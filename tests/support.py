@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 from types import SimpleNamespace
 from uuid import uuid4
@@ -14,6 +14,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from earlytally.sources.schemas import SCHEMAS
@@ -49,7 +50,7 @@ def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
 @contextmanager
 def rows_read(spark: SparkSession) -> Iterator[SimpleNamespace]:
     """After the block, `total` is the number of rows that its jobs read from sources, by their tasks' own metrics."""
-    context, group, read = spark.sparkContext, uuid4().hex, SimpleNamespace()
+    context, group, read = spark.sparkContext, uuid4().hex, SimpleNamespace(total=0)
     context.setJobGroup(group, "measured by a test")
     try:
         yield read
@@ -58,7 +59,10 @@ def rows_read(spark: SparkSession) -> Iterator[SimpleNamespace]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    read.total = sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+    for stage in stages:
+        # In a long session Spark soon forgets the stages that it skipped, and those read nothing.
+        with suppress(Py4JJavaError):
+            read.total += store.lastStageAttempt(stage).inputRecords()
 
 
 def failing(rows: DataFrame) -> DataFrame:

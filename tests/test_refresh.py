@@ -247,4 +247,5 @@ def test_a_refresh_reads_the_ledger_and_the_voter_file_once(spark, sample, tmp_p
     sources = ("ballots", "voters", "prior_ballots", "baseline_turnout", "extra_turnout")
     with rows_read(spark) as read:
         refresh(spark, season, tmp_path, run_time=TODAY)
-    assert read.total < sum(season.table(name).count() for name in sources) + season.table("ballots").count() / 2
+    sizes = {name: season.table(name).count() for name in sources}
+    assert sizes["ballots"] + sizes["voters"] < read.total < sum(sizes.values()) + sizes["ballots"] / 2
