@@ -64,9 +64,11 @@ def train_pii(
         model = PiiModel(_as_sql(booster.fit(fitting)), {})
 
         scores = spans.where("held_back").select("label", F.inline(model.scored("array(span)")))
-        reached = F.avg("label").over(Window.partitionBy("kind").orderBy(F.desc("score")))
-        precise = scores.withColumn("reached", reached).where((F.col("reached") >= precision) & (F.col("score") >= 0.5))
-        return PiiModel(model.log_odds, dict(precise.where("label = 1").groupBy("kind").min("score").collect()))
+        levels = scores.groupBy("kind", "score").agg(F.sum("label").alias("correct"), F.count("*").alias("found"))
+        from_the_top = Window.partitionBy("kind").orderBy(F.desc("score"))
+        levels = levels.withColumn("reached", F.sum("correct").over(from_the_top) / F.sum("found").over(from_the_top))
+        precise = levels.where(f"reached >= {precision} AND score >= 0.5 AND correct > 0")
+        return PiiModel(model.log_odds, dict(precise.groupBy("kind").min("score").collect()))
 
 
 def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
