@@ -19,14 +19,14 @@ _FEWEST_WORDS_PER_FILE = 10_000
 
 
 def write_filter(ids: DataFrame, column: str, members: int, path: str) -> None:
-    """Store the filter of about `members` distinct ids."""
+    """Store the filter of about `members` distinct ids as a new table."""
     words = max(_FEWEST_WORDS, math.ceil(members / _MEMBERS_PER_WORD))
     marks = ids.select(_word(column, words), _bits(column).alias("bits"))
     files = min(math.ceil(words / _FEWEST_WORDS_PER_FILE), shuffle_partitions(ids.sparkSession))
     table = marks.repartition(files, "word").groupBy("word").agg(F.bit_or("bits").alias("bits"))
     # Parquet's second format stores rising numbers as their differences, which makes the word numbers nearly free.
     writer = table.sortWithinPartitions("word").withColumn("words", F.lit(words).cast("long")).write
-    writer.option("parquet.writer.version", "PARQUET_2_0").parquet(path, mode="overwrite")
+    writer.option("parquet.writer.version", "PARQUET_2_0").parquet(path)
 
 
 def probe_filter(rows: DataFrame, column: str, path: str, answer: str) -> DataFrame:

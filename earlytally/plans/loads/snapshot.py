@@ -11,7 +11,7 @@ from earlytally.operators.counting import stack, sums
 from earlytally.plans.season import Data, Season
 from earlytally.plans.together import run_together
 from earlytally.sinks import files
-from earlytally.sinks.outputs import write_table
+from earlytally.sinks.outputs import is_stored, write_table
 from earlytally.sources.schemas import SCHEMAS, ddl
 from earlytally.workspace import output_folder
 
@@ -28,7 +28,7 @@ def source_snapshot(spark: SparkSession, data: Data, out_dir: str | None = None)
     season = Season.of(spark, data)
     tables = {name: season.table(name) for name in TABLES}
     out_dir = output_folder(spark, out_dir, "snapshot")
-    if files.exists(spark, f"{out_dir}/profile"):
+    if is_stored(spark, out_dir, "profile"):
         write_table(spark.createDataFrame([], _PROFILE), out_dir, "profile")
     copies = run_together(spark, [partial(_copy, rows, out_dir, name) for name, rows in tables.items()])
     return write_table(profile_columns(dict(zip(tables, copies))), out_dir, "profile")

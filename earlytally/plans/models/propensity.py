@@ -16,7 +16,7 @@ from earlytally.operators.best_ballot import best_ballot_among
 from earlytally.operators.counting import one_row_each, stack
 from earlytally.plans.models.holdout import classifier_quality, is_holdout, report_quality
 from earlytally.plans.season import Data, Season
-from earlytally.sinks.outputs import write_table
+from earlytally.sinks.outputs import write_and_switch, write_table
 from earlytally.workspace import output_folder
 
 _HISTORY = ("baseline", "extra", "prior")
@@ -74,7 +74,7 @@ def _learn_and_score(examples: DataFrame, features: Sequence[str], label: str, o
     categories = [F.expr(f"coalesce(CAST({name} AS STRING), 'missing') AS {name}") for name in features]
     prepared = examples.select("voter_id", is_holdout().alias("holdout"), label, *categories)
     stored = write_table(prepared, out_dir, "examples")
-    _fit(stored.where("NOT holdout"), features, label).write().overwrite().save(f"{out_dir}/model")
+    write_and_switch(examples.sparkSession, out_dir, "model", _fit(stored.where("NOT holdout"), features, label).save)
     predicted = PipelineModel.load(f"{out_dir}/model").transform(stored)
     probability = vector_to_array("probability")[1].alias("probability")
     scores = write_table(predicted.select("voter_id", "holdout", label, probability), out_dir, "scores")

@@ -1,9 +1,12 @@
 """Screening contact lists for people who have voted already."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from earlytally.operators.bloom import probe_filter, write_filter
 from earlytally.plans.season import Data, Season
+from earlytally.sinks.outputs import write_and_switch
 from earlytally.workspace import cached, output_folder
 
 
@@ -12,7 +15,7 @@ def already_voted_filter(spark: SparkSession, data: Data, out_dir: str | None =
     season = Season.of(spark, data)
     out_dir = output_folder(spark, out_dir, "screening")
     with cached(season.best_ballots().where("returned AND voter_id IS NOT NULL").select("voter_id")) as voted:
-        write_filter(voted, "voter_id", voted.count(), f"{out_dir}/already_voted")
+        write_and_switch(spark, out_dir, "already_voted", partial(write_filter, voted, "voter_id", voted.count()))
     return screen_contacts(season.table("voters").select("voter_id").dropna().distinct(), out_dir)
 
 

@@ -13,6 +13,7 @@ from earlytally.sinks import files
 _PERSONAL_FIELDS = {"voter_id", "voter_file_id"}
 # Drafts and replaced copies of a folder's outputs. Nothing here removes them; give this folder a retention rule.
 _VERSIONS = "_versions"
+_READY = "ready"
 
 
 def write_report(report: DataFrame, folder: str, name: str, optional: Sequence[str] = ()) -> DataFrame:
@@ -28,7 +29,7 @@ def write_report(report: DataFrame, folder: str, name: str, optional: Sequence[s
     if optional:
         line = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
         write = report.select(F.regexp_replace(line, f',"({"|".join(optional)})":null', "")).write.text
-    _write_and_switch(report.sparkSession, folder, name, write)
+    write_and_switch(report.sparkSession, folder, name, write)
     return read_report(report.sparkSession, folder, name, report.schema)
 
 
@@ -37,12 +38,12 @@ def read_report(spark: SparkSession, folder: str, name: str, schema: StructType
 
 
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace an internal Parquet table and return the stored copy."""
+    """Replace an internal Parquet table and return the stored copy. A failed write leaves the earlier one whole."""
     path = f"{folder}/{name}"
-    # Spark would empty the table before it read from it.
+    # The caller's own plans would be left pointing at files that are gone.
     if files.is_read_by(rows, path):
         raise ValueError(f"Cannot replace {path} with rows that are read from it; choose another output folder.")
-    rows.write.partitionBy(*partition_by).parquet(path, mode="overwrite")
+    write_and_switch(rows.sparkSession, folder, name, rows.write.partitionBy(*partition_by).parquet)
     return read_table(folder, name, like=rows)
 
 
@@ -53,19 +54,19 @@ def replace_partitions(rows: DataFrame, folder: str, name: str, column: str, cov
     with nothing, so in that rare case the table is written anew.
     """
     path = f"{folder}/{name}"
-    if covering is not None and files.exists(rows.sparkSession, path):
+    if is_stored(rows.sparkSession, folder, name) and covering is not None:
         stored = read_table(folder, name, like=rows)
         if not stored.join(covering.select(column).subtract(rows.select(column)), column, "left_semi").isEmpty():
             whole = stored.join(covering, column, "left_anti").unionByName(rows)
-            return _write_and_switch(rows.sparkSession, folder, name, whole.write.partitionBy(column).parquet)
+            return write_and_switch(rows.sparkSession, folder, name, whole.write.partitionBy(column).parquet)
     rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path, mode="overwrite")
 
 
 def merge_table(rows: DataFrame, folder: str, name: str, key: str) -> DataFrame:
     """Add `rows` to a small Parquet table, in place of any stored rows with their `key`, and return the table."""
-    if files.exists(rows.sparkSession, f"{folder}/{name}"):
+    if is_stored(rows.sparkSession, folder, name):
         rows = rows.unionByName(read_table(folder, name, like=rows).join(rows, key, "left_anti"))
-    _write_and_switch(rows.sparkSession, folder, name, rows.write.parquet)
+    write_and_switch(rows.sparkSession, folder, name, rows.write.parquet)
     return read_table(folder, name, like=rows)
 
 
@@ -74,13 +75,34 @@ def read_table(folder: str, name: str, like: DataFrame) -> DataFrame:
     return like.sparkSession.read.schema(like.schema).parquet(f"{folder}/{name}").selectExpr(*like.columns)
 
 
-def _write_and_switch(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> None:
+def write_and_switch(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> None:
     """Let `write` fill a new folder, and only then put that in the output's place."""
-    current, version = f"{folder}/{name}", f"{folder}/{_VERSIONS}/{name}-{uuid.uuid4().hex}"
-    write(f"{version}-draft")
+    _finish_switch(spark, folder, name)
+    draft = _version(folder, name, f"{uuid.uuid4().hex}-draft")
+    write(draft)
+    files.move(spark, draft, _version(folder, name, _READY))
+    _finish_switch(spark, folder, name)
+
+
+def is_stored(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether there is an output to build on. One that a stopped run had completed is put in its place first."""
+    _finish_switch(spark, folder, name)
+    return files.exists(spark, f"{folder}/{name}")
+
+
+def _finish_switch(spark: SparkSession, folder: str, name: str) -> None:
+    """The output is missing between the two renames, so the complete copy waits under a name that any run can find."""
+    current, ready = f"{folder}/{name}", _version(folder, name, _READY)
+    if not files.exists(spark, ready):
+        return
     if files.exists(spark, current):
-        files.move(spark, current, f"{version}-replaced")
-    files.move(spark, f"{version}-draft", current)
+        files.move(spark, current, _version(folder, name, f"{uuid.uuid4().hex}-replaced"))
+    files.move(spark, ready, current)
+    spark.catalog.refreshByPath(current)
+
+
+def _version(folder: str, name: str, state: str) -> str:
+    return f"{folder}/{_VERSIONS}/{name}-{state}"
 
 
 def _field_names(kind: DataType) -> set[str]:

@@ -16,7 +16,9 @@ from earlytally.plans.loads.morning import delivered_files_refresh
 from earlytally.plans.loads.upkeep import StoredPrecinctReport, incremental_precinct_refresh, voter_file_upsert
 from earlytally.plans.reports.site import describe_site, static_site_publish
 from earlytally.plans.sketches.estimates import approx_distinct_voters
-from earlytally.sinks.outputs import read_report, write_report
+from earlytally.sinks import files
+from earlytally.sinks.outputs import merge_table, read_report, write_report, write_table
+from earlytally.workspace import cached
 from tests.made_up import WORKED
 from tests.support import failing, rows_of, spark_settings, write_tables
 
@@ -119,6 +121,32 @@ def test_a_failed_write_keeps_the_published_report(spark, tmp_path):
     assert rows_of(read_report(spark, tmp_path, "counts", "id bigint")) == [(0,), (1,)]
 
 
+def test_a_failed_write_keeps_the_stored_table(spark, tmp_path):
+    write_table(spark.range(2), tmp_path, "ids")
+    with pytest.raises(PySparkException):
+        write_table(failing(spark.range(5)), tmp_path, "ids")
+    assert rows_of(spark.read.parquet(str(tmp_path / "ids"))) == [(0,), (1,)]
+
+
+def test_a_cached_copy_does_not_hide_the_table_that_replaces_it(spark, tmp_path):
+    with cached(write_table(spark.range(2), tmp_path, "ids")) as earlier:
+        assert earlier.count() == 2
+        assert write_table(spark.range(3), tmp_path, "ids").count() == 3
+
+
+def test_a_run_that_stops_while_switching_a_table_costs_no_earlier_row(spark, tmp_path, monkeypatch):
+    def move_all_but_the_last(session, source: str, target: str, move=files.move) -> None:
+        if target == f"{tmp_path}/ids":
+            raise InterruptedError("a crash made up for the test")
+        move(session, source, target)
+
+    merge_table(spark.range(1), tmp_path, "ids", "id")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move", move_all_but_the_last)
+        merge_table(spark.range(1, 2), tmp_path, "ids", "id")
+    assert rows_of(merge_table(spark.range(2, 3), tmp_path, "ids", "id")) == [(0,), (1,), (2,)]
+
+
 def test_delivered_files_become_reports_without_a_load_stamp(spark, delivery, tmp_path):
     lines = [
         (at, f"file {at % 2}", ",".join(str(field or "") for field in row[:8]))
