@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from earlytally.plans.season import Season
 from earlytally.session import default_settings
 
+log = logging.getLogger(__name__)
+
 # Most jobs keep an entry per voter for a whole season, which belongs on the executors' disks and not on their heaps.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -61,7 +64,7 @@ class StreamJob(ABC):
             ]
 
     def catch_up(self, stream: DataFrame) -> None:
-        """Work through everything that has arrived, then stop."""
+        """Work through everything that has arrived, then stop. Warns if a watermark turned rows away."""
         queries = self.start(stream, availableNow=True)
         try:
             for query in queries:
@@ -69,3 +72,6 @@ class StreamJob(ABC):
         finally:
             for query in queries:
                 query.stop()
+        states = (state for query in queries for batch in query.recentProgress for state in batch.stateOperators)
+        if missed := sum(state.numRowsDroppedByWatermark for state in states):
+            log.warning("At least %d rows arrived out of order and are not counted in %s.", missed, self.folder)

@@ -88,12 +88,16 @@ class LocalityActivity(StreamJob):
 
     A row that is loaded more than `late_days` after its receipt goes to table `late_rows` instead. So once the loads
     are that far past a day, its receipts cannot come again, and the watermark lets Spark forget them.
+
+    That only holds while loads arrive `in_order`. For a backfill or another feed where they do not, turn it off from
+    the first run: every receipt is then remembered, and the counts are the same in any order.
     """
 
-    def __init__(self, season: Season, folder: str, period_days: int = 3, late_days: int = 7):
+    def __init__(self, season: Season, folder: str, period_days: int = 3, late_days: int = 7, in_order: bool = True):
         super().__init__(season, folder)
         self.period_days = period_days
         self.late_days = late_days
+        self.in_order = in_order
         period = ["election_name", "locality_name", "period_start"]
         self.totals = TotalsTable(season.spark, f"{folder}/activity", period, ["in_person"])
 
@@ -104,15 +108,16 @@ class LocalityActivity(StreamJob):
         return {**super().writers(receipts.where(~is_late)), "late_rows": late_rows}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # A receipt dated in the future counts, but must not push the watermark past rows that are still to come.
         timed = stream.withColumn("receipt_day", F.timestamp_seconds(F.unix_date(receipt_date()).cast("long") * 86_400))
-        in_the_past = F.col("receipt_ts") <= F.col("loaded_ts")
-        watermarked = timed.where(in_the_past).withWatermark("receipt_day", f"{self.late_days + 1} days")
+        if self.in_order:
+            # A receipt dated in the future counts, but must not push the watermark past rows that are still to come.
+            in_the_past = F.col("receipt_ts") <= F.col("loaded_ts")
+            watermarked = timed.where(in_the_past).withWatermark("receipt_day", f"{self.late_days + 1} days")
+            timed = watermarked.union(timed.where(~in_the_past))
         # An aggregate, unlike dropDuplicates, merges copies before the shuffle. In a stream the current time is the
         # batch's, also when the batch is repeated, so a receipt is new while it has been seen in one batch only.
         return (
-            watermarked.union(timed.where(~in_the_past))
-            .withColumn("batch_time", F.current_timestamp())
+            timed.withColumn("batch_time", F.current_timestamp())
             .groupBy(*BALLOT_RECORD, "receipt_day")
             .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
             .where("is_new")

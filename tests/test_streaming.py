@@ -171,8 +171,9 @@ def test_any_row_moves_the_clock_past_a_due_time(season, tmp_path):
     assert rows_of(back.current(), "voter_id", "resolved_ts") == [(1, datetime(2026, 9, 30))]
 
 
-def test_locality_activity(season, ledger, tmp_path):
-    job = Feed(LocalityActivity, season, tmp_path).in_thirds(ledger)
+@pytest.mark.parametrize("forwards", [True, False])
+def test_locality_activity(season, ledger, tmp_path, forwards):
+    job = Feed(LocalityActivity, season, tmp_path, in_order=forwards).in_thirds(ledger if forwards else ledger[::-1])
     receipts = [row for row in ledger if row.election_name is not None and row.receipt_ts]
     late = [row for row in receipts if row.loaded_ts - row.receipt_ts > timedelta(days=7)]
     counted, in_person = Counter(), Counter()
@@ -185,7 +186,7 @@ def test_locality_activity(season, ledger, tmp_path):
     assert rows_of(job.late_rows()) == in_order(late)
 
 
-def test_old_receipts_are_forgotten_but_future_ones_are_not(season, tmp_path):
+def test_old_receipts_are_forgotten_but_future_ones_are_not(season, tmp_path, caplog):
     def receipt(received, loaded):
         return {"election_name": "fall", "receipt_ts": received, "loaded_ts": loaded}
 
@@ -198,6 +199,9 @@ def test_old_receipts_are_forgotten_but_future_ones_are_not(season, tmp_path):
         query.awaitTermination()
     assert rows_of(job.current(), "receipts") == [(1,)] * 4
     assert queries[0].lastProgress.stateOperators[0].numRowsTotal == 3
+    assert "out of order" not in caplog.text
+    feed.deliver([receipt("2026-09-05", "2026-09-06")])
+    assert "At least 1 rows arrived out of order" in caplog.text
 
 
 @pytest.mark.parametrize("kind", [LiveCountyTurnout, LiveDailyTrend, LiveRegistrationMix])
