@@ -101,6 +101,13 @@ def _item_windows(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.Reco
             )
 
 
+def _items_by_row(rows: np.ndarray, entries: np.ndarray, items: pa.ListArray) -> pa.Table:
+    """The items of each hit entry of the set. They are listed once for a row, however often it repeats the window."""
+    distinct = np.unique(rows << 32 | entries)
+    listed = items.take(distinct & (2**32 - 1))
+    return pa.table({"row": (distinct >> 32)[listed.value_parent_indices()], "item": listed.flatten()})
+
+
 def _scan(rows: DataFrame, windows: pa.Table) -> DataFrame:
     """Add the hits of these windows to those that `rows` already hold in `items` and `hit_words`."""
     windows = windows.sort_by("hash")
@@ -125,11 +132,9 @@ def _scan(rows: DataFrame, windows: pa.Table) -> DataFrame:
             first, after = (np.searchsorted(known, wanted[starts], side) for side in ("left", "right"))
             starts, entries = np.repeat(starts, after - first), ranges(first, after - first)
             same = pc.equal(_window_texts(words, starts, size), texts.take(entries)).to_numpy(zero_copy_only=False)
-            starts, listed = starts[same], items.take(entries[same])
+            starts, entries = starts[same], entries[same]
             hit |= covered(starts, starts + size, len(words))
-            found.append(
-                pa.table({"row": words.text_of(starts)[listed.value_parent_indices()], "item": listed.flatten()})
-            )
+            found.append(_items_by_row(words.text_of(starts), entries, items))
 
         pairs = pa.concat_tables(found).group_by(["row", "item"], use_threads=False).aggregate([])
         pairs = pairs.sort_by([("row", "ascending"), ("item", "ascending")])

@@ -44,6 +44,12 @@ def test_a_benchmark_beyond_the_broadcast_bound_gives_the_same_result(spark, odd
     )
 
 
+def test_a_long_text_may_repeat_a_window_that_many_items_share(spark):
+    benchmark = frame(spark, "benchmark", [(number, "Which is true?") for number in range(20_000)])
+    found = find_contamination(documents(spark, [(1, "which is true " * 200_000)]), benchmark)
+    assert rows_of(found.selectExpr("n_hit", "size(items)")) == [(600_000, 20_000)]
+
+
 def test_a_matching_hash_alone_is_no_hit(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "window_hashes", lambda hashes, size: np.zeros_like(hashes[size - 1 :]))
     found = find_contamination(documents(spark, DOCS), frame(spark, "benchmark", ITEMS))
