@@ -1,8 +1,8 @@
-"""Restoring words that were disguised by leetspeak, spacing or repetition.
+"""Restoring words that were disguised by leetspeak, masking, spacing or repetition.
 
 The writer is taken as a noisy channel. Each character of a doubtful word may stand for itself, for a letter that it
-resembles, or for nothing, at a cost. Viterbi decoding finds the reading of that lattice with the least sum of channel
-cost and surprise under a character language model of the corpus.
+resembles or hides, or for nothing, at a cost. Viterbi decoding finds the reading of that lattice with the least sum of
+channel cost and surprise under a character language model of the corpus.
 """
 
 from __future__ import annotations
@@ -19,22 +19,28 @@ from pyspark.sql import functions as F
 from earlytally.llm.arrays import offsets_of, ranges, run_starts, slices_by_weight
 from earlytally.llm.batches import text_slices
 
-# The letters that digits and signs are commonly written for.
+# The letters that digits, signs, and Cyrillic and Greek letters are commonly written for.
 LOOK_ALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "€": "e", "!": "il", "|": "li", "+": "t",
+    "а": "a", "в": "b", "е": "e", "к": "k", "м": "m", "н": "h", "о": "o", "р": "p", "с": "c", "т": "t", "у": "y",
+    "х": "x", "ѕ": "s", "і": "il", "ј": "j",
+    "α": "a", "β": "b", "ε": "e", "ι": "i", "κ": "k", "ν": "vn", "ο": "o", "ρ": "p", "τ": "t", "υ": "uy", "χ": "x",
 }
 # Look-alikes that are plain punctuation unless a word goes on after them.
 _PUNCTUATION = "!|+"
 # Marks that are put inside a word to break it up, the soft hyphen and zero-width characters included.
 _JOINERS = ".-_*~\u00ad\u200b\u200c\u200d"
+# The joiner that may also hide any one letter.
+_MASK = "*"
 
 # The model sees 5-grams over 32 symbols: the word boundary, a to z, and five classes for all other letters.
 _ORDER, _BITS, _SYMBOLS = 5, 5, 32
 _CONTEXT_BITS = _BITS * (_ORDER - 1)
+_A_TO_Z = np.arange(1, 27, dtype=np.uint8)
 # Costs are whole numbers, in eighths of a nat.
 _NAT = 8
-_AS_LETTER, _SIGN_IN_WORD, _SIGN_AFTER_WORD = 1 * _NAT, 4 * _NAT, _NAT // 2
+_AS_LETTER, _AS_HIDDEN_LETTER, _SIGN_IN_WORD, _SIGN_AFTER_WORD = 1 * _NAT, 2 * _NAT, 4 * _NAT, _NAT // 2
 _DROP_DOUBLE, _DROP_STRETCHED, _DROP_JOINER = 4 * _NAT, _NAT // 4, 3 * _NAT
 _DROP_SPACING, _KEEP_SPACING, _UNLIKELY_END = _NAT // 4, 2 * _NAT, 7 * _NAT
 _NO_ARC, _DROP_ARC, _PAD = -1, 3, 2
@@ -127,28 +133,24 @@ class _Lattice:
 
     def __init__(self, codes: np.ndarray, symbols: np.ndarray, costs: np.ndarray):
         self._codes, self._letter = codes, symbols > 0
-        in_word = self._letter | _IS_SIGN.take(codes, mode="clip")
+        resembles = _IS_SIGN.take(codes, mode="clip")
+        in_word = self._letter | resembles
         in_word[:-1] |= _IS_PUNCTUATION.take(codes[:-1], mode="clip") & in_word[1:]
         self._in_word, self._repeats = in_word, in_word & (codes == np.roll(codes, 1))
         starts, ends = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T
 
-        # Tokens may be one word across a joiner, across the gaps in a row of three or more single characters, or across
-        # a space where the model expects the word to go on rather than to end.
-        gaps, single = starts[1:] - ends[:-1], ends - starts == 1
-        spaced = np.pad(single[:-1] & single[1:] & (gaps <= _WIDEST_SPACING), 1)
-        spaced[np.searchsorted(starts, np.flatnonzero(codes == ord("\n")))] = False
-        spaced = spaced[1:-1] & (spaced[:-2] | spaced[2:])
-        between = np.where(gaps == 1, codes[ends[:-1]], 0)
-        split = (between == ord(" ")) & (_surprise_at_end(symbols, ends[:-1], costs) > _UNLIKELY_END)
-        joined = spaced | split | _IS_JOINER.take(between, mode="clip")
-        self._gap_cost = np.full(len(codes), _NO_ARC, np.int8)
-        self._gap_cost[ends[:-1][joined]] = _DROP_JOINER
-        self._gap_cost[ranges(ends[:-1][spaced], gaps[spaced])] = _DROP_SPACING
-        starts, ends = np.delete(starts, np.flatnonzero(joined) + 1), np.delete(ends, np.flatnonzero(joined)) + 1
+        self._gap_cost = _gap_costs(codes, symbols, starts, ends, costs)
+        self._masks = ends[(codes[ends] == ord(_MASK)) & in_word[ends + 1]]
+        self._hidden = _hidden_letters(symbols, self._masks, costs)
+        joined = np.flatnonzero(self._gap_cost[ends] != _NO_ARC)
+        starts, ends = np.delete(starts, joined + 1), np.delete(ends, joined) + 1
 
+        # A letter of another script only raises doubt beside a Latin one.
+        foreign = np.flatnonzero(self._letter & resembles)
+        mixed = foreign[np.isin(symbols[foreign - 1], _A_TO_Z) | np.isin(symbols[foreign + 1], _A_TO_Z)]
         choices = np.flatnonzero(in_word & ~self._letter | self._repeats | (self._gap_cost != _NO_ARC))
         doubtful = np.zeros(len(starts), bool)
-        doubtful[np.searchsorted(starts, choices, side="right") - 1] = True
+        doubtful[np.searchsorted(starts, np.append(choices, mixed), side="right") - 1] = True
         doubtful &= np.logical_or.reduceat(self._letter, starts)
         starts, ends = starts[doubtful], ends[doubtful]
         pieces = -(-(ends - starts) // _LONGEST_LATTICE)
@@ -156,24 +158,71 @@ class _Lattice:
         self.sizes = np.minimum(np.repeat(ends, pieces) - self.starts, _LONGEST_LATTICE)
 
     def arcs(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """What four arcs write at each place and what they cost: itself, two look-alike letters, and nothing."""
+        """What four arcs write at each place and what they cost: itself, two letters that it may mean, and nothing."""
         codes, gap_cost, repeats = self._codes[places], self._gap_cost[places], self._repeats
         written, channel = np.zeros((len(places), 4), np.uint32), np.full((len(places), 4), _NO_ARC, np.int16)
         written[:, 0] = np.where(self._letter[places], codes, ord(" "))
         channel[:, 0], channel[:, _DROP_ARC] = (gap_cost == _DROP_SPACING) * _KEEP_SPACING, gap_cost
 
-        signs = np.flatnonzero(self._in_word[places] & ~self._letter[places])
+        alike = np.flatnonzero(self._in_word[places] & (_READINGS[:, 0].take(codes, mode="clip") > 0))
+        written[alike, 1:3] = _READINGS[codes[alike]]
+        channel[alike, 1:3] = np.where(written[alike, 1:3] > 0, _AS_LETTER, _NO_ARC)
+        signs = alike[~self._letter[places[alike]]]
         digit = (codes[signs] >= ord("0")) & (codes[signs] <= ord("9"))
-        written[signs, 1:3] = _READINGS[codes[signs]]
-        channel[signs, 1:3] = np.where(written[signs, 1:3] > 0, _AS_LETTER, _NO_ARC)
         channel[signs, 0] = np.where(digit | self._letter[places[signs] + 1], _SIGN_IN_WORD, _SIGN_AFTER_WORD)
 
+        masked = np.flatnonzero(np.isin(places, self._masks))
+        written[masked, 1:3] = self._hidden[np.searchsorted(self._masks, places[masked])]
+        channel[masked, 1:3] = _AS_HIDDEN_LETTER
+
         again = np.flatnonzero(repeats[places])
         stretched = repeats[places[again] - 1] | repeats[places[again] + 1]
         channel[again, _DROP_ARC] = np.where(stretched, _DROP_STRETCHED, _DROP_DOUBLE)
         return written, channel
 
 
+def _gap_costs(
+    codes: np.ndarray, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, costs: np.ndarray
+) -> np.ndarray:
+    """What it costs to drop each character between two tokens that may be one word.
+
+    They may be so across a joiner, across the gaps in a row of three or more single characters, and across a space
+    if both have at most two characters or the model expects the word to go on rather than to end.
+    """
+    gaps, longer = starts[1:] - ends[:-1], np.maximum((ends - starts)[:-1], (ends - starts)[1:])
+    spaced = np.pad((longer == 1) & (gaps <= _WIDEST_SPACING), 1)
+    spaced[np.searchsorted(starts, np.flatnonzero(codes == ord("\n")))] = False
+    spaced = spaced[1:-1] & (spaced[:-2] | spaced[2:])
+    between = np.where(gaps == 1, codes[ends[:-1]], 0)
+    split = (between == ord(" ")) & ((longer <= 2) | (_surprise_at_end(symbols, ends[:-1], costs) > _UNLIKELY_END))
+    gap_costs = np.full(len(codes), _NO_ARC, np.int8)
+    gap_costs[ends[:-1][split | _IS_JOINER.take(between, mode="clip")]] = _DROP_JOINER
+    gap_costs[ranges(ends[:-1][spaced], gaps[spaced])] = _DROP_SPACING
+    return gap_costs
+
+
+def _hidden_letters(symbols: np.ndarray, masks: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """The two letters that fit best under each mask. An arc for all 26 would multiply the decoder's states.
+
+    A first sweep guesses each mask on its own, and a second one knows the guesses for the masks before it.
+    """
+    guessed, known = symbols.copy(), np.ones(len(symbols), bool)
+    known[masks] = False
+    best = np.zeros((len(masks), 2), np.uint8)
+    for _ in range(2):
+        for part in slices_by_weight(np.full(len(masks), len(_A_TO_Z)), _POSITIONS_AT_ONCE):
+            context, total = np.zeros((2, len(masks[part]), len(_A_TO_Z)), np.uint32)
+            for offset in range(1 - _ORDER, _ORDER):
+                places = (masks[part, None] + offset).clip(0, len(symbols) - 1)
+                symbol = _A_TO_Z if offset == 0 else (guessed if offset < 0 else symbols)[places]
+                gram = context << _BITS | symbol
+                total += costs[gram] * (known[places] | (offset == 0))
+                context = (gram & (2**_CONTEXT_BITS - 1)) * (symbol > 0)
+            best[part] = _A_TO_Z[np.argsort(total, kind="stable")[:, :2]]
+        guessed[masks] = best[:, 0]
+    return best + (ord("a") - 1)
+
+
 def _surprise_at_end(symbols: np.ndarray, ends: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """How much more it costs to end a word at each of these places than to go on with the character after it."""
     context = np.zeros(len(ends), np.uint32)
@@ -216,8 +265,11 @@ def _viterbi(symbols: np.ndarray, channel: np.ndarray, sizes: np.ndarray, costs:
 
 
 def _code_points(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """The lower-cased texts in one array, with line feeds around them, and the place of the one after each text."""
-    lowered = [(text or "").lower() for text in texts]
+    """The texts in one array, with line feeds around them, and the place of the one after each text.
+
+    Letters are lower-cased, and wide, circled or otherwise styled ones become plain.
+    """
+    lowered = [unicodedata.normalize("NFKC", text or "").lower() for text in texts]
     joined = "\n" * _PAD + "\n".join(lowered) + "\n" * _PAD
     ends = offsets_of([len(text) + 1 for text in lowered])[1:] + _PAD - 1
     return np.frombuffer(joined.encode("utf-32-le"), np.uint32), ends

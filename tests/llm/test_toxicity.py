@@ -30,6 +30,11 @@ DISGUISES = (
     lambda word: "-".join(word.replace("o", "0")),
     lambda word: "".join(letter * 4 if letter in "aeious" else letter for letter in word),
     lambda word: f"{word[:2]}\u200b{word[2:]}!!!",
+    lambda word: " ".join(word[at : at + 2] for at in range(0, len(word), 2)),
+    lambda word: f"{word[:2]}*{word[3:]}",
+    lambda word: word.translate(str.maketrans("eop", "еор")),
+    lambda word: word.upper().translate(str.maketrans("EIOT", "ΕΙΟΤ")),
+    lambda word: "".join(chr(ord(letter) - ord("a") + ord("ａ")) for letter in word),
 )
 
 
@@ -56,6 +61,27 @@ def test_disguised_words_are_restored_and_others_left_alone(model):
     assert np.mean(np.array(restore(pa.array(words), costs)) == words) > 0.99
 
 
+def test_several_masks_in_a_word_are_filled_and_other_stars_and_scripts_left_alone(model):
+    readings = {
+        "st*p*d l*s*r": "stupid loser",
+        "w*rthl*ss": "worthless",
+        "i*d*i*o*t": "idiot",
+        "*bace* **difo** 2*3": "bace difo",
+        "сорока και": "сорока και",
+        "*": "",
+    }
+    restored = restore(pa.array(list(readings)), model.characters.costs()).to_pylist()
+    assert [" ".join(text.split()) for text in restored] == list(readings.values())
+
+
+def test_a_reading_does_not_depend_on_the_other_texts_of_a_batch(model):
+    costs, rng = model.characters.costs(), random.Random(3)
+    texts = ["".join(rng.choices("idotsl01*  .\nоѕ!", k=rng.randint(0, 40))) for _ in range(200)]
+    texts[100:100] = ["a*" * 40_000, None]
+    alone = [restore(pa.array([text], pa.string()), costs)[0].as_py() for text in texts]
+    assert restore(pa.array(texts), costs).to_pylist() == alone
+
+
 def test_viterbi_finds_the_cheapest_path(model):
     rng, costs = np.random.default_rng(0), model.characters.costs()
     sizes = rng.integers(1, 8, 40)
