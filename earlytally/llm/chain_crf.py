@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 from earlytally.llm.arrays import offsets_of, owners_of
 
-_STEP, _MOMENTUM, _DECAY = 0.3, 0.9, 0.99
+_REMEMBERED_STEPS, _SUFFICIENT_DECREASE, _TOLERANCE = 30, 1e-4, 1e-6
 _HARDLY_EVER = 0.05
 
 
@@ -41,7 +42,7 @@ class ChainCrf:
     def fit(
         cls, chains: Sequence[Sequence[tuple[Sequence[str], bool, bool]]], penalty: float = 0.03, passes: int = 150
     ) -> ChainCrf:
-        """Maximize the likelihood of chains of `(features, link, label)` under an L2 `penalty`, with Adam.
+        """Maximize the likelihood of chains of `(features, link, label)` under an L2 `penalty`, with L-BFGS.
 
         Every chain starts after an unseen item of label 0. The features that hardly ever have label 1 share a part of
         their weight, so that the rare ones among them count nearly as much as the common ones.
@@ -58,24 +59,65 @@ class ChainCrf:
         before[by_step[0]] = 0
         observed = np.bincount(4 * links + 2 * before + labels, minlength=8)
         rarely_on = np.bincount(feature, labels[holder]) < _HARDLY_EVER * np.bincount(feature)
-        parameters, mean, spread = np.zeros((3, len(index) + 9))
-        own, shared, transitions = parameters[:-9], parameters[-9:-8], parameters[-8:].reshape(2, 2, 2)
-        for number in range(1, passes + 1):
+
+        def unpack(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            own, shared, transitions = parameters[:-9], parameters[-9], parameters[-8:]
+            return own + shared * rarely_on, transitions.reshape(2, 2, 2)
+
+        def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+            weights, transitions = unpack(parameters)
             scores = transitions[links]
-            scores[:, :, 1] += np.bincount(holder, (own + shared * rarely_on)[feature], len(items))[:, None]
-            pairs = _pair_marginals(np.exp(scores), by_step)
+            scores[:, :, 1] += np.bincount(holder, weights[feature], len(items))[:, None]
+            scores -= scores.max(axis=(1, 2), keepdims=True)
+            pairs, log_total = _pair_marginals(np.exp(scores), by_step)
             surplus = pairs[:, :, 1].sum(axis=1) - labels
             expected = np.concatenate([pairs[links == link].sum(axis=0).ravel() for link in (0, 1)])
             by_feature = np.bincount(feature, surplus[holder], len(index))
             gradient = np.concatenate((by_feature, [by_feature @ rarely_on], expected - observed))
-            gradient += penalty * parameters
-            mean, spread = _MOMENTUM * mean + (1 - _MOMENTUM) * gradient, _DECAY * spread + (1 - _DECAY) * gradient**2
-            parameters -= _STEP * mean / (1 - _MOMENTUM**number) / (np.sqrt(spread / (1 - _DECAY**number)) + 1e-8)
-        return cls(dict(zip(index, (own + shared * rarely_on).tolist())), transitions.tolist())
-
-
-def _pair_marginals(potentials: np.ndarray, by_step: list[np.ndarray]) -> np.ndarray:
-    """The probability of each pair of labels before and at every item, by forward-backward over all chains at once."""
+            surprise = log_total - scores[np.arange(len(items)), before, labels].sum()
+            return surprise + penalty * parameters @ parameters / 2, gradient + penalty * parameters
+
+        weights, transitions = unpack(_minimize(loss, np.zeros(len(index) + 9), passes))
+        return cls(dict(zip(index, weights.tolist())), transitions.tolist())
+
+
+def _minimize(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, passes: int) -> np.ndarray:
+    """The lowest point of a strictly convex `loss`, which returns its value and gradient (Nocedal, 1980)."""
+    (value, gradient), history = loss(point), deque(maxlen=_REMEMBERED_STEPS)
+    for _ in range(passes):
+        step = _quasi_newton_step(gradient, history)
+        while -gradient @ step > _TOLERANCE * value:
+            next_value, next_gradient = loss(point + step)
+            if next_value <= value + _SUFFICIENT_DECREASE * gradient @ step:
+                break
+            step /= 2
+        else:
+            break
+        history.append((step, next_gradient - gradient))
+        point, value, gradient = point + step, next_value, next_gradient
+    return point
+
+
+def _quasi_newton_step(gradient: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The step to the minimum under the curvature that earlier steps, and their changes of the gradient, suggest."""
+    if not history:
+        return -gradient / max(np.linalg.norm(gradient), 1)
+    step, shares = -gradient, []
+    for moved, change in reversed(history):
+        shares.append(moved @ step / (moved @ change))
+        step -= shares[-1] * change
+    moved, change = history[-1]
+    step *= moved @ change / (change @ change)
+    for moved, change in history:
+        step += moved * (shares.pop() - change @ step / (moved @ change))
+    return step
+
+
+def _pair_marginals(potentials: np.ndarray, by_step: list[np.ndarray]) -> tuple[np.ndarray, float]:
+    """The probability of each pair of labels before and at every item, and the log of the sum over all labellings.
+
+    Forward-backward runs over all chains at once.
+    """
 
     def normalized(values: np.ndarray) -> np.ndarray:
         return values / values.sum(axis=tuple(range(1, values.ndim)), keepdims=True)
@@ -85,4 +127,5 @@ def _pair_marginals(potentials: np.ndarray, by_step: list[np.ndarray]) -> np.nda
         forward[items] = normalized(np.einsum("na,nab->nb", forward[items - 1], potentials[items - 1]))
     for items in by_step[:0:-1]:
         backward[items - 1] = normalized(np.einsum("nab,nb->na", potentials[items], backward[items]))
-    return normalized(forward[:, :, None] * potentials * backward[:, None, :])
+    so_far = forward[:, :, None] * potentials
+    return normalized(so_far * backward[:, None, :]), np.log(so_far.sum(axis=(1, 2))).sum()

@@ -35,16 +35,30 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN = re.compile(r"""\shidden(?:\s*=|\s*$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
 _NAME_STEM = 6
 _TAG_TRAITS = frozenset(f"in:{tag}" for tag in _BLOCK_TAGS)
-_LANDMARKS = frozenset(("in:article", "in:main"))
+_LANDMARK_TAGS = ("article", "main")
+_LANDMARKS = frozenset(f"in:{tag}" for tag in _LANDMARK_TAGS)
+# Around the article, these describe the page and not a part of it: a class "has-sidebar", or a form around everything.
+_FRAME_TRAITS = ("name:", "in:form")
 
 
 @dataclass(slots=True)
 class _Element:
-    """An open block element. `traits` are the tags and name words of it and all its ancestors."""
+    """A block element. `traits` are the tags and name words of it and all its ancestors, and `own` its share of them.
+
+    Its `parent`, and the nearest `wrapper` and `landmark` from itself upwards, go by number. The body is number 0.
+    """
 
     tag: str
-    traits: frozenset[str]
-    wrapper: int
+    own: list[str]
+    number: int = 0
+    parent: int = 0
+    wrapper: int = 0
+    landmark: int = 0
+    traits: frozenset[str] = frozenset()
+
+    def child(self, tag: str, own: list[str], number: int) -> _Element:
+        wrapper = number if tag in _WRAPPER_TAGS else self.wrapper
+        return _Element(tag, own, number, self.number, wrapper, number if tag in _LANDMARK_TAGS else self.landmark)
 
 
 @dataclass(slots=True)
@@ -61,16 +75,19 @@ def page_blocks(html: str | None, known: Container[str] | None = None) -> list[B
 
     With the `known` features of a model, other name words are not passed down to descendants.
     """
-    leaves = list(_leaves(html or "", known))
+    elements, leaves = _parse(html or "")
     prose = Counter()
     for text, linked, element in leaves:
         prose[element.wrapper] += max(len(text) - linked, 0)
     most_prose = max(prose.values(), default=0)
+    headlines = [element for *_, element in leaves if element.tag == "h1"]
+    _pass_down_traits(elements, _frames(elements, headlines, prose), known)
     # Lying outside a landmark says more when that holds a headline; readers' comments are articles too.
     landmarks = {(trait, element.tag == "h1") for *_, element in leaves for trait in _LANDMARKS & element.traits}
 
     blocks, previous = [], None
-    headed = {element.wrapper for *_, element in leaves if element.tag == "h1"}
+    headed = {element.wrapper for element in headlines}
+    lead = next((element.landmark for element in headlines if element.landmark), None)
     headline = "ahead" if headed else "none"
     for text, linked, element in leaves:
         headline = "passed" if element.tag == "h1" else headline
@@ -86,6 +103,8 @@ def page_blocks(html: str | None, known: Container[str] | None = None) -> list[B
             *(f"not_{trait}:{titled}" for trait, titled in sorted(landmarks) if trait not in element.traits),
             *sorted(element.traits),
         ]
+        if element.landmark == lead:
+            features.append("in_lead_landmark")
         if "©" in text:
             features.append("copyright")
         setting = element.wrapper, element.traits - _TAG_TRAITS
@@ -94,6 +113,28 @@ def page_blocks(html: str | None, known: Container[str] | None = None) -> list[B
     return blocks
 
 
+def _frames(elements: list[_Element], headlines: list[_Element], prose: Counter) -> set[int]:
+    """The elements around all headlines with their landmarks or, where they have none, with the most prose."""
+    if not headlines:
+        return set()
+    framed = {headline.landmark or headline.number for headline in headlines}
+    if not any(headline.landmark for headline in headlines):
+        framed.add(elements[max(prose, key=prose.get)].parent)
+    held = Counter(framed)
+    for element in elements[max(framed) : 0 : -1]:
+        held[element.parent] += held[element.number]
+    return {number for number, count in held.items() if count == len(framed)}
+
+
+def _pass_down_traits(elements: list[_Element], frames: set[int], known: Container[str] | None) -> None:
+    for element in elements[1:]:
+        own, inherited = element.own, elements[element.parent].traits
+        if element.number in frames:
+            own = [f"frame_{trait}" if trait.startswith(_FRAME_TRAITS) else trait for trait in own]
+        new = [trait for trait in own if trait not in inherited and (known is None or trait in known)]
+        element.traits = inherited.union(new) if new else inherited
+
+
 def _tokens(html: str) -> Iterator[tuple[str, str, str, str]]:
     """Each tag as `(text before it, slash, name, attributes)`. A comment has no name; the page ends in a break."""
     position = 0
@@ -107,11 +148,12 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str, str]]:
     yield html[position:], "", "br", ""
 
 
-def _leaves(html: str, known: Container[str] | None) -> Iterator[tuple[str, int, _Element]]:
-    """The text of each block, how many of its characters are in links, and the element that holds it."""
-    stack, open_tags = [_Element("body", frozenset(), 0)], Counter()
+def _parse(html: str) -> tuple[list[_Element], list[tuple[str, int, _Element]]]:
+    """The block elements in order, and each block's text, number of characters in links, and element."""
+    elements, leaves = [_Element("body", [])], []
+    stack, open_tags = elements.copy(), Counter()
     pieces, linked, in_link = [], 0, False
-    for number, (raw, slash, tag, attributes) in enumerate(_tokens(html), 1):
+    for raw, slash, tag, attributes in _tokens(html):
         if raw:
             pieces.append(_decoded(raw))
             linked += len(pieces[-1].strip()) if in_link else 0
@@ -120,7 +162,7 @@ def _leaves(html: str, known: Container[str] | None) -> Iterator[tuple[str, int,
         if tag not in _BLOCK_TAGS and tag not in _BREAK_TAGS:
             continue
         if text := " ".join("".join(pieces).split()):
-            yield text, linked, stack[-1]
+            leaves.append((text, linked, stack[-1]))
         pieces, linked = [], 0
 
         if slash:
@@ -131,12 +173,10 @@ def _leaves(html: str, known: Container[str] | None) -> Iterator[tuple[str, int,
         elif tag in _BLOCK_TAGS:
             while stack[-1].tag == "p" or stack[-1].tag in _CLOSES.get(tag, ()):
                 open_tags[stack.pop().tag] -= 1
-            own = _traits(tag, attributes, nested=open_tags[tag] > 0)
-            parent = stack[-1]
-            new = [trait for trait in own if trait not in parent.traits and (known is None or trait in known)]
-            traits = parent.traits.union(new) if new else parent.traits
-            stack.append(_Element(tag, traits, number if tag in _WRAPPER_TAGS else parent.wrapper))
+            elements.append(stack[-1].child(tag, _traits(tag, attributes, nested=open_tags[tag] > 0), len(elements)))
+            stack.append(elements[-1])
             open_tags[tag] += 1
+    return elements, leaves
 
 
 def _decoded(raw: str) -> str:

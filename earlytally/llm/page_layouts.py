@@ -66,6 +66,7 @@ class _Layout:
     def __init__(self, passages: Sequence[str], seed: int):
         self._passages, self._random, self._main = passages, random.Random(seed), []
         self._style = self._random.choices(("semantic", "named", "plain"), (5, 4, 1))[0]
+        self._headed = self._chance(0.85)
 
     def page(self) -> dict[str, str]:
         above = self._clutter(masthead=0.6, menu=0.8, notice=0.3, advert=0.4, form=0.2, sidebar=0.2)
@@ -96,7 +97,7 @@ class _Layout:
         return f'<{tag}><a href="/">{escape(text[:linked])}</a>{escape(text[linked:])}</{tag}>'
 
     def _article(self) -> str:
-        headline = self._kept("h1", 70) if self._chance(0.85) else ""
+        headline = self._kept("h1", 70) if self._headed else ""
         if self._style == "semantic" and self._chance(0.15):
             headline = f"<header>{headline}<p>{escape(self._text(30))}</p></header>"
         body = "".join(self._article_part() for _ in range(self._random.choice((0, 1, 1, 2, 3, 5, 8, 12))))
@@ -170,8 +171,9 @@ class _Layout:
         ]
         if part == "comments":
             tag = self._random.choice(("div", "article", "li"))
+            subject = self._line(("h1", "h3"), 25) if self._headed and self._chance(0.3) else ""
             return heading + "".join(
-                self._wrap(tag, f"<p>{text}</p>", ("comment", "reply", "item", "content")) for text in texts
+                self._wrap(tag, f"{subject}<p>{text}</p>", ("comment", "reply", "item", "content")) for text in texts
             )
         texts[0] = "© " * (part == "footer" and self._chance(0.5)) + texts[0]
         return texts[0] if self._chance(0.4) else heading + "".join(f"<p>{text}</p>" for text in texts)

@@ -5,6 +5,7 @@ import re
 from html import unescape
 from itertools import product
 
+import numpy as np
 import pytest
 
 from earlytally.llm import queries
@@ -41,6 +42,18 @@ PAGES = {
         <div style="display: none">{REMARK}</div><p class="ad">Buy now.</p><p>{SECOND}</p></article>""",
     "unnamed clutter around an article": f"""<div class="q7"><p>{REMARK}</p></div><article><h1>Bridge</h1><p>{FIRST}</p>
         <p>{SECOND}</p></article><div class="z9"><p>{REMARK}</p><p>{REMARK}</p><p>{REMARK}</p></div>""",
+    "frame named after its clutter": f"""<div class="layout has-sidebar sticky-header"><nav><a href=/>Home</a></nav>
+        <article><h1>Bridge</h1><p>{FIRST}</p><p>{SECOND}</p></article>
+        <div class="sidebar"><p>{REMARK}</p></div></div>""",
+    "article named after its topics": f"""<article class="post tag-roads category-social comments-open">
+        <h1>Bridge</h1><div class="entry-content"><p>{FIRST}</p><p>{SECOND}</p></div></article>
+        <div id="comments"><p>{REMARK}</p><p>{REMARK}</p><p>{REMARK}</p></div>""",
+    "form around the page": f"""<form id="form1" method="post"><div class="menu"><a href=/a>News</a></div>
+        <div class="story"><h1>Bridge</h1><p>{FIRST}</p><p>{SECOND}</p></div>
+        <div class="newsletter"><label>Your address</label><button>Join</button></div>
+        <div class="footer">Contact us</div></form>""",
+    "comments with headlines": f"""<div class="menu-closed"><article><h1>Bridge</h1><p>{FIRST}</p><p>{SECOND}</p>
+        </article><div class="comments"><article><h1>At last</h1><p>{REMARK}</p></article></div></div>""",
 }
 
 
@@ -97,6 +110,29 @@ def test_viterbi_finds_the_best_labels():
         assert score(crf.decode(features, links)) == pytest.approx(max(map(score, product((False, True), repeat=6))))
 
 
+def test_the_fit_is_the_optimum_of_the_likelihood_over_all_labellings():
+    rng, penalty = random.Random(0), 0.1
+    items = [(rng.sample("abcd", 2), rng.random() < 0.5, rng.random() < 0.5) for _ in range(80)]
+    chains = [[], *(items[start : start + 4] for start in range(0, len(items), 4))]
+
+    def loss(parameters: np.ndarray) -> float:
+        weights, moves = dict(zip("abcd", parameters)), parameters[4:].reshape(2, 2, 2).tolist()
+
+        def score(chain: list[tuple], labels: tuple[bool, ...]) -> float:
+            steps = zip(chain, (False, *labels), labels)
+            return sum(moves[link][a][b] + b * sum(map(weights.get, names)) for (names, link, _), a, b in steps)
+
+        total = penalty * parameters @ parameters / 2
+        for chain in chains:
+            every = [score(chain, labels) for labels in product((False, True), repeat=len(chain))]
+            total += np.log(np.exp(every).sum()) - score(chain, tuple(label for *_, label in chain))
+        return total
+
+    crf = ChainCrf.fit(chains, penalty)
+    fitted = np.append([crf.weights[name] for name in "abcd"], crf.transitions)
+    assert all(loss(fitted + sign * nudge) > loss(fitted) for nudge in 0.02 * np.eye(12) for sign in (1, -1))
+
+
 def test_odd_rows(spark, model):
     long_page = f"<article>{f'<p>{FIRST}</p>' * 20_000}</article>"
     pages = [
