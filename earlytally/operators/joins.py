@@ -15,12 +15,13 @@ _FEWEST_CROWDED_ROWS = 20_000
 _LEAST_SALTS = 64
 
 
-def crowded_keys(rows: DataFrame, key: str) -> list:
+def crowded_keys(rows: DataFrame, key: str, partitions: int | None = None) -> list:
     """The values of `key`, null included, that alone would fill half of an average shuffle partition.
 
-    The sample only decides how a join is laid out. A key that it misses is still joined in full.
+    The sample only decides how a join is laid out. A key that it misses is still joined in full. Give
+    `partitions` if the shuffle has another number of them than the session's.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
+    partitions = partitions or shuffle_partitions(rows.sparkSession)
     sample = rows.select(key).sample(_SAMPLE_RATE, seed=0)
     frequent = sample.groupBy(key).count().where(F.col("count") >= _FEWEST_CROWDED_ROWS * _SAMPLE_RATE)
     # No more keys than this can each fill half a partition, so all that do are among them.
