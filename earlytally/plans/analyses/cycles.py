@@ -13,6 +13,7 @@ from earlytally.functions.voters import clean_district, is_identified, lean_or_u
 from earlytally.operators import cohorts
 from earlytally.operators.best_ballot import best_ballot_among
 from earlytally.operators.counting import counts_where, fill_gaps, one_row_each, stack, sums
+from earlytally.operators.grouping import spread_aggregate
 from earlytally.operators.profiles import record_rank
 from earlytally.plans.season import Data, Season
 
@@ -93,7 +94,7 @@ def early_vote_history(spark: SparkSession, data: Data) -> DataFrame:
         ]
     )
     lists = [F.max(name).alias(name) for name in ("baseline", "extra", "registered")]
-    people = sightings.where(is_identified()).groupBy("voter_id").agg(*_methods(season), *lists)
+    people = spread_aggregate(sightings.where(is_identified()), "voter_id", *_methods(season), *lists)
     patterns = people.selectExpr(
         "CASE baseline WHEN true THEN 'early' WHEN false THEN 'other' ELSE 'none' END AS baseline",
         "CASE extra WHEN true THEN 'early' WHEN false THEN 'other' ELSE 'none' END AS extra",
@@ -109,10 +110,7 @@ def method_switching(spark: SparkSession, data: Data) -> DataFrame:
     """How early voters moved between mail and in-person voting since last cycle, by party lean."""
     season = Season.of(spark, data, "voters", "prior_ballots")
     return (
-        _both_ledgers(season)
-        .where(is_identified())
-        .groupBy("voter_id")
-        .agg(*_methods(season))
+        spread_aggregate(_both_ledgers(season).where(is_identified()), "voter_id", *_methods(season))
         .where("prior_method != 'None' OR current_method != 'None'")
         .join(season.profiles("lean"), "voter_id", "left")
         .groupBy(lean_or_unknown().alias("lean"), "prior_method", "current_method")
